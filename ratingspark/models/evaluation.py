@@ -1,0 +1,94 @@
+"""Judging models: errors after each epoch, and simple predictors as marks to beat."""
+
+from collections.abc import Sequence
+from dataclasses import replace
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ratingspark.cluster import checkpoint
+from ratingspark.functions.scores import weighted_score
+from ratingspark.models.model import RatingModel
+from ratingspark.operators.leaderboards import MIN_RATINGS, global_mean, movie_totals
+from ratingspark.operators.metrics import error_metrics
+from ratingspark.operators.splits import rows_of
+
+SIDES = ("user", "movie")
+
+
+def predict_with_each(models: Sequence[RatingModel], rows: DataFrame) -> DataFrame:
+    """One row per input row and model, with ``model_no`` (from 1) and its ``prediction``.
+
+    The models must know the same ids. Their vectors are put side by side first, so that the rows
+    are joined once and not once per model.
+    """
+
+    def stacked(tables: Sequence[DataFrame], key: str) -> DataFrame:
+        numbered = [
+            table.select(key, F.struct(F.lit(number).alias("number"), "vector").alias("entry"))
+            for number, table in enumerate(tables)
+        ]
+        in_order = F.sort_array(F.collect_list("entry"))["vector"]
+        return reduce(DataFrame.union, numbered).groupBy(key).agg(in_order.alias("vector"))
+
+    combined = replace(
+        models[0],
+        users=stacked([model.users for model in models], "user_id").hint("rebalance"),
+        movies=stacked([model.movies for model in models], "movie_id").hint("rebalance"),
+    )
+    separate = [f"{side}_vector[{i}] AS {side}_{i}" for i in range(len(models)) for side in SIDES]
+    scores = [model.score(f"user_{i}", f"movie_{i}") for i, model in enumerate(models)]
+    return (
+        combined.with_vectors(rows)
+        .selectExpr(*rows.columns, *separate)
+        .select(*rows.columns, F.array(*scores).alias("scores"))
+        .select(*rows.columns, F.posexplode_outer("scores").alias("model_no", "prediction"))
+        .withColumn("model_no", F.col("model_no") + 1)
+    )
+
+
+def training_history(models: Sequence[RatingModel], labelled: DataFrame) -> DataFrame:
+    """Squared error and accuracy on the train and validation rows, given each epoch's model."""
+    scored = predict_with_each(models, labelled.where("split != 'test'"))
+    errors = error_metrics(scored, ["model_no", "split"], rounded=False)
+
+    def of(split: str, metric: str) -> Column:
+        return F.max(F.when(F.col("split") == split, F.col(metric)))
+
+    history = errors.groupBy(F.col("model_no").alias("epoch")).agg(
+        of("train", "n_scored").alias("n_train"),
+        of("validation", "n_scored").alias("n_val"),
+        of("train", "mse").alias("loss"),
+        of("validation", "mse").alias("val_loss"),
+        of("train", "accuracy").alias("acc"),
+        of("validation", "accuracy").alias("val_acc"),
+    )
+    all_epochs = labelled.sparkSession.range(1, len(models) + 1, numPartitions=1)
+    all_epochs = all_epochs.select(F.col("id").cast("int").alias("epoch"))
+    return all_epochs.join(history, "epoch", "left").fillna(0, ["n_train", "n_val"])
+
+
+def baseline_errors(labelled: DataFrame, prior_weight: float = MIN_RATINGS) -> DataFrame:
+    """The test error of predicting the overall mean, the movie's mean and its weighted score."""
+    totals = checkpoint(movie_totals(rows_of(labelled, "train")))
+    overall, mean = F.col("overall"), F.col("rating_sum") / F.col("n_ratings")
+    predictors = {
+        "global_mean": overall,
+        "movie_mean": mean,
+        "weighted_score": weighted_score(F.col("n_ratings"), mean, prior_weight, overall),
+    }
+    test = rows_of(labelled, "test").join(totals, "movie_id", "left")
+    results = []
+    for name, prediction in predictors.items():
+        error = F.coalesce(prediction, overall) - F.col("rating")
+        results.append(
+            F.struct(
+                F.lit(name).alias("predictor"),
+                F.count(error).alias("n_scored"),
+                F.avg(F.abs(error)).alias("mae"),
+                F.sqrt(F.avg(error * error)).alias("rmse"),
+            )
+        )
+    summary = test.withColumn("overall", global_mean(totals)).agg(F.array(*results).alias("results"))
+    return summary.select(F.inline("results"))

@@ -1,0 +1,52 @@
+"""Reading arriving Parquet files as a stream, and replaying a stored table as such arrivals."""
+
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from ratingspark.sources.folders import Location
+from ratingspark.sources.store import Store
+from ratingspark.sources.tables import SCHEMAS, Source, read_table
+
+N_DELIVERIES = 3
+
+
+def read_arrivals(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """The Parquet files that appear anywhere below a folder, with the table's declared schema."""
+    return spark.readStream.schema(SCHEMAS[table]).parquet(folder, recursiveFileLookup=True)
+
+
+def replay(
+    store: Store,
+    source: Source,
+    table: str,
+    sink: Callable[[DataFrame], DataStreamWriter],
+    n_deliveries: int = N_DELIVERIES,
+) -> None:
+    """Feed a table's rows, unchanged, to a sink as several deliveries.
+
+    After each delivery the stream is started from its checkpoint, catches up and stops. A row's
+    delivery follows from its content, so an interrupted replay sends only what has not arrived.
+    """
+    spark, rows = store.spark, read_table(store.spark, source, table)
+    arrivals = Location(spark, store.path) / "arrivals"
+    staging = Location(spark, store.path) / f"_staging-{uuid.uuid4().hex}"
+    arrivals.make_folder()
+    writer = sink(read_arrivals(spark, arrivals.path, table)).trigger(availableNow=True)
+
+    missing = [number for number in range(n_deliveries) if not (arrivals / str(number)).exists()]
+    if len(missing) < n_deliveries:
+        writer.start().awaitTermination()
+    if missing:
+        numbered = rows.withColumn("delivery", F.pmod(F.xxhash64(*rows.columns), n_deliveries))
+        unsent = numbered.where(F.col("delivery").isin(missing))
+        unsent.write.parquet(staging.path, partitionBy="delivery")
+    for number in missing:
+        delivery = staging / f"delivery={number}"
+        if not delivery.exists():
+            rows.limit(0).write.parquet(delivery.path)
+        delivery.move_to(arrivals / str(number))
+        writer.start().awaitTermination()
