@@ -6,10 +6,14 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Sequence
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame, SparkSession
 
 from ratingspark import plans
 from ratingspark.cluster import session_builder
 from ratingspark.plans.batch_run import Job, run_job
+from ratingspark.sources.tables import SCHEMAS, Overlay
 from ratingspark.streaming import jobs as streaming_jobs
 
 
@@ -32,16 +36,51 @@ def all_jobs() -> dict[str, Job]:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, write its result to the output folder and show its first rows."""
     jobs = all_jobs()
+    options = _parser(jobs).parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("ratingspark").setLevel(logging.INFO)
+
+    spark = SparkSession.getActiveSession() or session_builder(options.job).getOrCreate()
+    source = options.input
+    if options.user or options.title or options.genre:
+        source = Overlay(source, {"requests": _requests(spark, options)})
+    result = run_job(jobs[options.job], spark, source, options.output)
+    _in_reading_order(result).show(options.show, truncate=50)
+
+
+def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
+    shared = argparse.ArgumentParser(add_help=False)
+    shared.add_argument("--input", required=True, help="folder of input tables or CSV exports")
+    shared.add_argument("--output", required=True, help="folder for results and saved state")
+    shared.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
+    asking = shared.add_argument_group("requests", "These replace the table of requests.")
+    asking.add_argument("--user", type=int, action="append", default=[], help="a user's id")
+    asking.add_argument("--title", action="append", default=[], help="an exact title")
+    asking.add_argument("--genre", action="append", default=[], help="a genre's name")
+    asking.add_argument("--top-n", type=int, default=10, metavar="N", help="movies per genre")
+
     parser = argparse.ArgumentParser(prog="ratingspark", description="Run one job.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in jobs.items():
         about = inspect.getdoc(job)
-        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
-        command.add_argument("--input", required=True, help="folder of <table>.parquet inputs")
-        command.add_argument("--output", required=True, help="folder for results and saved state")
-    options = parser.parse_args(arguments)
+        commands.add_parser(name, parents=[shared], help=about.splitlines()[0], description=about)
+    return parser
 
-    logging.basicConfig(format="%(asctime)s %(message)s")
-    logging.getLogger("ratingspark").setLevel(logging.INFO)
-    spark = session_builder(f"ratingspark {options.job}").getOrCreate()
-    run_job(jobs[options.job], spark, options.input, options.output).show(truncate=40)
+
+def _requests(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """The lookups named on the command line, as a ``requests`` table."""
+    asked = [
+        *({"user_id": user} for user in options.user),
+        *({"title": title} for title in options.title),
+        *({"genre": genre, "top_n": options.top_n} for genre in options.genre),
+    ]
+    now = datetime.now(UTC).replace(tzinfo=None)
+    rows = [{"request_id": i, "asked_at": now, **fields} for i, fields in enumerate(asked, start=1)]
+    return spark.createDataFrame(rows, SCHEMAS["requests"])
+
+
+def _in_reading_order(result: DataFrame) -> DataFrame:
+    """Ranked lists, each from its first place. A list's key comes before its ``rank`` column."""
+    if "rank" not in result.columns:
+        return result
+    return result.orderBy(result.columns[: result.columns.index("rank") + 1])

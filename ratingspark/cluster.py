@@ -4,19 +4,23 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from ratingspark.sources.folders import Location
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# These only affect speed and housekeeping. Every job gives the same result without them.
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Ratings compress well, so even a file of a few megabytes is worth several tasks.
+    "spark.sql.files.openCostInBytes": "1m",
+    # Lets a task keep a sketch per genre and year in memory, instead of sorting its rows.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
@@ -27,37 +31,62 @@ def session_builder(app_name: str = "ratingspark") -> SparkSession.Builder:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The scratch folder that every executor can reach and that outlives any of them."""
+    """The scratch folder that every executor can reach and that outlives any of them.
+
+    A cluster must name it in ``spark.checkpoint.dir``. Only a session in local mode, where all
+    tasks share one machine, falls back on a temporary folder.
+    """
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if folder:
+    if folder := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="ratingspark-"))
     return context.getCheckpointDir()
 
 
-def fresh_folder(spark: SparkSession) -> str:
+def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A path inside the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark).rstrip('/')}/ratingspark-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark).rstrip('/')}/ratingspark-{purpose}-{uuid.uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they survive the loss of executors."""
+    """Compute ``rows`` once into the shared folder, where they survive the loss of executors.
+
+    The partitions stay as they are, which suits the state of an iterative job.
+    """
     spark = rows.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
     return rows.checkpoint()
 
 
+def materialise(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as a Parquet table that lasts until this application ends.
+
+    Use it for rows that are joined afterwards. Spark can only guess the size of a checkpoint, but
+    knows that of a table, so a small one is broadcast before the other side has been shuffled.
+    """
+    spark = rows.sparkSession
+    folder = Location(spark, fresh_folder(spark, "scratch"))
+    rows.write.parquet(folder.path, mode="errorifexists")
+    folder.discard_on_exit()
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark puts the size of ``rows`` within ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to use for a step whose cost lies in computing, not in the bytes it reads."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
-def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+def side_by_side[Result](spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Submit independent Spark actions together and return their results in order."""
     if len(actions) < 2:
         return [action() for action in actions]

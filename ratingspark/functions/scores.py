@@ -13,8 +13,11 @@ def round_half_even(value: Column | str, digits: int = 0) -> Column:
 
 
 def percentage(part: Column, whole: Column) -> Column:
-    """``part`` as a percentage of ``whole``, to one decimal. Null if ``whole`` is 0."""
-    return round_half_even(F.try_divide(part.cast("double") * 100, whole), 1)
+    """``part`` as a percentage of ``whole``, to one decimal. Null if ``whole`` is 0.
+
+    It is rounded as a number of tenths, because a double holds 1.5 exactly but not 0.15.
+    """
+    return round_half_even(F.try_divide(part.cast("double") * 1000, whole)) / 10
 
 
 def weighted_score(

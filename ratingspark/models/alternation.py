@@ -1,11 +1,11 @@
 """From movie vectors to user vectors and back, in one pass over the shards.
 
 Least squares and the singular value decomposition both compute a vector from a sum over ratings.
-A shard holds whole users, so it finishes their vectors itself and sends on one partial sum per
-movie. No user vector is shuffled, except those of split users, which take a small pass of their own.
+A shard holds whole users, so it finishes their vectors itself and sends on only a partial sum per
+movie. Split users take a small pass of their own beforehand.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple, Protocol
@@ -16,9 +16,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingspark.functions.arrow import from_matrix, to_matrix
-from ratingspark.models.shards import Shard, Shards
+from ratingspark.models.history import ERRORS_SCHEMA, measure
+from ratingspark.models.model import RatingModel
+from ratingspark.models.shards import Shard, Shards, SuppliedShards
 
 VECTORS_SCHEMA = "id bigint, vector array<double>"
+# A task adds up its shards' partial sums until they hold this many numbers (64 MB).
+MAX_COMBINED_NUMBERS = 8_000_000
+
+# Ascending ids, and a row of numbers for each.
+Sums = tuple[np.ndarray, np.ndarray]
 
 
 class Edges(NamedTuple):
@@ -37,56 +44,69 @@ class Rule(Protocol):
         """One row of sums per target. Rows from different shards may be added."""
 
     def finish(self, sums: np.ndarray) -> np.ndarray:
-        """One vector per row of complete sums."""
+        """One vector per row of complete sums. A target without ratings gets zeros."""
 
 
 @dataclass(frozen=True)
 class Sweep:
-    """One application of a rule to ``movies``, given as ``(id, vector)`` with ``width`` numbers."""
+    """Everything that a rule derives from ``movies``, given as ``(id, vector)``."""
 
     shards: Shards
     rule: Rule
     movies: DataFrame
     width: int
 
-    def users(self) -> DataFrame:
-        """Every user's ``(id, vector)``."""
+    def map(self, work: Callable[[Shard, np.ndarray], pa.RecordBatch], schema: str) -> DataFrame:
+        """Turn each shard and the matrix of its user vectors into output rows."""
         rule = self.rule
+        return self._supplied.map(lambda shard: work(shard, _user_vectors(rule, shard)), schema)
+
+    def model(self) -> RatingModel:
+        """The dot model made of these movies and the users that follow from them."""
 
-        def whole_users(shard: Shard, movies: np.ndarray, split: np.ndarray) -> pa.RecordBatch:
-            vectors = _user_vectors(rule, shard, movies, split)
-            return _vector_rows(shard.user_ids[shard.n_split :], vectors[shard.n_split :])
+        def whole_users(shard: Shard, users: np.ndarray) -> pa.RecordBatch:
+            own = shard.n_split + np.flatnonzero(shard.user_rows[shard.n_split :])
+            return _vector_rows(shard.user_ids[own], users[own])
 
-        whole = self.shards.map(whole_users, VECTORS_SCHEMA, self._shared, self.width)
-        return whole.union(self._shared.where("side = 'user'").select("id", "vector"))
+        split_users = self._supplied.shared.where("side = 'user'").select("id", "vector")
+        users = self.map(whole_users, VECTORS_SCHEMA).union(split_users)
+        return RatingModel(
+            users.withColumnRenamed("id", "user_id"),
+            self.movies.withColumnRenamed("id", "movie_id"),
+            self.width,
+        )
 
-    def next_movies(self, finish: Callable[[np.ndarray], np.ndarray] | None = None) -> DataFrame:
-        """Every movie's ``(id, vector)`` as it follows from those user vectors."""
+    def errors(self) -> DataFrame:
+        """That model's summed errors in each shard."""
+        return self.map(measure, ERRORS_SCHEMA)
+
+    def next_movies(self) -> DataFrame:
+        """Every movie's ``(id, vector)`` as it follows in turn from the user vectors."""
         rule = self.rule
 
-        def movie_sums(shard: Shard, movies: np.ndarray, split: np.ndarray) -> pa.RecordBatch:
-            edges = Edges(shard.users, shard.movies, shard.ratings, len(shard.movie_ids))
-            sums = rule.gather(edges, _user_vectors(rule, shard, movies, split))
-            return _vector_rows(shard.movie_ids, sums)
+        def movie_sums(shard: Shard) -> Sums:
+            users, movies, ratings = shard.train
+            edges = Edges(users, movies, ratings, len(shard.movie_ids))
+            return _partial_sums(rule, edges, shard.movie_ids, _user_vectors(rule, shard))
 
-        partial_sums = self.shards.map(movie_sums, VECTORS_SCHEMA, self._shared, self.width)
-        return sum_vectors(partial_sums, finish or rule.finish)
+        return _summed(self._supplied, movie_sums, rule)
 
     @cached_property
-    def _shared(self) -> DataFrame:
-        """The movie vectors, and the vectors of the split users that follow from them."""
+    def _supplied(self) -> SuppliedShards:
+        """The shards with the movie vectors, and the split users' vectors that follow from them."""
         rule, movies = self.rule, self.movies.select(F.lit("movie").alias("side"), "id", "vector")
+        with_movies = self.shards.given(movies, self.width)
         if not self.shards.n_split_users:
-            return movies
+            return with_movies
 
-        def split_user_sums(shard: Shard, movies: np.ndarray, _: np.ndarray) -> pa.RecordBatch:
-            own = shard.users < shard.n_split
-            edges = Edges(shard.movies[own], shard.users[own], shard.ratings[own], shard.n_split)
-            return _vector_rows(shard.user_ids[: shard.n_split], rule.gather(edges, movies))
+        def split_user_sums(shard: Shard) -> Sums:
+            own = shard.train.users < shard.n_split
+            users, movies, ratings = (column[own] for column in shard.train)
+            edges = Edges(movies, users, ratings, shard.n_split)
+            return _partial_sums(rule, edges, shard.user_ids[: shard.n_split], shard.movie_vectors)
 
-        partial_sums = self.shards.map(split_user_sums, VECTORS_SCHEMA, movies, self.width)
-        users = sum_vectors(partial_sums, rule.finish)
-        return movies.union(users.select(F.lit("user"), "id", "vector"))
+        users = _summed(with_movies, split_user_sums, rule).select(F.lit("user"), "id", "vector")
+        return self.shards.given(movies.union(users), self.width)
 
 
 def sum_vectors(
@@ -111,10 +131,59 @@ def sum_vectors(
     return vectors.repartition("id").sortWithinPartitions("id").mapInArrow(fold, VECTORS_SCHEMA)
 
 
-def _user_vectors(rule: Rule, shard: Shard, movies: np.ndarray, split: np.ndarray) -> np.ndarray:
-    edges = Edges(shard.movies, shard.users, shard.ratings, len(shard.user_ids))
-    vectors = rule.finish(rule.gather(edges, movies))
-    vectors[: shard.n_split] = split
+def by_degree(edges: Edges, max_links: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Groups of targets with equally many ratings, each with the matrix of its edges' positions.
+
+    A group can be computed as one batched matrix product. It covers about ``max_links`` edges.
+    """
+    order = np.argsort(edges.targets, kind="stable")
+    degrees = np.bincount(edges.targets, minlength=edges.n_targets)
+    starts = np.cumsum(degrees) - degrees
+    for degree in np.unique(degrees[degrees > 0]):
+        alike, per_group = np.flatnonzero(degrees == degree), max(1, max_links // degree)
+        for first in range(0, len(alike), per_group):
+            targets = alike[first : first + per_group]
+            yield targets, order[starts[targets, None] + np.arange(degree)]
+
+
+def _summed(shards: SuppliedShards, sums_of: Callable[[Shard], Sums], rule: Rule) -> DataFrame:
+    """Add the shards' partial sums, first within each task and then across them, and finish."""
+
+    def combine(run: Iterable[Shard]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for shard in run:
+            held = sums_of(shard) if held is None else _added(held, sums_of(shard))
+            if held[1].size > MAX_COMBINED_NUMBERS:
+                yield _vector_rows(*held)
+                held = None
+        if held is not None:
+            yield _vector_rows(*held)
+
+    return sum_vectors(shards.map_runs(combine, VECTORS_SCHEMA), rule.finish)
+
+
+def _partial_sums(rule: Rule, edges: Edges, ids: np.ndarray, vectors: np.ndarray) -> Sums:
+    """The sums of just those targets that have an edge."""
+    is_linked = np.bincount(edges.targets, minlength=edges.n_targets) > 0
+    targets = (np.cumsum(is_linked) - 1)[edges.targets]
+    linked = edges._replace(targets=targets, n_targets=np.count_nonzero(is_linked))
+    return ids[is_linked], rule.gather(linked, vectors)
+
+
+def _added(held: Sums, more: Sums) -> Sums:
+    ids, sums = np.union1d(held[0], more[0]), held[1]
+    if len(ids) > len(sums):
+        sums = np.zeros((len(ids), sums.shape[1]))
+        sums[np.searchsorted(ids, held[0])] = held[1]
+    sums[np.searchsorted(ids, more[0])] += more[1]
+    return ids, sums
+
+
+def _user_vectors(rule: Rule, shard: Shard) -> np.ndarray:
+    users, movies, ratings = shard.train
+    edges = Edges(movies, users, ratings, len(shard.user_ids))
+    vectors = rule.finish(rule.gather(edges, shard.movie_vectors))
+    vectors[: shard.n_split] = shard.split_vectors
     return vectors
 
 

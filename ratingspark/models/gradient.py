@@ -9,25 +9,25 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingspark.cluster import checkpoint
+from ratingspark.cluster import checkpoint, side_by_side
 from ratingspark.functions.arrow import as_one_list, list_values
 from ratingspark.functions.vectors import hashed_vector
 from ratingspark.models import network
-from ratingspark.models.model import RatingModel
-from ratingspark.models.shards import SHARD_SCHEMA, Shard, Shards
+from ratingspark.models.history import ERRORS_SCHEMA, measure
+from ratingspark.models.model import EPOCHS, RANK, SEED, RatingModel
+from ratingspark.models.shards import SHARD_SCHEMA, Shard, Shards, SuppliedShards, members
 
 START_REACH = 0.05
 
-_TRAINED_SCHEMA = (
-    f"{SHARD_SCHEMA}, weights array<float>, user_vectors array<float>, movie_vectors array<float>, "
-    "user_rows array<bigint>, movie_rows array<bigint>"
-)
+# A trained shard also holds its copy of the layers, and of its users' and then its movies' vectors.
+_TRAINED_SCHEMA = f"{SHARD_SCHEMA}, weights array<float>, vectors array<float>"
 
 
 @dataclass(frozen=True)
@@ -43,24 +43,71 @@ class Settings:
         vector_penalty: The pull toward zero that each rating puts on its two vectors.
     """
 
-    rank: int = 5
+    rank: int = RANK
     hidden: tuple[int, ...] | None = (128, 32)
-    n_epochs: int = 10
+    n_epochs: int = EPOCHS
     batch_size: int = 500
     layer_rate: float = 0.003
     vector_rate: float = 0.15
     vector_damping: float = 0.3
     vector_penalty: float = 0.05
-    seed: int = 42
+    seed: int = SEED
 
     @property
     def layer_sizes(self) -> tuple[int, ...]:
         return () if self.hidden is None else (2 * self.rank, *self.hidden, 1)
 
 
+MLP_SETTINGS = Settings()
 DOT_SETTINGS = Settings(hidden=None, vector_rate=0.1, vector_damping=1.0, vector_penalty=0.05)
 
 
+@dataclass(frozen=True)
+class Epoch:
+    """The trained shards after an epoch, supplied with the averaged vectors, and the layers."""
+
+    supplied: SuppliedShards
+    layers: tuple[network.Layer, ...]
+
+    def model(self) -> RatingModel:
+        rank = self.supplied.width
+        own = _copies(self.supplied.shards.rows, rank).where("NOT is_shared")
+        vectors = own.select("side", "id", "vector").unionByName(self.supplied.shared)
+        return RatingModel(
+            vectors.where("side = 'user'").selectExpr("id AS user_id", "vector"),
+            self.supplied.shared.where("side = 'movie'").selectExpr("id AS movie_id", "vector"),
+            rank,
+            self.layers,
+        )
+
+    def errors(self) -> DataFrame:
+        layers = self.layers
+        return self.supplied.map(lambda shard: measure(shard, _users(shard), layers), ERRORS_SCHEMA)
+
+
+def epochs(shards: Shards, settings: Settings = MLP_SETTINGS) -> Iterator[Epoch]:
+    """Train for ``settings.n_epochs`` epochs. Every epoch is checkpointed."""
+    rank, sizes = settings.rank, settings.layer_sizes
+    centre = 0.0 if sizes else math.sqrt(abs(shards.mean_rating) / rank)
+    weights = network.initial_weights(sizes, shards.mean_rating, settings.seed)
+    scattered = hashed_vector("id", rank, settings.seed, centre, START_REACH)
+    supplied = shards.given(shards.shared_ids.withColumn("vector", scattered), rank)
+    for epoch in range(settings.n_epochs):
+        train = partial(_train_shard, settings, epoch, centre, weights)
+        shards = replace(shards, rows=checkpoint(supplied.map(train, _TRAINED_SCHEMA)))
+        supplied, weights = side_by_side(
+            shards.rows.sparkSession,
+            partial(shards.given, _mean_vectors(shards.rows, rank), rank),
+            partial(_mean_weights, shards.rows, weights),
+        )
+        yield Epoch(supplied, network.as_layers(weights, sizes))
+
+
+def fit(shards: Shards, settings: Settings = MLP_SETTINGS) -> RatingModel:
+    """The model after the last epoch."""
+    return next(islice(epochs(shards, settings), settings.n_epochs - 1, None)).model()
+
+
 class Adam:
     """Adam (Kingma and Ba, 2015) over the rows of a matrix. Rows outside a batch are left alone."""
 
@@ -77,65 +124,22 @@ class Adam:
         self.values[rows] -= self.rate / (1 - 0.9**n_steps) * mean / scale
 
 
-def epochs(shards: Shards, settings: Settings = Settings()) -> Iterator[RatingModel]:
-    """The model after each epoch. Every epoch is checkpointed."""
-    rank, sizes = settings.rank, settings.layer_sizes
-    centre = 0.0 if sizes else math.sqrt(abs(shards.mean_rating) / rank)
-    weights = network.initial_weights(sizes, shards.mean_rating, settings.seed)
-    scattered = hashed_vector("id", rank, settings.seed, centre, START_REACH)
-    shared = shards.shared_ids.withColumn("vector", scattered)
-    for epoch in range(settings.n_epochs):
-        train = partial(_train_shard, settings, epoch, centre, weights)
-        shards = replace(shards, rows=checkpoint(shards.map(train, _TRAINED_SCHEMA, shared, rank)))
-        weights = _mean_weights(shards.rows) if sizes else weights
-        movies = _mean_vectors(_copies(shards.rows, "movie", rank), rank)
-        user_copies = _copies(shards.rows, "user", rank)
-        users = user_copies.where("NOT is_split").select("id", "vector")
-        shared = movies.withColumn("side", F.lit("movie"))
-        if shards.n_split_users:
-            split_users = _mean_vectors(user_copies.where("is_split"), rank)
-            shared = shared.union(split_users.withColumn("side", F.lit("user")))
-            users = users.union(split_users)
-        yield RatingModel(
-            users.withColumnRenamed("id", "user_id"),
-            movies.withColumnRenamed("id", "movie_id"),
-            rank,
-            network.as_layers(weights, sizes),
-        )
-
-
-def fit(shards: Shards, settings: Settings = Settings()) -> RatingModel:
-    """The model after the last epoch."""
-    for model in epochs(shards, settings):
-        pass
-    return model
-
-
 def _train_shard(
-    settings: Settings,
-    epoch: int,
-    centre: float,
-    weights: np.ndarray,
-    shard: Shard,
-    movies: np.ndarray,
-    split_users: np.ndarray,
+    settings: Settings, epoch: int, centre: float, weights: np.ndarray, shard: Shard
 ) -> pa.RecordBatch:
-    """One pass over a shard in seeded random order, so that a retried task gives the same result."""
+    """One pass over a shard in seeded random order, so a retried task gives the same result."""
     rank, random = settings.rank, np.random.default_rng([settings.seed, epoch, shard.number])
-    if epoch == 0:
-        users = centre + random.uniform(-START_REACH, START_REACH, (len(shard.user_ids), rank))
-    else:
-        users = list_values(shard.row["user_vectors"]).reshape(-1, rank)
-    vectors = np.vstack([movies, split_users, users[shard.n_split :]], dtype=np.float32)
+    vectors = np.vstack([_users(shard, centre), shard.movie_vectors], dtype=np.float32)
     weights = weights.astype(np.float32)
     layers = network.as_layers(weights, settings.layer_sizes)
 
     pace = 1 - 0.9 * epoch / settings.n_epochs
     layer_steps = Adam(weights[None], pace * settings.layer_rate)
     vector_steps = Adam(vectors, pace * settings.vector_rate, settings.vector_damping)
-    order = random.permutation(len(shard.ratings))
-    ends = np.column_stack([shard.movies, len(movies) + shard.users])[order]
-    ratings = shard.ratings[order].astype(np.float32)
+    users, movies, ratings = shard.train
+    order = random.permutation(len(ratings))
+    ends = np.column_stack([len(shard.user_ids) + movies, users])[order]
+    ratings = ratings[order].astype(np.float32)
     for start in range(0, len(order), settings.batch_size):
         batch = slice(start, start + settings.batch_size)
         inputs = vectors.take(ends[batch].ravel(), axis=0).reshape(-1, 2 * rank)
@@ -147,34 +151,38 @@ def _train_shard(
         layer_steps.step(by_weights)
         vector_steps.step(by_vectors, touched)
 
-    learned = {
-        "weights": weights,
-        "user_vectors": vectors[len(movies) :],
-        "movie_vectors": vectors[: len(movies)],
-        "user_rows": np.bincount(shard.users),
-        "movie_rows": np.bincount(shard.movies),
-    }
     unchanged = dict(zip(shard.row.schema.names, shard.row.columns))
-    return pa.record_batch(unchanged | {name: as_one_list(part) for name, part in learned.items()})
+    learned = {"weights": as_one_list(weights), "vectors": as_one_list(vectors)}
+    return pa.record_batch(unchanged | learned)
+
+
+def _users(shard: Shard, start: float = 0.0) -> np.ndarray:
+    """The current vectors of a shard's users. Before any training, its own are all ``start``."""
+    vectors = np.full((len(shard.user_ids), shard.movie_vectors.shape[1]), start)
+    if "vectors" in shard.row.schema.names:
+        vectors.flat = list_values(shard.row["vectors"])[: vectors.size]
+    vectors[: shard.n_split] = shard.split_vectors
+    return vectors
 
 
-def _copies(trained: DataFrame, side: str, rank: int) -> DataFrame:
-    """Each shard's copy of each vector of one side, with the number of rows that shaped it."""
-    return trained.select("*", F.posexplode(f"{side}_ids").alias("place", "id")).selectExpr(
-        "id",
-        f"CAST(slice({side}_vectors, place * {rank} + 1, {rank}) AS array<double>) AS vector",
-        f"{side}_rows[place] AS n_rows",
-        "place < n_split AS is_split",
-    )
+def _copies(trained: DataFrame, rank: int) -> DataFrame:
+    """Each shard's copy of each ``vector`` that it has train rows for."""
+    numbers = ", ".join(f"double(vectors[place * {rank} + {i}])" for i in range(rank))
+    return members(trained, f"array({numbers}) AS vector").where("n_rows > 0")
 
 
-def _mean_vectors(copies: DataFrame, rank: int) -> DataFrame:
+def _mean_vectors(trained: DataFrame, rank: int) -> DataFrame:
+    """The shared vectors, each averaged over the shards by the rows that shaped it there."""
     means = ", ".join(f"sum(vector[{i}] * n_rows) / sum(n_rows)" for i in range(rank))
-    return copies.groupBy("id").agg(F.expr(f"array({means})").alias("vector"))
+    shared = _copies(trained, rank).where("is_shared")
+    return shared.groupBy("side", "id").agg(F.expr(f"array({means})").alias("vector"))
 
 
-def _mean_weights(trained: DataFrame) -> np.ndarray:
+def _mean_weights(trained: DataFrame, before: np.ndarray) -> np.ndarray:
     """The shards' layers averaged by row count. Their size is fixed by the settings."""
-    copies = trained.select(F.size("ratings").alias("n_rows"), F.posexplode("weights"))
-    mean = F.sum(F.col("col").cast("double") * F.col("n_rows")) / F.sum("n_rows")
-    return copies.groupBy("pos").agg(mean.alias("mean")).toArrow().sort_by("pos")["mean"].to_numpy()
+    if not len(before):
+        return before
+    copies = trained.where("n_train > 0").select("n_train", F.posexplode("weights"))
+    mean = F.sum(F.col("col").cast("double") * F.col("n_train")) / F.sum("n_train")
+    means = copies.groupBy("pos").agg(mean.alias("mean")).toArrow().sort_by("pos")
+    return means["mean"].to_numpy() if len(means) else before

@@ -11,8 +11,14 @@ from pyspark.sql import functions as F
 from ratingspark.functions.arrow import to_matrix
 from ratingspark.functions.vectors import dot
 from ratingspark.models import network
-from ratingspark.operators.ratings import distinct_values, in_catalogue, of_users
+from ratingspark.operators.ratings import distinct_values
 from ratingspark.operators.retrieval import ScoreGrid, dot_grid
+from ratingspark.operators.skew import lookup
+
+# Unless told otherwise, a model has five numbers per user and movie and trains for ten epochs.
+RANK = 5
+EPOCHS = 10
+SEED = 42
 
 
 @dataclass(frozen=True)
@@ -32,31 +38,20 @@ class RatingModel:
     rank: int
     layers: tuple[network.Layer, ...] = ()
 
-    def predict(self, pairs: DataFrame, name: str = "prediction") -> DataFrame:
-        """Add the unrounded prediction to each row. It is null for an unknown user or movie."""
-        score = self.score("user_vector", "movie_vector").alias(name)
-        return self.with_vectors(pairs).select(*pairs.columns, score)
+    def predict(
+        self, pairs: DataFrame, name: str = "prediction", skewed_like: DataFrame | None = None
+    ) -> DataFrame:
+        """Add the unrounded prediction to each row. It is null for an unknown user or movie.
 
-    def with_vectors(self, pairs: DataFrame) -> DataFrame:
-        """Add ``user_vector`` and ``movie_vector``, null where the model has none."""
+        If ``pairs`` are costly to compute, pass the log they come from as ``skewed_like``.
+        """
+        log = pairs if skewed_like is None else skewed_like
         users = self.users.select("user_id", F.col("vector").alias("user_vector"))
         movies = self.movies.select("movie_id", F.col("vector").alias("movie_vector"))
-        return pairs.join(users, "user_id", "left").join(movies, "movie_id", "left")
-
-    def score(self, user_vector: str, movie_vector: str) -> Column:
-        """The prediction from two named vector columns."""
-        if not self.layers:
-            return dot(user_vector, movie_vector, self.rank)
-        layers, rank = self.layers, self.rank
-
-        @F.arrow_udf("double")
-        def through_layers(users: pa.Array, movies: pa.Array) -> pa.Array:
-            known = pc.and_(users.is_valid(), movies.is_valid())
-            vectors = (to_matrix(side.filter(known), rank) for side in (users, movies))
-            predictions = pa.array(network.forward(layers, *vectors))
-            return pc.replace_with_mask(pa.nulls(len(known), pa.float64()), known, predictions)
-
-        return through_layers(user_vector, movie_vector)
+        with_users = lookup(pairs, users, "user_id", "left", skewed_like=log)
+        with_both = lookup(with_users, movies, "movie_id", "left", skewed_like=log)
+        score = self._score("user_vector", "movie_vector")
+        return with_both.select(*pairs.columns, score.alias(name))
 
     @property
     def score_grid(self) -> ScoreGrid:
@@ -65,7 +60,12 @@ class RatingModel:
 
     def for_users(self, users: DataFrame) -> "RatingModel":
         """The model cut down to the users named in a ``user_id`` column."""
-        return replace(self, users=of_users(self.users, users))
+        wanted = distinct_values(users, "user_id")
+        return replace(self, users=self.users.join(wanted, "user_id", "left_semi"))
+
+    def for_movies(self, movies: DataFrame) -> "RatingModel":
+        """The model cut down to the movies of a catalogue."""
+        return replace(self, movies=self.movies.join(movies, "movie_id", "left_semi"))
 
     def covering_users(self, users: DataFrame) -> "RatingModel":
         """The model extended to all users in a ``user_id`` column, unknown ones being average."""
@@ -79,11 +79,21 @@ class RatingModel:
         means = (f"coalesce(avg(vector[{i}]), 1)" for i in range(self.rank))
         return list(vectors.selectExpr(*means).first())
 
-    def for_movies(self, movies: DataFrame) -> "RatingModel":
-        """The model cut down to the movies of a catalogue."""
-        return replace(self, movies=in_catalogue(self.movies, movies))
-
     def vectors(self) -> DataFrame:
         """Both sides in one table: ``side`` (``user`` or ``movie``), ``entity_id``, ``vector``."""
         users = self.users.selectExpr("'user' AS side", "user_id AS entity_id", "vector")
         return users.union(self.movies.selectExpr("'movie'", "movie_id", "vector"))
+
+    def _score(self, user_vector: str, movie_vector: str) -> Column:
+        if not self.layers:
+            return dot(user_vector, movie_vector, self.rank)
+        layers, rank = self.layers, self.rank
+
+        @F.arrow_udf("double")
+        def through_layers(users: pa.Array, movies: pa.Array) -> pa.Array:
+            known = pc.and_(users.is_valid(), movies.is_valid())
+            vectors = (to_matrix(side.filter(known), rank) for side in (users, movies))
+            predictions = pa.array(network.forward(layers, *vectors))
+            return pc.replace_with_mask(pa.nulls(len(known), pa.float64()), known, predictions)
+
+        return through_layers(user_vector, movie_vector)

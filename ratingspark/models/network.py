@@ -1,4 +1,7 @@
-"""The arithmetic of a small dense network, for use inside tasks."""
+"""The arithmetic of a small dense network, for use inside tasks.
+
+Its input is the movie's vector followed by the user's, and its single output is the rating.
+"""
 
 from collections.abc import Sequence
 from itertools import pairwise
@@ -34,29 +37,42 @@ def as_layers(weights: np.ndarray, sizes: Sequence[int]) -> tuple[Layer, ...]:
     return tuple(layers)
 
 
-def activations(layers: Sequence[Layer], inputs: np.ndarray) -> list[np.ndarray]:
-    """The inputs, followed by the outputs of each layer."""
-    values = [inputs]
-    for number, (weights, bias) in enumerate(layers, start=1):
-        outputs = values[-1] @ weights
-        outputs += bias
-        values.append(outputs if number == len(layers) else np.maximum(outputs, 0, out=outputs))
-    return values
-
-
 def forward(layers: Sequence[Layer], users: np.ndarray, movies: np.ndarray) -> np.ndarray:
-    """The predicted rating for each row of vectors. The movie's numbers enter first."""
-    inputs = np.hstack([movies, users])
+    """The predicted rating for each row of vectors: their dot product if there are no layers."""
+    if not layers:
+        return np.einsum("ij,ij->i", users, movies)
+    (weights, bias), inputs = layers[0], np.hstack([movies, users])
     predictions = np.empty(len(inputs))
     for start in range(0, len(inputs), ROWS_PER_STEP):
         step = slice(start, start + ROWS_PER_STEP)
-        predictions[step] = activations(layers, inputs[step])[-1][:, 0]
+        predictions[step] = _output(layers[1:], inputs[step] @ weights, bias)
     return predictions
 
 
 def score_grid(layers: Sequence[Layer], users: np.ndarray, movies: np.ndarray) -> np.ndarray:
-    """The predicted rating of every user for every movie."""
-    return np.stack([forward(layers, np.broadcast_to(user, movies.shape), movies) for user in users])
+    """The predicted rating of every user for every movie.
+
+    The first layer is a movie's part plus a user's part, so each of those is computed only once.
+    """
+    weights, bias = layers[0]
+    movie_weights, user_weights = np.vsplit(weights, 2)
+    scores = np.empty((len(users), len(movies)))
+    for start in range(0, len(movies), ROWS_PER_STEP):
+        step = slice(start, start + ROWS_PER_STEP)
+        from_movies = movies[step] @ movie_weights
+        for row, user in enumerate(users):
+            scores[row, step] = _output(layers[1:], from_movies, user @ user_weights + bias)
+    return scores
+
+
+def _output(later_layers: Sequence[Layer], sums: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    """The network's output, given a layer's weighted ``sums`` and the ``bias`` still to be added.
+
+    As max(x + b, 0) = max(x, -b) + b, a bias can be passed on instead of added to every row.
+    """
+    for weights, next_bias in later_layers:
+        sums, bias = np.maximum(sums, -bias) @ weights, bias @ weights + next_bias
+    return (sums + bias)[:, 0]
 
 
 def gradients(
@@ -70,8 +86,13 @@ def gradients(
         movies, users = np.hsplit(inputs, 2)
         errors = (movies * users).sum(axis=1) - ratings
         return np.empty(0, inputs.dtype), errors[:, None] * np.hstack([users, movies])
-    *layer_inputs, predictions = activations(layers, inputs)
-    slope, parts = predictions - ratings[:, None], []
+    layer_inputs = [inputs]
+    for weights, bias in layers[:-1]:
+        outputs = layer_inputs[-1] @ weights
+        outputs += bias
+        layer_inputs.append(np.maximum(outputs, 0, out=outputs))
+    weights, bias = layers[-1]
+    slope, parts = layer_inputs[-1] @ weights + bias - ratings[:, None], []
     for (weights, _), values in zip(reversed(layers), reversed(layer_inputs)):
         parts += [slope.sum(axis=0), (values.T @ slope).ravel()]
         slope = slope @ weights.T

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingspark.cluster import checkpoint
+from ratingspark.cluster import materialise
 from ratingspark.functions.arrow import to_matrix
 from ratingspark.functions.scores import TIE_DIGITS
 from ratingspark.functions.selection import best_per_row
@@ -17,7 +17,7 @@ from ratingspark.models import network
 from ratingspark.models.model import RatingModel
 from ratingspark.operators.picks import leaderboard_picks
 from ratingspark.operators.ranking import first_per_group
-from ratingspark.operators.ratings import distinct_pairs, distinct_values, of_users
+from ratingspark.operators.ratings import PAIR, distinct_pairs, distinct_values, of_users
 from ratingspark.operators.retrieval import Search, best_matches, broadcast_block, with_seen
 
 PILOT_USERS = 2000
@@ -40,7 +40,8 @@ def recommend(
 
 def label_predictions(lists: DataFrame, movies: DataFrame, *fields: str) -> DataFrame:
     """Put catalogue fields such as the title in front of each list entry's ``prediction``."""
-    return lists.join(movies, "movie_id").select("user_id", "rank", "movie_id", *fields, "prediction")
+    labelled = lists.join(movies, "movie_id", "left")
+    return labelled.select("user_id", "rank", "movie_id", *fields, "prediction")
 
 
 def recommend_with_fallback(
@@ -48,7 +49,7 @@ def recommend_with_fallback(
 ) -> DataFrame:
     """``n`` unseen movies per user: from the model if it knows them, else from the leaderboard."""
     users = distinct_values(users, "user_id")
-    seen = checkpoint(distinct_pairs(of_users(seen, users)))
+    seen = materialise(distinct_pairs(of_users(seen.select(*PAIR), users)))
     known = recommend(model.for_users(users), n, seen, TIE_DIGITS)
     unknown = leaderboard_picks(users.join(model.users, "user_id", "left_anti"), scores, seen, n)
     return known.selectExpr(
@@ -67,7 +68,7 @@ def approx_recommend(model: RatingModel, n: int = 10, n_pilots: int = PILOT_USER
     n_users = model.users.count()
     while n_pilots < n_users:
         pilots = model.users.where(F.pmod(F.xxhash64("user_id"), n_users) < n_pilots)
-        pool = checkpoint(recommend(replace(model, users=pilots), n).groupBy("movie_id").count())
+        pool = materialise(recommend(replace(model, users=pilots), n).groupBy("movie_id").count())
         listed_once, listed = pool.agg(F.count_if(F.col("count") == 1), F.sum("count")).first()
         if listed and listed_once <= MAX_NOVELTY * listed:
             return recommend(model.for_movies(pool), n)

@@ -1,5 +1,8 @@
 """Least-squares training that can stop after any epoch and go on later."""
 
+import logging
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,29 +12,44 @@ from ratingspark.models.model import RatingModel
 from ratingspark.models.shards import Shards
 from ratingspark.sources.store import Store
 
+logger = logging.getLogger(__name__)
+
 
-def train_until(store: Store, shards: Shards, start: RatingModel, last_epoch: int) -> RatingModel:
-    """Run the epochs up to ``last_epoch`` that the store does not hold yet, saving each.
+class ResumableTraining:
+    """Further training of the dot model ``start``, with every finished epoch saved in ``store``.
 
     An epoch sets all users from the movies and then all movies from those users, so the movie
     vectors are the whole state. A movie that ``start`` does not know begins as a vector of ones.
     """
-    rule = LeastSquares(start.rank)
 
-    def movies_after(epoch: int) -> DataFrame:
+    def __init__(self, store: Store, shards: Shards, start: RatingModel):
+        self.store, self.shards, self.start = store, shards, start
+
+    @property
+    def n_finished(self) -> int:
+        return self.store.notes.get("epoch", 0)
+
+    def run_until(self, last_epoch: int) -> None:
+        """Run and save the epochs up to ``last_epoch`` that the store does not hold yet."""
+        for epoch in range(self.n_finished + 1, last_epoch + 1):
+            movies = self._sweep(epoch).next_movies().withColumnRenamed("id", "movie_id")
+            self.store.commit({f"movies_after_{epoch}": movies}, notes={"epoch": epoch})
+            logger.info("Saved epoch %d in %s", epoch, self.store.path)
+
+    def model(self) -> RatingModel:
+        """The model after the last finished epoch."""
+        if not self.n_finished:
+            return self.start
+        movies = self._movies_after(self.n_finished)
+        return replace(self._sweep(self.n_finished).model(), movies=movies)
+
+    def _sweep(self, epoch: int) -> Sweep:
+        movies = self._movies_after(epoch - 1).withColumnRenamed("movie_id", "id")
+        return Sweep(self.shards, LeastSquares(self.start.rank), movies, self.start.rank)
+
+    def _movies_after(self, epoch: int) -> DataFrame:
         if epoch > 0:
-            return store.read(f"movies_after_{epoch}").withColumnRenamed("movie_id", "id")
-        saved = start.movies.withColumnRenamed("movie_id", "id")
-        vector = F.coalesce("vector", F.array_repeat(F.lit(1.0), rule.rank)).alias("vector")
-        return shards.movie_ids.join(saved, "id", "left").select("id", vector)
-
-    for epoch in range(store.notes.get("epoch", 0) + 1, last_epoch + 1):
-        movies = Sweep(shards, rule, movies_after(epoch - 1), rule.rank).next_movies()
-        state = {f"movies_after_{epoch}": movies.withColumnRenamed("id", "movie_id")}
-        store.commit(state, notes={"epoch": epoch})
-    users = Sweep(shards, rule, movies_after(last_epoch - 1), rule.rank).users()
-    return RatingModel(
-        users.withColumnRenamed("id", "user_id"),
-        movies_after(last_epoch).withColumnRenamed("id", "movie_id"),
-        rule.rank,
-    )
+            return self.store.read(f"movies_after_{epoch}")
+        rated = self.shards.movie_ids.withColumnRenamed("id", "movie_id")
+        vector = F.coalesce("vector", F.array_repeat(F.lit(1.0), self.start.rank))
+        return rated.join(self.start.movies, "movie_id", "left").withColumn("vector", vector)

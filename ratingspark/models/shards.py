@@ -1,68 +1,92 @@
-"""Training ratings laid out once for many passes.
+"""Ratings laid out once for many passes of training.
 
-Ratings are hashed by user into shards of bounded size, each stored as one row of arrays. A task
-then has everything about its users, and only what shards have in common moves between passes: the
-movies, and the few *split users* who have too many ratings for one shard and are dealt out to all.
+Ratings are hashed by user into *shards* of bounded size, each stored as one row of arrays. A task
+then has everything about its users, so the ratings are shuffled once and user vectors never. Only
+what shards have in common moves between passes: the vectors of the movies, and of the few *split
+users* who have too many ratings for one shard and are dealt out to all of them.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratingspark.cluster import checkpoint
+from ratingspark.cluster import checkpoint, materialise, task_count
 from ratingspark.functions.arrow import as_one_list, list_values, to_matrix
-from ratingspark.operators.ratings import PAIR, complete_ratings, project_ratings
+from ratingspark.operators.ratings import PAIR, SIDES, complete_ratings
 from ratingspark.operators.skew import lookup
 
 # The layout depends on the data alone, so a model does not change with the size of the cluster.
-ROWS_PER_SHARD = 500_000
+ROWS_PER_SHARD = 125_000
 SHARD_MULTIPLE = 8
+MAX_SHARDS_PER_TASK = 128
 # A user is split if they would fill more than this share of a shard.
 MAX_USER_SHARE = 0.25
 # Shared vectors are broadcast up to this many numbers (64 MB), and joined to the shards beyond it.
 MAX_BROADCAST_NUMBERS = 8_000_000
+ROWS_PER_BATCH = 8192
 
 SHARD_SCHEMA = (
-    "shard int, n_split int, user_ids array<bigint>, movie_ids array<bigint>, "
+    "shard int, n_split int, n_train int, "
+    "user_ids array<bigint>, user_rows array<int>, movie_ids array<bigint>, movie_rows array<int>, "
     "users array<int>, movies array<int>, ratings array<double>"
 )
 
+# Per side, ascending ids and the matrix of their vectors.
+SharedVectors = dict[str, tuple[np.ndarray, np.ndarray]]
+
+
+class Rows(NamedTuple):
+    """Ratings, with their user and movie as positions in a shard's lists of ids."""
+
+    users: np.ndarray
+    movies: np.ndarray
+    ratings: np.ndarray
+
 
 class Shard:
     """One shard inside a task.
 
-    ``users`` and ``movies`` give, for each of the ``ratings``, a position in ``user_ids`` and
-    ``movie_ids``. The first ``n_split`` users also occur in other shards.
+    Attributes:
+        train: The rows to learn from.
+        held_out: Further rows, which are only scored.
+        user_ids: The shard's users. The first ``n_split`` also occur in other shards.
+        movie_ids: The shard's movies.
+        user_rows: Each user's number of train rows here. ``movie_rows`` is the same for movies.
+        movie_vectors: Each movie's current vector, or zeros if the model has none.
+        split_vectors: The same for the split users.
+        is_scorable: For each held-out row, whether the model knows its user and its movie.
     """
 
-    def __init__(self, row: pa.RecordBatch):
+    def __init__(self, row: pa.RecordBatch, shared: SharedVectors):
         self.row = row
-        self.number = row["shard"][0].as_py()
-        self.n_split = row["n_split"][0].as_py()
-        self.user_ids = list_values(row["user_ids"])
-        self.movie_ids = list_values(row["movie_ids"])
-        self.users = list_values(row["users"])
-        self.movies = list_values(row["movies"])
-        self.ratings = list_values(row["ratings"])
+        self.number, self.n_split = row["shard"][0].as_py(), row["n_split"][0].as_py()
+        self.user_ids, self.movie_ids = (list_values(row[f"{side}_ids"]) for side in SIDES)
+        self.user_rows, self.movie_rows = (list_values(row[f"{side}_rows"]) for side in SIDES)
+        n_train, columns = row["n_train"][0].as_py(), [list_values(row[c]) for c in Rows._fields]
+        self.train = Rows(*(column[:n_train] for column in columns))
+        self.held_out = Rows(*(column[n_train:] for column in columns))
 
-
-# Given a shard and the vectors of its movies and of its split users, produce output rows.
-ShardWork = Callable[[Shard, np.ndarray, np.ndarray], pa.RecordBatch]
+        self.movie_vectors, known_movies = _find(self.movie_ids, *shared["movie"])
+        self.split_vectors, known_split = _find(self.user_ids[: self.n_split], *shared["user"])
+        known_users = np.concatenate([known_split, self.user_rows[self.n_split :] > 0])
+        self.is_scorable = known_users[self.held_out.users] & known_movies[self.held_out.movies]
 
 
 @dataclass(frozen=True)
 class Shards:
-    """Checkpointed shards, with the ``side`` and ``id`` of everything that they share."""
+    """Checkpointed shards, with the ``side`` and ``id`` of each trained vector that they share."""
 
     rows: DataFrame
     shared_ids: DataFrame
-    n_shards: int
+    n_partitions: int
     n_movies: int
     n_split_users: int
     mean_rating: float
@@ -71,59 +95,113 @@ class Shards:
     def movie_ids(self) -> DataFrame:
         return self.shared_ids.where("side = 'movie'").select("id")
 
-    def map(self, work: ShardWork, schema: str, shared: DataFrame, width: int) -> DataFrame:
-        """Run ``work`` on every shard, given ``shared`` vectors as ``(side, id, vector)``."""
-
-        def run(row: pa.RecordBatch, vectors: pa.Table) -> pa.RecordBatch:
-            shard = Shard(row)
-            movies = _vectors_of(vectors, "movie", shard.movie_ids, width)
-            split_users = _vectors_of(vectors, "user", shard.user_ids[: shard.n_split], width)
-            return work(shard, movies, split_users)
-
-        if (self.n_movies + self.n_split_users) * width <= MAX_BROADCAST_NUMBERS:
-            everything = self.rows.sparkSession.sparkContext.broadcast(shared.toArrow())
+    def given(self, shared: DataFrame, width: int) -> "SuppliedShards":
+        """Prepare to work with a ``vector`` of ``width`` numbers for each of ``shared_ids``."""
+        broadcast = None
+        if (self.n_movies + self.n_split_users) * (width + 1) <= MAX_BROADCAST_NUMBERS:
+            context = self.rows.sparkSession.sparkContext
+            broadcast = context.broadcast(_by_side(shared.toArrow(), width))
+        return SuppliedShards(self, shared, width, broadcast)
 
-            def run_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-                for batch in batches:
-                    yield from (run(batch.slice(i, 1), everything.value) for i in range(len(batch)))
 
-            return self.rows.mapInArrow(run_each, schema)
-
-        def run_one(row: pa.Table, vectors: pa.Table) -> pa.Table:
-            return pa.table(run(row.combine_chunks().to_batches()[0], vectors))
+@dataclass(frozen=True)
+class SuppliedShards:
+    """Shards together with one version of the vectors that they share."""
+
+    shards: Shards
+    shared: DataFrame
+    width: int
+    broadcast: Broadcast | None
+
+    def map(self, work: Callable[[Shard], pa.RecordBatch], schema: str) -> DataFrame:
+        """Turn each shard into output rows."""
+        return self.map_runs(lambda shards: map(work, shards), schema)
+
+    def map_runs(
+        self, work: Callable[[Iterable[Shard]], Iterable[pa.RecordBatch]], schema: str
+    ) -> DataFrame:
+        """Turn each run of shards that a task reads together into output rows."""
+        broadcast, width = self.broadcast, self.width
+
+        def with_broadcast(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = (batch.slice(i, 1) for batch in batches for i in range(len(batch)))
+            for output in work(Shard(row, broadcast.value) for row in rows):
+                yield from pa.table(output).to_batches(ROWS_PER_BATCH)
+
+        def with_joined(row: pa.Table, vectors: pa.Table) -> pa.Table:
+            shard = Shard(row.combine_chunks().to_batches()[0], _by_side(vectors, width))
+            return pa.Table.from_batches(work([shard]))
+
+        rows, n_partitions = self.shards.rows, self.shards.n_partitions
+        if broadcast is not None:
+            return rows.mapInArrow(with_broadcast, schema)
+        needs = members(rows).where("is_shared").selectExpr("shard AS target", "side", "id")
+        vectors = needs.join(self.shared.hint("merge"), ["side", "id"])
+        return (
+            rows.repartitionById(n_partitions, "shard")
+            .groupBy("shard")
+            .cogroup(vectors.repartitionById(n_partitions, "target").groupBy("target"))
+            .applyInArrow(with_joined, schema)
+        )
 
-        needed = _shared_by_shard(self.rows).join(shared, ["side", "id"])
-        needed = needed.withColumnRenamed("shard", "target")
-        rows = self.rows.repartitionById(self.n_shards, "shard").groupBy("shard")
-        vectors = needed.repartitionById(self.n_shards, "target").groupBy("target")
-        return rows.cogroup(vectors).applyInArrow(run_one, schema)
 
+def pack(ratings: DataFrame, held_out: Column | None = None) -> Shards:
+    """Lay out the complete rows of ``ratings`` as shards. Repeated rows stay repeated.
 
-def pack(ratings: DataFrame) -> Shards:
-    """Lay out the complete rows of ``ratings`` as shards. Repeated rows stay repeated."""
-    ratings = project_ratings(complete_ratings(ratings))
-    per_user = ratings.groupBy("user_id").agg(F.count("*").alias("n"), F.sum("rating").alias("sum"))
-    n_rows, total, busiest = per_user.agg(F.sum("n"), F.sum("sum"), F.max("n")).fillna(0).first()
+    Rows for which ``held_out`` is true travel with their user, so that they can be scored without
+    a join, but nothing is learned from them.
+    """
+    is_held_out = F.lit(False) if held_out is None else held_out
+    ratings = complete_ratings(ratings).select(*PAIR, "rating", is_held_out.alias("is_held_out"))
+    train_rating = F.when(~F.col("is_held_out"), F.col("rating"))
+    per_user = ratings.groupBy("user_id").agg(
+        F.count("*").alias("n"),
+        F.count(train_rating).alias("n_train"),
+        F.sum(train_rating).alias("total"),
+    )
+    figures = per_user.agg(F.sum("n"), F.max("n"), F.try_divide(F.sum("total"), F.sum("n_train")))
+    n_rows, busiest, mean_rating = figures.fillna(0).first()
     n_shards = SHARD_MULTIPLE * max(1, math.ceil(n_rows / (SHARD_MULTIPLE * ROWS_PER_SHARD)))
-    max_user_rows = max(n_shards, MAX_USER_SHARE * n_rows / n_shards)
+    n_tasks = max(task_count(ratings.sparkSession), n_shards // MAX_SHARDS_PER_TASK)
+    n_partitions = min(n_shards, n_tasks)
 
-    by_user = {
-        "shard": F.pmod(F.xxhash64("user_id"), n_shards).cast("int"),
-        "copies": F.lit(1),
-        "is_split": F.lit(False),
-    }
-    placed = ratings.withColumns(by_user)
-    if busiest > max_user_rows:
-        split_users = checkpoint(per_user.where(F.col("n") > max_user_rows).select("user_id"))
+    placed = ratings.withColumns(
+        {
+            "shard": F.pmod(F.xxhash64("user_id"), n_shards).cast("int"),
+            "copies": F.lit(1),
+            "is_split": F.lit(False),
+        }
+    )
+    if busiest > (max_user_rows := MAX_USER_SHARE * n_rows / n_shards):
+        split_users = materialise(per_user.where(F.col("n") > max_user_rows).select("user_id"))
         dealt = _deal_out(lookup(ratings, split_users, "user_id", "left_semi"), n_shards)
         placed = lookup(placed, split_users, "user_id", "left_anti").unionByName(dealt)
 
-    by_shard = placed.repartitionById(n_shards, "shard").groupBy("shard")
+    by_shard = placed.repartitionById(n_partitions, "shard").groupBy("shard")
     rows = checkpoint(by_shard.applyInArrow(_as_arrays, SHARD_SCHEMA))
-    shared_ids = checkpoint(_shared_by_shard(rows).select("side", "id").distinct())
-    sizes = dict(shared_ids.groupBy("side").count().collect())
-    n_movies, n_split_users = sizes.get("movie", 0), sizes.get("user", 0)
-    return Shards(rows, shared_ids, n_shards, n_movies, n_split_users, total / max(n_rows, 1))
+    shared = members(rows).where("is_shared AND n_rows > 0")
+    shared_ids = checkpoint(shared.select("side", "id").distinct())
+    sizes = shared_ids.agg(*(F.count_if(F.col("side") == side) for side in SIDES))
+    n_split_users, n_movies = sizes.first()
+    return Shards(rows, shared_ids, n_partitions, n_movies, n_split_users, mean_rating)
+
+
+def members(rows: DataFrame, *carried: str) -> DataFrame:
+    """One row per user and movie of each ``shard``, users first, numbered by ``place``.
+
+    The other columns are ``side``, ``id``, ``n_rows`` (train rows in the shard) and ``is_shared``.
+    """
+    each = rows.select("*", F.posexplode(F.concat("user_ids", "movie_ids")).alias("place", "id"))
+    is_user = "place < size(user_ids)"
+    return each.selectExpr(
+        "shard",
+        "place",
+        f"IF({is_user}, 'user', 'movie') AS side",
+        "id",
+        f"IF({is_user}, user_rows[place], movie_rows[place - size(user_ids)]) AS n_rows",
+        f"place < n_split OR NOT {is_user} AS is_shared",
+        *carried,
+    )
 
 
 def _deal_out(ratings: DataFrame, n_shards: int) -> DataFrame:
@@ -145,35 +223,47 @@ def _deal_out(ratings: DataFrame, n_shards: int) -> DataFrame:
 
 
 def _as_arrays(rows: pa.Table) -> pa.Table:
-    """A shard's rows as one row of arrays, sorted so that their order of arrival leaves no trace."""
-    by_content = [(column, "ascending") for column in (*PAIR, "rating")]
-    rows = rows.sort_by([("is_split", "descending"), *by_content])
-    user_ids, copies = rows["user_id"].to_numpy(), rows["copies"].to_numpy()
-    starts_user = np.append(True, user_ids[1:] != user_ids[:-1])
+    """A shard's rows as one row of arrays, sorted so that the order of arrival leaves no trace."""
+    user_ids, users = np.unique(rows["user_id"].to_numpy(), return_inverse=True)
     movie_ids, movies = np.unique(rows["movie_id"].to_numpy(), return_inverse=True)
+    is_split = np.bincount(users, rows["is_split"].to_numpy()) > 0
+    split_first = np.argsort(~is_split, kind="stable")
+    user_ids, users = user_ids[split_first], np.argsort(split_first)[users]
+
+    ratings, copies, is_held_out = (rows[c].to_numpy() for c in ("rating", "copies", "is_held_out"))
+    order = np.lexsort((ratings, users * len(movie_ids) + movies, is_held_out))
+    order, n_train = np.repeat(order, copies[order]), copies[~is_held_out].sum()
+    users, movies = users[order].astype(np.int32), movies[order].astype(np.int32)
+    counts = {"shard": rows["shard"][0].as_py(), "n_split": is_split.sum(), "n_train": n_train}
+    arrays = {
+        "user_ids": user_ids,
+        "user_rows": np.bincount(users[:n_train], minlength=len(user_ids)).astype(np.int32),
+        "movie_ids": movie_ids,
+        "movie_rows": np.bincount(movies[:n_train], minlength=len(movie_ids)).astype(np.int32),
+        "users": users,
+        "movies": movies,
+        "ratings": ratings[order],
+    }
     return pa.table(
-        {
-            "shard": rows["shard"][:1],
-            "n_split": pa.array([rows["is_split"].to_numpy()[starts_user].sum()], pa.int32()),
-            "user_ids": as_one_list(user_ids[starts_user]),
-            "movie_ids": as_one_list(movie_ids),
-            "users": as_one_list(np.repeat(np.cumsum(starts_user, dtype=np.int32) - 1, copies)),
-            "movies": as_one_list(np.repeat(movies.astype(np.int32), copies)),
-            "ratings": as_one_list(np.repeat(rows["rating"].to_numpy(), copies)),
-        }
+        {name: pa.array([count], pa.int32()) for name, count in counts.items()}
+        | {name: as_one_list(array) for name, array in arrays.items()}
     )
 
 
-def _shared_by_shard(rows: DataFrame) -> DataFrame:
-    """The ``side`` and ``id`` of each movie and split user of each ``shard``."""
-    movies = rows.selectExpr("shard", "'movie' AS side", "explode(movie_ids) AS id")
-    users = rows.where("n_split > 0")
-    return movies.union(users.selectExpr("shard", "'user'", "explode(slice(user_ids, 1, n_split))"))
+def _by_side(vectors: pa.Table, width: int) -> SharedVectors:
+    sides = {side: vectors.filter(pc.equal(vectors["side"], side)).sort_by("id") for side in SIDES}
+    return {
+        side: (rows["id"].to_numpy(), to_matrix(rows["vector"], width))
+        for side, rows in sides.items()
+    }
 
 
-def _vectors_of(vectors: pa.Table, side: str, ids: np.ndarray, width: int) -> np.ndarray:
-    """The vectors of the given ids, in their order. Empty if no vector of that side was sent."""
-    rows = np.flatnonzero(pc.equal(vectors["side"], side).to_numpy())
-    known_ids = vectors["id"].to_numpy()[rows]
-    places = pc.index_in(ids, pa.array(known_ids)).drop_null().to_numpy()
-    return to_matrix(vectors["vector"], width)[rows[places]]
+def _find(
+    ids: np.ndarray, known_ids: np.ndarray, known_vectors: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The vector of each id, zeros if it has none, and whether it has one."""
+    places = np.searchsorted(known_ids, ids)
+    is_known = np.searchsorted(known_ids, ids, "right") > places
+    vectors = np.zeros((len(ids), known_vectors.shape[1]))
+    vectors[is_known] = known_vectors[places[is_known]]
+    return vectors, is_known

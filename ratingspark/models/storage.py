@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingspark.models.model import RatingModel
+from ratingspark.models.model import RANK, RatingModel
 from ratingspark.models.network import Layer
 from ratingspark.sources.store import Change, Store
 from ratingspark.sources.tables import SCHEMAS, Source, read_table, read_tables
@@ -17,23 +17,25 @@ from ratingspark.sources.tables import SCHEMAS, Source, read_table, read_tables
 MAX_LAYERS = 16
 MAX_WEIGHTS_PER_LAYER = 250_000
 
+ModelKind = Literal["dot", "mlp"]
+
 
 class InvalidModel(ValueError):
     """A stored model whose vectors and layers do not fit together."""
 
 
-def imported_model(spark: SparkSession, source: Source, kind: Literal["dot", "mlp"]) -> RatingModel:
+def imported_model(spark: SparkSession, source: Source, kind: ModelKind) -> RatingModel:
     """One of the two models held in ``user_vectors``, ``movie_vectors`` and ``dense_layers``."""
     users, movies = read_tables(spark, source, "user_vectors", "movie_vectors")
-    vector, rank = F.col(f"{kind}_vec").alias("vector"), 5
-    layers = read_layers(read_table(spark, source, "dense_layers"), rank) if kind == "mlp" else ()
+    vector = F.col(f"{kind}_vec").alias("vector")
+    layers = read_layers(read_table(spark, source, "dense_layers"), RANK) if kind == "mlp" else ()
     return RatingModel(
-        users.select("user_id", vector), movies.select("movie_id", vector), rank, layers
+        users.select("user_id", vector), movies.select("movie_id", vector), RANK, layers
     )
 
 
 def read_layers(table: DataFrame, rank: int) -> tuple[Layer, ...]:
-    """The layers of a table shaped like ``dense_layers``, checked to lead from two vectors to one."""
+    """The layers of a table shaped like ``dense_layers``, checked to fit vectors of ``rank``."""
     bounded = {c: F.when(F.size(c) <= MAX_WEIGHTS_PER_LAYER, F.col(c)) for c in ("weights", "bias")}
     rows = table.withColumns(bounded).orderBy("layer_no").take(MAX_LAYERS + 1)
     layers, width = [], 2 * rank

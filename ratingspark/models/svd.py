@@ -6,47 +6,48 @@ the residuals are small. The matrix and both sets of singular vectors stay distr
 matrices of the subspace's width are factorised locally.
 """
 
+import logging
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from itertools import pairwise
+from dataclasses import dataclass, replace
+from itertools import cycle, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingspark.cluster import checkpoint
 from ratingspark.functions.arrow import from_matrix, to_matrix
 from ratingspark.functions.vectors import hashed_vector
-from ratingspark.models.alternation import VECTORS_SCHEMA, Edges, Sweep, sum_vectors
-from ratingspark.models.model import RatingModel
-from ratingspark.models.shards import pack
+from ratingspark.models.alternation import VECTORS_SCHEMA, Edges, Sweep, by_degree, sum_vectors
+from ratingspark.models.model import SEED, RatingModel
+from ratingspark.models.shards import Shard, Shards, pack
+from ratingspark.operators.ratings import PAIR
+from ratingspark.operators.skew import spread
+
+logger = logging.getLogger(__name__)
 
-SEED = 42
 # The subspace is twice as wide as the rank asked for, and wider by at least this much.
 MIN_OVERSAMPLING = 20
 MAX_PASSES = 100
 # A singular value below this share of the largest is rounding noise, and is reported as 0.
 NOISE_FLOOR = 3e-7
+# In turn, each pass subtracts this share of the basis's smallest eigenvalue. Shares spread like the
+# roots of a Chebyshev polynomial damp all unwanted directions faster than any single one does.
+SHIFTS = (0.4, 0.5, 0.85, 0.15)
 NUMBERS_PER_STEP = 1 << 16
 
+_PREDICTIONS_SCHEMA = "user_id bigint, movie_id bigint, rating double, predictions array<double>"
+
 
 class MatrixProduct:
     """A vector is the sum of the vectors at the other end of its ratings, times those ratings."""
 
     def gather(self, edges: Edges, vectors: np.ndarray) -> np.ndarray:
-        """Targets with equally many ratings are multiplied together, as one batched product."""
         sums = np.zeros((edges.n_targets, vectors.shape[1]))
-        order = np.argsort(edges.targets, kind="stable")
-        degrees = np.bincount(edges.targets, minlength=edges.n_targets)
-        starts = np.cumsum(degrees) - degrees
-        for degree in np.unique(degrees[degrees > 0]):
-            alike = np.flatnonzero(degrees == degree)
-            per_step = max(1, NUMBERS_PER_STEP // (degree * vectors.shape[1]))
-            for targets in np.split(alike, range(per_step, len(alike), per_step)):
-                links = order[starts[targets, None] + np.arange(degree)]
-                products = edges.ratings[links][:, None] @ vectors.take(edges.sources[links], axis=0)
-                sums[targets] = products[:, 0]
+        for targets, links in by_degree(edges, NUMBERS_PER_STEP // max(vectors.shape[1], 1)):
+            products = edges.ratings[links][:, None] @ vectors.take(edges.sources[links], axis=0)
+            sums[targets] = products[:, 0]
         return sums
 
     def finish(self, sums: np.ndarray) -> np.ndarray:
@@ -55,45 +56,61 @@ class MatrixProduct:
 
 @dataclass(frozen=True)
 class Decomposition:
-    """Singular values, largest first, and the dot model whose vectors are the rows of UΣ and V.
+    """The singular values, largest first, and a sweep from the rows of V to those of UΣ = AV.
 
     Components beyond the matrix's rank have a singular value of 0 and zeros in all vectors.
     """
 
     sigma: np.ndarray
-    model: RatingModel
-
-    def predict(self, pairs: DataFrame) -> DataFrame:
-        """Add each pair's cell of UΣVᵀ. A user or movie without cells is a row of zeros."""
-        return self.model.predict(pairs).fillna(0.0, ["prediction"])
-
-    def predict_at_ranks(self, pairs: DataFrame, ranks: Sequence[int]) -> DataFrame:
-        """One row per pair and ascending rank ``k``, with the cell from the first k components."""
-        products = F.zip_with("user_vector", "movie_vector", lambda a, b: a * b)
-        scored = self.model.with_vectors(pairs).select(*pairs.columns, products.alias("products"))
-        so_far = F.lit(0.0)
-        for done, k in pairwise([0, *ranks]):
-            added = F.slice("products", done + 1, k - done)
-            scored = scored.withColumn(f"at_{k}", F.aggregate(added, so_far, lambda a, b: a + b))
-            so_far = F.col(f"at_{k}")
-        each_rank = F.expr(f"stack({len(ranks)}, {', '.join(f'{k}, at_{k}' for k in ranks)})")
-        by_rank = scored.select(*pairs.columns, each_rank.alias("k", "prediction"))
-        return by_rank.fillna(0.0, ["prediction"])
+    sweep: Sweep
+
+    def model(self, cells: DataFrame | None = None) -> RatingModel:
+        """The dot model that predicts UΣVᵀ, for all users or for those whose ``cells`` are given.
+
+        A user's vector follows from their own cells alone, so these may also belong to new users.
+        """
+        if cells is None:
+            return self.sweep.model()
+        shards = pack(cells)
+        rated = self.sweep.movies.join(shards.movie_ids, "id", "left_semi")
+        model = replace(self.sweep, shards=shards, movies=rated).model()
+        return replace(model, movies=self.sweep.movies.withColumnRenamed("id", "movie_id"))
+
+    def predict_held_out(self, ranks: Sequence[int]) -> DataFrame:
+        """Per held-out cell and rank ``k``, the ``prediction`` from the first k components.
+
+        A user or movie without train cells is a row of zeros, and so predicts 0.
+        """
+
+        def predict(shard: Shard, user_vectors: np.ndarray) -> pa.RecordBatch:
+            users, movies, ratings = shard.held_out
+            is_within = np.arange(user_vectors.shape[1])[:, None] < np.array(ranks)
+            predictions = (user_vectors[users] * shard.movie_vectors[movies]) @ is_within
+            columns = shard.user_ids[users], shard.movie_ids[movies], ratings
+            return pa.record_batch(
+                [*columns, from_matrix(predictions)], [*PAIR, "rating", "predictions"]
+            )
+
+        each_rank = F.posexplode("predictions").alias("place", "prediction")
+        cells = self.sweep.map(predict, _PREDICTIONS_SCHEMA).select("*", each_rank)
+        k = F.lit(list(ranks))[F.col("place")]
+        return cells.select(*PAIR, "rating", k.alias("k"), "prediction")
 
     def singular_vectors(self, side: str, without_cells: DataFrame) -> DataFrame:
         """The rows of U (``user``) or V (``movie``), including those of ids that have no cell.
 
         The columns are orthonormal. Those of zero singular values are an arbitrary completion.
         """
-        key, rank, n_positive = f"{side}_id", len(self.sigma), np.count_nonzero(self.sigma)
-        vectors = self.model.movies
+        key, rank, n_positive = f"{side}_id", len(self.sigma), int(np.count_nonzero(self.sigma))
+        vectors = self.sweep.movies.withColumnRenamed("id", key)
         if side == "user":
             inverse = np.divide(1, self.sigma, out=np.zeros(rank), where=self.sigma > 0)
-            vectors = _times(self.model.users, np.diag(inverse))
+            scaled = _times(self.sweep.movies, np.diag(inverse))
+            vectors = replace(self.sweep, movies=scaled).model().users
         vectors = with_zero_vectors(vectors, without_cells, rank)
         if n_positive == rank:
             return vectors
-        filler = hashed_vector(key, rank - int(n_positive), SEED + 1)
+        filler = hashed_vector(key, rank - n_positive, SEED + 1)
         vectors = vectors.withColumn("vector", F.concat(F.slice("vector", 1, n_positive), filler))
         for _ in range(2):
             vectors = checkpoint(vectors)
@@ -106,34 +123,48 @@ def with_zero_vectors(vectors: DataFrame, ids: DataFrame, rank: int) -> DataFram
     return vectors.unionByName(ids.withColumn("vector", F.array_repeat(F.lit(0.0), rank)))
 
 
-def truncated_svd(cells: DataFrame, rank: int, tolerance: float = 0.01) -> Decomposition:
+def truncated_svd(
+    cells: DataFrame, rank: int, held_out: Column | None = None, tolerance: float = 0.01
+) -> Decomposition:
     """The ``rank`` leading singular triplets of a matrix given as one rating per user and movie.
 
-    Iteration stops when ‖AᵀAv - σ²v‖ is at most ``tolerance`` times σ² for each of them. The error
-    of σ itself is of the order of that tolerance squared.
+    Args:
+        cells: The matrix. It is read more than once, so pass a stored table.
+        rank: The number of components.
+        held_out: True for cells that count as 0, and that ``predict_held_out`` is to score.
+        tolerance: Iteration stops when ‖AᵀAv - σ²v‖ is at most this share of σ² for every
+            component. The error of σ itself is of the order of its square.
     """
-    shards, sigma = pack(cells), np.zeros(rank)
+    shards = pack(cells, held_out)
+    sigma, movies = np.zeros(rank), shards.movie_ids.withColumn("vector", F.lit([0.0]))
+    if shards.n_movies:
+        sigma, movies = _iterate(shards, rank, tolerance)
+    return Decomposition(sigma, Sweep(shards, MatrixProduct(), movies, rank))
+
+
+def _iterate(shards: Shards, rank: int, tolerance: float) -> tuple[np.ndarray, DataFrame]:
+    """Multiply a random basis by AᵀA until it has settled. Returns σ and the rows of V."""
     width = min(shards.n_movies, max(2 * rank, rank + MIN_OVERSAMPLING))
-    basis = shards.movie_ids.withColumn("vector", hashed_vector("id", width, SEED))
-    for n_passes in range(1, MAX_PASSES + 1 if width else 0):
+    scattered = hashed_vector("id", width, SEED)
+    basis = checkpoint(spread(shards.movie_ids, "id").withColumn("vector", scattered))
+    for n_passes, shift in enumerate(islice(cycle(SHIFTS), MAX_PASSES), start=1):
         image = Sweep(shards, MatrixProduct(), basis, width).next_movies()
-        both = basis.join(image.withColumnRenamed("vector", "image"), "id")
+        both = image.withColumnRenamed("vector", "image").join(basis.hint("merge"), "id")
         both = checkpoint(both.select("id", F.concat("vector", "image").alias("vector")))
         gram = _gram(both)
         squares, mixes, residuals = _ritz_pairs(gram)
-        allowed = np.maximum(tolerance * squares, NOISE_FLOOR**2 * squares[0])
-        if np.all((residuals <= allowed)[:rank]):
-            n_positive = np.count_nonzero(squares[:rank] > NOISE_FLOOR**2 * squares[0])
-            sigma[:n_positive] = np.sqrt(squares[:n_positive])
-            padding = (0, width), (0, rank - n_positive)
-            basis = checkpoint(_times(both, np.pad(mixes[:, :n_positive], padding)))
-            break
-        if n_passes == MAX_PASSES:
-            raise ArithmeticError(f"The decomposition did not settle in {MAX_PASSES} passes")
-        step = _next_basis(gram, squares, mixes)
+        noise = NOISE_FLOOR**2 * squares[0]
+        n_unsettled = np.count_nonzero((residuals > np.maximum(tolerance * squares, noise))[:rank])
+        logger.info("After pass %d, %d components have yet to settle", n_passes, n_unsettled)
+        # The random basis is too ill-conditioned for exact vectors, so one pass is never enough.
+        if not n_unsettled and (n_passes > 1 or squares[0] == 0):
+            n_positive = np.count_nonzero(squares[:rank] > noise)
+            sigma = np.pad(np.sqrt(squares[:n_positive]), (0, rank - n_positive))
+            to_vectors = np.pad(mixes[:, :n_positive], ((0, width), (0, rank - n_positive)))
+            return sigma, checkpoint(_times(both, to_vectors))
+        step = _next_basis(gram, squares, mixes, shift)
         basis, width = checkpoint(_times(both, step)), step.shape[1]
-    users = Sweep(shards, MatrixProduct(), basis, rank).users().withColumnRenamed("id", "user_id")
-    return Decomposition(sigma, RatingModel(users, basis.withColumnRenamed("id", "movie_id"), rank))
+    raise ArithmeticError(f"The decomposition did not settle in {MAX_PASSES} passes")
 
 
 def _ritz_pairs(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -150,16 +181,17 @@ def _ritz_pairs(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return squares, mixes, np.sqrt(np.abs(image_squares - squares**2))
 
 
-def _next_basis(gram: np.ndarray, squares: np.ndarray, mixes: np.ndarray) -> np.ndarray:
+def _next_basis(
+    gram: np.ndarray, squares: np.ndarray, mixes: np.ndarray, shift: float
+) -> np.ndarray:
     """The mixes of [X, AᵀAX] that give the next basis, with columns of about unit length.
 
-    Subtracting part of the smallest eigenvalue damps the unwanted directions faster. Directions
-    that AᵀA takes to nothing are dropped.
+    Directions that AᵀA takes to nothing are dropped.
     """
     mixes = mixes[:, squares > NOISE_FLOOR**2 * squares[0]]
-    step = np.vstack([-0.4 * squares[-1] * mixes, mixes])
+    step = np.vstack([-shift * squares[-1] * mixes, mixes])
     lengths = np.sqrt(np.abs((step * (gram @ step)).sum(axis=0)))
-    return step / np.maximum(lengths, 0.6 * squares[: len(lengths)])
+    return step / np.maximum(lengths, (1 - shift) * squares[: len(lengths)])
 
 
 def _whitening(gram: np.ndarray) -> np.ndarray:

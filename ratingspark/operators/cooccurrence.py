@@ -1,16 +1,18 @@
 """Exact co-occurrence counts, without a row for each pair of things that a user watched.
 
-The counts are the matrix product AᵀA of a users-by-items table. The result is cut into tiles of
-seeds by partners. A user's items travel as short arrays to the tiles they touch, and each task adds
-their products straight into its tile. That bounds everything a task holds:
+The counts are the matrix product AᵀA of a users-by-items table. Joining that table to itself would
+shuffle the square of every user's history. Here the result is cut into *tiles* of seeds by
+partners. A user's items travel as *baskets*, one array per block of item codes, to the tiles that
+they touch, and each task adds their products straight into its tile. That bounds what a task holds:
 
-* an array covers one block of codes, so a user who watched everything is shared among all tiles;
+* a basket covers one block, so a user who watched everything is shared among all tiles;
 * a tile is salted by user, so an item that everybody watched is shared among many tasks.
 """
 
 import math
 from collections.abc import Iterator, Sequence
-from typing import Literal
+from dataclasses import dataclass
+from typing import Literal, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,16 +24,16 @@ from ratingspark.functions.arrow import list_owners, list_values
 from ratingspark.functions.selection import best_per_row
 from ratingspark.operators.ranking import first_per_group
 
-# A tile of 512 seeds by 8,192 partners is 32 MiB of counters.
-SEED_BLOCK = 512
-PARTNER_BLOCK = 8192
+# A tile pairs every eighth code of one block with a whole block: at most 64 MiB of counters.
+CODES_PER_BLOCK = 8192
+STRIPES_PER_BLOCK = 8
 # Tiles are salted so that each copy draws on about this many entries.
-ENTRIES_PER_SALT = 10_000_000
-PRODUCTS_PER_STEP = 1 << 17
-TILES_PER_CORE = 4
+ENTRIES_PER_SALT = 20_000_000
+PRODUCTS_PER_STEP = 1 << 15
 
 Pairs = Literal["all", "different", "ascending"]
 Term = tuple[str, str]
+Key = tuple[pa.Scalar, ...]
 
 _ROWS_SCHEMA = "seed bigint, block bigint, partners array<bigint>, counts array<bigint>"
 
@@ -49,119 +51,175 @@ def cooccurrences(
             the pairs whose seed does not exceed their partner.
         top: Return only this many partners per seed, with their ``rank``. Ties go to the lower
             code. The default is every pair with a positive count.
+
+    Raises:
+        OverflowError: If a count might not fit a 64-bit integer.
     """
-    weights = sorted({column for term in terms for column in term})
-    baskets = checkpoint(
-        entries.groupBy("user_id", F.expr(f"code DIV {PARTNER_BLOCK}").alias("block")).agg(
-            F.collect_list(F.struct("code", *weights)).alias("items")
-        )
-    )
-    n_entries, last_block = baskets.agg(F.sum(F.size("items")), F.max("block")).fillna(0).first()
-    n_tasks = task_count(entries.sparkSession)
+    baskets = checkpoint(_baskets(entries, terms))
+    figures = baskets.agg(F.sum("size"), F.max("last_code"), F.sum(F.pow("top_weight", 2)))
+    n_entries, last_code, largest_count = figures.fillna(0).first()
+    if largest_count * len(terms) >= 2**63:
+        raise OverflowError("Co-occurrence counts could exceed 64 bits: remove repeated rows first")
+    n_tasks, n_blocks = task_count(entries.sparkSession), last_code // CODES_PER_BLOCK + 1
     n_salts = min(math.ceil((n_entries + 1) / ENTRIES_PER_SALT), n_tasks)
+    tiling = _Tiling(terms, pairs, min(last_code + 1, CODES_PER_BLOCK))
 
-    def count_tile(
-        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-    ) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((SEED_BLOCK, PARTNER_BLOCK), np.int64)
-        for batch in batches:
-            for term in terms:
-                _add_products(counts.ravel(), batch, *term)
-        first_seed, block = key[0].as_py() * SEED_BLOCK, key[1].as_py()
-        yield _seed_rows(counts, first_seed, block, pairs, top if n_salts == 1 else None)
-
-    def merge_salts(
-        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-    ) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((1, PARTNER_BLOCK), np.int64)
-        for batch in batches:
-            columns = list_values(batch["partners"]) % PARTNER_BLOCK
-            np.add.at(counts[0], columns, list_values(batch["counts"]))
-        yield _seed_rows(counts, key[0].as_py(), key[1].as_py(), pairs, top)
+    def count(key: Key, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield tiling.count(key[0].as_py(), key[1].as_py(), batches, top if n_salts == 1 else None)
 
-    tiles = _route_to_tiles(baskets, terms, last_block + 1, n_salts, n_tasks)
-    rows = tiles.groupBy("seed_block", "block", "task").applyInArrow(count_tile, _ROWS_SCHEMA)
+    def merge_salts(key: Key, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield tiling.merge(key[0].as_py(), key[1].as_py(), batches, top)
+
+    tiles = _route_to_tiles(baskets, pairs, n_blocks, n_salts, n_tasks)
+    rows = tiles.groupBy("first_seed", "block", "task").applyInArrow(count, _ROWS_SCHEMA)
     if n_salts > 1:
         rows = rows.groupBy("seed", "block").applyInArrow(merge_salts, _ROWS_SCHEMA)
-    cells = rows.select("seed", F.inline(F.arrays_zip("partners", "counts")).alias("partner", "n"))
+    each_partner = rows.select("*", F.posexplode("partners").alias("place", "partner"))
+    cells = each_partner.selectExpr("seed", "partner", "counts[place] AS n")
     return first_per_group(cells, "seed", [F.desc("n"), "partner"], top) if top else cells
 
 
+def _baskets(entries: DataFrame, terms: Sequence[Term]) -> DataFrame:
+    """Per user and block: the ``items`` as parallel arrays, and the ``stripes`` that have seeds."""
+    weights = sorted({column for term in terms for column in term})
+    place = (F.col("code") % CODES_PER_BLOCK).cast("smallint").alias("place")
+    is_seed = " OR ".join(f"{seed_weight} > 0" for seed_weight, _ in terms)
+    stripe_bit = F.expr(f"IF({is_seed}, shiftleft(1, int(code % {STRIPES_PER_BLOCK})), 0)")
+    arrays = [F.col("items")[name].alias(name) for name in ("place", *weights)]
+    return (
+        entries.withColumn("block", F.expr(f"code DIV {CODES_PER_BLOCK}"))
+        .repartition("user_id", "block")
+        .groupBy("user_id", "block")
+        .agg(
+            F.collect_list(F.struct(place, *weights)).alias("items"),
+            F.bit_or(stripe_bit).alias("stripes"),
+            F.count("*").alias("size"),
+            F.max("code").alias("last_code"),
+            F.max(F.greatest(F.lit(0), *weights)).alias("top_weight"),
+        )
+        .withColumn("items", F.struct(*arrays))
+    )
+
+
 def _route_to_tiles(
-    baskets: DataFrame, terms: Sequence[Term], n_blocks: int, n_salts: int, n_tasks: int
+    baskets: DataFrame, pairs: Pairs, n_blocks: int, n_salts: int, n_tasks: int
 ) -> DataFrame:
-    """One row per user and tile that they touch, holding their seeds and partners in that tile."""
-    seed_weights, partner_weights = (sorted(set(side)) for side in zip(*terms))
-    is_seed = " OR ".join(f"item.{weight} > 0" for weight in seed_weights)
-    seeds = F.expr(f"filter(items, item -> {is_seed})").alias("seeds")
-    partners = [F.col(f"items.{c}").alias(f"partner_{c}") for c in ("code", *partner_weights)]
+    """One row per user and tile that they touch, with their ``partners`` and ``seeds`` baskets.
+
+    If all codes lie in one block, a user's only basket serves as both and is sent once.
+    """
+    partners = ["user_id", "block", F.col("items").alias("partners")]
+    seeds = [F.col("block").alias("seed_block"), "stripes"]
+    with_seeds = baskets.where("stripes != 0")
     if n_blocks == 1:
-        paired = baskets.select("user_id", "block", *partners, seeds)
+        paired = with_seeds.select(*partners, *seeds)
     else:
-        with_seeds = baskets.select("user_id", seeds)
-        paired = baskets.select("user_id", "block", *partners).join(with_seeds, "user_id")
-    touched = F.expr(f"array_distinct(transform(seeds, item -> item.code DIV {SEED_BLOCK}))")
-    in_tile = F.expr(f"filter(seeds, item -> item.code DIV {SEED_BLOCK} = seed_block)")
-    n_copies = n_blocks**2 * (PARTNER_BLOCK // SEED_BLOCK) * n_salts
-    n_partitions = min(n_copies, TILES_PER_CORE * n_tasks)
-    tile = F.col("seed_block") * n_blocks + F.col("block")
+        with_seeds = with_seeds.select("user_id", *seeds, F.col("items").alias("seeds"))
+        paired = baskets.select(*partners).join(with_seeds.hint("merge"), "user_id")
+    if pairs == "ascending":
+        paired = paired.where("seed_block <= block")
+
+    stripe, seed_block = F.col("stripe"), F.col("seed_block")
+    tile = (seed_block * n_blocks + F.col("block")) * STRIPES_PER_BLOCK + stripe
+    n_partitions = min(n_blocks**2 * STRIPES_PER_BLOCK * n_salts, STRIPES_PER_BLOCK * n_tasks)
     task = (tile * n_salts + F.pmod(F.xxhash64("user_id"), n_salts)) % n_partitions
     return (
-        paired.withColumn("seed_block", F.explode(touched))
-        .withColumn("seeds", in_tile)
-        .withColumns({f"seed_{c}": F.col(f"seeds.{c}") for c in ("code", *seed_weights)})
+        paired.withColumn("stripe", F.explode(F.lit(list(range(STRIPES_PER_BLOCK)))))
+        .where(F.bit_get("stripes", stripe) == 1)
+        .withColumn("first_seed", seed_block * CODES_PER_BLOCK + stripe)
         .withColumn("task", task.cast("int"))
-        .drop("user_id", "seeds")
+        .drop("user_id", "seed_block", "stripes", "stripe")
         .repartitionById(n_partitions, "task")
     )
 
 
-def _add_products(
-    counts: np.ndarray, batch: pa.RecordBatch, seed_weight: str, partner_weight: str
-) -> None:
-    """Add each user's seeds times their partners to a flattened tile, a bounded step at a time."""
-    users, rows, seed_weights = _weighted_items(batch, "seed", seed_weight, SEED_BLOCK)
-    owners, columns, weights = _weighted_items(batch, "partner", partner_weight, PARTNER_BLOCK)
-    n_partners = np.bincount(owners, minlength=len(batch))
-    first_partner = np.cumsum(n_partners) - n_partners
-    step_of_seed = np.cumsum(n_partners[users]) // PRODUCTS_PER_STEP
-    for step in np.split(np.arange(len(users)), np.flatnonzero(np.diff(step_of_seed)) + 1):
-        fan = n_partners[users[step]]
-        shift = first_partner[users[step]] - (np.cumsum(fan) - fan)
-        partner = np.arange(fan.sum()) + np.repeat(shift, fan)
-        cells = np.repeat(rows[step] * PARTNER_BLOCK, fan) + columns[partner]
-        np.add.at(counts, cells, np.repeat(seed_weights[step], fan) * weights[partner])
-
-
-def _weighted_items(
-    batch: pa.RecordBatch, role: str, weight: str, block_size: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The batch row, place in the tile and weight of each seed or partner that has a weight."""
-    codes, weights = batch[f"{role}_code"], list_values(batch[f"{role}_{weight}"])
-    counts = weights > 0
-    places = list_values(codes)[counts] % block_size
-    return list_owners(codes)[counts], places, weights[counts].astype(np.int64)
-
-
-def _seed_rows(
-    counts: np.ndarray, first_seed: int, block: int, pairs: Pairs, top: int | None
-) -> pa.RecordBatch:
-    """The wanted positive cells of a tile, as one row per seed."""
-    seeds = first_seed + np.arange(len(counts))
-    partners = block * PARTNER_BLOCK + np.arange(PARTNER_BLOCK)
-    if pairs != "all":
-        unwanted = np.equal if pairs == "different" else np.greater
-        counts[unwanted(seeds[:, None], partners)] = 0
-    rows, columns = best_per_row(counts, top)[:2] if top else np.nonzero(counts)
-    positive = counts[rows, columns] > 0
-    rows, columns = rows[positive], columns[positive]
-    starts = np.flatnonzero(np.diff(rows, prepend=-1))
-    offsets = pa.array(np.append(starts, len(rows)), pa.int32())
-    return pa.record_batch(
-        {
-            "seed": seeds[rows[starts]],
-            "block": np.full(len(starts), block),
-            "partners": pa.ListArray.from_arrays(offsets, partners[columns]),
-            "counts": pa.ListArray.from_arrays(offsets, counts[rows, columns]),
-        }
-    )
+class _Items(NamedTuple):
+    """The items of many baskets that have a positive weight, end to end."""
+
+    baskets: np.ndarray
+    places: np.ndarray
+    weights: np.ndarray
+
+    @classmethod
+    def of(cls, baskets: pa.StructArray, weight: str) -> "_Items":
+        places, weights = baskets.field("place"), list_values(baskets.field(weight))
+        counted = weights > 0
+        return cls(list_owners(places)[counted], list_values(places)[counted], weights[counted])
+
+
+@dataclass(frozen=True)
+class _Tiling:
+    """The counting inside a task, for tiles that are ``width`` partners wide."""
+
+    terms: Sequence[Term]
+    pairs: Pairs
+    width: int
+
+    def count(
+        self, first_seed: int, block: int, batches: Iterator[pa.RecordBatch], top: int | None
+    ) -> pa.RecordBatch:
+        """Add up one tile from the baskets that were routed to it."""
+        seeds = first_seed + np.arange(0, self.width, STRIPES_PER_BLOCK)
+        counts = np.zeros((len(seeds), self.width), np.int64)
+        for batch in batches:
+            seed_baskets = batch["seeds" if "seeds" in batch.schema.names else "partners"]
+            for seed_weight, partner_weight in self.terms:
+                _add_products(
+                    counts,
+                    first_seed % STRIPES_PER_BLOCK,
+                    _Items.of(seed_baskets, seed_weight),
+                    _Items.of(batch["partners"], partner_weight),
+                )
+        return self._as_rows(counts, seeds, block, top)
+
+    def merge(
+        self, seed: int, block: int, batches: Iterator[pa.RecordBatch], top: int | None
+    ) -> pa.RecordBatch:
+        """Add up one seed's rows from the salted copies of a tile."""
+        counts = np.zeros((1, self.width), np.int64)
+        for batch in batches:
+            places = list_values(batch["partners"]) % CODES_PER_BLOCK
+            np.add.at(counts[0], places, list_values(batch["counts"]))
+        return self._as_rows(counts, np.array([seed]), block, top)
+
+    def _as_rows(
+        self, counts: np.ndarray, seeds: np.ndarray, block: int, top: int | None
+    ) -> pa.RecordBatch:
+        """The wanted positive cells of a tile, as one row per seed."""
+        partners = block * CODES_PER_BLOCK + np.arange(self.width)
+        if self.pairs != "all":
+            unwanted = np.equal if self.pairs == "different" else np.greater
+            counts[unwanted(seeds[:, None], partners)] = 0
+        rows, columns = best_per_row(counts, top)[:2] if top else np.nonzero(counts)
+        positive = counts[rows, columns] > 0
+        rows, columns = rows[positive], columns[positive]
+        starts = np.flatnonzero(np.diff(rows, prepend=-1))
+        offsets = pa.array(np.append(starts, len(rows)), pa.int32())
+        return pa.record_batch(
+            {
+                "seed": seeds[rows[starts]],
+                "block": np.full(len(starts), block),
+                "partners": pa.ListArray.from_arrays(offsets, partners[columns]),
+                "counts": pa.ListArray.from_arrays(offsets, counts[rows, columns]),
+            }
+        )
+
+
+def _add_products(counts: np.ndarray, stripe: int, seeds: _Items, partners: _Items) -> None:
+    """Add each seed of a stripe times the partners in its basket, a bounded step at a time.
+
+    Seeds are taken in order, so that the row being added to stays in the CPU's cache.
+    """
+    own = np.flatnonzero(seeds.places % STRIPES_PER_BLOCK == stripe)
+    first = np.searchsorted(partners.baskets, seeds.baskets[own])
+    sizes = np.searchsorted(partners.baskets, seeds.baskets[own], "right") - first
+    row_starts = seeds.places[own].astype(np.intp) // STRIPES_PER_BLOCK * counts.shape[1]
+    weights = seeds.weights[own].astype(np.int64)
+
+    in_order = np.argsort(seeds.places[own], kind="stable")
+    step_numbers = np.cumsum(sizes[in_order]) // PRODUCTS_PER_STEP
+    for step in np.split(in_order, np.flatnonzero(np.diff(step_numbers)) + 1):
+        fan = sizes[step]
+        partner = np.arange(fan.sum()) + np.repeat(first[step] - (np.cumsum(fan) - fan), fan)
+        cells = np.repeat(row_starts[step], fan) + partners.places[partner]
+        np.add.at(counts.ravel(), cells, np.repeat(weights[step], fan) * partners.weights[partner])

@@ -1,29 +1,26 @@
-"""What the people who watched one thing also watched.
+"""What the people who watched one title also watched.
 
 A *viewing* is a ratings row that names a user and a catalogued movie with a title, rated or not.
-Title-level operators merge movies that share a title and count repeated viewings. Movie-level
-operators tell movies apart by id and count each user once.
+Movies that share a title are merged, and repeated viewings count. Titles are replaced by dense
+codes while counting, so their text is never shuffled with the log.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratingspark.cluster import checkpoint
+from ratingspark.cluster import materialise
 from ratingspark.functions.scores import percentage
 from ratingspark.operators.cooccurrence import Pairs, cooccurrences
-from ratingspark.operators.ranking import first_per_group, number_rows
+from ratingspark.operators.ranking import number_rows
 from ratingspark.operators.ratings import (
     PAIR,
-    distinct_pairs,
     distinct_values,
+    project_ratings,
     rated_movies,
     with_both_ids,
 )
 from ratingspark.operators.skew import lookup, repeat_rows
 
-# A share measured on this many viewers has a standard error of at most half a point.
-AUDIENCE_SAMPLE = 10_000
-
 
 def title_codes(movies: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """A dense ``code`` for each title, in title order. Codes in ``known`` are kept as they are."""
@@ -39,60 +36,32 @@ def title_codes(movies: DataFrame, known: DataFrame | None = None) -> DataFrame:
 
 def viewings(ratings: DataFrame, movies: DataFrame, codes: DataFrame) -> DataFrame:
     """How often (``n``) each user watched each title ``code``."""
-    coded_movies = movies.join(codes, "title").select("movie_id", "code")
-    coded = with_both_ids(ratings).join(coded_movies, "movie_id")
+    coded_movies = lookup(movies.select("movie_id", "title"), codes, "title").drop("title")
+    coded = lookup(with_both_ids(ratings).select(*PAIR), materialise(coded_movies), "movie_id")
     return coded.groupBy("user_id", "code").agg(F.count("*").alias("n"))
 
 
-def title_audience(rated: DataFrame, title: str) -> DataFrame:
-    """The ``user_id`` of each viewing of one exact title. A user appears once per viewing."""
-    return rated.where((F.col("title") == title) & F.isnotnull("user_id")).select("user_id")
+def title_audiences(ratings: DataFrame, movies: DataFrame, titles: DataFrame) -> DataFrame:
+    """Each user who watched a ``title`` in ``titles``, with their number of viewings of it."""
+    wanted = lookup(movies, distinct_values(titles, "title"), "title", "left_semi")
+    watched = rated_movies(with_both_ids(ratings), wanted)
+    return watched.groupBy("title", "user_id").agg(F.count("*").alias("n_viewings"))
 
 
-def most_watched_title(ratings: DataFrame, movies: DataFrame) -> str | None:
-    """The title with the most viewings, the first by code point on a tie, or None."""
+def most_watched_title(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """The ``title`` with the most viewings, the first by code point on a tie. At most one row."""
     per_movie = with_both_ids(ratings).groupBy("movie_id").count()
     titled = per_movie.join(movies.where("title IS NOT NULL"), "movie_id")
     per_title = titled.groupBy("title").agg(F.sum("count").alias("n"))
-    winner = per_title.orderBy(F.desc("n"), "title").first()
-    return winner.title if winner else None
-
+    return per_title.orderBy(F.desc("n"), "title").limit(1).select("title")
 
-def audience_ratings(ratings: DataFrame, movies: DataFrame, title: str | None) -> DataFrame:
-    """Everything that a title's audience rated, once for each of the user's viewings of it."""
-    rated = rated_movies(ratings, movies)
-    audience = title_audience(rated, title).groupBy("user_id").count()
-    repeated = repeat_rows(lookup(ratings.select(*PAIR, "rating"), audience, "user_id"), "count")
-    seed_title = F.lit(title).cast("string").alias("seed_title")
-    return rated_movies(repeated, movies).select(seed_title, *PAIR, "rating", "title")
 
-
-def _mark_seeds(entries: DataFrame, codes: DataFrame, seeds: DataFrame | None) -> DataFrame:
-    """Add ``is_seed``, 1 or 0. Without ``seeds``, every title is one."""
-    if seeds is None:
-        return entries.withColumn("is_seed", F.lit(1))
-    seed_codes = codes.join(distinct_values(seeds, "title"), "title", "left_semi")
-    marks = seed_codes.select("code", F.lit(1).alias("is_seed"))
-    return entries.join(marks, "code", "left").fillna(0, ["is_seed"])
-
-
-def with_titles(counts: DataFrame, codes: DataFrame) -> DataFrame:
-    """Replace the ``seed`` and ``partner`` codes by ``seed_title`` and ``title``."""
-    partners = codes.select(F.col("code").alias("partner"), "title")
-    seeds = codes.select(F.col("code").alias("seed"), F.col("title").alias("seed_title"))
-    return counts.join(partners, "partner").join(seeds, "seed").drop("seed", "partner")
-
-
-def share_of_top(lists: DataFrame) -> DataFrame:
-    """Give each entry of the ranked lists its count as a percentage of its seed's largest."""
-    largest = F.max("n").over(Window.partitionBy("seed_title"))
-    return lists.select(
-        "seed_title",
-        "rank",
-        "title",
-        F.col("n").alias("n_watched"),
-        percentage(F.col("n"), largest).alias("perc_who_watched"),
-    )
+def audience_ratings(ratings: DataFrame, movies: DataFrame, titles: DataFrame) -> DataFrame:
+    """Everything that each title's audience rated, once for each of the user's viewings of it."""
+    audiences = title_audiences(ratings, movies, titles).withColumnRenamed("title", "seed_title")
+    theirs = lookup(project_ratings(ratings), materialise(audiences), "user_id")
+    titled = lookup(theirs, movies.select("movie_id", "title"), "movie_id", skewed_like=ratings)
+    return repeat_rows(titled, "n_viewings").select("seed_title", *PAIR, "rating", "title")
 
 
 def also_watched(
@@ -103,13 +72,14 @@ def also_watched(
     The seed competes in its own list, where it normally comes first and sets the 100% mark.
     """
     codes = title_codes(movies)
-    entries = _mark_seeds(viewings(ratings, movies, codes), codes, seeds)
-    entries = entries.withColumn("as_seed", F.col("n") * F.col("is_seed"))
-    return share_of_top(with_titles(cooccurrences(entries, [("as_seed", "n")], top=n), codes))
+    entries, seed_weight = viewings(ratings, movies, codes), "n"
+    if seeds is not None:
+        entries, seed_weight = _with_seed_weights(entries, codes, seeds, "n"), "n_as_seed"
+    return share_of_top(with_titles(cooccurrences(entries, [(seed_weight, "n")], top=n), codes))
 
 
 def added_counts(
-    old: DataFrame,
+    old: DataFrame | None,
     new: DataFrame,
     codes: DataFrame,
     seeds: DataFrame | None = None,
@@ -120,91 +90,46 @@ def added_counts(
     ``old`` needs to hold the earlier viewings of only the users in ``new``, because
     (old + new)ᵀ(old + new) - oldᵀold = newᵀ(old + new) + oldᵀnew.
     """
-    both = old.withColumnRenamed("n", "old").join(
-        new.withColumnRenamed("n", "new"), ["user_id", "code"], "full"
-    )
-    entries = _mark_seeds(both.fillna(0), codes, seeds).withColumns(
-        {
-            "total": F.col("old") + F.col("new"),
-            "old_as_seed": F.col("old") * F.col("is_seed"),
-            "new_as_seed": F.col("new") * F.col("is_seed"),
-        }
-    )
-    return cooccurrences(entries, [("new_as_seed", "total"), ("old_as_seed", "new")], pairs)
+    entries, terms = new, [("n", "n")]
+    if old is not None:
+        terms = [("new", "total"), ("old", "new")]
+        entries = (
+            old.withColumn("new", F.lit(0))
+            .unionByName(new.withColumn("new", F.col("n")))
+            .groupBy("user_id", "code")
+            .agg(F.sum("n").alias("total"), F.sum("new").alias("new"))
+            .withColumn("old", F.col("total") - F.col("new"))
+        )
+    if seeds is not None:
+        entries = _with_seed_weights(entries, codes, seeds, *(weight for weight, _ in terms))
+        terms = [(f"{weight}_as_seed", partner_weight) for weight, partner_weight in terms]
+    return cooccurrences(entries, terms, pairs)
 
 
-def _watched_movies(ratings: DataFrame, movies: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Dense movie codes in id order, and each user's distinct catalogued movies with their code."""
-    codes = number_rows(movies.select("movie_id"), ["movie_id"], "code")
-    watched = checkpoint(distinct_pairs(ratings).join(codes, "movie_id"))
-    return codes, watched.withColumn("once", F.lit(1))
-
+def with_titles(counts: DataFrame, codes: DataFrame) -> DataFrame:
+    """Replace the ``seed`` and ``partner`` codes by ``seed_title`` and ``title``."""
+    partners = codes.select(F.col("code").alias("partner"), "title")
+    seeds = codes.select(F.col("code").alias("seed"), F.col("title").alias("seed_title"))
+    return counts.join(partners, "partner").join(seeds, "seed").drop("seed", "partner")
 
-def cowatch_recommendations(
-    ratings: DataFrame, movies: DataFrame, n: int = 10, n_neighbours: int = 10
-) -> DataFrame:
-    """For each user, the ``n`` unseen movies that overlap most with their history.
 
-    Each watched movie votes for its ``n_neighbours`` most co-watched movies, with the number of
-    users that the two have in common.
-    """
-    codes, watched = _watched_movies(ratings, movies)
-    neighbours = cooccurrences(watched, [("once", "once")], "different", top=n_neighbours)
-    history = watched.select("user_id", F.col("code").alias("seed"))
-    votes = lookup(history, neighbours, "seed").select("user_id", "partner", "n")
-    vetoes = history.select("user_id", F.col("seed").alias("partner"), F.lit(None).alias("n"))
-    unseen = (
-        votes.unionByName(vetoes)
-        .groupBy("user_id", F.col("partner").alias("code"))
-        .agg(F.sum("n").alias("score"), F.bool_or(F.isnull("n")).alias("is_seen"))
-        .where("NOT is_seen")
+def share_of_top(lists: DataFrame) -> DataFrame:
+    """Give each entry of the ranked lists its count as a percentage of its seed's largest."""
+    largest = F.max("n").over(Window.partitionBy("seed_title"))
+    return lists.select(
+        "seed_title",
+        "rank",
+        "title",
+        F.col("n").alias("n_watched"),
+        percentage(F.col("n"), largest).alias("perc_who_watched"),
     )
-    best = first_per_group(unseen, "user_id", [F.desc("score"), "code"], n)
-    return best.join(codes, "code").select("user_id", "rank", "movie_id", "score")
 
 
-def approx_also_watched(
-    ratings: DataFrame,
-    movies: DataFrame,
-    min_audience: int,
-    n: int = 10,
-    sample_size: int = AUDIENCE_SAMPLE,
+def _with_seed_weights(
+    entries: DataFrame, codes: DataFrame, seeds: DataFrame, *weights: str
 ) -> DataFrame:
-    """For each movie above ``min_audience``, the ``n`` others that most of its audience watched.
-
-    Shares are measured on about ``sample_size`` of a seed's viewers, so the work per seed stops
-    growing with the log. Smaller audiences are counted exactly, and so is any seed whose sample
-    does not reach ``n`` other movies.
-    """
-    codes, watched = _watched_movies(ratings, movies)
-    audiences = watched.groupBy("code").agg(F.count("*").alias("n_audience"))
-    seeds = checkpoint(audiences.where(F.col("n_audience") > min_audience))
-    sampled = seeds.withColumn("rate", sample_size / F.col("n_audience"))
-    lists = checkpoint(_sampled_shares(watched, sampled, n))
-    filled = lists.where(F.col("rank") == n)
-    short = sampled.where("rate < 1").join(filled, "code", "left_anti")
-    if not short.isEmpty():
-        exact = _sampled_shares(watched, short.withColumn("rate", F.lit(1.0)), n)
-        lists = lists.join(short, "code", "left_anti").unionByName(exact)
-    seed_ids = seeds.join(codes, "code").withColumnRenamed("movie_id", "seed_movie_id")
-    return (
-        lists.join(seed_ids, "code")
-        .join(codes.withColumnRenamed("code", "partner"), "partner")
-        .select("seed_movie_id", "rank", "n_audience", "movie_id", "perc_who_watched")
-    )
-
-
-def _sampled_shares(watched: DataFrame, seeds: DataFrame, n: int) -> DataFrame:
-    """Each seed ``code``'s top partners among the viewers whose draw is below the seed's ``rate``.
-
-    A user has one draw for all seeds, so the samples overlap and few histories need shuffling.
-    """
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit("audience"), "user_id"), 11) / 2**53
-    viewers = watched.join(seeds, "code").where(draw < F.col("rate"))
-    sample = viewers.select("user_id", "code", F.col("once").alias("is_sampled"))
-    histories = lookup(watched, distinct_values(sample, "user_id"), "user_id")
-    entries = histories.join(sample, ["user_id", "code"], "left").fillna(0, ["is_sampled"])
-    best = cooccurrences(entries, [("is_sampled", "once")], "different", top=n)
-    sized = best.withColumnRenamed("seed", "code").join(sample.groupBy("code").count(), "code")
-    share = (100 * F.col("n") / F.col("count")).alias("perc_who_watched")
-    return sized.select("code", "rank", "partner", share)
+    """Add ``<weight>_as_seed``, which is 0 unless the entry's title is one of ``seeds``."""
+    seed_codes = codes.join(distinct_values(seeds, "title"), "title", "left_semi")
+    marked = lookup(entries, seed_codes.select("code", F.lit(1).alias("is_seed")), "code", "left")
+    as_seed = {f"{weight}_as_seed": F.col(weight) * F.zeroifnull("is_seed") for weight in weights}
+    return marked.withColumns(as_seed)

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratingspark.functions.genres import GenreMatch, each_genre, has_genre
+from ratingspark.operators.ratings import PAIR, project_ratings
+from ratingspark.operators.skew import lookup
 
 # A table of flags never has more genre columns than this.
 MAX_FLAG_COLUMNS = 500
@@ -32,7 +34,7 @@ def movie_genres(movies: DataFrame, match: GenreMatch = "token") -> DataFrame:
     if match == "token":
         return named
     inside = _names_inside_names(genre_names(movies))
-    by_name = named.withColumnRenamed("genre", "name").join(inside, "name")
+    by_name = lookup(named.withColumnRenamed("genre", "name"), inside, "name")
     return by_name.select("movie_id", "genre").distinct()
 
 
@@ -51,7 +53,7 @@ def _names_inside_names(vocabulary: DataFrame) -> DataFrame:
         .withColumn("start", F.explode(starts))
         .select("name", F.substr("name", "start", "length").alias("genre"))
         .distinct()
-        .join(vocabulary, "genre")
+        .join(vocabulary, "genre", "left_semi")
     )
 
 
@@ -104,8 +106,7 @@ def genre_rating_profile(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Per genre name: its movies, and the count, distinct users and mean of their ratings."""
     genres = movie_genres(movies)
     rated = (
-        ratings.where("rating IS NOT NULL")
-        .join(genres, "movie_id")
+        lookup(project_ratings(ratings).where("rating IS NOT NULL"), genres, "movie_id")
         .groupBy("genre")
         .agg(
             F.count("*").alias("n_ratings"),
@@ -123,10 +124,10 @@ def approx_audience_sizes(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     The log is read once into a HyperLogLog sketch per genre and year. The running figure merges
     these sketches, so no user id is ever shuffled.
     """
+    dated = ratings.select(*PAIR, F.year("rated_at").alias("rating_year")).dropna()
     yearly = (
-        ratings.where("user_id IS NOT NULL AND rated_at IS NOT NULL")
-        .join(movie_genres(movies), "movie_id")
-        .groupBy("genre", F.year("rated_at").alias("rating_year"))
+        lookup(dated, movie_genres(movies), "movie_id")
+        .groupBy("genre", "rating_year")
         .agg(
             F.count("*").alias("n_rows"),
             F.hll_sketch_agg("user_id", SKETCH_LOG_SIZE).alias("users"),

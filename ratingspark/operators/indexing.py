@@ -1,59 +1,76 @@
 """Dense matrix positions for the sparse ids of users and movies."""
 
+from functools import partial
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratingspark.cluster import side_by_side
 from ratingspark.operators.ranking import number_rows
-from ratingspark.operators.ratings import of_users
+from ratingspark.operators.ratings import SIDES, distinct_values, of_users
 from ratingspark.operators.skew import lookup
 
-ENTITY = ["side", "entity_id"]
 
+class Indices(NamedTuple):
+    """The tables ``(user_id, user_index)`` and ``(movie_id, movie_index)``."""
+
+    user_index: DataFrame
+    movie_index: DataFrame
 
-def each_side(ratings: DataFrame, *carried: str) -> DataFrame:
-    """One row for the ``user`` side and one for the ``movie`` side of each row that has that id."""
-    sides = F.expr("stack(2, 'user', user_id, 'movie', movie_id)").alias(*ENTITY)
-    return ratings.select(sides, *carried).where("entity_id IS NOT NULL")
+    def as_one_table(self) -> DataFrame:
+        """Both as ``side``, ``entity_id`` and ``dense_index``, followed by any further columns."""
+        users, movies = (
+            index.select(F.lit(side).alias("side"), "*").withColumnsRenamed(
+                {f"{side}_id": "entity_id", f"{side}_index": "dense_index"}
+            )
+            for side, index in zip(SIDES, self)
+        )
+        return users.unionByName(movies)
 
+    def shape(self) -> DataFrame:
+        """One row with the ``n_users`` and ``n_movies`` of a matrix over these positions."""
+        sizes = (F.count_if(F.col("side") == side).alias(f"n_{side}s") for side in SIDES)
+        return self.as_one_table().agg(*sizes)
 
-def id_indices(ratings: DataFrame) -> DataFrame:
-    """A ``dense_index`` from 0 for each user and each movie, in ascending order of their ids."""
-    return number_rows(each_side(ratings).distinct(), ["entity_id"], "dense_index", "side")
 
+def dense_index(ratings: DataFrame, side: str, taken: DataFrame | None = None) -> DataFrame:
+    """Number the ids of the ``user`` or the ``movie`` side from 0, in ascending order.
 
-def next_indices(indices: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Positions for the ids in ``ratings`` that ``indices`` lacks, continuing each side's run."""
-    unknown = each_side(ratings).distinct().join(indices, ENTITY, "left_anti")
-    numbered = number_rows(unknown, ["entity_id"], "dense_index", "side")
-    taken = indices.groupBy("side").agg(F.count("*").alias("n_taken"))
-    position = F.col("dense_index") + F.zeroifnull("n_taken")
-    return lookup(numbered, taken, "side", "left").select(*ENTITY, position.alias("dense_index"))
+    Given the positions that are already ``taken``, only new ids are returned, and their numbers
+    continue after those.
+    """
+    key, index = f"{side}_id", f"{side}_index"
+    ids = distinct_values(ratings, key)
+    if taken is None:
+        return number_rows(ids, [key], index)
+    new = number_rows(ids.join(taken, key, "left_anti"), [key], index)
+    return new.withColumn(index, F.col(index) + taken.count())
 
 
-def side_index(indices: DataFrame, side: str) -> DataFrame:
-    """One side's positions, as ``(user_id, user_index)`` or ``(movie_id, movie_index)``."""
-    return indices.where(F.col("side") == side).select(
-        F.col("entity_id").alias(f"{side}_id"), F.col("dense_index").alias(f"{side}_index")
-    )
+def id_indices(ratings: DataFrame, taken: Indices | None = None) -> Indices:
+    """The ``dense_index`` of both sides."""
+    sides = zip(SIDES, taken or (None, None))
+    numberings = [partial(dense_index, ratings, side, known) for side, known in sides]
+    return Indices(*side_by_side(ratings.sparkSession, *numberings))
 
 
-def attach_indices(ratings: DataFrame, indices: DataFrame) -> DataFrame:
+def attach_indices(
+    ratings: DataFrame, indices: Indices, skewed_like: DataFrame | None = None
+) -> DataFrame:
     """Add ``user_index`` and ``movie_index``. Rows that lack either id are dropped."""
-    return (
-        ratings.join(side_index(indices, "movie"), "movie_id")
-        .join(side_index(indices, "user"), "user_id")
-        .select(*ratings.columns, "user_index", "movie_index")
-    )
+    log = ratings if skewed_like is None else skewed_like
+    with_movies = lookup(ratings, indices.movie_index, "movie_id", skewed_like=log)
+    with_both = lookup(with_movies, indices.user_index, "user_id", skewed_like=log)
+    return with_both.select(*ratings.columns, "user_index", "movie_index")
 
 
-def lookup_user_index(indices: DataFrame, train: DataFrame, users: DataFrame) -> DataFrame:
-    """The matrix row of each given user who has a rating in ``train``."""
-    return of_users(side_index(indices, "user"), of_users(train, users))
+def encode_ids(ratings: DataFrame, indices: Indices) -> DataFrame:
+    """The ratings with dense positions in place of their ids."""
+    return attach_indices(ratings, indices).select("user_index", "movie_index", "rating")
 
 
-def matrix_shape(indices: DataFrame) -> DataFrame:
-    """One row with ``n_users`` and ``n_movies``."""
-    return indices.agg(
-        F.count_if(F.col("side") == "user").alias("n_users"),
-        F.count_if(F.col("side") == "movie").alias("n_movies"),
-    )
+def lookup_user_index(user_index: DataFrame, train: DataFrame, users: DataFrame) -> DataFrame:
+    """The matrix row of each given user who has a rating in ``train``."""
+    trained = of_users(train.select("user_id"), users).distinct()
+    return user_index.join(trained, "user_id", "left_semi")

@@ -4,7 +4,7 @@ Everything starts from ``movie_totals``. These totals can be added up, so batch,
 streaming jobs share the same scoring and read each rating once.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ratingspark.cluster import checkpoint
@@ -12,7 +12,7 @@ from ratingspark.functions.genres import GenreMatch, each_genre
 from ratingspark.functions.scores import best_first, weighted_score
 from ratingspark.operators.genres import filter_by_genre, movie_genres
 from ratingspark.operators.ranking import first_per_group, first_rows, number_rows
-from ratingspark.operators.ratings import complete_ratings, dedup_ratings, in_catalogue
+from ratingspark.operators.ratings import complete_ratings, dedup_ratings
 from ratingspark.operators.skew import lookup, repeat_rows
 
 # A movie needs strictly more ratings than this to be listed. It is also the weight of the prior.
@@ -83,23 +83,32 @@ def genre_leaderboards(scores: DataFrame, n: int = 10) -> DataFrame:
     return best.select("genre", "rank", "movie_id", "title", *SCORE_COLUMNS)
 
 
-def answer_genre_requests(requests: DataFrame, scores: DataFrame, movies: DataFrame) -> DataFrame:
-    """The ``top_n`` best movies for each request's genre, matched as a substring.
+def leading_places(readers: DataFrame, scores: DataFrame) -> DataFrame:
+    """Give each reader the first ``depth`` movies of their ``genre``, with their ``rank``.
 
-    Each genre is ranked once, in full. A request then fetches just the places it asks for, so the
-    work follows the size of the answers and not requests times movies.
+    ``scores`` has a row per genre and movie. Each genre is ranked once, in full, and a reader then
+    fetches just the places they ask for. So the work follows the size of the answers, and not
+    readers times movies.
     """
-    candidates = scores.join(movie_genres(movies, "substring"), "movie_id").drop("genres")
-    ranked = number_rows(candidates, ["genre", *best_first()], "place")
-    spans = ranked.groupBy("genre").agg(F.min("place").alias("start"), F.count("*").alias("size"))
-    asked = requests.where("top_n > 0").select("request_id", "genre", "top_n").distinct()
-    sized = lookup(asked, spans, "genre").withColumn("size", F.least("size", "top_n"))
-    places = repeat_rows(sized, "size").select(
-        "request_id",
+    boards = number_rows(scores, ["genre", *best_first()], "place")
+    spans = boards.groupBy("genre").agg(F.min("place").alias("start"), F.count("*").alias("size"))
+    sized = lookup(readers, spans, "genre").withColumn("depth", F.least("depth", "size"))
+    places = repeat_rows(sized, "depth").select(
+        *readers.drop("genre", "depth").columns,
         (F.col("copy_no") + 1).cast("int").alias("rank"),
         (F.col("start") + F.col("copy_no")).alias("place"),
     )
-    answers = places.join(ranked, "place")
+    return lookup(places, boards, "place").drop("place")
+
+
+def answer_genre_requests(requests: DataFrame, scores: DataFrame, movies: DataFrame) -> DataFrame:
+    """The ``top_n`` best movies for each request's genre, matched as a substring.
+
+    A retried request is answered once. One whose genre no movie names gets no rows.
+    """
+    asked = requests.where("top_n > 0").selectExpr("request_id", "genre", "top_n AS depth")
+    candidates = scores.drop("genres").join(movie_genres(movies, "substring"), "movie_id")
+    answers = leading_places(asked.distinct(), candidates)
     return answers.select("request_id", "rank", "genre", "movie_id", "title", *SCORE_COLUMNS)
 
 
@@ -108,7 +117,8 @@ def percentile_leaderboard(ratings: DataFrame, movies: DataFrame, fraction: floa
     totals = checkpoint(movie_totals(dedup_ratings(complete_ratings(ratings))))
     threshold = totals.agg(F.round(F.percentile("n_ratings", fraction), 1)).first()[0]
     threshold = F.lit(threshold).cast("double")
-    scores = in_catalogue(_with_scores(totals, threshold, global_mean(totals)), movies)
+    catalogued = totals.join(movies, "movie_id", "left_semi")
+    scores = _with_scores(catalogued, threshold, global_mean(totals))
     return number_rows(scores, best_first(), "place").select(
         (F.col("place") + 1).cast("int").alias("rank"),
         "movie_id",
@@ -130,7 +140,7 @@ def leaderboard_by_year(
     dated = ratings.where("rated_at IS NOT NULL")
     yearly = checkpoint(movie_totals(dated, F.year("rated_at").alias("year")))
 
-    def running(window: Window) -> dict[str, Column]:
+    def running(window: WindowSpec) -> dict[str, Column]:
         return {total: F.sum(total).over(window) for total in ("n_ratings", "rating_sum")}
 
     year_end = F.struct(
@@ -145,12 +155,16 @@ def leaderboard_by_year(
         .scalar()
     )
     by_movie = Window.partitionBy("movie_id").orderBy("year")
+    # A movie's totals stand from their year until the next year in which it is rated.
+    standing_at = F.filter(
+        "year_ends",
+        lambda end: end.as_of_year.between(F.col("year"), F.coalesce("last", end.as_of_year)),
+    )
     standings = (
-        in_catalogue(yearly, movies)
-        .withColumns(running(by_movie) | {"next_year": F.lead("year").over(by_movie)})
+        yearly.join(movies, "movie_id", "left_semi")
+        .withColumns(running(by_movie) | {"last": F.lead("year").over(by_movie) - 1})
         .withColumn("year_ends", year_ends)
-        .select("*", F.inline("year_ends"))
-        .where("as_of_year >= year AND (next_year IS NULL OR as_of_year < next_year)")
+        .select("*", F.inline(standing_at))
     )
     scores = _with_scores(standings, min_ratings, F.col("prior_mean"))
     best = first_per_group(scores, "as_of_year", best_first(), n)

@@ -5,44 +5,63 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingspark.functions.scores import round_half_even
+from ratingspark.functions import errors
 from ratingspark.operators.ratings import PAIR
 
+ERROR_TOTALS = ("n_scored", "n_skipped", "absolute_error", "squared_error")
+
 
 def error_metrics(scored: DataFrame, by: Sequence[str] = (), rounded: bool = True) -> DataFrame:
-    """Compare ``prediction`` with ``rating``, overall or per group, in a batch or a stream.
+    """Compare ``prediction`` with ``rating``, overall or per group.
 
-    Gives ``mae``, ``mse``, ``rmse``, ``r2`` and ``accuracy`` (the share of rounded predictions that
-    equal the rating) over the ``n_scored`` rows that have a prediction, and counts the others as
-    ``n_skipped``. By default the errors too are those of predictions rounded to whole stars.
+    Gives ``mae``, ``mse``, ``rmse``, ``r2`` and ``accuracy`` over the ``n_scored`` rows that have a
+    prediction, and counts the others as ``n_skipped``. By default the errors are those of
+    predictions rounded to whole stars.
     """
-    stars = round_half_even("prediction")
-    error = (stars if rounded else F.col("prediction")) - F.col("rating")
-    rating = F.when(F.isnotnull("prediction"), F.col("rating"))
-    mse = F.avg(error * error)
-    variance = F.when(F.max(rating) > F.min(rating), F.var_pop(rating))
     return scored.groupBy(*by).agg(
         F.count("prediction").alias("n_scored"),
         F.count_if(F.isnull("prediction")).alias("n_skipped"),
-        F.avg(F.abs(error)).alias("mae"),
-        mse.alias("mse"),
-        F.sqrt(mse).alias("rmse"),
-        (1 - F.try_divide(mse, variance)).alias("r2"),
-        F.avg((stars == F.col("rating")).cast("double")).alias("accuracy"),
+        errors.mae(rounded).alias("mae"),
+        errors.mse(rounded).alias("mse"),
+        errors.rmse(rounded).alias("rmse"),
+        errors.r2(rounded).alias("r2"),
+        errors.accuracy().alias("accuracy"),
+    )
+
+
+def error_totals(scored: DataFrame, by: str) -> DataFrame:
+    """Per group, the counts and summed errors of rounded predictions. They can be added up."""
+    error = errors.error(rounded=True)
+    return scored.groupBy(by).agg(
+        F.count("prediction").alias("n_scored"),
+        F.count_if(F.isnull("prediction")).alias("n_skipped"),
+        F.sum(F.abs(error)).alias("absolute_error"),
+        F.sum(error * error).alias("squared_error"),
+    )
+
+
+def add_error_totals(totals: DataFrame, by: str) -> DataFrame:
+    """Add up ``error_totals`` per group, and put the group's ``mae`` and ``rmse`` beside them."""
+    added = totals.groupBy(by).agg(*(F.sum(total).alias(total) for total in ERROR_TOTALS))
+    return added.withColumns(
+        {
+            "mae": F.try_divide("absolute_error", "n_scored"),
+            "rmse": F.sqrt(F.try_divide("squared_error", "n_scored")),
+        }
     )
 
 
 def masked_rmse(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The unrounded ``rmse`` over the ``n_cells`` matrix cells that are rated, that is, not 0."""
-    errors = error_metrics(scored.where("rating != 0"), by, rounded=False)
-    return errors.select(*by, F.col("n_scored").alias("n_cells"), "rmse")
+    figures = error_metrics(scored.where("rating != 0"), by, rounded=False)
+    return figures.select(*by, F.col("n_scored").alias("n_cells"), "rmse")
 
 
 def hit_rates(lists: DataFrame, targets: DataFrame, n: int) -> DataFrame:
     """Precision and recall of lists of ``n`` movies, over the users who have ``targets``."""
     listed = lists.select(*PAIR, F.lit(True).alias("is_listed"))
     per_user = (
-        targets.join(listed, PAIR, "left")
+        targets.join(listed.hint("merge"), PAIR, "left")
         .groupBy("user_id")
         .agg(F.count("is_listed").alias("hits"), F.count("*").alias("targets"))
     )

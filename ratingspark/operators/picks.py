@@ -3,18 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingspark.cluster import checkpoint
+from ratingspark.cluster import materialise
 from ratingspark.functions.genres import each_genre
-from ratingspark.functions.scores import best_first
 from ratingspark.operators.genres import movie_genres
-from ratingspark.operators.ranking import first_per_group, number_rows
-from ratingspark.operators.ratings import PAIR, distinct_pairs, distinct_values, in_catalogue
-from ratingspark.operators.skew import lookup, repeat_rows
+from ratingspark.operators.leaderboards import leading_places
+from ratingspark.operators.ranking import first_per_group
+from ratingspark.operators.ratings import PAIR, distinct_pairs, distinct_values
+from ratingspark.operators.skew import lookup
 
 
 def leaderboard_picks(users: DataFrame, scores: DataFrame, seen: DataFrame, n: int) -> DataFrame:
-    """For each ``user_id`` in ``users``, the ``n`` best scored movies not among ``seen``."""
-    seen = distinct_pairs(in_catalogue(seen, scores))
+    """For each ``user_id`` in ``users``, the ``n`` best scored movies they have not seen.
+
+    ``seen`` holds distinct pairs of a user and a movie. It is read twice, so pass a stored table.
+    """
     n_seen = seen.groupBy("user_id").agg(F.count("*").alias("n_seen"))
     readers = distinct_values(users, "user_id").join(n_seen, "user_id", "left")
     readers = readers.withColumns({"genre": F.lit(""), "n_seen": F.zeroifnull("n_seen")})
@@ -25,10 +27,10 @@ def favourite_genre_picks(
     ratings: DataFrame, movies: DataFrame, scores: DataFrame, n: int = 10
 ) -> DataFrame:
     """Each user's ``n`` best unseen movies in the genre named by most of the movies they saw."""
-    seen = checkpoint(distinct_pairs(ratings))
-    per_genre = seen.join(movie_genres(movies), "movie_id").groupBy("user_id", "genre").count()
+    seen = materialise(distinct_pairs(ratings))
+    per_genre = lookup(seen, movie_genres(movies), "movie_id").groupBy("user_id", "genre").count()
     favourites = first_per_group(per_genre, "user_id", [F.desc("count"), "genre"], 1)
-    readers = favourites.select("user_id", "genre", F.col("count").alias("n_seen"))
+    readers = materialise(favourites.select("user_id", "genre", F.col("count").alias("n_seen")))
     return _first_unseen(readers, scores.select("*", each_genre()), seen, n)
 
 
@@ -38,13 +40,8 @@ def _first_unseen(readers: DataFrame, scores: DataFrame, seen: DataFrame, n: int
     A reader who has seen at most ``n_seen`` of them finds ``n`` others within the first
     ``n + n_seen`` places. So the work grows with the ratings, and not with users times movies.
     """
-    boards = scores.select("genre", "movie_id", "weighted_score")
-    boards = number_rows(boards, ["genre", *best_first()], "place")
-    spans = boards.groupBy("genre").agg(F.min("place").alias("start"), F.count("*").alias("size"))
-    depths = lookup(readers, spans, "genre").select(
-        "user_id", "start", F.least("size", F.col("n_seen") + n).alias("depth")
-    )
-    places = repeat_rows(depths, "depth").selectExpr("user_id", "start + copy_no AS place")
-    unseen = places.join(boards, "place").join(seen, PAIR, "left_anti")
-    best = first_per_group(unseen, "user_id", ["place"], n)
+    readers = readers.select("user_id", "genre", (F.col("n_seen") + n).alias("depth"))
+    offered = leading_places(readers, scores.select("genre", "movie_id", "weighted_score"))
+    unseen = offered.join(seen.hint("merge"), PAIR, "left_anti")
+    best = first_per_group(unseen, "user_id", ["rank"], n)
     return best.select("user_id", "rank", "genre", "movie_id", "weighted_score")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ratingspark.cluster import checkpoint
 from ratingspark.functions.scores import percentage
-from ratingspark.operators.indexing import each_side
+from ratingspark.operators.ratings import SIDES
 
 # A sketched percentile is at most 1/10,000 of the ids away from the true position.
 PERCENTILE_ACCURACY = 10_000
@@ -66,17 +66,19 @@ def count_percentile(stats: DataFrame, fraction: float, threshold: int) -> DataF
 
 
 def approx_count_percentiles(ratings: DataFrame, percents: Sequence[int]) -> DataFrame:
-    """Sketched percentiles of the number of ratings per user and per movie, from one scan."""
-    counts = (
-        each_side(ratings, "rating")
-        .groupBy("side", "entity_id")
-        .agg(F.count("rating").alias("n_ratings"))
-    )
+    """Sketched percentiles of the number of ratings per user and per movie."""
     fractions = [percent / 100 for percent in percents]
-    sketched = counts.groupBy("side").agg(
-        F.count("*").alias("n_ids"),
-        F.percentile_approx("n_ratings", fractions, PERCENTILE_ACCURACY).alias("values"),
+    users, movies = (
+        ratings.where(F.isnotnull(f"{side}_id"))
+        .groupBy(f"{side}_id")
+        .agg(F.count("rating").alias("n_ratings"))
+        .agg(
+            F.lit(side).alias("side"),
+            F.count("*").alias("n_ids"),
+            F.percentile_approx("n_ratings", fractions, PERCENTILE_ACCURACY).alias("values"),
+        )
+        for side in SIDES
     )
     by_percent = F.map_from_arrays(F.lit(list(percents)), "values")
-    each_percent = sketched.select("*", F.explode(by_percent).alias("pct", "n_ratings"))
+    each_percent = users.union(movies).select("*", F.explode(by_percent).alias("pct", "n_ratings"))
     return each_percent.select("side", "pct", "n_ids", "n_ratings")

@@ -33,7 +33,7 @@ def _failures(rows: DataFrame, columns: list[str], checks: Mapping[str, Column])
 
 def _log_faults(log: DataFrame, movies: DataFrame, conditions: Mapping[str, Column]) -> DataFrame:
     known = movies.select("movie_id", F.lit(True).alias("is_known"))
-    rows = log.groupBy(*log.columns).count().join(known, "movie_id", "left")
+    rows = lookup(log.groupBy(*log.columns).count(), known, "movie_id", "left", skewed_like=log)
     conditions = {
         "null_id": F.isnull("user_id") | F.isnull("movie_id"),
         "unknown_movie": F.isnotnull("movie_id") & F.isnull("is_known"),

@@ -6,8 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratingspark.cluster import checkpoint
-from ratingspark.operators.skew import lookup
+from ratingspark.cluster import materialise
 
 Order = Sequence[Column | str]
 
@@ -30,21 +29,15 @@ def first_per_group(rows: DataFrame, group: str, order: Order, n: int) -> DataFr
     return rows.withColumn("rank", rank).where(F.col("rank") <= n)
 
 
-def number_rows(rows: DataFrame, order: Order, name: str, group: str | None = None) -> DataFrame:
-    """Number all rows from 0 under a total order, afresh for each ``group`` if one is given.
+def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
+    """Number all rows from 0 under a total order. The result is stored, so it is cheap to reuse.
 
     The rows are sorted across many partitions. A row's number is its place in its partition plus
     the sizes of the partitions before, so only one count per partition is collected.
     """
-    in_order = rows.orderBy(*([group] if group else []), *order)
-    placed = checkpoint(in_order.withColumn(name, F.monotonically_increasing_id()))
+    placed = materialise(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
     partition = F.shiftright(name, _PLACE_BITS).cast("int")
     sizes = dict(placed.groupBy(partition).count().collect())
     starts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=0)
     start = F.expr(f"array({', '.join(f'{first}L' for first in starts)})")[partition]
-    numbered = placed.withColumn(name, start + F.col(name) % 2**_PLACE_BITS)
-    if group is None:
-        return numbered
-    group_starts = numbered.groupBy(group).agg(F.min(name).alias("_start"))
-    restarted = lookup(numbered, group_starts, group)
-    return restarted.withColumn(name, F.col(name) - F.col("_start")).select(*numbered.columns)
+    return placed.withColumn(name, start + F.col(name) % 2**_PLACE_BITS)

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratingspark.cluster import materialise
 from ratingspark.operators.ranking import Order, first_rows
 from ratingspark.operators.skew import lookup
 
+SIDES = ("user", "movie")
 PAIR = ["user_id", "movie_id"]
 
 
@@ -40,24 +42,30 @@ def dedup_ratings(ratings: DataFrame) -> DataFrame:
 
 
 def in_catalogue(rows: DataFrame, movies: DataFrame) -> DataFrame:
-    """The rows whose ``movie_id`` is in ``movies``."""
-    return rows.join(movies.select("movie_id"), "movie_id", "left_semi")
+    """The rows of a log whose ``movie_id`` is in ``movies``."""
+    return lookup(rows, movies.select("movie_id"), "movie_id", "left_semi")
 
 
 def of_users(rows: DataFrame, users: DataFrame) -> DataFrame:
-    """The rows whose ``user_id`` occurs in ``users``, however often."""
+    """The rows of a log whose ``user_id`` occurs in ``users``, however often."""
     return lookup(rows, distinct_values(users, "user_id"), "user_id", "left_semi")
 
 
 def rated_movies(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Every rating of a catalogued movie, with the movie's title and genres."""
-    return ratings.join(movies, "movie_id").select(*PAIR, "rating", "title", "genres")
+    rated = lookup(project_ratings(ratings), movies, "movie_id")
+    return rated.select(*PAIR, "rating", "title", "genres")
 
 
-def user_history(rated: DataFrame, users: DataFrame) -> DataFrame:
-    """The rows of the given users, each with the number of rows that its user has."""
-    sizes = of_users(rated, users).groupBy("user_id").agg(F.count("*").alias("n_rated"))
-    return lookup(rated, sizes, "user_id")
+def user_history(ratings: DataFrame, movies: DataFrame, users: DataFrame) -> DataFrame:
+    """The given users' ratings of catalogued movies, each with its user's total as ``n_rated``.
+
+    Titles and genres are attached last, so that only narrow rows are shuffled.
+    """
+    theirs = materialise(of_users(in_catalogue(project_ratings(ratings), movies), users))
+    sizes = theirs.groupBy("user_id").agg(F.count("*").alias("n_rated"))
+    history = lookup(lookup(theirs, sizes, "user_id"), movies, "movie_id", skewed_like=theirs)
+    return history.select(*PAIR, "rating", "title", "genres", "n_rated")
 
 
 def preview(rows: DataFrame, order_by: Order, n: int = 5) -> DataFrame:

@@ -51,11 +51,14 @@ class Search:
     def winners(self, users: pa.RecordBatch, block: pa.Table) -> list[np.ndarray]:
         """The user row, block row, rank and score of each winner. The block is sorted by id."""
         movie_ids, movies = block["movie_id"].to_numpy(), to_matrix(block["vector"], self.width)
+        twins, originals = _equal_rows(movies)
         height = max(1, SCORES_PER_SLAB // max(1, len(block)))
         found = []
         for start in range(0, len(users), height):
             slab = users.slice(start, height)
             scores = self.score_grid(to_matrix(slab["vector"]), movies)
+            # Rounding in a matrix product depends on position, but equal vectors must tie.
+            scores[:, twins] = scores[:, originals]
             if "seen" in slab.schema.names:
                 seen_columns = np.searchsorted(movie_ids, list_values(slab["seen"]))
                 scores[list_owners(slab["seen"]), seen_columns] = -np.inf
@@ -118,8 +121,15 @@ def with_seen(users: DataFrame, seen: DataFrame | None, block: DataFrame) -> Dat
 
 def _seen_sets(seen: DataFrame, movies: DataFrame, *keys: str) -> DataFrame:
     """The seen candidates per key. A set holds distinct movies of one block, so it is bounded."""
-    candidates = in_catalogue(with_both_ids(seen), movies)
-    return candidates.groupBy(*keys).agg(F.collect_set("movie_id").alias("seen"))
+    candidates = in_catalogue(with_both_ids(seen).select(*keys, "movie_id"), movies)
+    return candidates.groupBy(*keys).agg(F.collect_set("movie_id").alias("seen")).hint("merge")
+
+
+def _equal_rows(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows that repeat an earlier one, and for each the first row that it equals."""
+    _, firsts, kinds = np.unique(matrix, axis=0, return_index=True, return_inverse=True)
+    twins = np.flatnonzero(firsts[kinds] != np.arange(len(matrix)))
+    return twins, firsts[kinds[twins]]
 
 
 def _best_across_blocks(

@@ -1,13 +1,18 @@
 """Joins and expansions that stay parallel when one key holds much of the data."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingspark.cluster import task_count
+from ratingspark.cluster import fits_broadcast, task_count
+
+# Hot keys are found in a sample. It only decides where rows are joined, never which rows.
+SAMPLE_FRACTION = 0.01
+MIN_HOT_ROWS = 5000
+MAX_HOT_KEYS = 1000
+SALTS_PER_TASK = 4
 
-# One input row is never expanded into more rows than this without a shuffle in between.
+# A row is copied in place up to this many times. More copies are first dealt out to all tasks.
+COPIES_IN_PLACE = 64
 COPIES_PER_PIECE = 10_000
 
 
@@ -17,15 +22,47 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def lookup(
-    rows: DataFrame, per_key: DataFrame, on: str | Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: str = "inner",
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join skewed ``rows`` to an aggregate that was grouped by the join key.
+    """Join ``rows``, in which a key may be hot, to a ``table`` with a few rows per key.
+
+    A small table is broadcast. Otherwise the rows of each hot key are salted across all tasks, and
+    that key's rows of ``table`` are copied to each salt.
+
+    Args:
+        rows: The large, skewed side.
+        table: The side to look up.
+        key: The column to join on.
+        how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+        skewed_like: Where to look for hot keys, if ``rows`` are too costly to compute twice.
+    """
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), key, how)
+    hot = hot_keys(rows if skewed_like is None else skewed_like, key)
+    if not hot:
+        return rows.join(table, key, how)
+    n_salts = SALTS_PER_TASK * task_count(rows.sparkSession)
+    is_hot = F.col(key).isin(hot)
+    # The partition's number parts identical rows, and unlike rand() stays the same on a retry.
+    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), n_salts)
+    salted = rows.withColumn("_salt", F.when(is_hot | F.isnull(key), salt).otherwise(0))
+    each_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0)))
+    return salted.join(table.withColumn("_salt", each_salt), [key, "_salt"], how).drop("_salt")
+
+
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """The most frequent values of ``key``, null included, if they are frequent enough to matter.
 
-    Spark would run such a join in the aggregate's own stage, where adaptive execution cannot split
-    a hot key's partition. Rebalancing ends that stage first. Spark then knows the aggregate's real
-    size, broadcasts it if it is small, and otherwise splits the hot partitions.
+    No more keys than there are tasks can each exceed a task's fair share of the rows.
     """
-    return rows.join(per_key.hint("rebalance"), on if isinstance(on, str) else list(on), how)
+    counts = rows.select(key).sample(SAMPLE_FRACTION, seed=0).groupBy(key).count()
+    frequent = counts.where(F.col("count") >= MIN_HOT_ROWS * SAMPLE_FRACTION)
+    at_most = min(task_count(rows.sparkSession), MAX_HOT_KEYS)
+    return [row[key] for row in frequent.orderBy(F.desc("count")).take(at_most)]
 
 
 def repeat_rows(rows: DataFrame, times: str, copy_no: str = "copy_no") -> DataFrame:
@@ -34,7 +71,8 @@ def repeat_rows(rows: DataFrame, times: str, copy_no: str = "copy_no") -> DataFr
     A row with many copies is first cut into pieces that go to different tasks.
     """
     last = F.col(times).cast("bigint") - 1
+    few = rows.where(F.col(times).between(1, COPIES_IN_PLACE)).withColumn("_first", F.lit(0))
     first_of_piece = F.explode(F.sequence(F.lit(0), last, F.lit(COPIES_PER_PIECE)))
-    pieces = spread(rows.where(last >= 0).withColumn("_first", first_of_piece))
+    many = rows.where(F.col(times) > COPIES_IN_PLACE).withColumn("_first", first_of_piece)
     copies = F.sequence("_first", F.least(F.col("_first") + (COPIES_PER_PIECE - 1), last))
-    return pieces.withColumn(copy_no, F.explode(copies)).drop("_first")
+    return few.union(spread(many)).withColumn(copy_no, F.explode(copies)).drop("_first")

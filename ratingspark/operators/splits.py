@@ -3,10 +3,10 @@
 import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratingspark.cluster import checkpoint
+from ratingspark.cluster import materialise
 from ratingspark.operators.ranking import number_rows
 from ratingspark.operators.ratings import PAIR, complete_ratings, dedup_ratings, project_ratings
 from ratingspark.operators.skew import lookup, repeat_rows
@@ -14,6 +14,8 @@ from ratingspark.operators.skew import lookup, repeat_rows
 HOLDOUT_FRACTION = 0.2
 TEST_SEED = 42
 VALIDATION_SEED = 43
+# A split of exact sizes deals the rows into this many piles, and sorts at most two of them.
+N_PILES = 4096
 
 
 def is_held_out(fraction: float, seed: int) -> Column:
@@ -46,12 +48,7 @@ def validation_split(
 
 def holdout_split(ratings: DataFrame) -> DataFrame:
     """The complete ratings, about 64% of them ``train``, 16% ``validation`` and 20% ``test``."""
-    split = (
-        F.when(is_held_out(HOLDOUT_FRACTION, TEST_SEED), "test")
-        .when(is_held_out(HOLDOUT_FRACTION, VALIDATION_SEED), "validation")
-        .otherwise("train")
-    )
-    return project_ratings(complete_ratings(ratings)).withColumn("split", split)
+    return validation_split(train_test_split(project_ratings(complete_ratings(ratings))))
 
 
 def rows_of(labelled: DataFrame, split: str) -> DataFrame:
@@ -65,43 +62,75 @@ def exact_size_split(
     """Shuffle the complete ratings and cut them into three splits of exact sizes.
 
     ``fraction`` of the rows, rounded up, is ``test``, and the same share of the rest is
-    ``validation``. Copies of a row are numbered and drawn separately, so even a row that makes up
-    much of the log is shared out fairly, and the result does not depend on how rows are stored.
+    ``validation``. Rows are dealt into piles by a hash of their content, so the result does not
+    depend on how they are stored. Copies of a row are numbered and dealt separately, so even a row
+    that makes up much of the log is shared out fairly. The piles are then laid end to end, and only
+    those in which a cut falls need to be put in order.
     """
     columns = ratings.columns
     copies = repeat_rows(complete_ratings(ratings).groupBy(*columns).count(), "count")
-    drawn = copies.select(*columns, F.xxhash64(F.lit(seed), *columns, "copy_no").alias("draw"))
-    shuffled = number_rows(drawn, ["draw", *columns], "place")
-    n_rows, share = complete_ratings(ratings).count(), Fraction(str(fraction))
+    draw = F.xxhash64(F.lit(seed), *columns, "copy_no")
+    piled = materialise(copies.drop("count")).withColumn("pile", F.pmod(draw, N_PILES))
+    sizes = piled.groupBy("pile").count().toArrow().sort_by("pile").to_pydict()
+
+    n_rows, share = sum(sizes["count"]), Fraction(str(fraction))
     n_test = math.ceil(n_rows * share)
-    n_validation = math.ceil((n_rows - n_test) * share)
-    split = (
-        F.when(F.col("place") < n_test, "test")
-        .when(F.col("place") < n_test + n_validation, "validation")
-        .otherwise("train")
+    n_held_out = n_test + math.ceil((n_rows - n_test) * share)
+    cuts = [_locate(place, sizes["pile"], sizes["count"]) for place in (n_test, n_held_out)]
+    cut_piles = {pile for pile, _ in cuts}
+    placed = piled.where(~F.col("pile").isin(cut_piles)).withColumn("place", F.lit(0))
+    for pile in cut_piles:
+        in_pile = piled.where(F.col("pile") == pile)
+        placed = placed.union(number_rows(in_pile, [draw, *columns, "copy_no"], "place"))
+
+    is_test, is_held = (
+        (F.col("pile") < pile) | ((F.col("pile") == pile) & (F.col("place") < place))
+        for pile, place in cuts
     )
-    return shuffled.select(*columns, split.alias("split"))
+    split = F.when(is_test, "test").when(is_held, "validation").otherwise("train")
+    return placed.select(*columns, split.alias("split"))
+
+
+def _locate(place: int, piles: list[int], sizes: list[int]) -> tuple[int, int]:
+    """The pile that holds the row at an overall ``place``, and the row's place within that pile."""
+    for pile, size in zip(piles, sizes):
+        if place < size:
+            return pile, place
+        place -= size
+    return N_PILES, 0
 
 
 def split_profile(labelled: DataFrame) -> DataFrame:
     """Size, mean and top rating of each split, and its rows with an id that training never saw."""
-    pairs = checkpoint(
-        labelled.groupBy(*PAIR, "split").agg(
-            F.count("*").alias("n"), F.sum("rating").alias("total"), F.max("rating").alias("top")
+    labelled = materialise(labelled)
+    movies = materialise(labelled.select("movie_id", "split").distinct())
+    trained_movies = rows_of(movies, "train").withColumn("is_trained", F.lit(True))
+    users = (
+        lookup(labelled, trained_movies, "movie_id", "left")
+        .groupBy("user_id", "split")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count("is_trained").alias("n_warm"),
+            F.sum("rating").alias("total"),
+            F.max("rating").alias("top"),
         )
     )
-    train = rows_of(pairs, "train")
-    for key in PAIR:
-        trained = train.select(key).distinct().withColumn(f"trained_{key}", F.lit(True))
-        pairs = lookup(pairs, trained, key, "left")
-    is_cold = F.isnull("trained_user_id") | F.isnull("trained_movie_id")
-    return pairs.groupBy("split").agg(
-        F.sum("n").alias("n_rows"),
-        F.count_distinct("user_id").alias("n_users"),
-        F.count_distinct("movie_id").alias("n_movies"),
-        (F.sum("total") / F.sum("n")).alias("mean_rating"),
-        F.max("top").alias("max_rating"),
-        F.sum(F.when(is_cold, F.col("n")).otherwise(0)).alias("n_cold_rows"),
+    is_trained = F.bool_or(F.col("split") == "train").over(Window.partitionBy("user_id"))
+    n_movies = movies.groupBy("split").agg(F.count("*").alias("n_movies"))
+    return (
+        users.withColumn("n_warm", F.when(is_trained, F.col("n_warm")).otherwise(0))
+        .groupBy("split")
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.count("*").alias("n_users"),
+            (F.sum("total") / F.sum("n_rows")).alias("mean_rating"),
+            F.max("top").alias("max_rating"),
+            (F.sum("n_rows") - F.sum("n_warm")).alias("n_cold_rows"),
+        )
+        .join(n_movies, "split")
+        .select(
+            "split", "n_rows", "n_users", "n_movies", "mean_rating", "max_rating", "n_cold_rows"
+        )
     )
 
 

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratingspark.cluster import side_by_side
 from ratingspark.operators.merges import latest_catalogue_records
-from ratingspark.plans import cowatch, genres, ingest, leaderboards, profiles, svd, training
+from ratingspark.plans import cowatch, genres, holdout, ingest, leaderboards, profiles, svd
 from ratingspark.sources.store import Store
-from ratingspark.sources.tables import Source, read_table
+from ratingspark.sources.tables import Overlay, Source
 
 logger = logging.getLogger(__name__)
 
@@ -27,8 +27,8 @@ ANALYSIS_STAGES = (
     cowatch.also_watched,
     profiles.user_history,
     svd.svd_recommendations,
-    training.dot_model_holdout,
-    training.mlp_model_holdout,
+    holdout.dot_model_holdout,
+    holdout.mlp_model_holdout,
 )
 
 
@@ -54,9 +54,8 @@ def full_batch_run(spark: SparkSession, source: Source, out_dir: str | None = No
     loaded = {
         "ratings": ratings.select("user_id", "movie_id", "rating", "rated_at"),
         "movies": latest_catalogue_records(catalogue),
-        "requests": read_table(spark, source, "requests"),
     }
-    sizes |= _run_stages(store, ANALYSIS_STAGES, loaded)
+    sizes |= _run_stages(store, ANALYSIS_STAGES, Overlay(source, loaded))
     report = pa.table({"stage": list(sizes), "n_rows": list(sizes.values())})
     return store.publish("stages", spark.createDataFrame(report))
 

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingspark.cluster import checkpoint
-from ratingspark.operators import cowatch
+from ratingspark.cluster import materialise
+from ratingspark.operators import cowatch, overlaps
 from ratingspark.operators.cooccurrence import Pairs
 from ratingspark.operators.leaderboards import MIN_RATINGS
 from ratingspark.operators.ratings import distinct_values
 from ratingspark.sources.store import Change, Store, Upsert
-from ratingspark.sources.tables import Source, fingerprint, read_tables
+from ratingspark.sources.tables import Source, fingerprint, read_table, read_tables
 
 _CODE_PAIR = ["seed", "partner"]
 _ADD_UP = {"n": "sum(n)"}
@@ -31,18 +31,24 @@ def also_watched_all_titles(
 def approx_also_watched(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate each well-watched movie's ten most co-watched movies from samples of viewers."""
     ratings, movies = read_tables(spark, source, "ratings", "movies")
-    return cowatch.approx_also_watched(ratings, movies, MIN_RATINGS)
+    return overlaps.approx_also_watched(ratings, movies, MIN_RATINGS)
+
+
+def title_audiences(spark: SparkSession, source: Source) -> DataFrame:
+    """List the users who watched each requested title, and how often they did."""
+    return cowatch.title_audiences(*read_tables(spark, source, "ratings", "movies", "requests"))
 
 
 def audience_ratings(spark: SparkSession, source: Source) -> DataFrame:
     """Extract everything that the audience of the most watched title has rated."""
     ratings, movies = read_tables(spark, source, "ratings", "movies")
-    return cowatch.audience_ratings(ratings, movies, cowatch.most_watched_title(ratings, movies))
+    seed = materialise(cowatch.most_watched_title(ratings, movies))
+    return cowatch.audience_ratings(ratings, movies, seed)
 
 
 def cowatch_recommendations(spark: SparkSession, source: Source) -> DataFrame:
     """Offer every user the unseen movies most often watched together with their own."""
-    return cowatch.cowatch_recommendations(*read_tables(spark, source, "ratings", "movies"))
+    return overlaps.cowatch_recommendations(*read_tables(spark, source, "ratings", "movies"))
 
 
 def count_viewings(
@@ -58,8 +64,7 @@ def count_viewings(
     """
     known = store.read("titles") if "titles" in store else None
     codes = cowatch.title_codes(movies, known)
-    new = checkpoint(cowatch.viewings(ratings, movies, codes))
-    old = new.limit(0)
+    old, new = None, materialise(cowatch.viewings(ratings, movies, codes))
     if "viewings" in store:
         old = store.read("viewings", matching=distinct_values(new, "user_id"))
     changes = {"viewings": Upsert(new, ["user_id", "code"], _ADD_UP)}
@@ -77,21 +82,28 @@ def refresh_cowatch_counts(
     spark: SparkSession, source: Source, out_dir: str | None = None
 ) -> DataFrame:
     """Add a delivery to the stored counts of title pairs, once, and return the pairs it raised."""
-    ratings, delivery, movies = read_tables(spark, source, "ratings", "new_ratings", "movies")
+    delivery, movies = read_tables(spark, source, "new_ratings", "movies")
     store, label = Store(spark, out_dir), fingerprint(delivery)
     if "pair_counts" not in store:
+        ratings = read_table(spark, source, "ratings")
         changes, counts = count_viewings(store, ratings, movies, pairs="ascending")
         store.commit(changes | add_to_pair_counts(counts))
     raised_table = f"raised_pairs/{label}"
     if not store.has_applied(label):
         changes, added = count_viewings(store, delivery, movies, pairs="ascending")
-        added = checkpoint(added)
-        before = store.read("pair_counts").withColumnRenamed("n", "n_before")
+        added = materialise(added)
+        before = store.read("pair_counts").withColumnRenamed("n", "n_before").hint("merge")
         raised = added.join(before, _CODE_PAIR, "left").fillna(0, ["n_before"])
         store.commit(changes | add_to_pair_counts(added) | {raised_table: raised}, label)
-    return cowatch.with_titles(store.read(raised_table), store.read("titles")).select(
+    raised = stored_pair_counts(store, raised_table)
+    return raised.selectExpr("title_a", "title_b", "n_before", "n_before + n AS n_after")
+
+
+def stored_pair_counts(store: Store, table: str = "pair_counts") -> DataFrame:
+    """A table that ``refresh_cowatch_counts`` keeps, its pairs as ``title_a`` ≤ ``title_b``."""
+    titled = cowatch.with_titles(store.read(table), store.read("titles"))
+    return titled.select(
         F.least("seed_title", "title").alias("title_a"),
         F.greatest("seed_title", "title").alias("title_b"),
-        "n_before",
-        (F.col("n_before") + F.col("n")).alias("n_after"),
+        *titled.drop("seed_title", "title").columns,
     )

@@ -1,11 +1,10 @@
 """Loading delivered CSV files, and reporting on the quality of the input."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ratingspark.cluster import checkpoint
+from ratingspark.cluster import materialise
 from ratingspark.operators import quality
-from ratingspark.sources.deliveries import check_headers, delivery_report, read_records
+from ratingspark.sources.deliveries import delivery_report, read_records
 from ratingspark.sources.store import Append, Store
 from ratingspark.sources.tables import Source, read_table, read_tables
 
@@ -18,25 +17,24 @@ def load_feed(store: Store, files: DataFrame, feed: str) -> DataFrame:
     Three tables grow in one commit: ``accepted``, ``quarantine`` (rejected records and files, with
     the reason) and ``handled_files``, which keeps a rerun from loading a ``file_id`` twice.
     """
-    files = files.where(F.col("feed") == feed)
     if "handled_files" in store:
         files = files.join(store.read("handled_files"), "file_id", "left_anti")
-    text_if_rejected = F.when(F.isnotnull("reason"), F.col("record"))
-    records = checkpoint(read_records(files, feed).withColumn("record", text_if_rejected))
-    statuses = check_headers(files).select("file_id", "status")
-    bad_files = statuses.where("status != 'ok'").withColumnRenamed("status", "reason")
-    bad_records = records.where("reason IS NOT NULL")["file_id", "record_no", "reason", "record"]
+    records = materialise(read_records(files, feed))
+    accepted = records.where("record_no > 0 AND reason IS NULL").drop("reason", "record")
+    rejected = records.where("reason IS NOT NULL")
     store.commit(
         {
-            "accepted": Append(records.where("reason IS NULL").drop("reason", "record")),
-            "quarantine": Append(bad_records.unionByName(bad_files, allowMissingColumns=True)),
-            "handled_files": Append(statuses),
+            "accepted": Append(accepted),
+            "quarantine": Append(rejected.select("file_id", "record_no", "reason", "record")),
+            "handled_files": Append(records.where("record_no = 0").select("file_id")),
         }
     )
     return store.read("accepted")
 
 
-def ingest_ratings_csv(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
+def ingest_ratings_csv(
+    spark: SparkSession, source: Source, out_dir: str | None = None
+) -> DataFrame:
     """Load the delivered ratings files into a typed table, and set bad records aside."""
     files = read_table(spark, source, "csv_files")
     return load_feed(Store(spark, out_dir), files, "ratings").drop(*_ARRIVAL)

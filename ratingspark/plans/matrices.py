@@ -2,32 +2,31 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratingspark.cluster import checkpoint
 from ratingspark.operators import indexing, splits
-from ratingspark.operators.ratings import PAIR, project_ratings
+from ratingspark.operators.ratings import complete_ratings, project_ratings
 from ratingspark.sources.store import Replace, Store
 from ratingspark.sources.tables import Source, read_table, read_tables
 
 
 def id_indices(spark: SparkSession, source: Source) -> DataFrame:
     """Number all users and all rated movies from 0, in the order of their ids."""
-    return indexing.id_indices(read_table(spark, source, "ratings"))
+    return indexing.id_indices(read_table(spark, source, "ratings")).as_one_table()
 
 
 def encode_ratings(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Add dense positions to every rating. Writes them in place of the ids, with both mappings."""
     ratings = project_ratings(read_table(spark, source, "ratings"))
-    indices = checkpoint(indexing.id_indices(ratings))
-    indexed = indexing.attach_indices(ratings, indices)
-    Store(spark, out_dir).commit({"encoded_ratings": indexed.drop(*PAIR), **_mappings(indices)})
-    return indexed
+    indices = indexing.id_indices(ratings)
+    encoded = indexing.encode_ids(ratings, indices)
+    Store(spark, out_dir).commit({"encoded_ratings": encoded, **indices._asdict()})
+    return indexing.attach_indices(ratings, indices)
 
 
 def requested_user_indices(spark: SparkSession, source: Source) -> DataFrame:
     """Find the row of the training matrix that belongs to each requested user who has one."""
     ratings, requests = read_tables(spark, source, "ratings", "requests")
-    train = splits.rows_of(splits.matrix_cells(ratings), "train")
-    return indexing.lookup_user_index(indexing.id_indices(ratings), train, requests)
+    train = splits.rows_of(splits.train_test_split(complete_ratings(ratings)), "train")
+    return indexing.lookup_user_index(indexing.dense_index(ratings, "user"), train, requests)
 
 
 def holdout_split(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
@@ -50,18 +49,8 @@ def split_profile(spark: SparkSession, source: Source) -> DataFrame:
 def rating_matrix(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Write the train and test matrices as their non-zero cells, with their common shape."""
     ratings, store = read_table(spark, source, "ratings"), Store(spark, out_dir)
-    indices = checkpoint(indexing.id_indices(ratings))
-    cells = indexing.attach_indices(splits.matrix_cells(ratings).where("rating != 0"), indices)
-    matrices = cells.select("user_index", "movie_index", "split", "rating")
-    store.commit(
-        {
-            "matrices": Replace(matrices, partition_by="split"),
-            "shape": indexing.matrix_shape(indices),
-            **_mappings(indices),
-        }
-    )
+    indices, cells = indexing.id_indices(ratings), splits.matrix_cells(ratings).where("rating != 0")
+    indexed = indexing.attach_indices(cells, indices, skewed_like=ratings)
+    matrices = Replace(indexed.select("user_index", "movie_index", "split", "rating"), "split")
+    store.commit({"matrices": matrices, "shape": indices.shape(), **indices._asdict()})
     return store.read("matrices")
-
-
-def _mappings(indices: DataFrame) -> dict[str, DataFrame]:
-    return {f"{side}_index": indexing.side_index(indices, side) for side in ("user", "movie")}

@@ -53,7 +53,7 @@ def rated_movies(spark: SparkSession, source: Source) -> DataFrame:
 
 def user_history(spark: SparkSession, source: Source) -> DataFrame:
     """List and count what each requested user has rated."""
-    return log.user_history(rated_movies(spark, source), read_table(spark, source, "requests"))
+    return log.user_history(*read_tables(spark, source, "ratings", "movies", "requests"))
 
 
 def movie_top_tags(spark: SparkSession, source: Source) -> DataFrame:

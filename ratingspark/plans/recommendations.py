@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingspark.cluster import checkpoint
+from ratingspark.cluster import materialise
 from ratingspark.functions.scores import TIE_DIGITS
 from ratingspark.models import recommend
 from ratingspark.models.model import RatingModel
-from ratingspark.models.storage import imported_model
+from ratingspark.models.storage import ModelKind, imported_model
 from ratingspark.operators import picks
 from ratingspark.operators.leaderboards import movie_scores
 from ratingspark.operators.metrics import hit_rates
@@ -69,9 +69,10 @@ def top_ten_hit_rates(spark: SparkSession, source: Source) -> DataFrame:
     """Test the dot model's lists and the leaderboard against what users watched next."""
     ratings, later, movies = read_tables(spark, source, "ratings", "new_ratings", "movies")
     model, n = _catalogued_model(spark, source, "dot"), 10
-    watched = in_catalogue(distinct_pairs(later), movies).join(model.users, "user_id", "left_semi")
-    seen = checkpoint(distinct_pairs(of_users(ratings, watched)))
-    targets = checkpoint(watched.join(seen, PAIR, "left_anti"))
+    watched = distinct_pairs(in_catalogue(later.select(*PAIR), movies))
+    watched = materialise(watched.join(model.users, "user_id", "left_semi"))
+    seen = materialise(distinct_pairs(of_users(ratings.select(*PAIR), watched)))
+    targets = materialise(watched.join(seen.hint("merge"), PAIR, "left_anti"))
     by_model = recommend.recommend(model.for_users(targets), n, seen, TIE_DIGITS)
     by_score = picks.leaderboard_picks(targets, movie_scores(ratings, movies), seen, n)
     return (
@@ -81,5 +82,5 @@ def top_ten_hit_rates(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _catalogued_model(spark: SparkSession, source: Source, kind: str) -> RatingModel:
+def _catalogued_model(spark: SparkSession, source: Source, kind: ModelKind) -> RatingModel:
     return imported_model(spark, source, kind).for_movies(read_table(spark, source, "movies"))

@@ -3,30 +3,30 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratingspark.cluster import materialise
 from ratingspark.functions.scores import round_half_even
-from ratingspark.models import evaluation
-from ratingspark.models.model import RatingModel
-from ratingspark.models.storage import imported_model
+from ratingspark.models.storage import ModelKind, imported_model
+from ratingspark.operators import baselines
 from ratingspark.operators.genres import movie_genres
-from ratingspark.operators.metrics import error_metrics
-from ratingspark.operators.ratings import complete_ratings, distinct_pairs
+from ratingspark.operators.metrics import add_error_totals, error_metrics, error_totals
+from ratingspark.operators.ratings import complete_ratings, distinct_pairs, project_ratings
 from ratingspark.operators.splits import rows_of, train_test_split
-from ratingspark.sources.tables import Source, read_table, read_tables
+from ratingspark.sources.tables import Source, read_table
 
 
 def predict_dot(spark: SparkSession, source: Source) -> DataFrame:
     """Predict every pair in the log with the saved dot model."""
-    return _predict_pairs(imported_model(spark, source, "dot"), read_table(spark, source, "ratings"))
+    return _predict_pairs(spark, source, "dot")
 
 
 def predict_mlp(spark: SparkSession, source: Source) -> DataFrame:
     """Predict every pair in the log with the saved neural model."""
-    return _predict_pairs(imported_model(spark, source, "mlp"), read_table(spark, source, "ratings"))
+    return _predict_pairs(spark, source, "mlp")
 
 
 def saved_model_metrics(spark: SparkSession, source: Source) -> DataFrame:
     """Measure both saved models on the held-out ratings, with predictions rounded to stars."""
-    test = rows_of(train_test_split(complete_ratings(read_table(spark, source, "ratings"))), "test")
+    test = materialise(rows_of(train_test_split(_complete_ratings(spark, source)), "test"))
 
     def measured(kind: str) -> DataFrame:
         errors = error_metrics(imported_model(spark, source, kind).predict(test))
@@ -37,18 +37,22 @@ def saved_model_metrics(spark: SparkSession, source: Source) -> DataFrame:
 
 def model_error_by_genre(spark: SparkSession, source: Source) -> DataFrame:
     """Show in which genres the saved dot model errs most, or cannot predict at all."""
-    ratings, movies = read_tables(spark, source, "ratings", "movies")
-    scored = imported_model(spark, source, "dot").predict(complete_ratings(ratings))
-    errors = error_metrics(scored.join(movie_genres(movies), "movie_id"), ["genre"])
+    scored = imported_model(spark, source, "dot").predict(_complete_ratings(spark, source))
+    genres = movie_genres(read_table(spark, source, "movies"))
+    errors = add_error_totals(error_totals(scored, "movie_id").join(genres, "movie_id"), "genre")
     return errors.select("genre", "n_scored", "n_skipped", "mae", "rmse")
 
 
 def baseline_errors(spark: SparkSession, source: Source) -> DataFrame:
     """Measure three predictors that need no training, as marks for the models to beat."""
-    ratings = complete_ratings(read_table(spark, source, "ratings"))
-    return evaluation.baseline_errors(train_test_split(ratings))
+    return baselines.baseline_errors(train_test_split(_complete_ratings(spark, source)))
 
 
-def _predict_pairs(model: RatingModel, ratings: DataFrame) -> DataFrame:
-    stars = round_half_even("prediction").try_cast("bigint")
-    return model.predict(distinct_pairs(ratings)).withColumn("rounded_prediction", stars)
+def _complete_ratings(spark: SparkSession, source: Source) -> DataFrame:
+    return project_ratings(complete_ratings(read_table(spark, source, "ratings")))
+
+
+def _predict_pairs(spark: SparkSession, source: Source, kind: ModelKind) -> DataFrame:
+    model, ratings = imported_model(spark, source, kind), read_table(spark, source, "ratings")
+    scored = model.predict(distinct_pairs(ratings), skewed_like=ratings)
+    return scored.withColumn("rounded_prediction", round_half_even("prediction").try_cast("bigint"))

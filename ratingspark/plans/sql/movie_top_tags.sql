@@ -10,7 +10,8 @@ WITH tidied AS (
     GROUP BY movie_id, tag
 )
 SELECT movie_id,
-       CAST(row_number() OVER (PARTITION BY movie_id ORDER BY n_users DESC, tag) AS INTEGER) AS rank,
+       CAST(row_number() OVER (PARTITION BY movie_id ORDER BY n_users DESC, tag) AS INTEGER)
+           AS rank,
        tag, n_users
 FROM counts
 QUALIFY rank <= 10

@@ -5,7 +5,9 @@ WITH highest AS (
     WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rating IS NOT NULL
     GROUP BY user_id, movie_id
 ), stats AS (
-    SELECT movie_id, count(*) AS n_ratings, avg(rating) AS mean_rating FROM highest GROUP BY movie_id
+    SELECT movie_id, count(*) AS n_ratings, avg(rating) AS mean_rating
+    FROM highest
+    GROUP BY movie_id
 ), scores AS (
     SELECT *,
            (SELECT round(quantile_cont(n_ratings, 0.7), 1) FROM stats) AS threshold,
@@ -18,6 +20,7 @@ WITH highest AS (
     FROM scores JOIN movies USING (movie_id)
     WHERE n_ratings > threshold
 )
-SELECT CAST(row_number() OVER (ORDER BY round(weighted_score, 9) DESC, movie_id) AS INTEGER) AS rank,
+SELECT CAST(row_number() OVER (ORDER BY round(weighted_score, 9) DESC, movie_id) AS INTEGER)
+           AS rank,
        *
 FROM listed

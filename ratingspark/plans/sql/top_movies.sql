@@ -7,7 +7,8 @@ WITH scores AS (
     GROUP BY movie_id
     HAVING count(rating) > 30
 )
-SELECT CAST(row_number() OVER (ORDER BY round(weighted_score, 9) DESC, movie_id) AS INTEGER) AS rank,
+SELECT CAST(row_number() OVER (ORDER BY round(weighted_score, 9) DESC, movie_id) AS INTEGER)
+           AS rank,
        movie_id, title, n_ratings, mean_rating, weighted_score, genres
 FROM scores JOIN movies USING (movie_id)
 QUALIFY rank <= 10

@@ -4,17 +4,18 @@ The matrix has a row for every user and a column for every movie in the log. A c
 highest train rating, or 0.
 """
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingspark.cluster import checkpoint
+from ratingspark.cluster import materialise
 from ratingspark.models import svd
 from ratingspark.models.recommend import label_predictions, recommend
 from ratingspark.operators.metrics import masked_rmse
-from ratingspark.operators.ratings import distinct_values
+from ratingspark.operators.ratings import PAIR, SIDES, distinct_values, of_users
 from ratingspark.operators.splits import matrix_cells, rows_of
 from ratingspark.sources.store import Store
 from ratingspark.sources.tables import Source, read_table, read_tables
@@ -29,11 +30,11 @@ def truncated_svd(
 ) -> DataFrame:
     """Write the leading singular values and orthonormal vectors, and return the values."""
     ratings, store = read_table(spark, source, "ratings"), Store(spark, out_dir)
-    train, _ = _train_and_test_cells(ratings)
+    train = _train_cells(ratings)
     found = svd.truncated_svd(train, min(rank, _highest_rank(ratings)))
     values = pa.table([range(1, len(found.sigma) + 1), found.sigma], ["component", "sigma"])
     tables = {"singular_values": spark.createDataFrame(values, "component int, sigma double")}
-    for side in ("user", "movie"):
+    for side in SIDES:
         untrained = _without_cells(ratings, train, f"{side}_id")
         tables[f"{side}_vectors"] = found.singular_vectors(side, untrained)
     store.commit(tables)
@@ -42,18 +43,18 @@ def truncated_svd(
 
 def svd_predict(spark: SparkSession, source: Source, rank: int = RANK) -> DataFrame:
     """Score every held-out pair from the low-rank reconstruction of the training matrix."""
-    train, test = _train_and_test_cells(read_table(spark, source, "ratings"))
-    return svd.truncated_svd(train, rank).predict(test)
+    return _predict_test_cells(read_table(spark, source, "ratings"), [rank]).drop("k")
 
 
-def svd_rank_sweep(spark: SparkSession, source: Source) -> DataFrame:
-    """Compare the hold-out error of eight ranks, all cut from one decomposition."""
+def svd_rank_sweep(
+    spark: SparkSession, source: Source, ranks: Sequence[int] = SWEEP_RANKS
+) -> DataFrame:
+    """Compare the hold-out error of several ranks, all cut from one decomposition."""
     ratings = read_table(spark, source, "ratings")
-    train, test = _train_and_test_cells(ratings)
-    scored = svd.truncated_svd(train, max(SWEEP_RANKS)).predict_at_ranks(test, SWEEP_RANKS)
-    ranks = spark.createDataFrame(pa.table({"k": SWEEP_RANKS}), "k int")
-    possible = ranks.where(F.col("k") <= _highest_rank(ratings))
-    return possible.join(masked_rmse(scored, ["k"]), "k", "left").fillna(0, ["n_cells"])
+    errors = masked_rmse(_predict_test_cells(ratings, ranks), ["k"])
+    asked = spark.createDataFrame(pa.table({"k": ranks}), "k int")
+    possible = asked.where(F.col("k") <= _highest_rank(ratings))
+    return possible.join(errors, "k", "left").fillna(0, ["n_cells"])
 
 
 def svd_recommendations(
@@ -64,29 +65,34 @@ def svd_recommendations(
     Requested users without a train rating cannot be served, and go to ``unserved_users``.
     """
     ratings, movies, requests = read_tables(spark, source, "ratings", "movies", "requests")
-    train, _ = _train_and_test_cells(ratings)
-    model = svd.truncated_svd(train, rank).model
+    train = _train_cells(ratings)
+    requested = materialise(of_users(train, requests))
+    model = svd.truncated_svd(train, rank).model(requested)
     columns = svd.with_zero_vectors(model.movies, _without_cells(ratings, train, "movie_id"), rank)
-    lists = recommend(replace(model, movies=columns).for_movies(movies).for_users(requests))
+    lists = recommend(replace(model, movies=columns).for_movies(movies))
     store = Store(spark, out_dir)
     store.commit(
         {
             "recommendations": label_predictions(lists, movies, "title", "genres"),
-            "unserved_users": _without_cells(requests, train, "user_id"),
+            "unserved_users": _without_cells(requests, requested, "user_id"),
         }
     )
     return store.read("recommendations")
 
 
-def _train_and_test_cells(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    cells = checkpoint(matrix_cells(ratings))
-    return rows_of(cells, "train"), rows_of(cells, "test")
+def _train_cells(ratings: DataFrame) -> DataFrame:
+    return materialise(rows_of(matrix_cells(ratings), "train"))
+
+
+def _predict_test_cells(ratings: DataFrame, ranks: Sequence[int]) -> DataFrame:
+    cells = materialise(matrix_cells(ratings))
+    found = svd.truncated_svd(cells, max(ranks), held_out=F.col("split") == "test")
+    return found.predict_held_out(ranks)
 
 
 def _highest_rank(ratings: DataFrame) -> int:
     """A truncation keeps fewer components than the matrix has rows and than it has columns."""
-    shape = ratings.agg(F.count_distinct("user_id"), F.count_distinct("movie_id")).first()
-    return max(min(shape) - 1, 0)
+    return max(min(distinct_values(ratings, key).count() for key in PAIR) - 1, 0)
 
 
 def _without_cells(rows: DataFrame, cells: DataFrame, key: str) -> DataFrame:

@@ -1,86 +1,23 @@
 """Jobs that train rating models. Each saves its model so that ``load_model`` can read it."""
 
 from collections.abc import Sequence
-from functools import partial
-from itertools import islice
+from dataclasses import replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingspark.cluster import checkpoint, side_by_side
-from ratingspark.models import evaluation, gradient, least_squares, resumable
-from ratingspark.models.model import RatingModel
+from ratingspark.cluster import materialise
+from ratingspark.models import gradient, least_squares
+from ratingspark.models.model import EPOCHS
 from ratingspark.models.recommend import label_predictions, recommend
+from ratingspark.models.resumable import ResumableTraining
 from ratingspark.models.shards import pack
 from ratingspark.models.storage import has_model, imported_model, load_or_fit, save_model
-from ratingspark.operators.metrics import error_metrics
 from ratingspark.operators.ratings import complete_ratings, project_ratings
-from ratingspark.operators.splits import holdout_split, rows_of
-from ratingspark.sources.store import Append, Replace, Store
+from ratingspark.sources.store import Append, Store
 from ratingspark.sources.tables import Source, read_table, read_tables
 
-CANDIDATE_RANKS = (1, 2, 5, 20)
-
-
-def dot_model_holdout(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
-    """Train the dot model by least squares, write its errors, and predict the test ratings."""
-    labelled, store = holdout_split(read_table(spark, source, "ratings")), Store(spark, out_dir)
-    model = save_model(store, least_squares.fit(pack(rows_of(labelled, "train"))))
-    return _predict_held_out(store, model, labelled)
-
-
-def mlp_model_holdout(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
-    """Train the neural model, write its history and errors, and predict the test ratings."""
-    ratings = read_table(spark, source, "ratings")
-    return _holdout_by_adam(Store(spark, out_dir), ratings, gradient.Settings())
-
-
-def adam_dot_model_holdout(
-    spark: SparkSession, source: Source, out_dir: str | None = None
-) -> DataFrame:
-    """Train the dot model like the neural one, by mini-batch Adam, and predict the test ratings."""
-    ratings = read_table(spark, source, "ratings")
-    return _holdout_by_adam(Store(spark, out_dir), ratings, gradient.DOT_SETTINGS)
-
-
-def training_history(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
-    """Record loss and accuracy after every epoch for both models, to show under- or overfitting."""
-    labelled, store = holdout_split(read_table(spark, source, "ratings")), Store(spark, out_dir)
-    shards = pack(rows_of(labelled, "train"))
-    dot_epochs = least_squares.epochs(shards, least_squares.LeastSquares())
-    trainers = {
-        "dot": (epoch.model() for epoch in islice(dot_epochs, least_squares.EPOCHS)),
-        "mlp": gradient.epochs(shards),
-    }
-
-    def train(name: str) -> DataFrame:
-        models, folder = list(trainers[name]), store.child(name)
-        save_model(folder, models[-1], history=evaluation.training_history(models, labelled))
-        return folder.read("history").select(F.lit(name).alias("model"), "*")
-
-    dot, mlp = side_by_side(spark, *(partial(train, name) for name in trainers))
-    return dot.union(mlp)
-
-
-def select_dot_rank(
-    spark: SparkSession,
-    source: Source,
-    out_dir: str | None = None,
-    ranks: Sequence[int] = CANDIDATE_RANKS,
-) -> DataFrame:
-    """Train the dot model at several ranks, and save the one with the least validation error."""
-    labelled, store = holdout_split(read_table(spark, source, "ratings")), Store(spark, out_dir)
-    shards = pack(rows_of(labelled, "train"))
-    models = side_by_side(spark, *(partial(least_squares.fit, shards, rank) for rank in ranks))
-    errors = checkpoint(
-        evaluation.compare_ranks(models, rows_of(labelled, "validation"), shards.mean_rating)
-    )
-    best = errors.orderBy(F.asc_nulls_last("val_rmse"), "n_factors").first().n_factors
-    comparison = errors.withColumn("chosen", F.col("n_factors") == best)
-    save_model(store, models[ranks.index(best)], comparison=comparison)
-    return store.read("comparison")
-
 
 def fit_penalised_factors(
     spark: SparkSession, source: Source, out_dir: str | None = None
@@ -116,32 +53,37 @@ def load_or_fit_model(spark: SparkSession, source: Source, out_dir: str | None =
     run = spark.createDataFrame(origins).withColumn("run_at", F.current_timestamp())
     store.commit({"runs": Append(run)})
     rows = project_ratings(complete_ratings(delivery))
-    return dot.predict(mlp.predict(rows, "mlp_prediction"), "dot_prediction")
+    return dot.predict(mlp.predict(rows, "mlp_prediction"), "dot_prediction", skewed_like=rows)
 
 
 def resume_training(
-    spark: SparkSession, source: Source, out_dir: str | None = None, stops: Sequence[int] = (4, 10)
+    spark: SparkSession,
+    source: Source,
+    out_dir: str | None = None,
+    stops: Sequence[int] = (4, EPOCHS),
 ) -> DataFrame:
     """Train the saved dot model further on old and new ratings, in sittings that can be resumed.
 
     Each sitting starts from what the output folder holds and ends after the epoch named in
     ``stops``. The result is saved there as a new model, and the input model is only read.
     """
-    ratings, delivery = read_tables(spark, source, "ratings", "new_ratings")
-    shards, saved = pack(ratings.unionByName(delivery)), imported_model(spark, source, "dot")
+    shards, saved = pack(_all_ratings(spark, source)), imported_model(spark, source, "dot")
     store = Store(spark, out_dir)
+
+    def sitting() -> ResumableTraining:
+        return ResumableTraining(store.child("epochs"), shards, saved)
+
     for last_epoch in stops:
-        model = resumable.train_until(store.child("epochs"), shards, saved, last_epoch)
-    vectors = save_model(store, model).vectors()
+        sitting().run_until(last_epoch)
+    vectors = save_model(store, sitting().model()).vectors()
     return vectors.select("side", "entity_id", F.posexplode("vector").alias("dim", "weight"))
 
 
 def fold_in_new_users(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Give vectors to the users that the saved dot model lacks, and save the extended model."""
-    ratings, delivery = read_tables(spark, source, "ratings", "new_ratings")
     saved = imported_model(spark, source, "dot")
-    added = checkpoint(least_squares.fold_in(saved, ratings.unionByName(delivery)))
-    save_model(Store(spark, out_dir), RatingModel(saved.users.union(added), saved.movies, saved.rank))
+    added = materialise(least_squares.fold_in(saved, _all_ratings(spark, source)))
+    save_model(Store(spark, out_dir), replace(saved, users=saved.users.union(added)))
     return added.select("user_id", F.posexplode("vector").alias("dim", "weight"))
 
 
@@ -152,29 +94,13 @@ def retrain_and_recommend(
 
     A user whose rows all lack a rating or a movie gets the list of the average user.
     """
-    old, delivery, movies = read_tables(spark, source, "ratings", "new_ratings", "movies")
-    ratings, store = old.unionByName(delivery), Store(spark, out_dir)
+    ratings, movies = _all_ratings(spark, source), read_table(spark, source, "movies")
+    store = Store(spark, out_dir)
     model = save_model(store, least_squares.fit(pack(ratings)))
     lists = recommend(model.covering_users(ratings).for_movies(movies), seen=ratings)
     return store.publish("recommendations", label_predictions(lists, movies, "title"))
 
 
-def _holdout_by_adam(store: Store, ratings: DataFrame, settings: gradient.Settings) -> DataFrame:
-    labelled = holdout_split(ratings)
-    models = list(gradient.epochs(pack(rows_of(labelled, "train")), settings))
-    model = save_model(store, models[-1], history=evaluation.training_history(models, labelled))
-    return _predict_held_out(store, model, labelled)
-
-
-def _predict_held_out(store: Store, model: RatingModel, labelled: DataFrame) -> DataFrame:
-    """Write the held-out predictions, the validation loss and the test errors. Returns the test."""
-    scored = model.predict(labelled.where("split != 'train'"))
-    scored = store.publish("predictions", Replace(scored, partition_by="split"))
-    validation = error_metrics(rows_of(scored, "validation"), rounded=False)
-    store.commit(
-        {
-            "validation_loss": validation.selectExpr("n_scored", "n_skipped", "mse AS loss"),
-            "test_metrics": error_metrics(rows_of(scored, "test")),
-        }
-    )
-    return rows_of(scored, "test")
+def _all_ratings(spark: SparkSession, source: Source) -> DataFrame:
+    old, delivery = read_tables(spark, source, "ratings", "new_ratings")
+    return project_ratings(old).union(project_ratings(delivery))

@@ -7,7 +7,7 @@ the stored table and the delivery. Handing in the same delivery again changes no
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingspark.cluster import checkpoint
+from ratingspark.cluster import materialise
 from ratingspark.operators import indexing, merges
 from ratingspark.operators.leaderboards import SCORE_COLUMNS, movie_totals, scores_from_totals
 from ratingspark.operators.ratings import PAIR, dedup_ratings
@@ -26,7 +26,7 @@ def upsert_ratings(spark: SparkSession, source: Source, out_dir: str | None = No
         store.commit({"highest_ratings": Upsert(highest, PAIR, _KEEP_HIGHEST)})
     incoming = dedup_ratings(delivery)
     stored = store.read("highest_ratings", matching=incoming.select(*PAIR))
-    changes = checkpoint(merges.rating_changes(stored, incoming))
+    changes = materialise(merges.rating_changes(stored, incoming))
     if not store.has_applied(label := fingerprint(delivery)):
         lacking_id = delivery.where("user_id IS NULL OR movie_id IS NULL")
         tables = {
@@ -48,8 +48,8 @@ def upsert_movies(spark: SparkSession, source: Source, out_dir: str | None = Non
     if "catalogue" not in store:
         store.commit({"catalogue": read_table(spark, source, "movies")})
     records = load_feed(store, read_table(spark, source, "csv_files"), "movies")
-    merged = merges.merge_catalogue(store.read("catalogue"), merges.latest_catalogue_records(records))
-    return store.publish("catalogue", merged)
+    changes = merges.latest_catalogue_records(records)
+    return store.publish("catalogue", merges.merge_catalogue(store.read("catalogue"), changes))
 
 
 def refresh_movie_scores(
@@ -63,7 +63,7 @@ def refresh_movie_scores(
     if not store.has_applied(label := fingerprint(delivery)):
         before = store.read("movie_totals")
         sums = [F.sum(total).alias(total) for total in ("n_ratings", "rating_sum")]
-        after = checkpoint(before.union(movie_totals(delivery)).groupBy("movie_id").agg(*sums))
+        after = materialise(before.union(movie_totals(delivery)).groupBy("movie_id").agg(*sums))
         previous = scores_from_totals(before, movies).selectExpr(
             "movie_id", "weighted_score AS previous_score"
         )
@@ -76,8 +76,15 @@ def refresh_movie_scores(
 def extend_id_indices(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Give a delivery's new users and movies the next free positions, moving no stored one."""
     store = Store(spark, out_dir)
-    if "indices" not in store:
-        first = indexing.id_indices(read_table(spark, source, "ratings"))
-        store.commit({"indices": first.withColumn("is_new", F.lit(False))})
-    added = indexing.next_indices(store.read("indices"), read_table(spark, source, "new_ratings"))
-    return store.publish("indices", Append(added.withColumn("is_new", F.lit(True))))
+
+    def append(indices: indexing.Indices, is_new: bool) -> None:
+        marked = [Append(index.withColumn("is_new", F.lit(is_new))) for index in indices]
+        store.commit(dict(zip(indices._fields, marked)))
+
+    def stored() -> indexing.Indices:
+        return indexing.Indices(store.read("user_index"), store.read("movie_index"))
+
+    if "user_index" not in store:
+        append(indexing.id_indices(read_table(spark, source, "ratings")), is_new=False)
+    append(indexing.id_indices(read_table(spark, source, "new_ratings"), stored()), is_new=True)
+    return stored().as_one_table()

@@ -2,12 +2,15 @@
 
 ``spark.read.csv`` applies one header to all its files and does not tell a missing field from an
 empty one. Deliveries each have their own column order and must be checked record by record, so they
-are cut up with Spark's regular expressions and then typed by the feed's declared schema.
+are cut up with Spark's string functions and then typed by the feed's declared schema.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratingspark.cluster import materialise
 from ratingspark.operators.skew import lookup, spread
 from ratingspark.sources.feeds import FEEDS
 
@@ -23,98 +26,107 @@ _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 _FIRST_RECORD = rf"{_BYTE_ORDER_MARK}?+(?:\r?\n)*+({_RECORD})"
 
 
-def _fields(record: Column) -> Column:
-    """A record's fields, still in their quotes."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-
-
-def _unquoted(field: Column) -> Column:
-    return F.replace(F.regexp_replace(field, _ENCLOSING_QUOTES, ""), F.lit('""'), F.lit('"'))
-
-
-def _text() -> Column:
-    return F.regexp_replace("csv_text", _BYTE_ORDER_MARK, "")
+def read_records(files: DataFrame, feed: str) -> DataFrame:
+    """Every record in the files of one feed, validated and typed, from a single scan.
 
+    Returns ``file_id``, ``delivered_at``, ``record_no``, the ``reason`` for a rejection with the
+    raw ``record`` (both null if it is accepted), and the feed's typed columns. Each file has a row
+    with ``record_no`` 0 that stands for its header. A reason there rejects the whole file.
+    """
+    records = _checked_records(files.where(F.col("feed") == feed), [feed])
+    return records.select(
+        "file_id",
+        "delivered_at",
+        "record_no",
+        "reason",
+        F.when(F.isnotnull("reason"), F.col("record")).alias("record"),
+        *(field.typed(F.col("texts")[i]) for i, field in enumerate(FEEDS[feed])),
+    )
 
-def check_headers(files: DataFrame) -> DataFrame:
-    """Add each file's ``header`` names and its ``status``.
 
-    The status is ``unknown_feed``, ``empty``, ``bad_header`` (a required name is missing) or
-    ``ok``.
-    """
-    first_record = F.regexp_extract("csv_text", _FIRST_RECORD, 1)
-    status = F.when(~F.col("feed").isin(*FEEDS), "unknown_feed")
-    status = status.when(F.coalesce(first_record, F.lit("")) == "", "empty")
-    for feed, fields in FEEDS.items():
-        missing = F.array_except(F.lit([field.header for field in fields]), "header")
-        status = status.when((F.col("feed") == feed) & (F.size(missing) > 0), "bad_header")
-    with_header = files.withColumn("header", F.transform(_fields(first_record), _unquoted))
-    return with_header.withColumn("status", status.otherwise("ok"))
+def delivery_report(files: DataFrame) -> DataFrame:
+    """Per file: its status, its accepted and rejected records, and the first file it repeats."""
+    is_header = F.col("record_no") == 0
+    verdicts = (
+        _checked_records(files, FEEDS)
+        .groupBy("file_id", "feed", "status")
+        .agg(
+            F.count_if(~is_header & F.isnull("reason")).alias("n_accepted"),
+            F.count_if(~is_header & F.isnotnull("reason")).alias("n_rejected"),
+        )
+    )
+    content = F.sha2(F.concat(F.sha2("feed", 256), "csv_text"), 256).alias("content")
+    digests = materialise(files.where("csv_text IS NOT NULL").select("file_id", content))
+    originals = digests.groupBy("content").agg(F.min("file_id").alias("same_as"))
+    repeats = lookup(digests, originals, "content").where("same_as < file_id").drop("content")
+    return verdicts.join(repeats, "file_id", "left")
 
 
-def read_records(files: DataFrame, feed: str) -> DataFrame:
-    """Every record after the header in the loadable files of one feed.
+def _checked_records(files: DataFrame, feeds: Collection[str]) -> DataFrame:
+    """One row per record, with the ``texts`` of its feed's fields and any ``reason`` to reject it.
 
-    Returns ``file_id``, ``delivered_at``, ``record_no`` (from 1), the raw ``record``, the
-    ``reason`` for rejecting it (null if it is accepted) and the feed's typed columns.
+    The reason is the file's ``status`` unless that is ``ok``, then ``field_count``, and then
+    ``malformed_<column>``.
     """
-    fields = FEEDS[feed]
-    loadable = check_headers(files.where(F.col("feed") == feed)).where("status = 'ok'")
-    runs = loadable.select(
-        "file_id",
-        "delivered_at",
-        F.size("header").alias("n_columns"),
-        F.array(*(F.array_position("header", field.header) for field in fields)).alias("places"),
-        F.posexplode(F.regexp_extract_all(_text(), F.lit(_RUN_OF_RECORDS), 0)).alias("run", "text"),
+    text = F.when(F.col("status") == "ok", F.regexp_replace("csv_text", _BYTE_ORDER_MARK, ""))
+    each_run = F.posexplode_outer(F.regexp_extract_all(text, F.lit(_RUN_OF_RECORDS), 0))
+    runs = _with_headers(files, feeds).select("*", each_run.alias("run", "text")).drop("csv_text")
+    each_record = F.posexplode_outer(F.regexp_extract_all("text", F.lit(_RECORD), 0))
+    record_no = F.zeroifnull(F.col("run") * RECORDS_PER_RUN + F.col("place_in_run"))
+
+    n_fields = max(len(FEEDS[feed]) for feed in feeds)
+    fields = [F.get("fields", F.get("places", i)) for i in range(n_fields)]
+    reason = (
+        F.when(F.col("record_no") == 0, F.nullif("status", F.lit("ok")))
+        .when(F.size("fields") != F.col("n_columns"), "field_count")
     )
-    each_record = F.posexplode(F.regexp_extract_all("text", F.lit(_RECORD), 0))
-    records = (
+    for feed in feeds:
+        for i, field in enumerate(FEEDS[feed]):
+            is_malformed = (F.col("feed") == feed) & field.is_malformed(F.col("texts")[i])
+            reason = reason.when(is_malformed, f"malformed_{field.name}")
+    return (
         spread(runs, "file_id", "run")
         .select("*", each_record.alias("place_in_run", "record"))
-        .withColumn("record_no", F.col("run") * RECORDS_PER_RUN + F.col("place_in_run"))
-        .where("record_no > 0")
-        .withColumn("fields", _fields(F.col("record")))
-    )
-    in_declared_order = F.transform(
-        "places", lambda place: _unquoted(F.try_element_at("fields", place.cast("int")))
-    )
-    texts = [F.nullif(F.col("texts")[i], F.lit("")) for i in range(len(fields))]
-    reason = F.when(F.size("fields") != F.col("n_columns"), "field_count")
-    for field, text in zip(fields, texts):
-        reason = reason.when(field.is_malformed(text), f"malformed_{field.name}")
-    return records.withColumn("texts", in_declared_order).select(
-        "file_id",
-        "delivered_at",
-        "record_no",
-        "record",
-        reason.alias("reason"),
-        *(field.typed(text) for field, text in zip(fields, texts)),
+        .withColumns({"record_no": record_no, "fields": _fields(F.col("record"))})
+        .withColumn("texts", F.array(*map(_field_text, fields)))
+        .withColumn("reason", reason)
     )
 
 
-def delivery_report(files: DataFrame) -> DataFrame:
-    """Per file: its status, its accepted and rejected records, and the first file it repeats."""
-    verdicts = [read_records(files, feed).select("file_id", "reason") for feed in FEEDS]
-    counts = (
-        verdicts[0]
-        .union(verdicts[1])
-        .union(verdicts[2])
-        .groupBy("file_id")
-        .agg(F.count("*").alias("n_records"), F.count("reason").alias("n_rejected"))
+def _with_headers(files: DataFrame, feeds: Collection[str]) -> DataFrame:
+    """Add each file's ``n_columns``, the ``places`` of its feed's fields, and its ``status``.
+
+    The status is ``unknown_feed``, ``empty``, ``bad_header`` (a name is missing) or ``ok``.
+    """
+    required = F.coalesce(
+        *(
+            F.when(F.col("feed") == feed, F.lit([field.header for field in FEEDS[feed]]))
+            for feed in feeds
+        )
+    )
+    places = F.transform(required, lambda name: F.array_position("header", name).cast("int") - 1)
+    status = (
+        F.when(F.isnull(required), "unknown_feed")
+        .when(F.coalesce("first_record", F.lit("")) == "", "empty")
+        .when(F.array_min("places") < 0, "bad_header")
+        .otherwise("ok")
     )
-    content = F.sha2(F.concat(F.sha2("feed", 256), "csv_text"), 256)
-    checked = check_headers(files).select("file_id", "feed", "status", content.alias("content"))
-    originals = checked.groupBy("content").agg(F.min("file_id").alias("first_id"))
-    n_records, n_rejected = F.zeroifnull("n_records"), F.zeroifnull("n_rejected")
     return (
-        lookup(checked, originals, "content", "left")
-        .join(counts, "file_id", "left")
-        .select(
-            "file_id",
-            "feed",
-            "status",
-            (n_records - n_rejected).alias("n_accepted"),
-            n_rejected.alias("n_rejected"),
-            F.nullif("first_id", "file_id").alias("same_as"),
-        )
+        files.withColumn("first_record", F.regexp_extract("csv_text", _FIRST_RECORD, 1))
+        .withColumn("header", F.transform(_fields(F.col("first_record")), _field_text))
+        .withColumns({"n_columns": F.size("header"), "places": places})
+        .withColumn("status", status)
+        .drop("first_record", "header")
     )
+
+
+def _fields(record: Column) -> Column:
+    """A record's fields, still in their quotes. Most records have none and can simply be split."""
+    around_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
+    return F.when(record.contains('"'), around_quotes).otherwise(F.split(record, ","))
+
+
+def _field_text(field: Column) -> Column:
+    """A field without its quoting, or null if it is empty."""
+    unquoted = F.replace(F.regexp_replace(field, _ENCLOSING_QUOTES, ""), F.lit('""'), F.lit('"'))
+    return F.when(field.isin("", '""'), None).when(field.startswith('"'), unquoted).otherwise(field)

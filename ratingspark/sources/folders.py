@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 @dataclass(frozen=True)
 class Location:
-    """A path on a Hadoop-compatible file system. Nothing here deletes or overwrites."""
+    """A path on a Hadoop-compatible file system. Nothing here overwrites what exists."""
 
     spark: SparkSession
     path: str
@@ -19,7 +19,7 @@ class Location:
 
     @cached_property
     def _hadoop_path(self):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _file_system(self):
@@ -29,6 +29,9 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
+    def is_folder(self) -> bool:
+        return self._file_system.isDirectory(self._hadoop_path)
+
     def size(self) -> int:
         """The bytes stored at or below this path."""
         return self._file_system.getContentSummary(self._hadoop_path).getLength()
@@ -63,3 +66,7 @@ class Location:
             raise FileExistsError(target.path)
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"Could not move {self.path} to {target.path}")
+
+    def discard_on_exit(self) -> None:
+        """Remove this folder when the application ends. Only for scratch that it has just made."""
+        self._file_system.deleteOnExit(self._hadoop_path)

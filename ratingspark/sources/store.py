@@ -11,6 +11,7 @@ still be scanning them.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -24,10 +25,10 @@ from pyspark.sql.types import StructType
 from ratingspark.cluster import fresh_folder, side_by_side
 from ratingspark.sources.folders import Location
 
-# An upserted table is rewritten once its recent changes reach this share of its main part.
-REWRITE_SHARE = 0.5
-# Before that, the recent changes are merged with each other once there are this many.
-MAX_RECENT_PARTS = 16
+logger = logging.getLogger(__name__)
+
+# Once appends or upserts have left a table in this many subfolders, the small ones are combined.
+MAX_PARTS = 16
 
 
 @dataclass(frozen=True)
@@ -67,7 +68,7 @@ class Store:
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
-        self.path = str(path or fresh_folder(spark)).rstrip("/")
+        self.path = str(path or fresh_folder(spark, "output")).rstrip("/")
         self._commits = Location(spark, self.path) / "_commits"
         self._manifest = {"commit": 0, "tables": {}, "labels": [], "notes": {}}
         if path and (latest := self._commits.last_name("*.json")):
@@ -97,9 +98,7 @@ class Store:
         rows = self._scan(entry, entry["parts"])
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi").select(*rows.columns)
-        if "merge" in entry and len(entry["parts"]) > 1:
-            rows = _merged(rows, entry["keys"], entry["merge"])
-        return rows
+        return _merged(rows, entry) if "merge" in entry and len(entry["parts"]) > 1 else rows
 
     def publish(self, table: str, change: Change) -> DataFrame:
         """Commit one table and read it back."""
@@ -125,6 +124,7 @@ class Store:
         }
         self._commits.publish_text(f"{number:08d}.json", json.dumps(manifest))
         self._manifest = manifest
+        logger.info("Commit %d in %s wrote %s", number, self.path, sorted(written))
 
     def _scan(self, entry: dict, parts: Sequence[dict]) -> DataFrame:
         schema = StructType.fromJson(entry["schema"])
@@ -135,31 +135,36 @@ class Store:
         """Write one change to a new subfolder and return the table's next manifest entry."""
         if isinstance(change, DataFrame):
             change = Replace(change)
-        before = self._manifest["tables"].get(table, {"parts": []})
-        rows, kept, partition_by = change.rows, before["parts"], None
+        rows, kept = change.rows, []
         entry = {"schema": rows.schema.jsonValue()}
-        if isinstance(change, Replace):
-            kept, partition_by = [], change.partition_by
-        elif isinstance(change, Upsert):
+        if isinstance(change, Upsert):
             entry |= {"keys": list(change.keys), "merge": dict(change.merge)}
-            kept = _parts_to_keep(before["parts"])
-            if absorbed := before["parts"][len(kept) :]:
-                rows = rows.unionByName(self._scan(before, absorbed))
-                rows = _merged(rows, change.keys, change.merge)
+        if table in self and not isinstance(change, Replace):
+            parts = self._manifest["tables"][table]["parts"]
+            kept = _parts_to_keep(parts)
+            if absorbed := parts[len(kept) :]:
+                combined = rows.unionByName(self._scan(entry, absorbed))
+                rows = _merged(combined, entry) if "merge" in entry else combined.hint("rebalance")
         folder = f"{table}/{attempt}"
         target = Location(self.spark, self.path) / folder
-        rows.write.parquet(target.path, partitionBy=partition_by)
+        partition_by = change.partition_by if isinstance(change, Replace) else None
+        rows.write.parquet(target.path, mode="errorifexists", partitionBy=partition_by)
         return entry | {"parts": [*kept, {"folder": folder, "bytes": target.size()}]}
 
 
 def _parts_to_keep(parts: list[dict]) -> list[dict]:
-    """The leading parts of an upserted table that are not yet worth rewriting."""
-    main, recent = parts[:1], parts[1:]
-    if recent and sum(part["bytes"] for part in recent) >= REWRITE_SHARE * main[0]["bytes"]:
-        return []
-    return main if len(recent) >= MAX_RECENT_PARTS else parts
+    """The leading parts that are not worth rewriting: each is larger than all later ones together.
+
+    A part thus at least doubles whenever it is rewritten, so no row is rewritten often.
+    """
+    if len(parts) >= MAX_PARTS:
+        for i, part in enumerate(parts):
+            if part["bytes"] <= sum(later["bytes"] for later in parts[i + 1 :]):
+                return parts[:i]
+    return parts
 
 
-def _merged(rows: DataFrame, keys: Sequence[str], merge: Mapping[str, str]) -> DataFrame:
-    aggregates = [F.expr(rule).alias(column) for column, rule in merge.items()]
-    return rows.groupBy(*keys).agg(*aggregates).select(*rows.columns)
+def _merged(rows: DataFrame, entry: dict) -> DataFrame:
+    """The rows of an upserted table, reduced to one per key."""
+    aggregates = [F.expr(rule).alias(column) for column, rule in entry["merge"].items()]
+    return rows.groupBy(*entry["keys"]).agg(*aggregates).select(*rows.columns)

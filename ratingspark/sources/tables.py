@@ -1,10 +1,14 @@
 """The input tables and their declared schemas."""
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratingspark.sources.csv_files import read_movies, read_ratings, read_tags
+from ratingspark.sources.folders import Location
+
 RATINGS_SCHEMA = "user_id bigint, movie_id bigint, rating double, rated_at timestamp_ntz"
 
 SCHEMAS = {
@@ -24,15 +28,45 @@ SCHEMAS = {
     ),
 }
 
-# Where a job finds its input: a folder with one ``<name>.parquet`` per table, or the DataFrames.
-Source = str | Mapping[str, DataFrame]
+# The tables that may be given as a plain CSV export instead, with its file name and its reader.
+CSV_EXPORTS = {
+    "ratings": ("ratings.csv", read_ratings),
+    "new_ratings": ("new_ratings.csv", read_ratings),
+    "movies": ("movies.csv", read_movies),
+    "movie_tags": ("tags.csv", read_tags),
+}
+
+
+@dataclass(frozen=True)
+class Overlay:
+    """A source in which some ``tables`` are replaced by DataFrames."""
+
+    source: "Source"
+    tables: Mapping[str, DataFrame]
+
+
+# Where a job finds its input. A plain path is a folder with one ``<name>.parquet`` per table.
+Source = str | Overlay
+
+
+def table_location(spark: SparkSession, source: Source, name: str) -> Location | None:
+    """Where a table's Parquet file or folder would lie, or None if a DataFrame replaces it."""
+    if isinstance(source, Overlay):
+        return None if name in source.tables else table_location(spark, source.source, name)
+    return Location(spark, str(source)) / f"{name}.parquet"
 
 
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
-    """One input table."""
-    if isinstance(source, Mapping):
-        return source[name]
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{source}/{name}.parquet")
+    """One input table, from Parquet or else from a CSV export."""
+    if isinstance(source, Overlay):
+        given = source.tables.get(name)
+        return read_table(spark, source.source, name) if given is None else given
+    parquet = table_location(spark, source, name)
+    if name in CSV_EXPORTS and not parquet.exists():
+        file_name, read_export = CSV_EXPORTS[name]
+        if (export := Location(spark, str(source)) / file_name).exists():
+            return read_export(spark, export.path)
+    return spark.read.schema(SCHEMAS[name]).parquet(parquet.path)
 
 
 def read_tables(spark: SparkSession, source: Source, *names: str) -> list[DataFrame]:

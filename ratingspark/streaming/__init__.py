@@ -1,8 +1,8 @@
 """Structured Streaming jobs.
 
 ``sinks`` turns any stream of ratings or requests into a writer that keeps tables current, exactly
-once; choose a trigger and start it. ``jobs`` replays a stored table through those same writers,
-which is how a new output folder is brought up to date.
+once; choose a trigger and start it. ``jobs`` runs those same writers until they have caught up
+with an input table, using ``arrivals`` to read it as a stream.
 
 No sink uses a watermark, because a rating counts however late it arrives.
 """
