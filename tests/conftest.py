@@ -1,11 +1,13 @@
 """The Spark session and the sets of input tables that the tests share."""
 
+import json
 import os
 from pathlib import Path
 
 import pytest
 
 from ratingspark.cluster import session_builder
+from ratingspark.sources.folders import Location
 from tests.support import awkward as awkward_rows
 from tests.support.dataset import Dataset
 
@@ -15,10 +17,15 @@ def pytest_addoption(parser):
         "--tables",
         action="append",
         metavar="NAME",
-        help="check the jobs on these tables only: awkward, empty, or a folder of TEST_DATA_DIR",
+        help="only check the jobs, on these tables: awkward, empty, or a folder in TEST_DATA_DIR",
     )
 
 
+def pytest_collection_modifyitems(config, items):
+    if config.getoption("tables"):
+        items[:] = [item for item in items if "dataset" in item.fixturenames]
+
+
 def pytest_generate_tests(metafunc):
     if "dataset" in metafunc.fixturenames:
         names = metafunc.config.getoption("tables") or ["awkward", "empty", "sf0.01"]
@@ -64,3 +71,43 @@ def dataset(request) -> Dataset:
 @pytest.fixture
 def out_dir(tmp_path) -> str:
     return str(tmp_path / "out")
+
+
+@pytest.fixture
+def configure(spark):
+    """Change session settings for the length of one test."""
+    before = {}
+
+    def change(settings: dict[str, str]) -> None:
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def crash_at_commit(monkeypatch):
+    """Make the n-th commit from now on fail, when its tables have been written.
+
+    By default its manifest is lost. With ``after``, the manifest is written and only the job's
+    knowledge of that is lost. Returns the list that collects every manifest offered.
+    """
+
+    def arrange(n: int, after: bool = False) -> list[dict]:
+        manifests, publish = [], Location.publish_text
+
+        def publish_or_crash(folder: Location, name: str, text: str) -> None:
+            manifests.append(json.loads(text))
+            crashes = len(manifests) == n
+            if after or not crashes:
+                publish(folder, name, text)
+            if crashes:
+                raise InterruptedError("a crash arranged by the test")
+
+        monkeypatch.setattr(Location, "publish_text", publish_or_crash)
+        return manifests
+
+    return arrange

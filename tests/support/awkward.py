@@ -50,7 +50,7 @@ CSV_FILES = [
     ("ratings", RATINGS_HEADER),
     ("ratings", "userid,movieId,rating,timestamp\n1,2,3,4\n"),
     ("ratings", " userId,movieId,rating,timestamp\n1,2,3,4\n"),
-    ("ratings", f"\ufeff\r\n{RATINGS_HEADER}\r\n1,100,4.5,0\r\n\r\n1,100,4.5,0\r\n2,200,-1,9999999999"),
+    ("ratings", f"\ufeff\r\n{RATINGS_HEADER}\r\n1,0,4.5,0\r\n\r\n1,0,4.5,0\r\n2,200,-1,9999999999"),
     ("ratings", 'note,"rating",timestamp,movieId,userId\n"a,\n""b""","3",7,200,007\n,,,,\n'),
     ("ratings", f'{RATINGS_HEADER}\n"","","",""\n1,2,3\n1,2,3,4,\n \n""\n{RATINGS_HEADER}\n'),
     ("ratings", f"{RATINGS_HEADER}\n-1,2,3,4\n1,2,.5,4\n1,2,5.,4\n1,2,1e1,4\n1,2,NaN,4\n1, 2,3,4"),
