@@ -44,7 +44,7 @@ class Rule(Protocol):
         """One row of sums per target. Rows from different shards may be added."""
 
     def finish(self, sums: np.ndarray) -> np.ndarray:
-        """One vector per row of complete sums. A target without ratings gets zeros."""
+        """One vector per row of complete sums, which may be those of no ratings at all."""
 
 
 @dataclass(frozen=True)

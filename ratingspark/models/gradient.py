@@ -5,6 +5,7 @@ averaged by row count (Zinkevich et al., 2010). User vectors stay with their sha
 and the vectors of movies and split users are exchanged.
 """
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
@@ -24,6 +25,8 @@ from ratingspark.models.history import ERRORS_SCHEMA, measure
 from ratingspark.models.model import EPOCHS, RANK, SEED, RatingModel
 from ratingspark.models.shards import SHARD_SCHEMA, Shard, Shards, SuppliedShards, members
 
+logger = logging.getLogger(__name__)
+
 START_REACH = 0.05
 
 # A trained shard also holds its copy of the layers, and of its users' and then its movies' vectors.
@@ -100,6 +103,7 @@ def epochs(shards: Shards, settings: Settings = MLP_SETTINGS) -> Iterator[Epoch]
             partial(shards.given, _mean_vectors(shards.rows, rank), rank),
             partial(_mean_weights, shards.rows, weights),
         )
+        logger.info("Finished epoch %d of %d", epoch + 1, settings.n_epochs)
         yield Epoch(supplied, network.as_layers(weights, sizes))
 
 

@@ -6,33 +6,31 @@ partners. A user's items travel as *baskets*, one array per block of item codes,
 they touch, and each task adds their products straight into its tile. That bounds what a task holds:
 
 * a basket covers one block, so a user who watched everything is shared among all tiles;
-* a tile is salted by user, so an item that everybody watched is shared among many tasks.
+* a busy tile is salted by user, so an item that everybody watched is shared among many tasks.
 """
 
-import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from typing import Literal, NamedTuple
+from dataclasses import replace
+from functools import reduce
+from statistics import fmean
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingspark.cluster import checkpoint, task_count
-from ratingspark.functions.arrow import list_owners, list_values
-from ratingspark.functions.selection import best_per_row
+from ratingspark.functions.tiles import STRIPES_PER_BLOCK, Pairs, Term, Tiling
 from ratingspark.operators.ranking import first_per_group
+from ratingspark.operators.skew import spread
 
-# A tile pairs every eighth code of one block with a whole block: at most 64 MiB of counters.
+# A tile pairs a *stripe*, every eighth code of a block, with a whole block: 64 MiB of counters.
 CODES_PER_BLOCK = 8192
-STRIPES_PER_BLOCK = 8
-# Tiles are salted so that each copy draws on about this many entries.
-ENTRIES_PER_SALT = 20_000_000
-PRODUCTS_PER_STEP = 1 << 15
+# A stripe's load is the items sent to it, where sending a basket counts as this many more.
+LOAD_PER_BASKET = 10
+# Each salted copy of a stripe gets the mean load of all stripes, kept within these limits.
+MIN_LOAD_PER_SALT = 20_000
+MAX_LOAD_PER_SALT = 20_000_000
 
-Pairs = Literal["all", "different", "ascending"]
-Term = tuple[str, str]
 Key = tuple[pa.Scalar, ...]
 
 _ROWS_SCHEMA = "seed bigint, block bigint, partners array<bigint>, counts array<bigint>"
@@ -56,24 +54,23 @@ def cooccurrences(
         OverflowError: If a count might not fit a 64-bit integer.
     """
     baskets = checkpoint(_baskets(entries, terms))
-    figures = baskets.agg(F.sum("size"), F.max("last_code"), F.sum(F.pow("top_weight", 2)))
-    n_entries, last_code, largest_count = figures.fillna(0).first()
+    size = F.col("size") + LOAD_PER_BASKET
+    loads = [F.sum(F.bit_get("stripes", F.lit(i)) * size) for i in range(STRIPES_PER_BLOCK)]
+    figures = baskets.agg(F.max("last_code"), F.sum(F.pow("top_weight", 2)), *loads)
+    last_code, largest_count, *loads = (figure or 0 for figure in figures.first())
     if largest_count * len(terms) >= 2**63:
         raise OverflowError("Co-occurrence counts could exceed 64 bits: remove repeated rows first")
-    n_tasks, n_blocks = task_count(entries.sparkSession), last_code // CODES_PER_BLOCK + 1
-    n_salts = min(math.ceil((n_entries + 1) / ENTRIES_PER_SALT), n_tasks)
-    tiling = _Tiling(terms, pairs, min(last_code + 1, CODES_PER_BLOCK))
 
-    def count(key: Key, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield tiling.count(key[0].as_py(), key[1].as_py(), batches, top if n_salts == 1 else None)
-
-    def merge_salts(key: Key, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield tiling.merge(key[0].as_py(), key[1].as_py(), batches, top)
-
-    tiles = _route_to_tiles(baskets, pairs, n_blocks, n_salts, n_tasks)
-    rows = tiles.groupBy("first_seed", "block", "task").applyInArrow(count, _ROWS_SCHEMA)
-    if n_salts > 1:
-        rows = rows.groupBy("seed", "block").applyInArrow(merge_salts, _ROWS_SCHEMA)
+    tiling = Tiling(terms, pairs, top, n_codes=last_code + 1, block_size=CODES_PER_BLOCK)
+    fair_load = min(max(fmean(loads), MIN_LOAD_PER_SALT), MAX_LOAD_PER_SALT)
+    n_salts = [min(int(load / fair_load), task_count(entries.sparkSession)) for load in loads]
+    parts = []
+    if whole := {stripe: 1 for stripe, n in enumerate(n_salts) if n <= 1}:
+        parts.append(_count_stripes(baskets, whole, tiling))
+    if salted := {stripe: n for stripe, n in enumerate(n_salts) if n > 1}:
+        copies = _count_stripes(baskets, salted, replace(tiling, top=None))
+        parts.append(_merge_salts(copies, tiling))
+    rows = reduce(DataFrame.union, parts)
     each_partner = rows.select("*", F.posexplode("partners").alias("place", "partner"))
     cells = each_partner.selectExpr("seed", "partner", "counts[place] AS n")
     return first_per_group(cells, "seed", [F.desc("n"), "partner"], top) if top else cells
@@ -101,10 +98,8 @@ def _baskets(entries: DataFrame, terms: Sequence[Term]) -> DataFrame:
     )
 
 
-def _route_to_tiles(
-    baskets: DataFrame, pairs: Pairs, n_blocks: int, n_salts: int, n_tasks: int
-) -> DataFrame:
-    """One row per user and tile that they touch, with their ``partners`` and ``seeds`` baskets.
+def _pair_baskets(baskets: DataFrame, n_blocks: int) -> DataFrame:
+    """Each basket that has ``seeds``, beside each of the same user's baskets as ``partners``.
 
     If all codes lie in one block, a user's only basket serves as both and is sent once.
     """
@@ -112,114 +107,43 @@ def _route_to_tiles(
     seeds = [F.col("block").alias("seed_block"), "stripes"]
     with_seeds = baskets.where("stripes != 0")
     if n_blocks == 1:
-        paired = with_seeds.select(*partners, *seeds)
-    else:
-        with_seeds = with_seeds.select("user_id", *seeds, F.col("items").alias("seeds"))
-        paired = baskets.select(*partners).join(with_seeds.hint("merge"), "user_id")
-    if pairs == "ascending":
+        return with_seeds.select(*partners, *seeds)
+    with_seeds = with_seeds.select("user_id", *seeds, F.col("items").alias("seeds"))
+    return baskets.select(*partners).join(with_seeds.hint("merge"), "user_id")
+
+
+def _count_stripes(baskets: DataFrame, n_salts: dict[int, int], tiling: Tiling) -> DataFrame:
+    """Send the baskets to the tiles of the given stripes, and count each salted copy of a tile."""
+    paired, n_blocks = _pair_baskets(baskets, tiling.n_blocks), tiling.n_blocks
+    if tiling.pairs == "ascending":
         paired = paired.where("seed_block <= block")
 
-    stripe, seed_block = F.col("stripe"), F.col("seed_block")
-    tile = (seed_block * n_blocks + F.col("block")) * STRIPES_PER_BLOCK + stripe
-    n_partitions = min(n_blocks**2 * STRIPES_PER_BLOCK * n_salts, STRIPES_PER_BLOCK * n_tasks)
-    task = (tile * n_salts + F.pmod(F.xxhash64("user_id"), n_salts)) % n_partitions
+    # Copies are numbered consecutively, because hashing a few dozen keys would leave tasks idle.
+    stripe, copy, n_copies = F.col("stripe"), F.lit(0), 0
+    for number, n in n_salts.items():
+        copy = F.when(stripe == number, n_copies + F.pmod(F.xxhash64("user_id"), n)).otherwise(copy)
+        n_copies += n
+    n_tasks = min(n_blocks**2 * n_copies, STRIPES_PER_BLOCK * task_count(baskets.sparkSession))
+    task = ((F.col("seed_block") * n_blocks + F.col("block")) * n_copies + copy) % n_tasks
+
+    def count(key: Key, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield tiling.count(key[0].as_py(), key[1].as_py(), batches)
+
     return (
-        paired.withColumn("stripe", F.explode(F.lit(list(range(STRIPES_PER_BLOCK)))))
+        paired.withColumn("stripe", F.explode(F.lit(list(n_salts))))
         .where(F.bit_get("stripes", stripe) == 1)
-        .withColumn("first_seed", seed_block * CODES_PER_BLOCK + stripe)
+        .withColumn("first_seed", F.col("seed_block") * CODES_PER_BLOCK + stripe)
         .withColumn("task", task.cast("int"))
         .drop("user_id", "seed_block", "stripes", "stripe")
-        .repartitionById(n_partitions, "task")
+        .repartitionById(n_tasks, "task")
+        .groupBy("first_seed", "block", "task")
+        .applyInArrow(count, _ROWS_SCHEMA)
     )
 
 
-class _Items(NamedTuple):
-    """The items of many baskets that have a positive weight, end to end."""
-
-    baskets: np.ndarray
-    places: np.ndarray
-    weights: np.ndarray
-
-    @classmethod
-    def of(cls, baskets: pa.StructArray, weight: str) -> "_Items":
-        places, weights = baskets.field("place"), list_values(baskets.field(weight))
-        counted = weights > 0
-        return cls(list_owners(places)[counted], list_values(places)[counted], weights[counted])
-
-
-@dataclass(frozen=True)
-class _Tiling:
-    """The counting inside a task, for tiles that are ``width`` partners wide."""
-
-    terms: Sequence[Term]
-    pairs: Pairs
-    width: int
-
-    def count(
-        self, first_seed: int, block: int, batches: Iterator[pa.RecordBatch], top: int | None
-    ) -> pa.RecordBatch:
-        """Add up one tile from the baskets that were routed to it."""
-        seeds = first_seed + np.arange(0, self.width, STRIPES_PER_BLOCK)
-        counts = np.zeros((len(seeds), self.width), np.int64)
-        for batch in batches:
-            seed_baskets = batch["seeds" if "seeds" in batch.schema.names else "partners"]
-            for seed_weight, partner_weight in self.terms:
-                _add_products(
-                    counts,
-                    first_seed % STRIPES_PER_BLOCK,
-                    _Items.of(seed_baskets, seed_weight),
-                    _Items.of(batch["partners"], partner_weight),
-                )
-        return self._as_rows(counts, seeds, block, top)
-
-    def merge(
-        self, seed: int, block: int, batches: Iterator[pa.RecordBatch], top: int | None
-    ) -> pa.RecordBatch:
-        """Add up one seed's rows from the salted copies of a tile."""
-        counts = np.zeros((1, self.width), np.int64)
-        for batch in batches:
-            places = list_values(batch["partners"]) % CODES_PER_BLOCK
-            np.add.at(counts[0], places, list_values(batch["counts"]))
-        return self._as_rows(counts, np.array([seed]), block, top)
-
-    def _as_rows(
-        self, counts: np.ndarray, seeds: np.ndarray, block: int, top: int | None
-    ) -> pa.RecordBatch:
-        """The wanted positive cells of a tile, as one row per seed."""
-        partners = block * CODES_PER_BLOCK + np.arange(self.width)
-        if self.pairs != "all":
-            unwanted = np.equal if self.pairs == "different" else np.greater
-            counts[unwanted(seeds[:, None], partners)] = 0
-        rows, columns = best_per_row(counts, top)[:2] if top else np.nonzero(counts)
-        positive = counts[rows, columns] > 0
-        rows, columns = rows[positive], columns[positive]
-        starts = np.flatnonzero(np.diff(rows, prepend=-1))
-        offsets = pa.array(np.append(starts, len(rows)), pa.int32())
-        return pa.record_batch(
-            {
-                "seed": seeds[rows[starts]],
-                "block": np.full(len(starts), block),
-                "partners": pa.ListArray.from_arrays(offsets, partners[columns]),
-                "counts": pa.ListArray.from_arrays(offsets, counts[rows, columns]),
-            }
-        )
-
-
-def _add_products(counts: np.ndarray, stripe: int, seeds: _Items, partners: _Items) -> None:
-    """Add each seed of a stripe times the partners in its basket, a bounded step at a time.
+def _merge_salts(copies: DataFrame, tiling: Tiling) -> DataFrame:
+    def merge(key: Key, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield tiling.merge(key[0].as_py(), key[1].as_py(), batches)
 
-    Seeds are taken in order, so that the row being added to stays in the CPU's cache.
-    """
-    own = np.flatnonzero(seeds.places % STRIPES_PER_BLOCK == stripe)
-    first = np.searchsorted(partners.baskets, seeds.baskets[own])
-    sizes = np.searchsorted(partners.baskets, seeds.baskets[own], "right") - first
-    row_starts = seeds.places[own].astype(np.intp) // STRIPES_PER_BLOCK * counts.shape[1]
-    weights = seeds.weights[own].astype(np.int64)
-
-    in_order = np.argsort(seeds.places[own], kind="stable")
-    step_numbers = np.cumsum(sizes[in_order]) // PRODUCTS_PER_STEP
-    for step in np.split(in_order, np.flatnonzero(np.diff(step_numbers)) + 1):
-        fan = sizes[step]
-        partner = np.arange(fan.sum()) + np.repeat(first[step] - (np.cumsum(fan) - fan), fan)
-        cells = np.repeat(row_starts[step], fan) + partners.places[partner]
-        np.add.at(counts.ravel(), cells, np.repeat(weights[step], fan) * partners.weights[partner])
+    by_seed = spread(copies, "seed", "block").groupBy("seed", "block")
+    return by_seed.applyInArrow(merge, _ROWS_SCHEMA)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from ratingspark.cluster import materialise
 from ratingspark.functions.scores import percentage
-from ratingspark.operators.cooccurrence import Pairs, cooccurrences
+from ratingspark.functions.tiles import Pairs
+from ratingspark.operators.cooccurrence import cooccurrences
 from ratingspark.operators.ranking import number_rows
 from ratingspark.operators.ratings import (
     PAIR,

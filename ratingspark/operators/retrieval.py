@@ -15,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingspark.cluster import checkpoint
+from ratingspark.cluster import materialise
 from ratingspark.functions.arrow import list_owners, list_values, to_matrix
 from ratingspark.functions.selection import best_per_row
 from ratingspark.operators.ranking import first_per_group
@@ -135,8 +135,8 @@ def _equal_rows(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _best_across_blocks(
     users: DataFrame, movies: DataFrame, search: Search, seen: DataFrame | None
 ) -> DataFrame:
-    users = checkpoint(users.select("user_id", "vector"))
-    movies = checkpoint(movies.select("movie_id", "vector"))
+    users = materialise(users.select("user_id", "vector"))
+    movies = materialise(movies.select("movie_id", "vector"))
     n_blocks = math.ceil(movies.count() * search.width / MAX_BLOCK_NUMBERS)
     n_shards = max(1, math.ceil(users.count() * (search.width + search.n) / MAX_BLOCK_NUMBERS))
     block_no = F.pmod(F.xxhash64("movie_id"), n_blocks)

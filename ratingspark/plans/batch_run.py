@@ -33,13 +33,14 @@ ANALYSIS_STAGES = (
 
 
 def run_job(job: Job, spark: SparkSession, source: Source, out_dir: str) -> DataFrame:
-    """Run any job so that its result ends up in ``out_dir``.
+    """Run any job so that its result ends up in ``out_dir``, and return the written rows.
 
-    A job that keeps no tables of its own has its result published under the job's name.
+    Unless the job has written the result itself, it is published under the job's name.
     """
-    if "out_dir" in inspect.signature(job).parameters:
-        return job(spark, source, out_dir)
-    return Store(spark, out_dir).publish(job.__name__, job(spark, source))
+    keeps_tables = "out_dir" in inspect.signature(job).parameters
+    result = job(spark, source, out_dir) if keeps_tables else job(spark, source)
+    store = Store(spark, out_dir)
+    return result if store.holds(result) else store.publish(job.__name__, result)
 
 
 def full_batch_run(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingspark.cluster import materialise
+from ratingspark.functions.tiles import Pairs
 from ratingspark.operators import cowatch, overlaps
-from ratingspark.operators.cooccurrence import Pairs
 from ratingspark.operators.leaderboards import MIN_RATINGS
 from ratingspark.operators.ratings import distinct_values
 from ratingspark.sources.store import Change, Store, Upsert

@@ -28,8 +28,8 @@ def dot_model_holdout(spark: SparkSession, source: Source, out_dir: str | None =
     """Train the dot model by least squares, write its errors, and predict the test ratings."""
     labelled, store = _labelled(spark, source), Store(spark, out_dir)
     last = least_squares.last_epoch(_shards(labelled))
-    loss = history.training_history([last]).drop("epoch")
-    return _predict_test(store, save_model(store, last.model(), final_loss=loss), labelled)
+    loss = history.training_history([last]).select("n_val", "val_loss")
+    return _predict_test(store, save_model(store, last.model(), validation_loss=loss), labelled)
 
 
 def mlp_model_holdout(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:

@@ -100,6 +100,15 @@ class Store:
             rows = rows.join(matching, matching.columns, "left_semi").select(*rows.columns)
         return _merged(rows, entry) if "merge" in entry and len(entry["parts"]) > 1 else rows
 
+    def holds(self, rows: DataFrame) -> bool:
+        """Whether ``rows`` only read one of this store's tables, or some of its columns."""
+        tables = [self.read(table) for table in self._manifest["tables"]]
+        return any(
+            rows.sameSemantics(table) or rows.sameSemantics(table.select(*rows.columns))
+            for table in tables
+            if set(rows.columns) <= set(table.columns)
+        )
+
     def publish(self, table: str, change: Change) -> DataFrame:
         """Commit one table and read it back."""
         self.commit({table: change})

@@ -27,8 +27,9 @@ def pytest_collection_modifyitems(config, items):
 
 
 def pytest_generate_tests(metafunc):
+    """Run a test that takes a ``dataset`` on each set named in its module's ``TABLES``."""
     if "dataset" in metafunc.fixturenames:
-        names = metafunc.config.getoption("tables") or ["awkward", "empty", "sf0.01"]
+        names = metafunc.config.getoption("tables") or metafunc.module.TABLES
         metafunc.parametrize("dataset", names, indirect=True)
 
 

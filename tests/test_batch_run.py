@@ -3,7 +3,7 @@
 import pytest
 
 from ratingspark import cli
-from ratingspark.plans import batch_run, leaderboards, profiles
+from ratingspark.plans import batch_run
 from ratingspark.sources.folders import Location
 from ratingspark.sources.store import Store
 from tests.support import brute_force
@@ -49,9 +49,11 @@ def test_restart_runs_only_the_unfinished_stage(spark, awkward, tmp_path, out_di
     }
     loaded = Dataset.write(tmp_path / "loaded", tables)
     assert_rows(report, expected_sizes(awkward, loaded).items())
-    for job in (profiles.user_history, leaderboards.top_movies_by_genre):
+    for job in batch_run.ANALYSIS_STAGES[:6]:
         written = Store(spark, out_dir).child(job.__name__).read(job.__name__)
         assert_same_table(written, loaded.query(reference_sql(job)))
+    for stage in ("ingest_ratings_csv", "svd_recommendations", "dot_model_holdout"):
+        assert stage not in Store(spark, out_dir).child(stage), "a stored result was written twice"
     for stage in ("dot_model_holdout", "mlp_model_holdout"):
         assert Store(spark, out_dir).child(stage).read("test_metrics").first().n_scored > 0
 

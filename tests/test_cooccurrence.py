@@ -4,20 +4,23 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from ratingspark.functions import tiles
 from ratingspark.operators import cooccurrence
 from ratingspark.operators.cooccurrence import cooccurrences
 from tests.support.compare import assert_rows
 
 LAYOUTS = {
     "one block": {},
-    "many blocks": {"CODES_PER_BLOCK": 16, "PRODUCTS_PER_STEP": 50},
-    "salted blocks": {"CODES_PER_BLOCK": 24, "ENTRIES_PER_SALT": 200},
+    "many blocks": {"CODES_PER_BLOCK": 16},
+    "hot stripe salted": {"MIN_LOAD_PER_SALT": 1},
+    "all stripes salted": {"CODES_PER_BLOCK": 24, "MAX_LOAD_PER_SALT": 40},
 }
 
 
 @pytest.fixture(params=LAYOUTS)
 def layout(request, monkeypatch, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "25"})
+    monkeypatch.setattr(tiles, "PRODUCTS_PER_STEP", 50)
     for name, value in LAYOUTS[request.param].items():
         monkeypatch.setattr(cooccurrence, name, value)
 
@@ -25,7 +28,7 @@ def layout(request, monkeypatch, configure):
 def weights(seed):
     """Users by items, with a user who has everything and an item that everybody has."""
     random = np.random.default_rng(seed)
-    matrix = random.integers(1, 4, (70, 43)) * (random.random((70, 43)) < 0.1)
+    matrix = random.integers(1, 4, (70, 43)) * (random.random((70, 43)) < 0.03)
     matrix[0], matrix[:, 17] = 100_000, 1
     return matrix
 

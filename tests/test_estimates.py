@@ -11,6 +11,8 @@ from ratingspark.sources.tables import read_tables
 from tests.support import brute_force
 from tests.support.dataset import Dataset
 
+TABLES = ["awkward", "sf0.01"]
+
 TRUE_SHARES = """
     WITH watched AS (
         SELECT *, count(*) OVER (PARTITION BY movie_id) AS n_audience

@@ -13,6 +13,8 @@ from tests.support.brute_force import rmse
 from tests.support.compare import assert_same_table
 from tests.support.saved import saved_model
 
+TABLES = ["sf0.01"]
+
 
 def splits_of(dataset):
     rows = brute_force.labelled_ratings(dataset)

@@ -16,6 +16,8 @@ from ratingspark.sources.tables import SCHEMAS, Overlay, read_table
 from tests.support import brute_force
 from tests.support.compare import assert_rows
 
+TABLES = ["awkward", "sf0.01"]
+
 JOBS = {
     "ratings": ingest.ingest_ratings_csv,
     "movies": ingest.ingest_movies_csv,

@@ -9,6 +9,8 @@ from ratingspark.cli import all_jobs
 from tests.support.compare import assert_same_table
 from tests.support.dataset import reference_sql
 
+TABLES = ["awkward", "sf0.001"]
+
 STATED_IN_SQL = sorted(
     file.name.removesuffix(".sql")
     for package in (plans, streaming)

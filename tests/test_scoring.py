@@ -10,6 +10,8 @@ from tests.support import brute_force
 from tests.support.compare import assert_same_table
 from tests.support.dataset import reference_sql
 
+TABLES = ["awkward", "sf0.001"]
+
 
 def saved(dataset, kind):
     users, movies = (brute_force.saved_vectors(dataset, side, kind) for side in ("user", "movie"))

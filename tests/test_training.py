@@ -12,6 +12,8 @@ from tests.support.brute_force import ridge_vectors, rmse, stacked
 from tests.support.compare import assert_rows, assert_same_table
 from tests.support.saved import assert_same_vectors, saved_model
 
+TABLES = ["sf0.01"]
+
 BOTH_LOGS = ("ratings", "new_ratings")
 
 

@@ -12,6 +12,8 @@ from ratingspark.sources.tables import Overlay, read_table
 from tests.support.compare import assert_rows, assert_same_table
 from tests.support.dataset import reference_sql
 
+TABLES = ["awkward", "sf0.01"]
+
 
 def test_exact_split_has_exact_sizes_and_looks_random(spark, dataset):
     labelled = matrices.exact_size_split(spark, dataset.folder)
