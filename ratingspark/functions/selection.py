@@ -4,33 +4,41 @@ import numpy as np
 
 # A row is cut into this many groups of columns per entry wanted.
 _GROUPS_PER_ENTRY = 8
+_LOWEST_FINITE = np.finfo(float).min
 
 
 def best_per_row(
-    scores: np.ndarray, n: int, tie_digits: int | None = None
+    scores: np.ndarray, n: int, tie_digits: int | None = None, at_least: float = _LOWEST_FINITE
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The rows, columns and ranks (from 1) of each row's ``n`` highest scores.
 
-    Ties go to the lower column, after rounding to ``tie_digits`` if that is given. A score of
-    minus infinity is never picked.
+    Ties go to the lower column, after rounding to ``tie_digits`` if that is given. A score below
+    ``at_least``, such as minus infinity, is never picked.
     """
-    height, width = scores.shape
-    if width <= n:
-        keep = np.ones(scores.shape, bool)
-    else:
-        # The n-th highest group maximum cannot exceed the n-th highest score, so only the few
-        # entries that reach it need sorting.
-        n_groups = min(width, _GROUPS_PER_ENTRY * n)
-        grouped = scores[:, : width - width % n_groups].reshape(height, -1, n_groups)
-        floor = np.partition(grouped.max(axis=1), -n, axis=1)[:, -n, None]
-        keep = scores >= (floor if tie_digits is None else floor - 10.0**-tie_digits)
-        if np.count_nonzero(keep) > height * n_groups:
-            tied = scores == floor
-            keep &= ~tied | (np.cumsum(tied, axis=1, dtype=np.int32) <= n)
-    rows, columns = np.divmod(np.flatnonzero(keep), max(width, 1))
+    contenders = _contenders(scores, n, 0 if tie_digits is None else 10.0**-tie_digits, at_least)
+    rows, columns = np.divmod(np.flatnonzero(contenders), max(scores.shape[1], 1))
     values = scores[rows, columns]
     order = np.lexsort((-(values if tie_digits is None else values.round(tie_digits)), rows))
-    sizes = np.bincount(rows, minlength=height)
+    sizes = np.bincount(rows, minlength=len(scores))
     ranks = np.arange(1, len(rows) + 1) - (np.cumsum(sizes) - sizes)[rows]
-    picked = (ranks <= n) & (values[order] > -np.inf)
+    picked = ranks <= n
     return rows[picked], columns[order][picked], ranks[picked].astype(np.int32)
+
+
+def _contenders(scores: np.ndarray, n: int, slack: float, at_least: float) -> np.ndarray:
+    """A mask of few entries that includes each row's best ``n``, found without sorting the row.
+
+    The n-th highest maximum over groups of columns cannot exceed the n-th highest score.
+    """
+    height, width = scores.shape
+    if width <= n:
+        return scores >= at_least
+    n_groups = min(width, _GROUPS_PER_ENTRY * n)
+    grouped = scores[:, : width - width % n_groups].reshape(height, -1, n_groups)
+    floor = np.partition(grouped.max(axis=1), -n, axis=1)[:, -n, None]
+    contenders = scores >= np.maximum(floor - slack, at_least)
+    if np.count_nonzero(contenders) > height * n_groups:
+        # Of many entries that equal the floor, only the first n can win.
+        tied = scores == floor
+        contenders &= ~tied | (np.cumsum(tied, axis=1, dtype=np.int32) <= n)
+    return contenders

@@ -82,9 +82,10 @@ class Tiling:
         if self.pairs != "all":
             unwanted = np.equal if self.pairs == "different" else np.greater
             counts[unwanted(seeds[:, None], partners)] = 0
-        rows, columns = best_per_row(counts, self.top)[:2] if self.top else np.nonzero(counts)
-        positive = counts[rows, columns] > 0
-        rows, columns = rows[positive], columns[positive]
+        if self.top:
+            rows, columns, _ = best_per_row(counts, self.top, at_least=1)
+        else:
+            rows, columns = np.divmod(np.flatnonzero(counts > 0), self.width)
         starts = np.flatnonzero(np.diff(rows, prepend=-1))
         offsets = pa.array(np.append(starts, len(rows)), pa.int32())
         return pa.record_batch(

@@ -21,8 +21,8 @@ from ratingspark.models.model import RatingModel
 from ratingspark.models.shards import Shard, Shards, SuppliedShards
 
 VECTORS_SCHEMA = "id bigint, vector array<double>"
-# A task adds up its shards' partial sums until they hold this many numbers (64 MB).
-MAX_COMBINED_NUMBERS = 8_000_000
+# A task adds up its shards' partial sums until they hold this many numbers (256 MB).
+MAX_COMBINED_NUMBERS = 32_000_000
 
 # Ascending ids, and a row of numbers for each.
 Sums = tuple[np.ndarray, np.ndarray]

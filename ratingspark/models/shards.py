@@ -29,8 +29,8 @@ SHARD_MULTIPLE = 8
 MAX_SHARDS_PER_TASK = 128
 # A user is split if they would fill more than this share of a shard.
 MAX_USER_SHARE = 0.25
-# Shared vectors are broadcast up to this many numbers (64 MB), and joined to the shards beyond it.
-MAX_BROADCAST_NUMBERS = 8_000_000
+# Shared vectors are broadcast up to this many numbers (256 MB), and joined to the shards beyond it.
+MAX_BROADCAST_NUMBERS = 32_000_000
 ROWS_PER_BATCH = 8192
 
 SHARD_SCHEMA = (
