@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +26,9 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+# The folders that ``materialise`` has made inside the innermost ``short_lived_scratch`` block.
+_made_in_block: ContextVar[list[Location]] = ContextVar("made_in_block")
+
 
 def session_builder(app_name: str = "ratingspark") -> SparkSession.Builder:
     """A session builder with the recommended settings. Sizing is left to the caller."""
@@ -71,9 +76,22 @@ def materialise(rows: DataFrame) -> DataFrame:
     folder = Location(spark, fresh_folder(spark, "scratch"))
     rows.write.parquet(folder.path, mode="errorifexists")
     folder.discard_on_exit()
+    _made_in_block.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Discard the tables materialised in this block when it ends, as a stream must per batch."""
+    token = _made_in_block.set(made := [])
+    try:
+        yield
+    finally:
+        _made_in_block.reset(token)
+        for folder in made:
+            folder.discard_now()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark puts the size of ``rows`` within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -91,5 +109,6 @@ def side_by_side[Result](spark: SparkSession, *actions: Callable[[], Result]) ->
     if len(actions) < 2:
         return [action() for action in actions]
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        targets = map(inheritable_thread_target(spark), actions)
+        running = [pool.submit(copy_context().run, target) for target in targets]
         return [action.result() for action in running]

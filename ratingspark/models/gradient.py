@@ -62,7 +62,7 @@ class Settings:
 
 
 MLP_SETTINGS = Settings()
-DOT_SETTINGS = Settings(hidden=None, vector_rate=0.1, vector_damping=1.0, vector_penalty=0.05)
+DOT_SETTINGS = Settings(hidden=None, vector_rate=0.3, vector_damping=3.0, vector_penalty=0.01)
 
 
 @dataclass(frozen=True)

@@ -19,6 +19,7 @@ from ratingspark.operators.picks import leaderboard_picks
 from ratingspark.operators.ranking import first_per_group
 from ratingspark.operators.ratings import PAIR, distinct_pairs, distinct_values, of_users
 from ratingspark.operators.retrieval import Search, best_matches, broadcast_block, with_seen
+from ratingspark.operators.skew import label
 
 PILOT_USERS = 2000
 # The pilot group grows until at most this share of its listed movies was listed only once.
@@ -40,7 +41,7 @@ def recommend(
 
 def label_predictions(lists: DataFrame, movies: DataFrame, *fields: str) -> DataFrame:
     """Put catalogue fields such as the title in front of each list entry's ``prediction``."""
-    labelled = lists.join(movies, "movie_id", "left")
+    labelled = label(lists, movies.select("movie_id", *fields), "movie_id")
     return labelled.select("user_id", "rank", "movie_id", *fields, "prediction")
 
 
@@ -113,7 +114,7 @@ def retrieve_and_rerank(
     search, layers, mlp_rank = Search(shortlist, dot_model.rank), mlp_model.layers, mlp_model.rank
     catalogue = broadcast_block(movies, dot_model.rank + mlp_rank)
     if catalogue is None:
-        shortlists = best_matches(users, movies, search, seen)
+        shortlists = materialise(best_matches(users, movies, search, seen))
         scored = mlp_model.predict(shortlists, "mlp_prediction")
         best = first_per_group(scored, "user_id", [F.desc("mlp_prediction"), "movie_id"], n)
         return best.withColumnRenamed("score", "dot_prediction")

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratingspark.cluster import checkpoint
+from ratingspark.cluster import checkpoint, materialise
 from ratingspark.functions.arrow import from_matrix, to_matrix
 from ratingspark.functions.vectors import hashed_vector
 from ratingspark.models.alternation import VECTORS_SCHEMA, Edges, Sweep, by_degree, sum_vectors
@@ -69,12 +69,13 @@ class Decomposition:
 
         A user's vector follows from their own cells alone, so these may also belong to new users.
         """
-        if cells is None:
-            return self.sweep.model()
-        shards = pack(cells)
-        rated = self.sweep.movies.join(shards.movie_ids, "id", "left_semi")
-        model = replace(self.sweep, shards=shards, movies=rated).model()
-        return replace(model, movies=self.sweep.movies.withColumnRenamed("id", "movie_id"))
+        sweep, movies = self.sweep, self.sweep.movies
+        if cells is not None:
+            shards = pack(cells)
+            rated = movies.join(shards.movie_ids, "id", "left_semi")
+            sweep = replace(sweep, shards=shards, movies=rated)
+        users = materialise(sweep.model().users)
+        return RatingModel(users, movies.withColumnRenamed("id", "movie_id"), len(self.sigma))
 
     def predict_held_out(self, ranks: Sequence[int]) -> DataFrame:
         """Per held-out cell and rank ``k``, the ``prediction`` from the first k components.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ratingspark.cluster import side_by_side
 from ratingspark.operators.ranking import number_rows
-from ratingspark.operators.ratings import SIDES, distinct_values, of_users
+from ratingspark.operators.ratings import SIDES, distinct_values
 from ratingspark.operators.skew import lookup
 
 
@@ -72,5 +72,5 @@ def encode_ids(ratings: DataFrame, indices: Indices) -> DataFrame:
 
 def lookup_user_index(user_index: DataFrame, train: DataFrame, users: DataFrame) -> DataFrame:
     """The matrix row of each given user who has a rating in ``train``."""
-    trained = of_users(train.select("user_id"), users).distinct()
+    trained = distinct_values(train, "user_id").join(distinct_values(users, "user_id"), "user_id")
     return user_index.join(trained, "user_id", "left_semi")

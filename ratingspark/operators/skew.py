@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingspark.cluster import fits_broadcast, task_count
+from ratingspark.cluster import fits_broadcast, materialise, task_count
 
 # Hot keys are found in a sample. It only decides where rows are joined, never which rows.
 SAMPLE_FRACTION = 0.01
@@ -54,6 +54,14 @@ def lookup(
     return salted.join(table.withColumn("_salt", each_salt), [key, "_salt"], how).drop("_salt")
 
 
+def label(lists: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """``lookup`` for computed lists, in which a popular movie is a hot key.
+
+    If they have to be searched for hot keys, they are stored first, so they are computed once.
+    """
+    return lookup(lists if fits_broadcast(table) else materialise(lists), table, key, "left")
+
+
 def hot_keys(rows: DataFrame, key: str) -> list:
     """The most frequent values of ``key``, null included, if they are frequent enough to matter.
 

@@ -8,7 +8,7 @@ from functools import partial
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from ratingspark.cluster import side_by_side
+from ratingspark.cluster import materialise, side_by_side
 from ratingspark.operators.merges import latest_catalogue_records
 from ratingspark.plans import cowatch, genres, holdout, ingest, leaderboards, profiles, svd
 from ratingspark.sources.store import Store
@@ -54,7 +54,7 @@ def full_batch_run(spark: SparkSession, source: Source, out_dir: str | None = No
     ratings, catalogue = (store.child(job.__name__).read("accepted") for job in LOADING_STAGES[:2])
     loaded = {
         "ratings": ratings.select("user_id", "movie_id", "rating", "rated_at"),
-        "movies": latest_catalogue_records(catalogue),
+        "movies": materialise(latest_catalogue_records(catalogue)),
     }
     sizes |= _run_stages(store, ANALYSIS_STAGES, Overlay(source, loaded))
     report = pa.table({"stage": list(sizes), "n_rows": list(sizes.values())})

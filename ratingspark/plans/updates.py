@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ratingspark.cluster import materialise
 from ratingspark.operators import indexing, merges
 from ratingspark.operators.leaderboards import SCORE_COLUMNS, movie_totals, scores_from_totals
+from ratingspark.operators.pair_counts import PairCounts
 from ratingspark.operators.ratings import PAIR, dedup_ratings
 from ratingspark.plans.ingest import load_feed
 from ratingspark.sources.store import Append, Store, Upsert
@@ -73,6 +74,21 @@ def refresh_movie_scores(
     return store.read("movie_scores")
 
 
+def refresh_cowatch_counts(
+    spark: SparkSession, source: Source, out_dir: str | None = None
+) -> DataFrame:
+    """Add a delivery to the stored counts of title pairs, and return the pairs that it raised."""
+    delivery, movies = read_tables(spark, source, "new_ratings", "movies")
+    store, label = Store(spark, out_dir), fingerprint(delivery)
+    counts, raised_table = PairCounts(store, movies), f"raised_pairs/{label}"
+    if "pair_counts" not in store:
+        store.commit(counts.changes_for(read_table(spark, source, "ratings")))
+    if not store.has_applied(label):
+        store.commit(counts.changes_for(delivery, report_as=raised_table), label)
+    raised = counts.by_titles(raised_table)
+    return raised.selectExpr("title_a", "title_b", "n_before", "n_before + n AS n_after")
+
+
 def extend_id_indices(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Give a delivery's new users and movies the next free positions, moving no stored one."""
     store = Store(spark, out_dir)

@@ -70,3 +70,8 @@ class Location:
     def discard_on_exit(self) -> None:
         """Remove this folder when the application ends. Only for scratch that it has just made."""
         self._file_system.deleteOnExit(self._hadoop_path)
+
+    def discard_now(self) -> None:
+        """Remove a folder that ``discard_on_exit`` has marked. Any other path is left alone."""
+        if self._file_system.cancelDeleteOnExit(self._hadoop_path):
+            self._file_system.delete(self._hadoop_path, True)

@@ -1,5 +1,6 @@
 """Output folders change whole or not at all, and scratch space lies where the cluster says."""
 
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ratingspark import cluster
 from ratingspark.sources import store as store_module
+from ratingspark.sources.folders import Location
 from ratingspark.sources.store import Append, Replace, Store, Upsert
 from ratingspark.sources.tables import fingerprint
 from tests.support.compare import assert_rows
@@ -76,6 +78,20 @@ def test_scratch_tables_and_default_outputs_lie_in_the_shared_folder(spark):
     assert Store(spark).path.startswith(shared)
 
 
+def test_block_discards_only_the_scratch_made_inside_it(spark):
+    make = partial(cluster.materialise, spark.range(3))
+    earlier = make()
+    with cluster.short_lived_scratch():
+        inside = cluster.side_by_side(spark, make, make)
+    files = [table.inputFiles()[0] for table in (earlier, *inside)]
+    assert [Location(spark, file).exists() for file in files] == [True, False, False]
+
+
+def test_folder_that_is_not_scratch_is_never_discarded(spark, tmp_path):
+    Location(spark, str(tmp_path)).discard_now()
+    assert tmp_path.exists()
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

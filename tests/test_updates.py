@@ -2,7 +2,8 @@
 
 import pytest
 
-from ratingspark.plans import cowatch, updates
+from ratingspark.operators.pair_counts import PairCounts
+from ratingspark.plans import updates
 from ratingspark.sources.store import Store
 from ratingspark.sources.tables import Overlay, read_table, read_tables
 from tests.support.compare import assert_same_table
@@ -30,6 +31,11 @@ def deliver_in_halves(job, spark, awkward, out_dir):
     return result
 
 
+def stored_pair_counts(spark, awkward, out_dir):
+    movies = read_table(spark, awkward.folder, "movies")
+    return PairCounts(Store(spark, out_dir), movies).by_titles()
+
+
 def test_highest_ratings(spark, awkward, out_dir):
     merged = deliver_in_halves(updates.upsert_ratings, spark, awkward, out_dir)
     expected = awkward.query(reference_sql(updates.upsert_ratings)).drop_columns("outcome")
@@ -48,16 +54,16 @@ def test_movie_scores(spark, awkward, out_dir):
 
 
 def test_pair_counts(spark, awkward, out_dir):
-    deliver_in_halves(cowatch.refresh_cowatch_counts, spark, awkward, out_dir)
-    assert_same_table(cowatch.stored_pair_counts(Store(spark, out_dir)), awkward.query(PAIR_COUNTS))
+    deliver_in_halves(updates.refresh_cowatch_counts, spark, awkward, out_dir)
+    assert_same_table(stored_pair_counts(spark, awkward, out_dir), awkward.query(PAIR_COUNTS))
 
 
 def test_pair_counts_when_the_catalogue_gains_a_title(spark, awkward, out_dir):
     delivery, movies = read_tables(spark, awkward.folder, "new_ratings", "movies")
     earlier = {"new_ratings": delivery.limit(0), "movies": movies.where("movie_id != 4500")}
     for source in (Overlay(awkward.folder, earlier), awkward.folder):
-        cowatch.refresh_cowatch_counts(spark, source, out_dir)
-    assert_same_table(cowatch.stored_pair_counts(Store(spark, out_dir)), awkward.query(PAIR_COUNTS))
+        updates.refresh_cowatch_counts(spark, source, out_dir)
+    assert_same_table(stored_pair_counts(spark, awkward, out_dir), awkward.query(PAIR_COUNTS))
 
 
 def test_same_delivery_again_appends_no_position(spark, awkward, out_dir):
