@@ -10,7 +10,6 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -107,11 +106,6 @@ def epochs(shards: Shards, settings: Settings = MLP_SETTINGS) -> Iterator[Epoch]
         yield Epoch(supplied, network.as_layers(weights, sizes))
 
 
-def fit(shards: Shards, settings: Settings = MLP_SETTINGS) -> RatingModel:
-    """The model after the last epoch."""
-    return next(islice(epochs(shards, settings), settings.n_epochs - 1, None)).model()
-
-
 class Adam:
     """Adam (Kingma and Ba, 2015) over the rows of a matrix. Rows outside a batch are left alone."""
 

@@ -1,7 +1,8 @@
-"""Errors on the train and validation rows, measured in the shards where the vectors already are."""
+"""Epochs and their errors, which are measured in the shards, where the vectors already are."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
+from itertools import islice
 from typing import Protocol
 
 import numpy as np
@@ -28,6 +29,13 @@ class Epoch(Protocol):
         """What ``measure`` finds for that model in each shard."""
 
 
+def nth_epoch(epochs: Iterator[Epoch], n: int) -> Epoch:
+    """Let a trainer run for ``n`` epochs, and keep only the last."""
+    if n < 1:
+        raise ValueError(f"Training takes at least one epoch, not {n}")
+    return next(islice(epochs, n - 1, None))
+
+
 def measure(
     shard: Shard, users: np.ndarray, layers: Sequence[network.Layer] = ()
 ) -> pa.RecordBatch:

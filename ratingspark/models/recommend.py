@@ -1,6 +1,6 @@
 """Personal lists of movies, from models and from leaderboards."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
 
 import numpy as np
@@ -19,7 +19,7 @@ from ratingspark.operators.picks import leaderboard_picks
 from ratingspark.operators.ranking import first_per_group
 from ratingspark.operators.ratings import PAIR, distinct_pairs, distinct_values, of_users
 from ratingspark.operators.retrieval import Search, best_matches, broadcast_block, with_seen
-from ratingspark.operators.skew import label
+from ratingspark.operators.skew import label_lists
 
 PILOT_USERS = 2000
 # The pilot group grows until at most this share of its listed movies was listed only once.
@@ -41,7 +41,7 @@ def recommend(
 
 def label_predictions(lists: DataFrame, movies: DataFrame, *fields: str) -> DataFrame:
     """Put catalogue fields such as the title in front of each list entry's ``prediction``."""
-    labelled = label(lists, movies.select("movie_id", *fields), "movie_id")
+    labelled = label_lists(lists, movies.select("movie_id", *fields), "movie_id")
     return labelled.select("user_id", "rank", "movie_id", *fields, "prediction")
 
 
@@ -104,15 +104,12 @@ def retrieve_and_rerank(
     Only users and movies that both models know take part. If the catalogue fits one block, a task
     does both steps at once and the shortlists are never shuffled.
     """
-    users, movies = (
-        first.join(second.withColumnRenamed("vector", "mlp_vector"), key)
-        for first, second, key in [
-            (dot_model.users, mlp_model.users, "user_id"),
-            (dot_model.movies, mlp_model.movies, "movie_id"),
-        ]
-    )
-    search, layers, mlp_rank = Search(shortlist, dot_model.rank), mlp_model.layers, mlp_model.rank
-    catalogue = broadcast_block(movies, dot_model.rank + mlp_rank)
+    renamed = {"vector": "mlp_vector"}
+    users = dot_model.users.join(mlp_model.users.withColumnsRenamed(renamed), "user_id")
+    movies = dot_model.movies.join(mlp_model.movies.withColumnsRenamed(renamed), "movie_id")
+    movies = materialise(movies)
+    search, layers = Search(shortlist, dot_model.rank), mlp_model.layers
+    catalogue = broadcast_block(movies, dot_model.rank + mlp_model.rank)
     if catalogue is None:
         shortlists = materialise(best_matches(users, movies, search, seen))
         scored = mlp_model.predict(shortlists, "mlp_prediction")
@@ -120,25 +117,34 @@ def retrieve_and_rerank(
         return best.withColumnRenamed("score", "dot_prediction")
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = catalogue.value
-        movie_vectors = to_matrix(block["mlp_vector"], mlp_rank)
         for batch in batches:
-            rows, columns, places, first_scores = search.winners(batch, block)
-            by_id = np.argsort(rows * len(block) + columns)
-            columns, first_scores = columns[by_id], first_scores[by_id]
-            user_vectors = to_matrix(batch["mlp_vector"])[rows]
-            scores = np.full((len(batch), shortlist), -np.inf)
-            scores[rows, places - 1] = network.forward(layers, user_vectors, movie_vectors[columns])
-            chosen_rows, chosen_places, ranks = best_per_row(scores, n)
-            chosen = np.searchsorted(rows, chosen_rows) + chosen_places
-            yield pa.record_batch(
-                {
-                    "user_id": batch["user_id"].to_numpy()[chosen_rows],
-                    "rank": ranks,
-                    "movie_id": block["movie_id"].to_numpy()[columns[chosen]],
-                    "dot_prediction": first_scores[chosen],
-                    "mlp_prediction": scores[chosen_rows, chosen_places],
-                }
-            )
+            yield _shortlist_and_choose(batch, catalogue.value, search, layers, n)
 
     return with_seen(users, seen, movies).mapInArrow(choose, _RERANKED_SCHEMA)
+
+
+def _shortlist_and_choose(
+    users: pa.RecordBatch, block: pa.Table, search: Search, layers: Sequence[network.Layer], n: int
+) -> pa.RecordBatch:
+    """Both steps of ``retrieve_and_rerank`` for a batch of users and the whole catalogue."""
+    rows, columns, places, dot_scores = search.winners(users, block)
+    # Each shortlist is put in id order, so that the network's ties go to the lower id.
+    by_id = np.argsort(rows * len(block) + columns)
+    columns, dot_scores = columns[by_id], dot_scores[by_id]
+
+    user_vectors = to_matrix(users["mlp_vector"])
+    movie_vectors = to_matrix(block["mlp_vector"], user_vectors.shape[1])
+    scores = np.full((len(users), search.n), -np.inf)
+    scores[rows, places - 1] = network.forward(layers, user_vectors[rows], movie_vectors[columns])
+
+    chosen_rows, chosen_places, ranks = best_per_row(scores, n)
+    chosen = np.searchsorted(rows, chosen_rows) + chosen_places
+    return pa.record_batch(
+        {
+            "user_id": users["user_id"].to_numpy()[chosen_rows],
+            "rank": ranks,
+            "movie_id": block["movie_id"].to_numpy()[columns[chosen]],
+            "dot_prediction": dot_scores[chosen],
+            "mlp_prediction": scores[chosen_rows, chosen_places],
+        }
+    )

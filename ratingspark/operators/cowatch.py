@@ -20,7 +20,7 @@ from ratingspark.operators.ratings import (
     rated_movies,
     with_both_ids,
 )
-from ratingspark.operators.skew import label, lookup, repeat_rows
+from ratingspark.operators.skew import label_lists, lookup, repeat_rows
 
 
 def title_codes(movies: DataFrame, known: DataFrame | None = None) -> DataFrame:
@@ -111,7 +111,7 @@ def with_titles(counts: DataFrame, codes: DataFrame) -> DataFrame:
     """Replace the ``seed`` and ``partner`` codes by ``seed_title`` and ``title``."""
     partners = codes.select(F.col("code").alias("partner"), "title")
     seeds = codes.select(F.col("code").alias("seed"), F.col("title").alias("seed_title"))
-    return label(counts, partners, "partner").join(seeds, "seed").drop("seed", "partner")
+    return label_lists(counts, partners, "partner").join(seeds, "seed").drop("seed", "partner")
 
 
 def share_of_top(lists: DataFrame) -> DataFrame:

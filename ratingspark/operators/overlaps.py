@@ -10,7 +10,7 @@ from ratingspark.cluster import materialise
 from ratingspark.operators.cooccurrence import CODES_PER_BLOCK, cooccurrences
 from ratingspark.operators.ranking import first_per_group, number_rows
 from ratingspark.operators.ratings import PAIR, with_both_ids
-from ratingspark.operators.skew import label, lookup, spread
+from ratingspark.operators.skew import label_lists, lookup, spread
 
 # A share measured on this many viewers has a standard error of at most half a point.
 AUDIENCE_SAMPLE = 10_000
@@ -38,7 +38,7 @@ def cowatch_recommendations(
         .where("NOT is_seen")
     )
     best = first_per_group(unseen, "user_id", [F.desc("score"), "code"], n)
-    return label(best, codes, "code").select("user_id", "rank", "movie_id", "score")
+    return label_lists(best, codes, "code").select("user_id", "rank", "movie_id", "score")
 
 
 def approx_also_watched(
@@ -64,7 +64,7 @@ def approx_also_watched(
         exact = _sampled_shares(watched, short.withColumn("rate", F.lit(1.0)), n)
         lists = lists.join(short, "code", "left_anti").unionByName(exact)
     return (
-        label(lists, codes.withColumnRenamed("code", "partner"), "partner")
+        label_lists(lists, codes.withColumnRenamed("code", "partner"), "partner")
         .join(seeds.withColumnRenamed("movie_id", "seed_movie_id"), "code")
         .select("seed_movie_id", "rank", "n_audience", "movie_id", "perc_who_watched")
     )

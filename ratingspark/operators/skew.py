@@ -47,14 +47,16 @@ def lookup(
         return rows.join(table, key, how)
     n_salts = SALTS_PER_TASK * task_count(rows.sparkSession)
     is_hot = F.col(key).isin(hot)
-    # The partition's number parts identical rows, and unlike rand() stays the same on a retry.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), n_salts)
+    # A retried task must give each row the same salt, which rules out rand() and computed doubles.
+    # The partition's number parts identical rows.
+    whole_numbers = [name for name, kind in rows.dtypes if kind in ("int", "bigint")]
+    salt = F.pmod(F.hash(F.spark_partition_id(), *whole_numbers), n_salts)
     salted = rows.withColumn("_salt", F.when(is_hot | F.isnull(key), salt).otherwise(0))
     each_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0)))
     return salted.join(table.withColumn("_salt", each_salt), [key, "_salt"], how).drop("_salt")
 
 
-def label(lists: DataFrame, table: DataFrame, key: str) -> DataFrame:
+def label_lists(lists: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """``lookup`` for computed lists, in which a popular movie is a hot key.
 
     If they have to be searched for hot keys, they are stored first, so they are computed once.

@@ -27,7 +27,7 @@ CANDIDATE_RANKS = (1, 2, 5, 20)
 def dot_model_holdout(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Train the dot model by least squares, write its errors, and predict the test ratings."""
     labelled, store = _labelled(spark, source), Store(spark, out_dir)
-    last = least_squares.last_epoch(_shards(labelled))
+    last = history.nth_epoch(least_squares.epochs(_shards(labelled)), EPOCHS)
     loss = history.training_history([last]).select("n_val", "val_loss")
     return _predict_test(store, save_model(store, last.model(), validation_loss=loss), labelled)
 
@@ -66,8 +66,11 @@ def select_dot_rank(
 ) -> DataFrame:
     """Train the dot model at several ranks, and save the one with the least validation error."""
     shards, store = _shards(_labelled(spark, source)), Store(spark, out_dir)
-    trainings = [partial(least_squares.last_epoch, shards, rank) for rank in ranks]
-    by_rank = dict(zip(ranks, side_by_side(spark, *trainings)))
+
+    def train(rank: int) -> tuple[int, history.Epoch]:
+        return rank, history.nth_epoch(least_squares.epochs(shards, rank), EPOCHS)
+
+    by_rank = dict(side_by_side(spark, *(partial(train, rank) for rank in ranks)))
     errors = materialise(history.compare_ranks(by_rank, shards.mean_rating))
     best = errors.orderBy(F.asc_nulls_last("val_rmse"), "n_factors").first().n_factors
     comparison = errors.withColumn("chosen", F.col("n_factors") == best)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ratingspark.cluster import materialise
 from ratingspark.models import svd
 from ratingspark.models.recommend import label_predictions, recommend
+from ratingspark.models.storage import save_model
 from ratingspark.operators.metrics import masked_rmse
 from ratingspark.operators.ratings import PAIR, SIDES, distinct_values, of_users
 from ratingspark.operators.splits import matrix_cells, rows_of
@@ -62,22 +63,18 @@ def svd_recommendations(
 ) -> DataFrame:
     """Give each requested user their ten highest cells of the reconstruction, seen or not.
 
-    Requested users without a train rating cannot be served, and go to ``unserved_users``.
+    The vectors of those users and of all movies are saved as a model beside the lists. Requested
+    users without a train rating cannot be served, and go to ``unserved_users``.
     """
     ratings, movies, requests = read_tables(spark, source, "ratings", "movies", "requests")
-    train = _train_cells(ratings)
+    train, store = _train_cells(ratings), Store(spark, out_dir)
     requested = materialise(of_users(train, requests))
     model = svd.truncated_svd(train, rank).model(requested)
     columns = svd.with_zero_vectors(model.movies, _without_cells(ratings, train, "movie_id"), rank)
-    lists = recommend(replace(model, movies=columns).for_movies(movies))
-    store = Store(spark, out_dir)
-    store.commit(
-        {
-            "recommendations": label_predictions(lists, movies, "title", "genres"),
-            "unserved_users": _without_cells(requests, requested, "user_id"),
-        }
-    )
-    return store.read("recommendations")
+    unserved = _without_cells(requests, requested, "user_id")
+    model = save_model(store, replace(model, movies=columns), unserved_users=unserved)
+    lists = recommend(model.for_movies(movies))
+    return store.publish("recommendations", label_predictions(lists, movies, "title", "genres"))
 
 
 def _train_cells(ratings: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingspark.cluster import materialise
-from ratingspark.models import gradient, least_squares
+from ratingspark.models import fitting, least_squares
 from ratingspark.models.model import EPOCHS
 from ratingspark.models.recommend import label_predictions, recommend
 from ratingspark.models.resumable import ResumableTraining
@@ -30,8 +30,9 @@ def fit_penalised_factors(
 
 def fit_mlp_model(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Fit the neural model to all ratings, and return its vectors, weights and biases."""
-    shards, store = pack(read_table(spark, source, "ratings")), Store(spark, out_dir)
-    vectors = save_model(store, gradient.fit(shards)).vectors().toDF("kind", "entity_id", "numbers")
+    store = Store(spark, out_dir)
+    model = save_model(store, fitting.fit_mlp_model(read_table(spark, source, "ratings")))
+    vectors = model.vectors().toDF("kind", "entity_id", "numbers")
     each_part = "stack(2, 'weights', layer_no, weights, 'bias', layer_no, bias)"
     return vectors.union(store.read("layers").selectExpr(each_part))
 
@@ -47,8 +48,8 @@ def load_or_fit_model(spark: SparkSession, source: Source, out_dir: str | None =
     mlp_store, dot_store = store.child("mlp"), store.child("dot")
     if not has_model(mlp_store):
         save_model(mlp_store, imported_model(spark, source, "mlp"))
-    mlp, mlp_origin = load_or_fit(mlp_store, lambda: gradient.fit(pack(ratings)))
-    dot, dot_origin = load_or_fit(dot_store, lambda: least_squares.fit(pack(ratings)))
+    mlp, mlp_origin = load_or_fit(mlp_store, lambda: fitting.fit_mlp_model(ratings))
+    dot, dot_origin = load_or_fit(dot_store, lambda: fitting.fit_dot_model(ratings))
     origins = pa.table({"model": ["mlp", "dot"], "origin": [mlp_origin, dot_origin]})
     run = spark.createDataFrame(origins).withColumn("run_at", F.current_timestamp())
     store.commit({"runs": Append(run)})
@@ -96,7 +97,7 @@ def retrain_and_recommend(
     """
     ratings, movies = _all_ratings(spark, source), read_table(spark, source, "movies")
     store = Store(spark, out_dir)
-    model = save_model(store, least_squares.fit(pack(ratings)))
+    model = save_model(store, fitting.fit_dot_model(ratings))
     lists = recommend(model.covering_users(ratings).for_movies(movies), seen=ratings)
     return store.publish("recommendations", label_predictions(lists, movies, "title"))
 

@@ -1,4 +1,4 @@
-"""Reading plain CSV exports from disk, for data that does not arrive as deliveries."""
+"""Reading CSV files from disk: trusted exports as tables, and deliveries as rows to validate."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,3 +38,19 @@ def read_movies(spark: SparkSession, path: str) -> DataFrame:
 def read_tags(spark: SparkSession, path: str) -> DataFrame:
     """``userId,movieId,tag,timestamp`` as the ``movie_tags`` table."""
     return read_csv(spark, path, "tags")
+
+
+def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The UTF-8 files in ``<folder>/<feed>/`` as the ``csv_files`` table, one row per file.
+
+    A file is identified by its feed and name, so sending a correction takes a new name.
+    """
+    files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+    feed_and_name = F.substring_index("path", "/", -2)
+    modified = F.col("modificationTime").cast("timestamp_ntz")
+    return files.select(
+        F.xxhash64(feed_and_name).alias("file_id"),
+        F.substring_index(feed_and_name, "/", 1).alias("feed"),
+        F.convert_timezone(None, F.lit("UTC"), modified).alias("delivered_at"),
+        F.col("content").cast("string").alias("csv_text"),
+    )

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingspark.sources.csv_files import read_movies, read_ratings, read_tags
+from ratingspark.sources.csv_files import read_deliveries, read_movies, read_ratings, read_tags
 from ratingspark.sources.folders import Location
 
 RATINGS_SCHEMA = "user_id bigint, movie_id bigint, rating double, rated_at timestamp_ntz"
@@ -28,12 +28,13 @@ SCHEMAS = {
     ),
 }
 
-# The tables that may be given as a plain CSV export instead, with its file name and its reader.
-CSV_EXPORTS = {
+# The tables that may be given as CSV instead, with the name of the file or folder and its reader.
+CSV_INPUTS = {
     "ratings": ("ratings.csv", read_ratings),
     "new_ratings": ("new_ratings.csv", read_ratings),
     "movies": ("movies.csv", read_movies),
     "movie_tags": ("tags.csv", read_tags),
+    "csv_files": ("csv_files", read_deliveries),
 }
 
 
@@ -57,15 +58,15 @@ def table_location(spark: SparkSession, source: Source, name: str) -> Location |
 
 
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
-    """One input table, from Parquet or else from a CSV export."""
+    """One input table, from Parquet or else from CSV."""
     if isinstance(source, Overlay):
         given = source.tables.get(name)
         return read_table(spark, source.source, name) if given is None else given
     parquet = table_location(spark, source, name)
-    if name in CSV_EXPORTS and not parquet.exists():
-        file_name, read_export = CSV_EXPORTS[name]
-        if (export := Location(spark, str(source)) / file_name).exists():
-            return read_export(spark, export.path)
+    if name in CSV_INPUTS and not parquet.exists():
+        csv_name, read = CSV_INPUTS[name]
+        if (csv := Location(spark, str(source)) / csv_name).exists():
+            return read(spark, csv.path)
     return spark.read.schema(SCHEMAS[name]).parquet(parquet.path)
 
 

@@ -133,6 +133,15 @@ def test_exports_are_read_by_header_name(spark, tmp_path):
     )
 
 
+def test_files_dropped_into_a_folder_are_each_loaded_once(spark, tmp_path, out_dir):
+    (inbox := tmp_path / "csv_files" / "movies").mkdir(parents=True)
+    texts = ["movieId,title,genres\n1,Été,\n", "\ufefftitle,genres,movieId\r\nTwo,War,2"]
+    for number, text in enumerate(texts):
+        (inbox / f"{number}.csv").write_bytes(text.encode())
+        loaded = ingest.ingest_movies_csv(spark, str(tmp_path), out_dir)
+    assert_rows(loaded.drop("file_id"), [(1, "Été", None), (2, "Two", "War")])
+
+
 def test_export_without_a_required_column_is_refused(spark, tmp_path):
     (tmp_path / "ratings.csv").write_text("userId,film,rating\n1,2,3\n")
     with pytest.raises(ValueError, match="movieId"):

@@ -7,7 +7,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ratingspark.models import alternation, gradient, least_squares, network, shards, storage
+from ratingspark.models import (
+    alternation,
+    fitting,
+    gradient,
+    least_squares,
+    network,
+    shards,
+    storage,
+)
+from ratingspark.models.history import nth_epoch
 from ratingspark.models.model import RatingModel
 from ratingspark.models.recommend import recommend
 from ratingspark.sources.store import Store
@@ -33,22 +42,28 @@ def test_shards_hold_every_row_once_and_share_out_a_hot_user(awkward, many_shard
     assert max(len(shard.ratings) for shard in packed) < 2 * shards.ROWS_PER_SHARD
 
 
-@pytest.mark.parametrize(
-    "fit",
-    [
-        lambda packed: least_squares.fit(packed, n_epochs=2),
-        lambda packed: gradient.fit(packed, gradient.Settings(n_epochs=2)),
-    ],
-    ids=["least squares", "gradient"],
-)
-def test_model_is_the_same_when_vectors_are_too_many_to_broadcast(many_shards, monkeypatch, fit):
-    expected = as_plain_values(fit(many_shards))
+@pytest.mark.parametrize("trainer", [least_squares, gradient])
+def test_model_is_the_same_when_vectors_cannot_be_broadcast(many_shards, monkeypatch, trainer):
+    def fit():
+        return as_plain_values(nth_epoch(trainer.epochs(many_shards), 2).model())[:2]
+
+    expected = fit()
     monkeypatch.setattr(shards, "MAX_BROADCAST_NUMBERS", 0)
     monkeypatch.setattr(alternation, "MAX_COMBINED_NUMBERS", 0)
-    for actual, wanted in zip(as_plain_values(fit(many_shards)), expected[:2]):
+    for actual, wanted in zip(fit(), expected):
         assert_same_vectors(actual, wanted)
 
 
+def test_models_take_the_shape_asked_for(spark, awkward):
+    ratings = read_table(spark, awkward.folder, "ratings")
+    dot = fitting.fit_dot_model(ratings, rank=2, n_epochs=1, solver="adam")
+    mlp = fitting.fit_mlp_model(ratings, rank=3, hidden=[4], n_epochs=1)
+    assert [len(model.users.first().vector) for model in (dot, mlp)] == [2, 3]
+    assert not dot.layers and [weights.shape for weights, _ in mlp.layers] == [(6, 4), (4, 1)]
+    with pytest.raises(ValueError, match="solver"):
+        fitting.fit_dot_model(ratings, solver="newton")
+
+
 @pytest.mark.parametrize("sizes", [(), (6, 7, 4, 1)])
 def test_gradients_match_finite_differences(sizes):
     random = np.random.default_rng(4)

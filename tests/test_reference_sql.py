@@ -1,5 +1,6 @@
 """Every job whose result SQL can state returns what DuckDB computes from that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import resources
 
 import pytest
@@ -11,14 +12,26 @@ from tests.support.dataset import reference_sql
 
 TABLES = ["awkward", "sf0.001"]
 
-STATED_IN_SQL = sorted(
-    file.name.removesuffix(".sql")
+STATED_IN_SQL = [
+    all_jobs()[name.removesuffix(".sql")]
     for package in (plans, streaming)
-    for file in (resources.files(package) / "sql").iterdir()
-)
+    for name in sorted(file.name for file in (resources.files(package) / "sql").iterdir())
+]
 
 
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_job_matches_its_sql(spark, dataset, name):
-    job = all_jobs()[name]
-    assert_same_table(job(spark, dataset.folder), dataset.query(reference_sql(job)))
+@pytest.fixture(scope="module")
+def results(request, spark, dataset):
+    """The selected jobs' results. On small tables a job mostly waits, so several run at once."""
+    selected = [item for item in request.session.items if item.module is request.module]
+    jobs = dict.fromkeys(item.callspec.params["job"] for item in selected)
+
+    def run(job):
+        return job(spark, dataset.folder).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        return {job: pool.submit(run, job) for job in jobs}
+
+
+@pytest.mark.parametrize("job", STATED_IN_SQL)
+def test_job_matches_its_sql(dataset, results, job):
+    assert_same_table(results[job].result(), dataset.query(reference_sql(job)))
