@@ -1 +1 @@
-"""Column expressions, and the conversions between Arrow columns and NumPy arrays."""
+"""Column expressions, and small NumPy helpers that run inside tasks."""

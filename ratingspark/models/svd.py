@@ -113,6 +113,7 @@ class Decomposition:
             return vectors
         filler = hashed_vector(key, rank - n_positive, SEED + 1)
         vectors = vectors.withColumn("vector", F.concat(F.slice("vector", 1, n_positive), filler))
+        # Dividing by the Cholesky factor orthonormalises. A second time removes its rounding error.
         for _ in range(2):
             vectors = checkpoint(vectors)
             vectors = _times(vectors, np.linalg.inv(np.linalg.cholesky(_gram(vectors)).T))
@@ -135,11 +136,15 @@ def truncated_svd(
         held_out: True for cells that count as 0, and that ``predict_held_out`` is to score.
         tolerance: Iteration stops when ‖AᵀAv - σ²v‖ is at most this share of σ² for every
             component. The error of σ itself is of the order of its square.
+
+    Raises:
+        ArithmeticError: If the iteration does not settle, as with ratings in the tens of millions.
     """
     shards = pack(cells, held_out)
-    sigma, movies = np.zeros(rank), shards.movie_ids.withColumn("vector", F.lit([0.0]))
     if shards.n_movies:
         sigma, movies = _iterate(shards, rank, tolerance)
+    else:
+        sigma, movies = np.zeros(rank), cells.sparkSession.createDataFrame([], VECTORS_SCHEMA)
     return Decomposition(sigma, Sweep(shards, MatrixProduct(), movies, rank))
 
 
@@ -206,7 +211,8 @@ def _gram(vectors: DataFrame) -> np.ndarray:
     """MᵀM for the tall matrix M whose rows are the ``vector`` column."""
 
     def partial_gram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum((rows := to_matrix(batch["vector"])).T @ rows for batch in batches)
+        parts = (to_matrix(batch["vector"]) for batch in batches)
+        total = sum(part.T @ part for part in parts)
         if np.ndim(total):
             yield pa.record_batch({"id": np.arange(len(total)), "vector": from_matrix(total)})
 

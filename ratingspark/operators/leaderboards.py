@@ -19,6 +19,7 @@ from ratingspark.operators.skew import lookup, repeat_rows
 MIN_RATINGS = 30
 
 SCORE_COLUMNS = ["n_ratings", "mean_rating", "weighted_score"]
+_TOTALS = ("n_ratings", "rating_sum")
 
 
 def movie_totals(ratings: DataFrame, *also_by: Column) -> DataFrame:
@@ -33,6 +34,11 @@ def movie_totals(ratings: DataFrame, *also_by: Column) -> DataFrame:
     )
 
 
+def add_totals(totals: DataFrame, by: str) -> DataFrame:
+    """Add up rows of ``movie_totals`` for each value of one column."""
+    return totals.groupBy(by).agg(*(F.sum(total).alias(total) for total in _TOTALS))
+
+
 def global_mean(totals: DataFrame) -> Column:
     """The mean of all ratings behind ``totals``, as a scalar subquery."""
     return totals.agg(F.try_divide(F.sum("rating_sum"), F.sum("n_ratings"))).scalar()
@@ -43,13 +49,6 @@ def filter_min_ratings(stats: DataFrame, min_ratings: Column | float = MIN_RATIN
     return stats.where(F.col("n_ratings") > min_ratings)
 
 
-def _with_scores(totals: DataFrame, min_ratings: Column | float, prior_mean: Column) -> DataFrame:
-    mean = F.col("rating_sum") / F.col("n_ratings")
-    score = weighted_score(F.col("n_ratings"), mean, min_ratings, prior_mean)
-    qualifying = filter_min_ratings(totals, min_ratings)
-    return qualifying.withColumns({"mean_rating": mean, "weighted_score": score})
-
-
 def scores_from_totals(
     totals: DataFrame, movies: DataFrame, min_ratings: Column | float = MIN_RATINGS
 ) -> DataFrame:
@@ -139,33 +138,37 @@ def leaderboard_by_year(
     """
     dated = ratings.where("rated_at IS NOT NULL")
     yearly = checkpoint(movie_totals(dated, F.year("rated_at").alias("year")))
-
-    def running(window: WindowSpec) -> dict[str, Column]:
-        return {total: F.sum(total).over(window) for total in ("n_ratings", "rating_sum")}
-
-    year_end = F.struct(
-        F.col("year").alias("as_of_year"),
-        (F.col("rating_sum") / F.col("n_ratings")).alias("prior_mean"),
-    )
-    year_ends = (
-        yearly.groupBy("year")
-        .agg(F.sum("n_ratings").alias("n_ratings"), F.sum("rating_sum").alias("rating_sum"))
-        .withColumns(running(Window.orderBy("year")))
-        .agg(F.collect_list(year_end))
-        .scalar()
-    )
     by_movie = Window.partitionBy("movie_id").orderBy("year")
     # A movie's totals stand from their year until the next year in which it is rated.
     standing_at = F.filter(
         "year_ends",
-        lambda end: end.as_of_year.between(F.col("year"), F.coalesce("last", end.as_of_year)),
+        lambda end: end.as_of_year.between(F.col("year"), F.coalesce("until", end.as_of_year)),
     )
     standings = (
-        yearly.join(movies, "movie_id", "left_semi")
-        .withColumns(running(by_movie) | {"last": F.lead("year").over(by_movie) - 1})
-        .withColumn("year_ends", year_ends)
+        _running_totals(yearly.join(movies, "movie_id", "left_semi"), by_movie)
+        .withColumn("until", F.lead("year").over(by_movie) - 1)
+        .withColumn("year_ends", _year_ends(yearly))
         .select("*", F.inline(standing_at))
     )
     scores = _with_scores(standings, min_ratings, F.col("prior_mean"))
     best = first_per_group(scores, "as_of_year", best_first(), n)
     return best.select("as_of_year", "rank", "movie_id", *SCORE_COLUMNS)
+
+
+def _year_ends(yearly: DataFrame) -> Column:
+    """An array with each ``as_of_year`` and the ``prior_mean`` of all ratings up to its end."""
+    so_far = _running_totals(add_totals(yearly, "year"), Window.orderBy("year"))
+    mean = F.col("rating_sum") / F.col("n_ratings")
+    year_end = F.struct(F.col("year").alias("as_of_year"), mean.alias("prior_mean"))
+    return so_far.agg(F.collect_list(year_end)).scalar()
+
+
+def _running_totals(totals: DataFrame, window: WindowSpec) -> DataFrame:
+    return totals.withColumns({total: F.sum(total).over(window) for total in _TOTALS})
+
+
+def _with_scores(totals: DataFrame, min_ratings: Column | float, prior_mean: Column) -> DataFrame:
+    mean = F.col("rating_sum") / F.col("n_ratings")
+    score = weighted_score(F.col("n_ratings"), mean, min_ratings, prior_mean)
+    qualifying = filter_min_ratings(totals, min_ratings)
+    return qualifying.withColumns({"mean_rating": mean, "weighted_score": score})

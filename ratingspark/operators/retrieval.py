@@ -8,6 +8,7 @@ one is cut into blocks that meet shards of users in a shuffle, and the winners a
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingspark.cluster import materialise
+from ratingspark.cluster import materialise, task_count
 from ratingspark.functions.arrow import list_owners, list_values, to_matrix
 from ratingspark.functions.selection import best_per_row
 from ratingspark.operators.ranking import first_per_group
@@ -31,6 +32,15 @@ MATCHES_SCHEMA = "user_id bigint, rank int, movie_id bigint, score double"
 ScoreGrid = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
+class Winners(NamedTuple):
+    """One entry per listed movie: the user's row, the movie's column, its rank and its score."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    ranks: np.ndarray
+    scores: np.ndarray
+
+
 def dot_grid(users: np.ndarray, movies: np.ndarray) -> np.ndarray:
     """The dot product of every user vector with every movie vector."""
     return users @ movies.T
@@ -48,8 +58,8 @@ class Search:
     score_grid: ScoreGrid = dot_grid
     tie_digits: int | None = None
 
-    def winners(self, users: pa.RecordBatch, block: pa.Table) -> list[np.ndarray]:
-        """The user row, block row, rank and score of each winner. The block is sorted by id."""
+    def winners(self, users: pa.RecordBatch, block: pa.Table) -> Winners:
+        """The best movies of each of ``users`` within a ``block`` that is sorted by id."""
         movie_ids, movies = block["movie_id"].to_numpy(), to_matrix(block["vector"], self.width)
         twins, originals = _equal_rows(movies)
         height = max(1, SCORES_PER_SLAB // max(1, len(block)))
@@ -64,7 +74,7 @@ class Search:
                 scores[list_owners(slab["seen"]), seen_columns] = -np.inf
             rows, columns, ranks = best_per_row(scores, self.n, self.tie_digits)
             found.append((start + rows, columns, ranks, scores[rows, columns]))
-        return [np.concatenate(part) for part in zip(*found)]
+        return Winners(*map(np.concatenate, zip(*found)))
 
     def matches(self, users: pa.RecordBatch, block: pa.Table) -> pa.RecordBatch:
         """``winners`` as rows of ``MATCHES_SCHEMA``."""
@@ -135,10 +145,12 @@ def _equal_rows(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _best_across_blocks(
     users: DataFrame, movies: DataFrame, search: Search, seen: DataFrame | None
 ) -> DataFrame:
+    """``best_matches`` for a catalogue too large to broadcast."""
     users = materialise(users.select("user_id", "vector"))
     movies = materialise(movies.select("movie_id", "vector"))
     n_blocks = math.ceil(movies.count() * search.width / MAX_BLOCK_NUMBERS)
-    n_shards = max(1, math.ceil(users.count() * (search.width + search.n) / MAX_BLOCK_NUMBERS))
+    for_memory = users.count() * (search.width + search.n) / MAX_BLOCK_NUMBERS
+    n_shards = math.ceil(max(for_memory, task_count(users.sparkSession) / n_blocks))
     block_no = F.pmod(F.xxhash64("movie_id"), n_blocks)
     shard_no = F.pmod(F.xxhash64("user_id"), n_shards)
 
@@ -155,7 +167,8 @@ def _best_across_blocks(
         found = [search.matches(batch, block) for batch in shard.to_batches() if len(batch)]
         return pa.Table.from_batches(found) if found else pa.table({})
 
-    meetings = shards.groupBy("shard", "block").cogroup(blocks.groupBy("shard", "block"))
+    keys = "shard", "block"
+    meetings = spread(shards, *keys).groupBy(*keys).cogroup(spread(blocks, *keys).groupBy(*keys))
     per_block = meetings.applyInArrow(match, MATCHES_SCHEMA)
     digits = search.tie_digits
     score = F.col("score") if digits is None else F.round("score", digits)

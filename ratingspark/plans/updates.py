@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingspark.cluster import materialise
-from ratingspark.operators import indexing, merges
-from ratingspark.operators.leaderboards import SCORE_COLUMNS, movie_totals, scores_from_totals
+from ratingspark.operators import indexing, leaderboards, merges
 from ratingspark.operators.pair_counts import PairCounts
 from ratingspark.operators.ratings import PAIR, dedup_ratings
 from ratingspark.plans.ingest import load_feed
@@ -60,15 +59,16 @@ def refresh_movie_scores(
     delivery, movies = read_tables(spark, source, "new_ratings", "movies")
     store = Store(spark, out_dir)
     if "movie_totals" not in store:
-        store.commit({"movie_totals": movie_totals(read_table(spark, source, "ratings"))})
+        ratings = read_table(spark, source, "ratings")
+        store.commit({"movie_totals": leaderboards.movie_totals(ratings)})
     if not store.has_applied(label := fingerprint(delivery)):
         before = store.read("movie_totals")
-        sums = [F.sum(total).alias(total) for total in ("n_ratings", "rating_sum")]
-        after = materialise(before.union(movie_totals(delivery)).groupBy("movie_id").agg(*sums))
-        previous = scores_from_totals(before, movies).selectExpr(
+        both = before.union(leaderboards.movie_totals(delivery))
+        after = materialise(leaderboards.add_totals(both, "movie_id"))
+        previous = leaderboards.scores_from_totals(before, movies).selectExpr(
             "movie_id", "weighted_score AS previous_score"
         )
-        current = scores_from_totals(after, movies).select("movie_id", *SCORE_COLUMNS)
+        current = leaderboards.scores_from_totals(after, movies).drop("title", "genres")
         scores = current.join(previous, "movie_id", "left")
         store.commit({"movie_totals": after, "movie_scores": scores}, label)
     return store.read("movie_scores")

@@ -76,10 +76,8 @@ def _checked_records(files: DataFrame, feeds: Collection[str]) -> DataFrame:
 
     n_fields = max(len(FEEDS[feed]) for feed in feeds)
     fields = [F.get("fields", F.get("places", i)) for i in range(n_fields)]
-    reason = (
-        F.when(F.col("record_no") == 0, F.nullif("status", F.lit("ok")))
-        .when(F.size("fields") != F.col("n_columns"), "field_count")
-    )
+    reason = F.when(F.col("record_no") == 0, F.nullif("status", F.lit("ok")))
+    reason = reason.when(F.size("fields") != F.col("n_columns"), "field_count")
     for feed in feeds:
         for i, field in enumerate(FEEDS[feed]):
             is_malformed = (F.col("feed") == feed) & field.is_malformed(F.col("texts")[i])

@@ -64,7 +64,7 @@ Change = DataFrame | Replace | Append | Upsert
 
 
 class Store:
-    """The tables in one folder, as of the last commit. The default is a new scratch folder."""
+    """The tables in one folder, as of the last commit. The default is a new shared folder."""
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
