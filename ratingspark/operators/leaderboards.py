@@ -82,22 +82,24 @@ def genre_leaderboards(scores: DataFrame, n: int = 10) -> DataFrame:
     return best.select("genre", "rank", "movie_id", "title", *SCORE_COLUMNS)
 
 
-def leading_places(readers: DataFrame, scores: DataFrame) -> DataFrame:
-    """Give each reader the first ``depth`` movies of their ``genre``, with their ``rank``.
+def genre_boards(scores: DataFrame) -> DataFrame:
+    """All leaderboards end to end, numbered by ``place``, from a row per ``genre`` and movie."""
+    return number_rows(scores, ["genre", *best_first()], "place")
 
-    ``scores`` has a row per genre and movie. Each genre is ranked once, in full, and a reader then
-    fetches just the places they ask for. So the work follows the size of the answers, and not
-    readers times movies.
+
+def leading_places(readers: DataFrame, boards: DataFrame) -> DataFrame:
+    """The ``rank`` and ``place`` of the first ``depth`` movies of each reader's ``genre``.
+
+    A reader fetches just the places they ask for, so the work follows the size of the answers, and
+    not readers times movies.
     """
-    boards = number_rows(scores, ["genre", *best_first()], "place")
     spans = boards.groupBy("genre").agg(F.min("place").alias("start"), F.count("*").alias("size"))
     sized = lookup(readers, spans, "genre").withColumn("depth", F.least("depth", "size"))
-    places = repeat_rows(sized, "depth").select(
+    return repeat_rows(sized, "depth").select(
         *readers.drop("genre", "depth").columns,
         (F.col("copy_no") + 1).cast("int").alias("rank"),
         (F.col("start") + F.col("copy_no")).alias("place"),
     )
-    return lookup(places, boards, "place").drop("place")
 
 
 def answer_genre_requests(requests: DataFrame, scores: DataFrame, movies: DataFrame) -> DataFrame:
@@ -106,8 +108,8 @@ def answer_genre_requests(requests: DataFrame, scores: DataFrame, movies: DataFr
     A retried request is answered once. One whose genre no movie names gets no rows.
     """
     asked = requests.where("top_n > 0").selectExpr("request_id", "genre", "top_n AS depth")
-    candidates = scores.drop("genres").join(movie_genres(movies, "substring"), "movie_id")
-    answers = leading_places(asked.distinct(), candidates)
+    boards = genre_boards(scores.drop("genres").join(movie_genres(movies, "substring"), "movie_id"))
+    answers = lookup(leading_places(asked.distinct(), boards), boards, "place")
     return answers.select("request_id", "rank", "genre", "movie_id", "title", *SCORE_COLUMNS)
 
 

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingspark.cluster import materialise
-from ratingspark.operators.cooccurrence import CODES_PER_BLOCK, cooccurrences
+from ratingspark.operators.cooccurrence import cooccurrences
 from ratingspark.operators.ranking import first_per_group, number_rows
 from ratingspark.operators.ratings import PAIR, with_both_ids
-from ratingspark.operators.skew import label_lists, lookup, spread
+from ratingspark.operators.skew import by_user, label_lists, lookup
 
 # A share measured on this many viewers has a standard error of at most half a point.
 AUDIENCE_SAMPLE = 10_000
@@ -22,17 +22,16 @@ def cowatch_recommendations(
     """For each user, the ``n`` unseen movies that overlap most with their history.
 
     Each watched movie votes for its ``n_neighbours`` most co-watched movies with their overlap, and
-    vetoes itself. A user's history is brought together first, a block of movies at a time, so that
-    the votes are added up where they arise.
+    vetoes itself. A user's history is brought together first, so that the votes are not shuffled.
     """
     codes, watched = _watched_movies(ratings, movies)
     neighbours = cooccurrences(watched, [("once", "once")], "different", top=n_neighbours)
     vetoes = codes.selectExpr("code", "code AS partner", "NULL AS n")
     ballots = materialise(neighbours.selectExpr("seed AS code", "partner", "n").union(vetoes))
 
-    history = watched.selectExpr("user_id", "code", f"code DIV {CODES_PER_BLOCK} AS block")
+    history = by_user(watched.select("user_id", "code"), codes)
     unseen = (
-        lookup(spread(history, "user_id", "block"), ballots, "code", skewed_like=watched)
+        lookup(history, ballots, "code", skewed_like=watched)
         .groupBy("user_id", F.col("partner").alias("code"))
         .agg(F.sum("n").alias("score"), F.bool_or(F.isnull("n")).alias("is_seen"))
         .where("NOT is_seen")

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from ratingspark.cluster import materialise
 from ratingspark.functions.genres import each_genre
 from ratingspark.operators.genres import movie_genres
-from ratingspark.operators.leaderboards import leading_places
+from ratingspark.operators.leaderboards import genre_boards, leading_places
 from ratingspark.operators.ranking import first_per_group
-from ratingspark.operators.ratings import PAIR, distinct_pairs, distinct_values
-from ratingspark.operators.skew import lookup
+from ratingspark.operators.ratings import PAIR, distinct_pairs, distinct_values, in_catalogue
+from ratingspark.operators.skew import by_user, label_lists, lookup
 
 
 def leaderboard_picks(users: DataFrame, scores: DataFrame, seen: DataFrame, n: int) -> DataFrame:
@@ -28,10 +28,11 @@ def favourite_genre_picks(
 ) -> DataFrame:
     """Each user's ``n`` best unseen movies in the genre named by most of the movies they saw."""
     seen = materialise(distinct_pairs(ratings))
-    per_genre = lookup(seen, movie_genres(movies), "movie_id").groupBy("user_id", "genre").count()
-    favourites = first_per_group(per_genre, "user_id", [F.desc("count"), "genre"], 1)
-    readers = materialise(favourites.select("user_id", "genre", F.col("count").alias("n_seen")))
-    return _first_unseen(readers, scores.select("*", each_genre()), seen, n)
+    histories = by_user(in_catalogue(seen, movies), movies)
+    with_genres = lookup(histories, movie_genres(movies), "movie_id", skewed_like=seen)
+    per_genre = with_genres.groupBy("user_id", "genre").agg(F.count("*").alias("n_seen"))
+    favourites = first_per_group(per_genre, "user_id", [F.desc("n_seen"), "genre"], 1)
+    return _first_unseen(favourites, scores.select("*", each_genre()), seen, n)
 
 
 def _first_unseen(readers: DataFrame, scores: DataFrame, seen: DataFrame, n: int) -> DataFrame:
@@ -40,8 +41,16 @@ def _first_unseen(readers: DataFrame, scores: DataFrame, seen: DataFrame, n: int
     A reader who has seen at most ``n_seen`` of them finds ``n`` others within the first
     ``n + n_seen`` places. So the work grows with the ratings, and not with users times movies.
     """
-    readers = readers.select("user_id", "genre", (F.col("n_seen") + n).alias("depth"))
-    offered = leading_places(readers, scores.select("genre", "movie_id", "weighted_score"))
-    unseen = offered.join(seen.hint("merge"), PAIR, "left_anti")
-    best = first_per_group(unseen, "user_id", ["rank"], n)
-    return best.select("user_id", "rank", "genre", "movie_id", "weighted_score")
+    boards = genre_boards(scores.select("genre", "movie_id", "weighted_score"))
+    readers = materialise(readers.select("user_id", "genre", (F.col("n_seen") + n).alias("depth")))
+    offers = lookup(leading_places(readers, boards), boards, "place").select(*PAIR, "place")
+    vetoes = in_catalogue(seen, boards).select(*PAIR, F.lit(None).alias("place"))
+    unseen = (
+        by_user(offers.union(vetoes), boards)
+        .groupBy(*PAIR)
+        .agg(F.max("place").alias("place"), F.bool_or(F.isnull("place")).alias("is_seen"))
+        .where("NOT is_seen")
+    )
+    best = first_per_group(unseen.select("user_id", "place"), "user_id", ["place"], n)
+    picks = label_lists(best, boards, "place")
+    return picks.select("user_id", "rank", "genre", "movie_id", "weighted_score")

@@ -21,6 +21,15 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
+def by_user(rows: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Partition rows by user, so that later steps per user need no shuffle, if that is safe.
+
+    ``rows`` must hold only a few rows per user and entry of ``catalogue``. A small catalogue then
+    bounds every user's share. With a large one, each step is left to shuffle by its own, finer key.
+    """
+    return spread(rows, "user_id") if fits_broadcast(catalogue) else rows
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

@@ -5,12 +5,18 @@ import os
 from pathlib import Path
 
 import pytest
+from hypothesis import HealthCheck, settings
 
 from ratingspark.cluster import session_builder
 from ratingspark.sources.folders import Location
 from tests.support import awkward as awkward_rows
 from tests.support.dataset import Dataset
 
+settings.register_profile(
+    "repeatable", derandomize=True, deadline=None, suppress_health_check=[HealthCheck.too_slow]
+)
+settings.load_profile("repeatable")
+
 
 def pytest_addoption(parser):
     parser.addoption(

@@ -17,7 +17,7 @@ from ratingspark.functions.vectors import MAX_UNROLLED_LENGTH, dot, hashed_vecto
 NEARLY_TIED = st.sampled_from([-np.inf, -1.0, 0.0, 1.0, 1.001, 1.004, 1.006, 2.0, 3.0, 4.0])
 
 
-@settings(max_examples=300, deadline=None, database=None)
+@settings(max_examples=300)
 @given(
     scores=arrays(float, st.tuples(st.integers(1, 4), st.integers(0, 70)), elements=NEARLY_TIED),
     n=st.integers(1, 5),

@@ -102,7 +102,7 @@ def test_records_keep_their_numbers_across_runs(spark):
     assert records.where("record_no = movie_id AND reason IS NULL").count() == n_records
 
 
-@settings(max_examples=5, deadline=None, database=None)
+@settings(max_examples=5)
 @given(st.lists(st.tuples(*[st.text(',"\r\n\\ a\ufeffé🎬')] * 2), min_size=40))
 def test_any_text_survives_being_written_as_csv(spark, entries):
     texts = []

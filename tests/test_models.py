@@ -28,6 +28,7 @@ from tests.support.saved import as_plain_values, assert_same_vectors
 @pytest.fixture
 def many_shards(spark, awkward, monkeypatch):
     monkeypatch.setattr(shards, "ROWS_PER_SHARD", 200)
+    monkeypatch.setattr(shards, "task_count", lambda _: 5)
     return shards.pack(read_table(spark, awkward.folder, "ratings"), F.col("rating") == 2)
 
 

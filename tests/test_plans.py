@@ -57,6 +57,13 @@ def test_first_rows_need_no_full_sort(plan_of, job):
     assert "TakeOrderedAndProject" in found and not {"Sort", "Exchange"} & set(found)
 
 
+@pytest.mark.parametrize(
+    "job", [cowatch.cowatch_recommendations, recommendations.favourite_genre_picks]
+)
+def test_steps_per_user_share_one_shuffle(plan_of, job):
+    assert plan_of(job).count("hashpartitioning(user_id") == 1
+
+
 def test_lists_are_cut_before_they_are_shuffled(plan_of):
     assert re.search(r"row_number\(\), 10, Partial", plan_of(profiles.movie_top_tags))
 
