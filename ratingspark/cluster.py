@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ratingspark.sources.folders import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+MAX_CONCURRENT_ACTIONS = 12
 
 # These only affect speed and housekeeping. Every job gives the same result without them.
 SESSION_SETTINGS = {
@@ -108,7 +109,7 @@ def side_by_side[Result](spark: SparkSession, *actions: Callable[[], Result]) ->
     """Submit independent Spark actions together and return their results in order."""
     if len(actions) < 2:
         return [action() for action in actions]
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         targets = map(inheritable_thread_target(spark), actions)
         running = [pool.submit(copy_context().run, target) for target in targets]
         return [action.result() for action in running]

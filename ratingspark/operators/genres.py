@@ -2,7 +2,7 @@
 
 import hashlib
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from itertools import batched
 
 from pyspark.sql import DataFrame, Window
@@ -12,8 +12,9 @@ from ratingspark.functions.genres import GenreMatch, each_genre, has_genre
 from ratingspark.operators.ratings import PAIR, project_ratings
 from ratingspark.operators.skew import lookup
 
-# A table of flags never has more genre columns than this.
+# The most genre columns in one table of flags, and in all such tables together.
 MAX_FLAG_COLUMNS = 500
+MAX_FLAGS = 100_000
 # Sketches of 2**14 registers count distinct users with a standard error below 1%.
 SKETCH_LOG_SIZE = 14
 
@@ -64,10 +65,16 @@ def genre_vocabulary(movies: DataFrame) -> DataFrame:
     return named.join(flagged.agg(F.count("*").alias("n_flagged")), "genre")
 
 
-def vocabulary_pages(movies: DataFrame) -> Iterator[tuple[str, ...]]:
-    """The sorted vocabulary, in pages that each fit into the columns of one table."""
-    names = genre_names(movies).orderBy("genre").toLocalIterator()
-    return batched((row.genre for row in names), MAX_FLAG_COLUMNS)
+def vocabulary_pages(movies: DataFrame) -> list[tuple[str, ...]]:
+    """The sorted vocabulary, in pages that each fit into the columns of one table.
+
+    Raises:
+        ValueError: If there are too many names to make columns of, as when ``genres`` holds prose.
+    """
+    names = [row.genre for row in genre_names(movies).orderBy("genre").take(MAX_FLAGS + 1)]
+    if len(names) > MAX_FLAGS:
+        raise ValueError(f"Over {MAX_FLAGS} genres: use movie_genres, which lists only the matches")
+    return list(batched(names, MAX_FLAG_COLUMNS))
 
 
 def flag_column(genre: str) -> str:

@@ -18,14 +18,16 @@ def genre_flags(spark: SparkSession, source: Source, out_dir: str | None = None)
     """Write the catalogue with a 0/1 column per genre, and return the flags as rows.
 
     The table is ``flagged_movies_1``. A vocabulary too large for one table continues in
-    ``flagged_movies_2`` and so on.
+    ``flagged_movies_2`` and so on, up to the number in the store's note ``n_tables``.
     """
     movies, store = read_table(spark, source, "movies"), Store(spark, out_dir)
-    tables = [
-        store.publish(f"flagged_movies_{number}", genres.genre_flags(movies, page))
-        for number, page in enumerate(genres.vocabulary_pages(movies), start=1)
-    ] or [store.publish("flagged_movies_1", movies)]
-    return reduce(DataFrame.union, map(genres.flags_as_rows, tables))
+    pages = genres.vocabulary_pages(movies) or [()]
+    tables = {
+        f"flagged_movies_{number}": genres.genre_flags(movies, page)
+        for number, page in enumerate(pages, start=1)
+    }
+    store.commit(tables, notes={"n_tables": len(tables)})
+    return reduce(DataFrame.union, (genres.flags_as_rows(store.read(name)) for name in tables))
 
 
 def genre_rating_profile(spark: SparkSession, source: Source) -> DataFrame:

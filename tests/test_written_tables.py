@@ -73,6 +73,12 @@ def test_large_vocabulary_is_flagged_over_several_tables(spark, awkward, out_dir
     assert len(Store(spark, out_dir).read("flagged_movies_2").columns) == 3 + 4
 
 
+def test_vocabulary_too_large_for_columns_is_refused(spark, awkward, monkeypatch):
+    monkeypatch.setattr(genre_operators, "MAX_FLAGS", 4)
+    with pytest.raises(ValueError, match="movie_genres"):
+        genres.genre_flags(spark, awkward.folder)
+
+
 def test_quality_report_keeps_the_offending_rows(spark, awkward, out_dir):
     ingest.input_quality_report(spark, awkward.folder, out_dir)
     faulty = Store(spark, out_dir).read("faulty_ratings").where("check_name = 'off_scale'")
