@@ -1,11 +1,12 @@
 """What the jobs need from the cluster: a session, shared scratch space and parallelism."""
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from urllib.parse import urlparse
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -27,8 +28,10 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
-# The folders that ``materialise`` has made inside the innermost ``short_lived_scratch`` block.
+# The scratch folders made inside the innermost ``short_lived_scratch`` block.
 _made_in_block: ContextVar[list[Location]] = ContextVar("made_in_block")
+# The scratch folder behind each DataFrame that ``checkpoint`` or ``materialise`` has returned.
+_folder_of: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
 
 
 def session_builder(app_name: str = "ratingspark") -> SparkSession.Builder:
@@ -39,16 +42,16 @@ def session_builder(app_name: str = "ratingspark") -> SparkSession.Builder:
 def shared_folder(spark: SparkSession) -> str:
     """The scratch folder that every executor can reach and that outlives any of them.
 
-    A cluster must name it in ``spark.checkpoint.dir``. Only a session in local mode, where all
-    tasks share one machine, falls back on a temporary folder.
+    It is the one named in ``spark.checkpoint.dir``. Where none is named, a subfolder of the
+    warehouse stands in, unless the session is a cluster's and its warehouse lies on one machine.
     """
     context = spark.sparkContext
     if folder := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
         return folder
-    if context.master.partition("[")[0] != "local":
+    warehouse = spark.conf.get("spark.sql.warehouse.dir", "")
+    if context.master.partition("[")[0] != "local" and urlparse(warehouse).scheme in ("", "file"):
         raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ratingspark-"))
-    return context.getCheckpointDir()
+    return f"{warehouse.rstrip('/')}/_ratingspark"
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
@@ -64,7 +67,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    path = stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+    return _as_scratch(stored, Location(spark, path))
 
 
 def materialise(rows: DataFrame) -> DataFrame:
@@ -76,14 +81,30 @@ def materialise(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = Location(spark, fresh_folder(spark, "scratch"))
     rows.write.parquet(folder.path, mode="errorifexists")
+    return _as_scratch(spark.read.schema(rows.schema).parquet(folder.path), folder)
+
+
+def _as_scratch(stored: DataFrame, folder: Location) -> DataFrame:
+    """Note that ``stored`` reads a folder that was just made for it and may be removed."""
     folder.discard_on_exit()
     _made_in_block.get([]).append(folder)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    _folder_of[stored] = folder
+    return stored
+
+
+def discard(*stored: DataFrame) -> None:
+    """Free the files of results of ``checkpoint`` or ``materialise`` that nothing reads any more.
+
+    Any other DataFrame is left alone.
+    """
+    for rows in stored:
+        if folder := _folder_of.pop(rows, None):
+            folder.discard_now()
 
 
 @contextmanager
 def short_lived_scratch() -> Iterator[None]:
-    """Discard the tables materialised in this block when it ends, as a stream must per batch."""
+    """Discard this block's checkpoints and scratch tables at its end, as a stream must per batch."""
     token = _made_in_block.set(made := [])
     try:
         yield

@@ -1,5 +1,9 @@
 """Joins and expansions that stay parallel when one key holds much of the data."""
 
+import math
+from itertools import chain
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,12 +13,16 @@ from ratingspark.cluster import fits_broadcast, materialise, task_count
 SAMPLE_FRACTION = 0.01
 MIN_HOT_ROWS = 5000
 MAX_HOT_KEYS = 1000
-SALTS_PER_TASK = 4
+# A hot key is cut into this many pieces per fair share, so that the pieces even out among tasks.
+SALTS_PER_SHARE = 4
 
 # A row is copied in place up to this many times. More copies are first dealt out to all tasks.
 COPIES_IN_PLACE = 64
 COPIES_PER_PIECE = 10_000
 
+# A job that joins one DataFrame many times looks for its hot keys once.
+_hot_keys_of: WeakKeyDictionary[DataFrame, dict[str, dict]] = WeakKeyDictionary()
+
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out evenly before a step that costs far more than their size suggests."""
@@ -39,8 +47,9 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``table`` with a few rows per key.
 
-    A small table is broadcast. Otherwise the rows of each hot key are salted across all tasks, and
-    that key's rows of ``table`` are copied to each salt.
+    A small table is broadcast. Otherwise the rows of each hot key are salted in proportion to their
+    number, and that key's rows of ``table`` are copied to each salt. Spark's size estimate ignores
+    ``explode``, so a table made with it must be stored first.
 
     Args:
         rows: The large, skewed side.
@@ -54,14 +63,18 @@ def lookup(
     hot = hot_keys(rows if skewed_like is None else skewed_like, key)
     if not hot:
         return rows.join(table, key, how)
-    n_salts = SALTS_PER_TASK * task_count(rows.sparkSession)
-    is_hot = F.col(key).isin(hot)
+    n_salts = F.when(F.isnull(key), hot.get(None, 1))
+    if named := {value: n for value, n in hot.items() if value is not None}:
+        salts_of = F.create_map(*map(F.lit, chain.from_iterable(named.items())))
+        typed = salts_of.cast(f"map<{dict(rows.dtypes)[key]}, int>")
+        n_salts = n_salts.when(F.col(key).isin(*named), typed[F.col(key)])
+    n_salts = n_salts.otherwise(1)
     # A retried task must give each row the same salt, which rules out rand() and computed doubles.
     # The partition's number parts identical rows.
     whole_numbers = [name for name, kind in rows.dtypes if kind in ("int", "bigint")]
     salt = F.pmod(F.hash(F.spark_partition_id(), *whole_numbers), n_salts)
-    salted = rows.withColumn("_salt", F.when(is_hot | F.isnull(key), salt).otherwise(0))
-    each_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0)))
+    salted = rows.withColumn("_salt", salt)
+    each_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
     return salted.join(table.withColumn("_salt", each_salt), [key, "_salt"], how).drop("_salt")
 
 
@@ -73,15 +86,24 @@ def label_lists(lists: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return lookup(lists if fits_broadcast(table) else materialise(lists), table, key, "left")
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The most frequent values of ``key``, null included, if they are frequent enough to matter.
+def hot_keys(rows: DataFrame, key: str) -> dict:
+    """The values of ``key``, null included, that exceed a task's fair share, with their salts.
 
-    No more keys than there are tasks can each exceed a task's fair share of the rows.
+    A value never gets more salts than it has rows, and all salts together number a few per task.
     """
-    counts = rows.select(key).sample(SAMPLE_FRACTION, seed=0).groupBy(key).count()
-    frequent = counts.where(F.col("count") >= MIN_HOT_ROWS * SAMPLE_FRACTION)
-    at_most = min(task_count(rows.sparkSession), MAX_HOT_KEYS)
-    return [row[key] for row in frequent.orderBy(F.desc("count")).take(at_most)]
+    known = _hot_keys_of.setdefault(rows, {})
+    if key not in known:
+        counts = rows.select(key).sample(SAMPLE_FRACTION, seed=0).rollup(key)
+        counts = counts.agg(F.count("*").alias("n_sampled"), F.grouping(key).alias("is_total"))
+        leading = counts.orderBy(F.desc("is_total"), F.desc("n_sampled")).take(MAX_HOT_KEYS + 1)
+        total = leading[0].n_sampled if leading else 0
+        share = max(total / task_count(rows.sparkSession), MIN_HOT_ROWS * SAMPLE_FRACTION)
+        known[key] = {
+            value: min(n_sampled, math.ceil(SALTS_PER_SHARE * n_sampled / share))
+            for value, n_sampled, _ in leading[1:]
+            if n_sampled > share
+        }
+    return known[key]
 
 
 def repeat_rows(rows: DataFrame, times: str, copy_no: str = "copy_no") -> DataFrame:

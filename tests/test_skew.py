@@ -45,6 +45,27 @@ def test_salted_lookup_shares_out_copies_and_nulls(spark, skewed):
     assert largest_task_share(skew.lookup(skewed, table, "key", "left")) < 1 / 4
 
 
+def test_keys_within_a_fair_share_are_not_salted(spark):
+    even = spark.range(1_000_000).select((F.col("id") % 20).alias("key"))
+    assert skew.hot_keys(even, "key") == {}
+
+
+def test_salts_follow_the_rows_of_a_key_and_not_the_number_of_tasks(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "true"})
+    configure({"spark.sql.shuffle.partitions": "20000"})
+    key = F.when(F.col("id") < 500_000, -1).otherwise(F.col("id") % 50)
+    salts = skew.hot_keys(spark.range(1_000_000).select(key.alias("key")), "key")
+    assert 300 < salts.pop(-1) < 500
+    assert max(salts.values()) < 15
+
+
+def test_no_key_is_copied_more_often_than_it_has_rows(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 1)
+    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
+    rows = spark.createDataFrame(zip("aaabbc"), "key string")
+    assert skew.hot_keys(rows, "key") == {"a": 3, "b": 2}
+
+
 def test_only_a_table_within_the_size_limit_is_broadcast(spark, skewed, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "1k"})
     small, large = (skew.lookup(skewed, spark.range(n).toDF("key"), "key") for n in (10, 1000))
