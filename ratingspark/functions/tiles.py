@@ -1,8 +1,12 @@
-"""Adding up one tile of co-occurrence counts, inside a task. See ``operators.cooccurrence``."""
+"""Adding up one tile of co-occurrence counts, inside a task. See ``operators.cooccurrence``.
+
+Seeds are finished a few at a time, so the work follows the products that exist, and not the number
+of seeds times the number of partners.
+"""
 
-import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import Literal, NamedTuple
 
 import numpy as np
@@ -11,108 +15,155 @@ import pyarrow as pa
 from ratingspark.functions.arrow import list_owners, list_values
 from ratingspark.functions.selection import best_per_row
 
-STRIPES_PER_BLOCK = 8
 PRODUCTS_PER_STEP = 1 << 15
+# Products are added into a grid if it has at most this many cells for each. Else they are sorted.
+MAX_CELLS_PER_PRODUCT = 16
 
 Pairs = Literal["all", "different", "ascending"]
 # The names of a seed's weight and of a partner's weight that are to be multiplied.
 Term = tuple[str, str]
 
+ROWS = pa.schema(
+    {"seed": pa.int64(), "partners": pa.list_(pa.int64()), "counts": pa.list_(pa.int64())}
+)
+
+
+class _Cells(NamedTuple):
+    """Positive counts, ordered by seed."""
 
-class _Items(NamedTuple):
-    """The items of many baskets that have a positive weight, end to end."""
+    seeds: np.ndarray
+    partners: np.ndarray
+    counts: np.ndarray
 
-    baskets: np.ndarray
+
+class _Uses(NamedTuple):
+    """Seeds in users' baskets. Each is multiplied with ``fans`` partners, from ``firsts`` on."""
+
+    seeds: np.ndarray
+    weights: np.ndarray
+    firsts: np.ndarray
+    fans: np.ndarray
+
+    def part(self, which: slice | np.ndarray) -> "_Uses":
+        return _Uses(*(column[which] for column in self))
+
+
+class _Partners(NamedTuple):
+    """All users' partners, end to end, as ``places`` in the tile's distinct ``codes``."""
+
+    codes: np.ndarray
     places: np.ndarray
     weights: np.ndarray
 
-    @classmethod
-    def of(cls, baskets: pa.StructArray, weight: str) -> "_Items":
-        places, weights = baskets.field("place"), list_values(baskets.field(weight))
-        counted = weights > 0
-        return cls(list_owners(places)[counted], list_values(places)[counted], weights[counted])
+    def products(self, uses: _Uses, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each product's cell in a grid with a column per code, and its value."""
+        fans = uses.fans
+        partner = np.arange(fans.sum()) + np.repeat(uses.firsts - (fans.cumsum() - fans), fans)
+        cells = np.repeat(rows * len(self.codes), fans) + self.places[partner]
+        return cells, np.repeat(uses.weights, fans) * self.weights[partner]
 
 
 @dataclass(frozen=True)
 class Tiling:
-    """What to count over ``n_codes`` items, which are cut into blocks of ``block_size``."""
+    """What to count. A tile holds the seeds whose code leaves one remainder by ``n_tiles``."""
 
     terms: Sequence[Term]
     pairs: Pairs
     top: int | None
-    n_codes: int
-    block_size: int
-
-    @property
-    def n_blocks(self) -> int:
-        return math.ceil(self.n_codes / self.block_size)
-
-    @property
-    def width(self) -> int:
-        return min(self.n_codes, self.block_size)
-
-    def count(
-        self, first_seed: int, block: int, batches: Iterator[pa.RecordBatch]
-    ) -> pa.RecordBatch:
-        """Add up one tile from the baskets that were sent to it."""
-        seeds = first_seed + np.arange(0, self.width, STRIPES_PER_BLOCK)
-        counts = np.zeros((len(seeds), self.width), np.int64)
-        for batch in batches:
-            seed_baskets = batch["seeds" if "seeds" in batch.schema.names else "partners"]
-            for seed_weight, partner_weight in self.terms:
-                _add_products(
-                    counts,
-                    first_seed % STRIPES_PER_BLOCK,
-                    _Items.of(seed_baskets, seed_weight),
-                    _Items.of(batch["partners"], partner_weight),
-                )
-        return self._as_rows(counts, seeds, block)
-
-    def merge(self, seed: int, block: int, batches: Iterator[pa.RecordBatch]) -> pa.RecordBatch:
+    n_tiles: int
+
+    def count(self, tile: int, baskets: pa.Table) -> Iterator[pa.RecordBatch]:
+        """Add up one tile from the baskets that were sent to it, as one row per seed."""
+        uses, partners = self._unpack(tile, baskets.sort_by("user_id"))
+        starts = _starts(uses.seeds)
+        work = np.add.reduceat(uses.fans, starts)
+        # A step takes as many whole seeds as fill it. A seed that fills one by itself goes alone.
+        opens = np.diff((work.cumsum() - work) // PRODUCTS_PER_STEP, prepend=-1) > 0
+        finished, n_cells = [], 0
+        for first, last in pairwise([*starts[opens | (work > PRODUCTS_PER_STEP)], len(uses.seeds)]):
+            finished.append(self._count_seeds(uses.part(slice(first, last)), partners))
+            n_cells += len(finished[-1].seeds)
+            if n_cells > PRODUCTS_PER_STEP or last == len(uses.seeds):
+                yield _as_rows(_Cells(*map(np.concatenate, zip(*finished))))
+                finished, n_cells = [], 0
+
+    def merge(self, seed: int, batches: Iterator[pa.RecordBatch]) -> pa.RecordBatch:
         """Add up one seed's rows from the salted copies of a tile."""
-        counts = np.zeros((1, self.width), np.int64)
+        partners = counts = np.empty(0, np.int64)
         for batch in batches:
-            places = list_values(batch["partners"]) % self.block_size
-            np.add.at(counts[0], places, list_values(batch["counts"]))
-        return self._as_rows(counts, np.array([seed]), block)
-
-    def _as_rows(self, counts: np.ndarray, seeds: np.ndarray, block: int) -> pa.RecordBatch:
-        """The wanted positive cells of a tile, as one row per seed."""
-        partners = block * self.block_size + np.arange(self.width)
+            partners, counts = _add_equal(
+                np.append(partners, list_values(batch["partners"])),
+                np.append(counts, list_values(batch["counts"])),
+            )
+        return _as_rows(self._wanted(_Cells(np.full(len(partners), seed), partners, counts)))
+
+    def _unpack(self, tile: int, baskets: pa.Table) -> tuple[_Uses, _Partners]:
+        users = baskets["user_id"].to_numpy()[list_owners(baskets["code"])]
+        codes = list_values(baskets["code"]).astype(np.int64)
+        distinct_codes, places = np.unique(codes, return_inverse=True)
+        uses, partners, n_partners = [], [], 0
+        for term in self.terms:
+            as_seed, as_partner = (list_values(baskets[name]).astype(np.int64) for name in term)
+            own, counted = (as_seed > 0) & (codes % self.n_tiles == tile), as_partner > 0
+            firsts = np.searchsorted(users[counted], users[own])
+            fans = np.searchsorted(users[counted], users[own], "right") - firsts
+            uses.append((codes[own], as_seed[own], n_partners + firsts, fans))
+            partners.append((places[counted], as_partner[counted]))
+            n_partners += np.count_nonzero(counted)
+        uses = _Uses(*map(np.concatenate, zip(*uses)))
+        by_seed = uses.part(np.argsort(uses.seeds, kind="stable"))
+        return by_seed, _Partners(distinct_codes, *map(np.concatenate, zip(*partners)))
+
+    def _count_seeds(self, uses: _Uses, partners: _Partners) -> _Cells:
+        """The wanted cells of some whole seeds."""
+        seeds, rows = np.unique(uses.seeds, return_inverse=True)
+        width = len(partners.codes)
+        if len(seeds) * width > MAX_CELLS_PER_PRODUCT * uses.fans.sum():
+            cells, counts = _add_equal(*partners.products(uses, rows))
+            rows, columns = np.divmod(cells, width)
+            return self._wanted(_Cells(seeds[rows], partners.codes[columns], counts))
+        grid = np.zeros((len(seeds), width), np.int64)
+        steps = _starts((uses.fans.cumsum() - uses.fans) // (2 * PRODUCTS_PER_STEP))
+        for step in map(slice, steps, [*steps[1:], None]):
+            np.add.at(grid.ravel(), *partners.products(uses.part(step), rows[step]))
         if self.pairs != "all":
-            unwanted = np.equal if self.pairs == "different" else np.greater
-            counts[unwanted(seeds[:, None], partners)] = 0
+            grid[self._is_unwanted(seeds[:, None], partners.codes)] = 0
         if self.top:
-            rows, columns, _ = best_per_row(counts, self.top, at_least=1)
+            rows, columns, _ = best_per_row(grid, self.top, at_least=1)
         else:
-            rows, columns = np.divmod(np.flatnonzero(counts > 0), self.width)
-        starts = np.flatnonzero(np.diff(rows, prepend=-1))
-        offsets = pa.array(np.append(starts, len(rows)), pa.int32())
-        return pa.record_batch(
-            {
-                "seed": seeds[rows[starts]],
-                "block": np.full(len(starts), block),
-                "partners": pa.ListArray.from_arrays(offsets, partners[columns]),
-                "counts": pa.ListArray.from_arrays(offsets, counts[rows, columns]),
-            }
-        )
-
-
-def _add_products(counts: np.ndarray, stripe: int, seeds: _Items, partners: _Items) -> None:
-    """Add each seed of a stripe times the partners in its basket, a bounded step at a time.
-
-    Seeds are taken in order, so that the row being added to stays in the CPU's cache.
-    """
-    own = np.flatnonzero(seeds.places % STRIPES_PER_BLOCK == stripe)
-    first = np.searchsorted(partners.baskets, seeds.baskets[own])
-    sizes = np.searchsorted(partners.baskets, seeds.baskets[own], "right") - first
-    row_starts = seeds.places[own].astype(np.intp) // STRIPES_PER_BLOCK * counts.shape[1]
-    weights = seeds.weights[own].astype(np.int64)
-
-    in_order = np.argsort(seeds.places[own], kind="stable")
-    step_numbers = np.cumsum(sizes[in_order]) // PRODUCTS_PER_STEP
-    for step in np.split(in_order, np.flatnonzero(np.diff(step_numbers)) + 1):
-        fan = sizes[step]
-        partner = np.arange(fan.sum()) + np.repeat(first[step] - (np.cumsum(fan) - fan), fan)
-        cells = np.repeat(row_starts[step], fan) + partners.places[partner]
-        np.add.at(counts.ravel(), cells, np.repeat(weights[step], fan) * partners.weights[partner])
+            rows, columns = np.divmod(np.flatnonzero(grid > 0), width)
+        return _Cells(seeds[rows], partners.codes[columns], grid[rows, columns])
+
+    def _is_unwanted(self, seeds: np.ndarray, partners: np.ndarray) -> np.ndarray:
+        return seeds == partners if self.pairs == "different" else seeds > partners
+
+    def _wanted(self, cells: _Cells) -> _Cells:
+        """Of cells ordered by seed and partner, those asked for. The top ones come best first."""
+        kept = np.arange(len(cells.seeds))
+        if self.pairs != "all":
+            kept = kept[~self._is_unwanted(cells.seeds, cells.partners)]
+        if self.top:
+            seeds = cells.seeds[kept]
+            is_leading = np.ones(len(kept), bool)
+            is_leading[self.top :] = seeds[self.top :] != seeds[: -self.top]
+            kept = kept[np.lexsort((-cells.counts[kept], seeds))[is_leading]]
+        return _Cells(*(column[kept] for column in cells))
+
+
+def _starts(ordered: np.ndarray) -> np.ndarray:
+    """Where each run of equal, non-negative values begins."""
+    return np.flatnonzero(np.diff(ordered, prepend=-1))
+
+
+def _add_equal(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and the sum of each one's values."""
+    order = np.argsort(keys)
+    starts = _starts(keys[order])
+    return keys[order[starts]], np.add.reduceat(values[order], starts)
+
+
+def _as_rows(cells: _Cells) -> pa.RecordBatch:
+    starts = _starts(cells.seeds)
+    offsets = pa.array(np.append(starts, len(cells.seeds)), pa.int32())
+    lists = (pa.ListArray.from_arrays(offsets, values) for values in (cells.partners, cells.counts))
+    return pa.record_batch([cells.seeds[starts], *lists], ROWS)

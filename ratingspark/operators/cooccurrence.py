@@ -1,39 +1,44 @@
 """Exact co-occurrence counts, without a row for each pair of things that a user watched.
 
 The counts are the matrix product AᵀA of a users-by-items table. Joining that table to itself would
-shuffle the square of every user's history. Here the result is cut into *tiles* of seeds by
-partners. A user's items travel as *baskets*, one array per block of item codes, to the tiles that
-they touch, and each task adds their products straight into its tile. That bounds what a task holds:
+shuffle the square of every user's history. Here the seeds are dealt into a few *tiles*. A user's
+items travel as *baskets*, arrays of bounded length, to each tile in which the user has a seed, and
+the tile's task adds up their products sparsely. So the shuffle is a fixed multiple of the table,
+whatever the size of the catalogue, and:
 
-* a basket covers one block, so a user who watched everything is shared among all tiles;
+* the products of a user who watched everything are shared among all tiles;
 * a busy tile is salted by user, so an item that everybody watched is shared among many tasks.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import replace
 from functools import reduce
+from itertools import accumulate
 from statistics import fmean
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratingspark.cluster import checkpoint, task_count
-from ratingspark.functions.tiles import STRIPES_PER_BLOCK, Pairs, Term, Tiling
-from ratingspark.operators.ranking import first_per_group
+from ratingspark.functions.tiles import Pairs, Term, Tiling
 from ratingspark.operators.skew import spread
 
-# A tile pairs a *stripe*, every eighth code of a block, with a whole block: 64 MiB of counters.
-CODES_PER_BLOCK = 8192
-# A stripe's load is the items sent to it, where sending a basket counts as this many more.
+# A basket holds a user's items among this many consecutive codes.
+CODES_PER_BASKET = 1 << 17
+# There is a tile per task, within these limits. A user's tiles are the bits of one number.
+MIN_TILES = 8
+MAX_TILES = 63
+# A tile's load is the items sent to it, where sending a basket counts as this many more.
 LOAD_PER_BASKET = 10
-# Each salted copy of a stripe gets the mean load of all stripes, kept within these limits.
-MIN_LOAD_PER_SALT = 20_000
-MAX_LOAD_PER_SALT = 20_000_000
+# A tile is salted if it has twice the mean load, or more than a task should hold in memory.
+MIN_LOAD_PER_SALT = 1_000_000
+MAX_LOAD_PER_SALT = 5_000_000
 
 Key = tuple[pa.Scalar, ...]
 
-_ROWS_SCHEMA = "seed bigint, block bigint, partners array<bigint>, counts array<bigint>"
+_ROWS_SCHEMA = "seed bigint, partners array<bigint>, counts array<bigint>"
 
 
 def cooccurrences(
@@ -53,97 +58,76 @@ def cooccurrences(
     Raises:
         OverflowError: If a count might not fit a 64-bit integer.
     """
-    baskets = checkpoint(_baskets(entries, terms))
-    size = F.col("size") + LOAD_PER_BASKET
-    loads = [F.sum(F.bit_get("stripes", F.lit(i)) * size) for i in range(STRIPES_PER_BLOCK)]
-    figures = baskets.agg(F.max("last_code"), F.sum(F.pow("top_weight", 2)), *loads)
-    last_code, largest_count, *loads = (figure or 0 for figure in figures.first())
+    n_tiles = min(max(task_count(entries.sparkSession), MIN_TILES), MAX_TILES)
+    baskets = checkpoint(_baskets(entries, terms, n_tiles))
+    load = "sum(bit_get(tiles, {}) * (size(code) + {}))"
+    loads = [load.format(tile, LOAD_PER_BASKET) for tile in range(n_tiles)]
+    figures = baskets.selectExpr("sum(pow(top_weight, 2))", *loads).first()
+    largest_count, *loads = (figure or 0 for figure in figures)
     if largest_count * len(terms) >= 2**63:
         raise OverflowError("Co-occurrence counts could exceed 64 bits: remove repeated rows first")
 
-    tiling = Tiling(terms, pairs, top, n_codes=last_code + 1, block_size=CODES_PER_BLOCK)
-    fair_load = min(max(fmean(loads), MIN_LOAD_PER_SALT), MAX_LOAD_PER_SALT)
-    n_salts = [min(int(load / fair_load), task_count(entries.sparkSession)) for load in loads]
+    tiling, fair_load = Tiling(terms, pairs, top, n_tiles), max(fmean(loads), MIN_LOAD_PER_SALT)
+    n_salts = [max(1, int(load / fair_load), math.ceil(load / MAX_LOAD_PER_SALT)) for load in loads]
     parts = []
-    if whole := {stripe: 1 for stripe, n in enumerate(n_salts) if n <= 1}:
-        parts.append(_count_stripes(baskets, whole, tiling))
-    if salted := {stripe: n for stripe, n in enumerate(n_salts) if n > 1}:
-        copies = _count_stripes(baskets, salted, replace(tiling, top=None))
+    if any(whole := [int(n == 1) for n in n_salts]):
+        parts.append(_count_tiles(baskets, whole, tiling))
+    if any(salted := [n if n > 1 else 0 for n in n_salts]):
+        copies = _count_tiles(baskets, salted, replace(tiling, top=None))
         parts.append(_merge_salts(copies, tiling))
     rows = reduce(DataFrame.union, parts)
     each_partner = rows.select("*", F.posexplode("partners").alias("place", "partner"))
-    cells = each_partner.selectExpr("seed", "partner", "counts[place] AS n")
-    return first_per_group(cells, "seed", [F.desc("n"), "partner"], top) if top else cells
+    cells = each_partner.selectExpr("seed", "partner", "counts[place] AS n", "place + 1 AS rank")
+    return cells if top else cells.drop("rank")
 
 
-def _baskets(entries: DataFrame, terms: Sequence[Term]) -> DataFrame:
-    """Per user and block: the ``items`` as parallel arrays, and the ``stripes`` that have seeds."""
+def _baskets(entries: DataFrame, terms: Sequence[Term], n_tiles: int) -> DataFrame:
+    """The baskets of users who have a seed: ``code`` and weights as arrays, and their ``tiles``."""
     weights = sorted({column for term in terms for column in term})
-    place = (F.col("code") % CODES_PER_BLOCK).cast("smallint").alias("place")
     is_seed = " OR ".join(f"{seed_weight} > 0" for seed_weight, _ in terms)
-    stripe_bit = F.expr(f"IF({is_seed}, shiftleft(1, int(code % {STRIPES_PER_BLOCK})), 0)")
-    arrays = [F.col("items")[name].alias(name) for name in ("place", *weights)]
+    tile_bit = F.expr(f"IF({is_seed}, shiftleft(1L, int(code % {n_tiles})), 0)")
+    item = F.struct(F.col("code").cast("int").alias("code"), *weights)
     return (
-        entries.withColumn("block", F.expr(f"code DIV {CODES_PER_BLOCK}"))
-        .repartition("user_id", "block")
-        .groupBy("user_id", "block")
+        entries.repartition("user_id")
+        .groupBy("user_id", F.expr(f"code DIV {CODES_PER_BASKET}"))
         .agg(
-            F.collect_list(F.struct(place, *weights)).alias("items"),
-            F.bit_or(stripe_bit).alias("stripes"),
-            F.count("*").alias("size"),
-            F.max("code").alias("last_code"),
+            F.collect_list(item).alias("all"),
+            F.bit_or(tile_bit).alias("tiles"),
             F.max(F.greatest(F.lit(0), *weights)).alias("top_weight"),
         )
-        .withColumn("items", F.struct(*arrays))
+        .select(
+            "user_id",
+            *(F.col("all")[name].alias(name) for name in ("code", *weights)),
+            F.bit_or("tiles").over(Window.partitionBy("user_id")).alias("tiles"),
+            "top_weight",
+        )
+        .where("tiles != 0")
     )
 
 
-def _pair_baskets(baskets: DataFrame, n_blocks: int) -> DataFrame:
-    """Each basket that has ``seeds``, beside each of the same user's baskets as ``partners``.
-
-    If all codes lie in one block, a user's only basket serves as both and is sent once.
-    """
-    partners = ["user_id", "block", F.col("items").alias("partners")]
-    seeds = [F.col("block").alias("seed_block"), "stripes"]
-    with_seeds = baskets.where("stripes != 0")
-    if n_blocks == 1:
-        return with_seeds.select(*partners, *seeds)
-    with_seeds = with_seeds.select("user_id", *seeds, F.col("items").alias("seeds"))
-    return baskets.select(*partners).join(with_seeds.hint("merge"), "user_id")
-
-
-def _count_stripes(baskets: DataFrame, n_salts: dict[int, int], tiling: Tiling) -> DataFrame:
-    """Send the baskets to the tiles of the given stripes, and count each salted copy of a tile."""
-    paired, n_blocks = _pair_baskets(baskets, tiling.n_blocks), tiling.n_blocks
-    if tiling.pairs == "ascending":
-        paired = paired.where("seed_block <= block")
-
+def _count_tiles(baskets: DataFrame, n_salts: Sequence[int], tiling: Tiling) -> DataFrame:
+    """Count each tile in as many salted copies as ``n_salts`` says, which may be none."""
     # Copies are numbered consecutively, because hashing a few dozen keys would leave tasks idle.
-    stripe, copy, n_copies = F.col("stripe"), F.lit(0), 0
-    for number, n in n_salts.items():
-        copy = F.when(stripe == number, n_copies + F.pmod(F.xxhash64("user_id"), n)).otherwise(copy)
-        n_copies += n
-    n_tasks = min(n_blocks**2 * n_copies, STRIPES_PER_BLOCK * task_count(baskets.sparkSession))
-    task = ((F.col("seed_block") * n_blocks + F.col("block")) * n_copies + copy) % n_tasks
+    tile, first_copies = F.col("tile"), F.lit(list(accumulate(n_salts, initial=0)))
+    copy = first_copies[tile] + F.pmod(F.xxhash64("user_id"), F.lit(list(n_salts))[tile])
+    n_tasks = min(sum(n_salts), tiling.n_tiles * task_count(baskets.sparkSession))
 
     def count(key: Key, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield tiling.count(key[0].as_py(), key[1].as_py(), batches)
+        yield from tiling.count(key[0].as_py(), pa.Table.from_batches(batches))
 
     return (
-        paired.withColumn("stripe", F.explode(F.lit(list(n_salts))))
-        .where(F.bit_get("stripes", stripe) == 1)
-        .withColumn("first_seed", F.col("seed_block") * CODES_PER_BLOCK + stripe)
-        .withColumn("task", task.cast("int"))
-        .drop("user_id", "seed_block", "stripes", "stripe")
-        .repartitionById(n_tasks, "task")
-        .groupBy("first_seed", "block", "task")
+        baskets.withColumn("tile", F.explode(F.lit([i for i, n in enumerate(n_salts) if n])))
+        .where(F.bit_get("tiles", tile) == 1)
+        .withColumn("copy", copy.cast("int"))
+        .drop("tiles", "top_weight")
+        .repartitionById(n_tasks, "copy")
+        .groupBy("tile", "copy")
         .applyInArrow(count, _ROWS_SCHEMA)
     )
 
 
 def _merge_salts(copies: DataFrame, tiling: Tiling) -> DataFrame:
     def merge(key: Key, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield tiling.merge(key[0].as_py(), key[1].as_py(), batches)
+        yield tiling.merge(key[0].as_py(), batches)
 
-    by_seed = spread(copies, "seed", "block").groupBy("seed", "block")
-    return by_seed.applyInArrow(merge, _ROWS_SCHEMA)
+    return spread(copies, "seed").groupBy("seed").applyInArrow(merge, _ROWS_SCHEMA)

@@ -5,10 +5,12 @@ Movies that share a title are merged, and repeated viewings count. Titles are re
 codes while counting, so their text is never shuffled with the log.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratingspark.cluster import materialise
+from ratingspark.cluster import materialise, side_by_side
 from ratingspark.functions.scores import percentage
 from ratingspark.functions.tiles import Pairs
 from ratingspark.operators.cooccurrence import cooccurrences
@@ -16,6 +18,7 @@ from ratingspark.operators.ranking import number_rows
 from ratingspark.operators.ratings import (
     PAIR,
     distinct_values,
+    in_catalogue,
     project_ratings,
     rated_movies,
     with_both_ids,
@@ -72,13 +75,23 @@ def also_watched(
 
     The seed competes in its own list, where it normally comes first and sets the 100% mark.
     """
-    codes = title_codes(movies)
-    entries, seed_weight = viewings(ratings, movies, codes), "n"
-    if seeds is not None:
+    if seeds is None:
+        codes = title_codes(movies)
+        entries, seed_weight = viewings(ratings, movies, codes), "n"
+    else:
+        steps = partial(title_codes, movies), partial(_audience, ratings, movies, seeds)
+        codes, audience = side_by_side(ratings.sparkSession, *steps)
+        entries = viewings(lookup(ratings, audience, "user_id", "left_semi"), movies, codes)
         entries, seed_weight = _with_seed_weights(entries, codes, seeds, "n"), "n_as_seed"
     return share_of_top(with_titles(cooccurrences(entries, [(seed_weight, "n")], top=n), codes))
 
 
+def _audience(ratings: DataFrame, movies: DataFrame, titles: DataFrame) -> DataFrame:
+    """The users who watched any ``title`` in ``titles``. Nobody else's rows need to be shuffled."""
+    wanted = lookup(movies, distinct_values(titles, "title"), "title", "left_semi")
+    return materialise(distinct_values(in_catalogue(ratings, wanted), "user_id"))
+
+
 def added_counts(
     old: DataFrame | None,
     new: DataFrame,

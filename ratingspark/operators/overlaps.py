@@ -3,6 +3,8 @@
 Unlike in ``cowatch``, movies are told apart by id, and a user counts once per movie.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +14,17 @@ from ratingspark.operators.ranking import first_per_group, number_rows
 from ratingspark.operators.ratings import PAIR, with_both_ids
 from ratingspark.operators.skew import by_user, label_lists, lookup
 
-# A share measured on this many viewers has a standard error of at most half a point.
-AUDIENCE_SAMPLE = 10_000
+# The error allowed in an estimated share, in percentage points, and how many standard errors
+# it must span. A sample exceeds four of them about once in 16,000 estimates.
+MAX_ERROR = 2.0
+STANDARD_ERRORS = 4
+
+
+def audience_sample(max_error: float) -> int:
+    """How many viewers it takes to measure any share within ``max_error`` percentage points."""
+    if not max_error > 0:
+        raise ValueError(f"The allowed error must be positive, not {max_error}")
+    return math.ceil((STANDARD_ERRORS * 50 / max_error) ** 2)
 
 
 def cowatch_recommendations(
@@ -45,14 +56,15 @@ def approx_also_watched(
     movies: DataFrame,
     min_audience: int,
     n: int = 10,
-    sample_size: int = AUDIENCE_SAMPLE,
+    max_error: float = MAX_ERROR,
 ) -> DataFrame:
     """For each movie above ``min_audience``, the ``n`` others that most of its audience watched.
 
-    Shares are measured on about ``sample_size`` of a seed's viewers, so the pairs counted per seed
-    stop growing with the log. Smaller audiences are counted exactly, and so is any seed whose
-    sample does not reach ``n`` other movies.
+    Shares are measured on as many of a seed's viewers as ``max_error`` percentage points call for,
+    so the pairs counted per seed stop growing with the log. Smaller audiences are counted exactly,
+    and so is any seed whose sample does not reach ``n`` other movies.
     """
+    sample_size = audience_sample(max_error)
     codes, watched = _watched_movies(ratings, movies)
     audiences = watched.groupBy("code").agg(F.count("*").alias("n_audience"))
     seeds = audiences.where(F.col("n_audience") > min_audience).join(codes, "code")

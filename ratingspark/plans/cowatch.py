@@ -22,10 +22,15 @@ def also_watched_all_titles(
     return Store(spark, out_dir).publish("also_watched", lists)
 
 
-def approx_also_watched(spark: SparkSession, source: Source) -> DataFrame:
+def approx_also_watched(
+    spark: SparkSession,
+    source: Source,
+    min_ratings: float = MIN_RATINGS,
+    max_error: float = overlaps.MAX_ERROR,
+) -> DataFrame:
     """Estimate each well-watched movie's ten most co-watched movies from samples of viewers."""
     ratings, movies = read_tables(spark, source, "ratings", "movies")
-    return overlaps.approx_also_watched(ratings, movies, MIN_RATINGS)
+    return overlaps.approx_also_watched(ratings, movies, min_ratings, max_error=max_error)
 
 
 def title_audiences(spark: SparkSession, source: Source) -> DataFrame:

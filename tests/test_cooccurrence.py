@@ -3,6 +3,9 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from ratingspark.functions import tiles
 from ratingspark.operators import cooccurrence
@@ -10,10 +13,10 @@ from ratingspark.operators.cooccurrence import cooccurrences
 from tests.support.compare import assert_rows
 
 LAYOUTS = {
-    "one block": {},
-    "many blocks": {"CODES_PER_BLOCK": 16},
-    "hot stripe salted": {"MIN_LOAD_PER_SALT": 1},
-    "all stripes salted": {"CODES_PER_BLOCK": 24, "MAX_LOAD_PER_SALT": 40},
+    "one basket per user": {},
+    "many baskets": {"CODES_PER_BASKET": 16, "MIN_TILES": 63},
+    "hot tile salted": {"MIN_LOAD_PER_SALT": 1},
+    "all tiles salted": {"CODES_PER_BASKET": 24, "MAX_LOAD_PER_SALT": 100},
 }
 
 
@@ -61,3 +64,29 @@ def test_top_partners_with_ties_to_the_lower_code(spark, layout):
 def test_count_beyond_64_bits_is_refused(spark):
     with pytest.raises(OverflowError):
         cooccurrences(entries(spark, a=np.array([[2**32]])), [("a", "a")])
+
+
+def test_user_who_watched_everything_is_shared_among_tasks(spark, monkeypatch):
+    monkeypatch.setattr(cooccurrence, "CODES_PER_BASKET", 64)
+    counts = cooccurrences(entries(spark, a=np.ones((1, 400), int)), [("a", "a")])
+    per_task = [n for _, n in counts.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 400**2 and max(per_task) <= 400**2 / 8
+
+
+@pytest.mark.parametrize("cells_per_product", [0, 10**9])
+@given(st.integers(0, 999), st.sampled_from(["all", "different", "ascending"]), st.integers(0, 50))
+def test_sorted_and_gridded_sums_agree(cells_per_product, seed, pairs, top):
+    a, b = weights(seed), weights(seed + 1)
+    held = [np.flatnonzero(row) for row in a + b]
+    columns = {name: list(map(np.take, matrix, held)) for name, matrix in {"a": a, "b": b}.items()}
+    baskets = pa.table({"user_id": range(len(a)), "code": held, **columns})
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(tiles, "MAX_CELLS_PER_PRODUCT", cells_per_product)
+        patch.setattr(tiles, "PRODUCTS_PER_STEP", 120)
+        batches = list(tiles.Tiling([("a", "b")], pairs, top or None, n_tiles=2).count(1, baskets))
+    found = {row["seed"]: row for batch in batches for row in batch.to_pylist()}
+    wanted = {"all": 1, "different": np.eye(43) == 0, "ascending": np.tri(43).T == 1}
+    for code, row in list(enumerate(a.T @ b * wanted[pairs]))[1::2]:
+        order = np.argsort(-row, kind="stable")[:top] if top else range(43)
+        assert found[code]["partners"] == [partner for partner in order if row[partner]]
+        assert found[code]["counts"] == list(row[found[code]["partners"]])
