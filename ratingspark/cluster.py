@@ -104,7 +104,7 @@ def discard(*stored: DataFrame) -> None:
 
 @contextmanager
 def short_lived_scratch() -> Iterator[None]:
-    """Discard this block's checkpoints and scratch tables at its end, as a stream must per batch."""
+    """Discard this block's checkpoints and scratch tables at its end, as each batch must."""
     token = _made_in_block.set(made := [])
     try:
         yield

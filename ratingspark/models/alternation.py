@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratingspark.cluster import checkpoint
 from ratingspark.functions.arrow import from_matrix, to_matrix
 from ratingspark.models.history import ERRORS_SCHEMA, measure
 from ratingspark.models.model import RatingModel
@@ -91,6 +92,11 @@ class Sweep:
 
         return _summed(self._supplied, movie_sums, rule)
 
+    def release(self) -> None:
+        """Free the vectors sent to the shards, once all that was derived from them is stored."""
+        if supplied := vars(self).pop("_supplied", None):
+            supplied.release()
+
     @cached_property
     def _supplied(self) -> SuppliedShards:
         """The shards with the movie vectors, and the split users' vectors that follow from them."""
@@ -105,8 +111,9 @@ class Sweep:
             edges = Edges(movies, users, ratings, shard.n_split)
             return _partial_sums(rule, edges, shard.user_ids[: shard.n_split], shard.movie_vectors)
 
-        users = _summed(with_movies, split_user_sums, rule).select(F.lit("user"), "id", "vector")
-        return self.shards.given(movies.union(users), self.width)
+        users = checkpoint(_summed(with_movies, split_user_sums, rule))
+        with_movies.release()
+        return self.shards.given(movies.union(users.select(F.lit("user"), "*")), self.width)
 
 
 def sum_vectors(

@@ -2,13 +2,14 @@
 
 Each epoch, every shard trains its own copy of the model on its own rows, and the copies are then
 averaged by row count (Zinkevich et al., 2010). User vectors stay with their shard. Only the layers
-and the vectors of movies and split users are exchanged.
+and the vectors of movies and split users are exchanged. The ratings are stored once, and an epoch's
+checkpoint holds only what was learned.
 """
 
 import logging
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -16,20 +17,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingspark.cluster import checkpoint, side_by_side
+from ratingspark.cluster import checkpoint, discard, side_by_side
 from ratingspark.functions.arrow import as_one_list, list_values
 from ratingspark.functions.vectors import hashed_vector
 from ratingspark.models import network
 from ratingspark.models.history import ERRORS_SCHEMA, measure
 from ratingspark.models.model import EPOCHS, RANK, SEED, RatingModel
-from ratingspark.models.shards import SHARD_SCHEMA, Shard, Shards, SuppliedShards, members
+from ratingspark.models.shards import MEMBERS_SCHEMA, Shard, Shards, SuppliedShards, members
 
 logger = logging.getLogger(__name__)
 
 START_REACH = 0.05
 
-# A trained shard also holds its copy of the layers, and of its users' and then its movies' vectors.
-_TRAINED_SCHEMA = f"{SHARD_SCHEMA}, weights array<float>, vectors array<float>"
+# What a shard has learned: its copy of the layers, and of its users' and then its movies' vectors.
+_LEARNED_SCHEMA = f"{MEMBERS_SCHEMA}, weights array<float>, vectors array<float>"
+_MEMBER_COLUMNS = [column.split()[0] for column in MEMBERS_SCHEMA.split(",")]
 
 
 @dataclass(frozen=True)
@@ -42,7 +44,8 @@ class Settings:
         vector_rate: The same for the vectors. It is large because most occur in few batches.
         vector_damping: Adam's epsilon for the vectors. It keeps a lone small error from moving a
             vector as far as many large ones do.
-        vector_penalty: The pull toward zero that each rating puts on its two vectors.
+        vector_penalty: The pull toward zero that each rating puts on its two vectors. Without it,
+            training minimises the plain squared error.
     """
 
     rank: int = RANK
@@ -52,7 +55,7 @@ class Settings:
     layer_rate: float = 0.003
     vector_rate: float = 0.15
     vector_damping: float = 0.3
-    vector_penalty: float = 0.05
+    vector_penalty: float = 0.0
     seed: int = SEED
 
     @property
@@ -66,14 +69,15 @@ DOT_SETTINGS = Settings(hidden=None, vector_rate=0.3, vector_damping=3.0, vector
 
 @dataclass(frozen=True)
 class Epoch:
-    """The trained shards after an epoch, supplied with the averaged vectors, and the layers."""
+    """What each shard has learned, the shards supplied with the averages, and the layers."""
 
+    learned: DataFrame
     supplied: SuppliedShards
     layers: tuple[network.Layer, ...]
 
     def model(self) -> RatingModel:
         rank = self.supplied.width
-        own = _copies(self.supplied.shards.rows, rank).where("NOT is_shared")
+        own = _copies(self.learned, rank).where("NOT is_shared")
         vectors = own.select("side", "id", "vector").unionByName(self.supplied.shared)
         return RatingModel(
             vectors.where("side = 'user'").selectExpr("id AS user_id", "vector"),
@@ -88,22 +92,31 @@ class Epoch:
 
 
 def epochs(shards: Shards, settings: Settings = MLP_SETTINGS) -> Iterator[Epoch]:
-    """Train for ``settings.n_epochs`` epochs. Every epoch is checkpointed."""
+    """Train for ``settings.n_epochs`` epochs. Only the latest two stay stored and usable."""
     rank, sizes = settings.rank, settings.layer_sizes
     centre = 0.0 if sizes else math.sqrt(abs(shards.mean_rating) / rank)
     weights = network.initial_weights(sizes, shards.mean_rating, settings.seed)
     scattered = hashed_vector("id", rank, settings.seed, centre, START_REACH)
-    supplied = shards.given(shards.shared_ids.withColumn("vector", scattered), rank)
+    start = F.when(F.col("side") == "user", F.lit([centre] * rank)).otherwise(scattered)
+    supplied, kept = shards.given(shards.shared_ids.withColumn("vector", start), rank), []
     for epoch in range(settings.n_epochs):
         train = partial(_train_shard, settings, epoch, centre, weights)
-        shards = replace(shards, rows=checkpoint(supplied.map(train, _TRAINED_SCHEMA)))
+        learned = checkpoint(supplied.map(train, _LEARNED_SCHEMA))
+        if not kept:
+            supplied.release()
         supplied, weights = side_by_side(
-            shards.rows.sparkSession,
-            partial(shards.given, _mean_vectors(shards.rows, rank), rank),
-            partial(_mean_weights, shards.rows, weights),
+            learned.sparkSession,
+            partial(shards.given, _mean_vectors(learned, rank), rank, learned["shard", "vectors"]),
+            partial(_mean_weights, learned, weights),
         )
+        for outdated in kept[:-1]:
+            outdated.supplied.release()
+            discard(outdated.learned)
+        kept = [*kept[-1:], Epoch(learned, supplied, network.as_layers(weights, sizes))]
+        if epoch + 1 == settings.n_epochs:
+            shards.uncache()
         logger.info("Finished epoch %d of %d", epoch + 1, settings.n_epochs)
-        yield Epoch(supplied, network.as_layers(weights, sizes))
+        yield kept[-1]
 
 
 class Adam:
@@ -149,7 +162,7 @@ def _train_shard(
         layer_steps.step(by_weights)
         vector_steps.step(by_vectors, touched)
 
-    unchanged = dict(zip(shard.row.schema.names, shard.row.columns))
+    unchanged = {name: shard.row[name] for name in _MEMBER_COLUMNS}
     learned = {"weights": as_one_list(weights), "vectors": as_one_list(vectors)}
     return pa.record_batch(unchanged | learned)
 
@@ -163,24 +176,24 @@ def _users(shard: Shard, start: float = 0.0) -> np.ndarray:
     return vectors
 
 
-def _copies(trained: DataFrame, rank: int) -> DataFrame:
+def _copies(learned: DataFrame, rank: int) -> DataFrame:
     """Each shard's copy of each ``vector`` that it has train rows for."""
     numbers = ", ".join(f"double(vectors[place * {rank} + {i}])" for i in range(rank))
-    return members(trained, f"array({numbers}) AS vector").where("n_rows > 0")
+    return members(learned, f"array({numbers}) AS vector").where("n_rows > 0")
 
 
-def _mean_vectors(trained: DataFrame, rank: int) -> DataFrame:
+def _mean_vectors(learned: DataFrame, rank: int) -> DataFrame:
     """The shared vectors, each averaged over the shards by the rows that shaped it there."""
     means = ", ".join(f"sum(vector[{i}] * n_rows) / sum(n_rows)" for i in range(rank))
-    shared = _copies(trained, rank).where("is_shared")
+    shared = _copies(learned, rank).where("is_shared")
     return shared.groupBy("side", "id").agg(F.expr(f"array({means})").alias("vector"))
 
 
-def _mean_weights(trained: DataFrame, before: np.ndarray) -> np.ndarray:
+def _mean_weights(learned: DataFrame, before: np.ndarray) -> np.ndarray:
     """The shards' layers averaged by row count. Their size is fixed by the settings."""
     if not len(before):
         return before
-    copies = trained.where("n_train > 0").select("n_train", F.posexplode("weights"))
+    copies = learned.where("n_train > 0").select("n_train", F.posexplode("weights"))
     mean = F.sum(F.col("col").cast("double") * F.col("n_train")) / F.sum("n_train")
     means = copies.groupBy("pos").agg(mean.alias("mean")).toArrow().sort_by("pos")
     return means["mean"].to_numpy() if len(means) else before

@@ -1,15 +1,16 @@
 """Epochs and their errors, which are measured in the shards, where the vectors already are."""
 
 from collections.abc import Iterator, Mapping, Sequence
-from functools import reduce
+from functools import partial
 from itertools import islice
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratingspark.cluster import side_by_side
 from ratingspark.models import network
 from ratingspark.models.model import RatingModel
 from ratingspark.models.shards import Rows, Shard
@@ -31,9 +32,9 @@ class Epoch(Protocol):
 
 def nth_epoch(epochs: Iterator[Epoch], n: int) -> Epoch:
     """Let a trainer run for ``n`` epochs, and keep only the last."""
-    if n < 1:
-        raise ValueError(f"Training takes at least one epoch, not {n}")
-    return next(islice(epochs, n - 1, None))
+    if n < 1 or not (epoch := next(islice(epochs, n - 1, None), None)):
+        raise ValueError("Training takes at least one epoch")
+    return epoch
 
 
 def measure(
@@ -49,9 +50,18 @@ def measure(
     return pa.record_batch({column: [float(total)] for column, total in zip(_COLUMNS, totals)})
 
 
-def training_history(epochs: Sequence[Epoch]) -> DataFrame:
-    """Per ``epoch``, the mean squared error and the accuracy on train and on validation rows."""
-    return _totals(dict(enumerate(epochs, start=1)), "epoch").select(
+def training_history(spark: SparkSession, epochs: Iterator[Epoch]) -> tuple[Epoch, DataFrame]:
+    """Run a trainer to its end. Each epoch is measured while the next is trained, and then let go.
+
+    Returns the last epoch and, per ``epoch``, the mean squared error and the accuracy on train and
+    on validation rows.
+    """
+    measured, upcoming = {}, nth_epoch(epochs, 1)
+    while upcoming:
+        last = upcoming
+        totals, upcoming = side_by_side(spark, partial(_totals, last), partial(next, epochs, None))
+        measured[len(measured) + 1] = totals
+    return last, _as_table(spark, "epoch", measured).select(
         "epoch",
         F.col("train_n").cast("bigint").alias("n_train"),
         F.col("val_n").cast("bigint").alias("n_val"),
@@ -62,14 +72,15 @@ def training_history(epochs: Sequence[Epoch]) -> DataFrame:
     )
 
 
-def compare_ranks(by_rank: Mapping[int, Epoch], train_mean: float) -> DataFrame:
-    """Per ``n_factors``, the validation error beside that of always predicting the train mean."""
+def compare_ranks(spark: SparkSession, by_rank: Mapping[int, Epoch], mean: float) -> DataFrame:
+    """Per ``n_factors``, the validation error beside that of always predicting ``mean``."""
     from_mean = (
         F.col("val_squared_ratings")
-        - 2 * train_mean * F.col("val_ratings")
-        + train_mean**2 * F.col("val_n")
+        - 2 * mean * F.col("val_ratings")
+        + mean**2 * F.col("val_n")
     )
-    return _totals(by_rank, "n_factors").select(
+    totals = side_by_side(spark, *(partial(_totals, epoch) for epoch in by_rank.values()))
+    return _as_table(spark, "n_factors", dict(zip(by_rank, totals))).select(
         "n_factors",
         F.col("val_n").cast("bigint").alias("n_val"),
         F.sqrt(F.try_divide(F.abs(from_mean), "val_n")).alias("baseline_rmse"),
@@ -77,13 +88,12 @@ def compare_ranks(by_rank: Mapping[int, Epoch], train_mean: float) -> DataFrame:
     )
 
 
-def _totals(epochs: Mapping[int, Epoch], key: str) -> DataFrame:
-    """One row per epoch with the totals over all shards, which are 0 if there are no ratings."""
-    measured = [epoch.errors().withColumn(key, F.lit(label)) for label, epoch in epochs.items()]
-    errors = reduce(DataFrame.union, measured)
-    labels = errors.sparkSession.createDataFrame(pa.table({key: list(epochs)}), f"{key} int")
-    return (
-        errors.unionByName(labels, allowMissingColumns=True)
-        .groupBy(key)
-        .agg(*(F.zeroifnull(F.sum(column)).alias(column) for column in _COLUMNS))
-    )
+def _totals(epoch: Epoch) -> dict[str, float]:
+    """An epoch's totals over all shards, which are 0 if there are no ratings."""
+    sums = (f"zeroifnull(sum({column})) AS {column}" for column in _COLUMNS)
+    return epoch.errors().selectExpr(*sums).first().asDict()
+
+
+def _as_table(spark: SparkSession, key: str, measured: Mapping[int, dict]) -> DataFrame:
+    rows = pa.Table.from_pylist([{key: label} | totals for label, totals in measured.items()])
+    return spark.createDataFrame(rows, f"{key} int, {ERRORS_SCHEMA}").coalesce(1)

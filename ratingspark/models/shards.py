@@ -8,13 +8,13 @@ users* who have too many ratings for one shard and are dealt out to all of them.
 
 import math
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyspark import Broadcast, StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,21 +23,23 @@ from ratingspark.functions.arrow import as_one_list, list_values, to_matrix
 from ratingspark.operators.ratings import PAIR, SIDES, complete_ratings
 from ratingspark.operators.skew import lookup
 
-# The layout depends on the data alone, so a model does not change with the size of the cluster.
+# Train rows are laid out by their own counts, so neither the cluster nor other rows affect a model.
 ROWS_PER_SHARD = 125_000
 SHARD_MULTIPLE = 8
 MAX_SHARDS_PER_TASK = 128
 # A user is split if they would fill more than this share of a shard.
 MAX_USER_SHARE = 0.25
-# Shared vectors are broadcast up to this many numbers (256 MB), and joined to the shards beyond it.
-MAX_BROADCAST_NUMBERS = 32_000_000
+# Shared vectors are broadcast up to this many numbers (64 MB), and joined to the shards beyond it.
+MAX_BROADCAST_NUMBERS = 8_000_000
+# A task that is sent its vectors by a join holds this many numbers (256 MB), or those of one shard.
+MAX_JOINED_NUMBERS = 32_000_000
 ROWS_PER_BATCH = 8192
 
-SHARD_SCHEMA = (
+MEMBERS_SCHEMA = (
     "shard int, n_split int, n_train int, "
-    "user_ids array<bigint>, user_rows array<int>, movie_ids array<bigint>, movie_rows array<int>, "
-    "users array<int>, movies array<int>, ratings array<double>"
+    "user_ids array<bigint>, user_rows array<int>, movie_ids array<bigint>, movie_rows array<int>"
 )
+SHARD_SCHEMA = f"{MEMBERS_SCHEMA}, users array<int>, movies array<int>, ratings array<double>"
 
 # Per side, ascending ids and the matrix of their vectors.
 SharedVectors = dict[str, tuple[np.ndarray, np.ndarray]]
@@ -90,18 +92,63 @@ class Shards:
     n_movies: int
     n_split_users: int
     mean_rating: float
+    largest_rating: float
+    _placed: dict[int, DataFrame] = field(default_factory=dict)
+    _routes: dict[int, DataFrame] = field(default_factory=dict)
 
     @property
     def movie_ids(self) -> DataFrame:
         return self.shared_ids.where("side = 'movie'").select("id")
 
-    def given(self, shared: DataFrame, width: int) -> "SuppliedShards":
-        """Prepare to work with a ``vector`` of ``width`` numbers for each of ``shared_ids``."""
-        broadcast = None
-        if (self.n_movies + self.n_split_users) * (width + 1) <= MAX_BROADCAST_NUMBERS:
+    def given(
+        self, shared: DataFrame, width: int, own: DataFrame | None = None
+    ) -> "SuppliedShards":
+        """Prepare to work with a ``vector`` of ``width`` numbers for each of ``shared_ids``.
+
+        ``own`` may hold further columns for each ``shard``, such as what it has learned so far.
+        """
+        broadcast, n_runs = None, self.n_partitions
+        n_numbers = (self.n_movies + self.n_split_users) * (width + 1)
+        if n_numbers <= MAX_BROADCAST_NUMBERS:
             context = self.rows.sparkSession.sparkContext
             broadcast = context.broadcast(_by_side(shared.toArrow(), width))
-        return SuppliedShards(self, shared, width, broadcast)
+        elif n_numbers > MAX_JOINED_NUMBERS:
+            shards_per_run = max(1, MAX_JOINED_NUMBERS // (ROWS_PER_SHARD * (width + 1)))
+            n_runs *= math.ceil(MAX_SHARDS_PER_TASK / shards_per_run)
+        return SuppliedShards(self, shared, width, broadcast, own, n_runs)
+
+    @property
+    def width_per_task(self) -> int:
+        """The longest vectors that a task can hold all of, and so is sent only once."""
+        return max(1, MAX_JOINED_NUMBERS // max(self.n_movies + self.n_split_users, 1) - 1)
+
+    def in_runs(self, rows: DataFrame, n_runs: int) -> DataFrame:
+        """Partition rows by the ``run`` of their ``shard``: the shards that are read together."""
+        numbered = rows.withColumn("run", F.col("shard") % n_runs)
+        return numbered.repartitionById(self.n_partitions, "run")
+
+    def placed(self, n_runs: int) -> DataFrame:
+        """The shards ``in_runs``, cached so that a join on ``run`` moves only its other side.
+
+        Spark forgets the partitioning of a checkpoint. A lost part of the cache is read from it.
+        """
+        if n_runs not in self._placed:
+            self._placed[n_runs] = self.in_runs(self.rows, n_runs).persist(StorageLevel.DISK_ONLY)
+            self._placed[n_runs].count()
+        return self._placed[n_runs]
+
+    def routes(self, n_runs: int) -> DataFrame:
+        """The ``side`` and ``id`` of each shared vector that a ``target`` run needs, once."""
+        if n_runs not in self._routes:
+            needs = members(self.rows).where("is_shared")
+            by_run = needs.selectExpr(f"shard % {n_runs} AS target", "side", "id")
+            self._routes[n_runs] = checkpoint(by_run.distinct())
+        return self._routes[n_runs]
+
+    def uncache(self) -> None:
+        """Free the cache when the passes are over. The shards stay usable."""
+        for rows in list(self._placed.values()):
+            rows.unpersist()
 
 
 @dataclass(frozen=True)
@@ -112,6 +159,13 @@ class SuppliedShards:
     shared: DataFrame
     width: int
     broadcast: Broadcast | None
+    own: DataFrame | None
+    n_runs: int
+
+    def release(self) -> None:
+        """Free the broadcast, once everything made with ``map`` has been stored or collected."""
+        if self.broadcast is not None:
+            self.broadcast.destroy()
 
     def map(self, work: Callable[[Shard], pa.RecordBatch], schema: str) -> DataFrame:
         """Turn each shard into output rows."""
@@ -124,25 +178,26 @@ class SuppliedShards:
         broadcast, width = self.broadcast, self.width
 
         def with_broadcast(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            rows = (batch.slice(i, 1) for batch in batches for i in range(len(batch)))
-            for output in work(Shard(row, broadcast.value) for row in rows):
+            for output in work(_each_shard(batches, broadcast.value)):
                 yield from pa.table(output).to_batches(ROWS_PER_BATCH)
 
-        def with_joined(row: pa.Table, vectors: pa.Table) -> pa.Table:
-            shard = Shard(row.combine_chunks().to_batches()[0], _by_side(vectors, width))
-            return pa.Table.from_batches(work([shard]))
-
-        rows, n_partitions = self.shards.rows, self.shards.n_partitions
+        def with_joined(run: pa.Table, vectors: pa.Table) -> pa.Table:
+            outputs = work(_each_shard(run.to_batches(), _by_side(vectors, width)))
+            return pa.Table.from_batches(pa.Table.from_batches(outputs).to_batches(ROWS_PER_BATCH))
+
+        shards = self.shards
+        if broadcast is not None and self.own is None:
+            return shards.rows.mapInArrow(with_broadcast, schema)
+        rows = shards.placed(self.n_runs)
+        if self.own is not None:
+            own = shards.in_runs(self.own, self.n_runs).withColumnRenamed("shard", "owner")
+            # As an equality, the shard would become a join key, and the ratings would be shuffled.
+            rows = rows.join(own.hint("shuffle_hash"), "run").where("shard - owner = 0")
         if broadcast is not None:
             return rows.mapInArrow(with_broadcast, schema)
-        needs = members(rows).where("is_shared").selectExpr("shard AS target", "side", "id")
-        vectors = needs.join(self.shared.hint("merge"), ["side", "id"])
-        return (
-            rows.repartitionById(n_partitions, "shard")
-            .groupBy("shard")
-            .cogroup(vectors.repartitionById(n_partitions, "target").groupBy("target"))
-            .applyInArrow(with_joined, schema)
-        )
+        vectors = shards.routes(self.n_runs).join(self.shared.hint("merge"), ["side", "id"])
+        by_run = vectors.repartitionById(shards.n_partitions, "target").groupBy("target")
+        return rows.groupBy("run").cogroup(by_run).applyInArrow(with_joined, schema)
 
 
 def pack(ratings: DataFrame, held_out: Column | None = None) -> Shards:
@@ -158,11 +213,13 @@ def pack(ratings: DataFrame, held_out: Column | None = None) -> Shards:
         F.count("*").alias("n"),
         F.count(train_rating).alias("n_train"),
         F.sum(train_rating).alias("total"),
+        F.max(F.abs(train_rating)).alias("largest"),
     )
-    figures = per_user.agg(F.sum("n"), F.max("n"), F.try_divide(F.sum("total"), F.sum("n_train")))
-    n_rows, busiest, mean_rating = figures.fillna(0).first()
+    mean = F.try_divide(F.sum("total"), F.sum("n_train"))
+    figures = per_user.agg(F.sum("n_train"), F.max("n"), mean, F.max("largest"))
+    n_rows, busiest, mean_rating, largest = figures.fillna(0).first()
     n_shards = SHARD_MULTIPLE * max(1, math.ceil(n_rows / (SHARD_MULTIPLE * ROWS_PER_SHARD)))
-    n_tasks = max(task_count(ratings.sparkSession), n_shards // MAX_SHARDS_PER_TASK)
+    n_tasks = max(task_count(ratings.sparkSession), math.ceil(n_shards / MAX_SHARDS_PER_TASK))
     n_partitions = min(n_shards, n_tasks)
 
     placed = ratings.withColumns(
@@ -173,9 +230,14 @@ def pack(ratings: DataFrame, held_out: Column | None = None) -> Shards:
         }
     )
     if busiest > (max_user_rows := MAX_USER_SHARE * n_rows / n_shards):
-        split_users = materialise(per_user.where(F.col("n") > max_user_rows).select("user_id"))
-        dealt = _deal_out(lookup(ratings, split_users, "user_id", "left_semi"), n_shards)
-        placed = lookup(placed, split_users, "user_id", "left_anti").unionByName(dealt)
+        # A user who is busy only through held-out rows keeps their train rows in one shard.
+        trains_apart = (F.col("n_train") > max_user_rows).alias("trains_apart")
+        busy = per_user.where(F.col("n") > max_user_rows).select("user_id", trains_apart)
+        marked = lookup(placed, materialise(busy), "user_id", "left", skewed_like=ratings)
+        marked = marked.withColumn("is_split", F.isnotnull("trains_apart"))
+        is_dealt = F.col("is_split") & (F.col("trains_apart") | F.col("is_held_out"))
+        dealt = _deal_out(marked.where(is_dealt).select(*ratings.columns), n_shards)
+        placed = marked.where(~is_dealt).drop("trains_apart").unionByName(dealt)
 
     by_shard = placed.repartitionById(n_partitions, "shard").groupBy("shard")
     rows = checkpoint(by_shard.applyInArrow(_as_arrays, SHARD_SCHEMA))
@@ -183,7 +245,7 @@ def pack(ratings: DataFrame, held_out: Column | None = None) -> Shards:
     shared_ids = checkpoint(shared.select("side", "id").distinct())
     sizes = shared_ids.agg(*(F.count_if(F.col("side") == side) for side in SIDES))
     n_split_users, n_movies = sizes.first()
-    return Shards(rows, shared_ids, n_partitions, n_movies, n_split_users, mean_rating)
+    return Shards(rows, shared_ids, n_partitions, n_movies, n_split_users, mean_rating, largest)
 
 
 def members(rows: DataFrame, *carried: str) -> DataFrame:
@@ -226,12 +288,13 @@ def _as_arrays(rows: pa.Table) -> pa.Table:
     """A shard's rows as one row of arrays, sorted so that the order of arrival leaves no trace."""
     user_ids, users = np.unique(rows["user_id"].to_numpy(), return_inverse=True)
     movie_ids, movies = np.unique(rows["movie_id"].to_numpy(), return_inverse=True)
+    pair_order = users * len(movie_ids) + movies
     is_split = np.bincount(users, rows["is_split"].to_numpy()) > 0
     split_first = np.argsort(~is_split, kind="stable")
     user_ids, users = user_ids[split_first], np.argsort(split_first)[users]
 
     ratings, copies, is_held_out = (rows[c].to_numpy() for c in ("rating", "copies", "is_held_out"))
-    order = np.lexsort((ratings, users * len(movie_ids) + movies, is_held_out))
+    order = np.lexsort((ratings, pair_order, is_held_out))
     order, n_train = np.repeat(order, copies[order]), copies[~is_held_out].sum()
     users, movies = users[order].astype(np.int32), movies[order].astype(np.int32)
     counts = {"shard": rows["shard"][0].as_py(), "n_split": is_split.sum(), "n_train": n_train}
@@ -250,6 +313,10 @@ def _as_arrays(rows: pa.Table) -> pa.Table:
     )
 
 
+def _each_shard(batches: Iterable[pa.RecordBatch], shared: SharedVectors) -> Iterator[Shard]:
+    return (Shard(batch.slice(i, 1), shared) for batch in batches for i in range(len(batch)))
+
+
 def _by_side(vectors: pa.Table, width: int) -> SharedVectors:
     sides = {side: vectors.filter(pc.equal(vectors["side"], side)).sort_by("id") for side in SIDES}
     return {

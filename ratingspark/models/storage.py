@@ -1,6 +1,7 @@
 """Saving and loading models, always under the original user and movie ids."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from itertools import pairwise
 from typing import Literal
 
 import numpy as np
@@ -11,11 +12,10 @@ from pyspark.sql import functions as F
 from ratingspark.models.model import RANK, RatingModel
 from ratingspark.models.network import Layer
 from ratingspark.sources.store import Change, Store
-from ratingspark.sources.tables import SCHEMAS, Source, read_table, read_tables
+from ratingspark.sources.tables import SCHEMAS, Overlay, Source, read_table, read_tables
 
-# The layers travel with every task, so their number and size are checked before they are fetched.
-MAX_LAYERS = 16
-MAX_WEIGHTS_PER_LAYER = 250_000
+# The number of outputs of each layer in ``dense_layers``.
+IMPORTED_WIDTHS = (128, 32, 1)
 
 ModelKind = Literal["dot", "mlp"]
 
@@ -28,26 +28,40 @@ def imported_model(spark: SparkSession, source: Source, kind: ModelKind) -> Rati
     """One of the two models held in ``user_vectors``, ``movie_vectors`` and ``dense_layers``."""
     users, movies = read_tables(spark, source, "user_vectors", "movie_vectors")
     vector = F.col(f"{kind}_vec").alias("vector")
-    layers = read_layers(read_table(spark, source, "dense_layers"), RANK) if kind == "mlp" else ()
+    layers = ()
+    if kind == "mlp":
+        layers = read_layers(read_table(spark, source, "dense_layers"), RANK, IMPORTED_WIDTHS)
     return RatingModel(
         users.select("user_id", vector), movies.select("movie_id", vector), RANK, layers
     )
 
 
-def read_layers(table: DataFrame, rank: int) -> tuple[Layer, ...]:
-    """The layers of a table shaped like ``dense_layers``, checked to fit vectors of ``rank``."""
-    bounded = {c: F.when(F.size(c) <= MAX_WEIGHTS_PER_LAYER, F.col(c)) for c in ("weights", "bias")}
-    rows = table.withColumns(bounded).orderBy("layer_no").take(MAX_LAYERS + 1)
-    layers, width = [], 2 * rank
-    for row in rows:
-        shape = (row.n_in, len(row.weights or ()), len(row.bias or ()))
-        if shape != (width, width * row.n_out, row.n_out):
-            raise InvalidModel(f"Layer {row.layer_no} is too large or does not take {width} inputs")
-        layers.append((np.reshape(row.weights, (row.n_in, row.n_out)), np.array(row.bias)))
-        width = row.n_out
-    if width != 1 or len(layers) > MAX_LAYERS:
-        raise InvalidModel(f"A network has at most {MAX_LAYERS} layers and ends in one output")
-    return tuple(layers)
+def chosen_model(
+    spark: SparkSession, source: Source, kind: ModelKind, model_dir: str | None
+) -> RatingModel:
+    """The model that a training job saved in ``model_dir``, or else the imported one of a kind."""
+    return load_model(Store(spark, model_dir)) if model_dir else imported_model(spark, source, kind)
+
+
+def without_users(spark: SparkSession, source: Source) -> Source:
+    """A source whose imported models know no user, for jobs that need only the movie vectors."""
+    nobody = spark.createDataFrame([], SCHEMAS["user_vectors"])
+    return Overlay(source, {"user_vectors": nobody})
+
+
+def read_layers(table: DataFrame, rank: int, widths: Sequence[int]) -> tuple[Layer, ...]:
+    """The layers of a table shaped like ``dense_layers``, whose outputs must have these widths.
+
+    Nothing larger than those shapes is fetched.
+    """
+    shapes = list(pairwise([2 * rank, *widths]))
+    longest = max(n_in * n_out for n_in, n_out in shapes)
+    bounded = {c: F.when(F.size(c) <= longest, F.col(c)) for c in ("weights", "bias")}
+    rows = table.withColumns(bounded).orderBy("layer_no").take(len(shapes) + 1)
+    found = [(row.n_in, row.n_out, len(row.weights or ()), len(row.bias or ())) for row in rows]
+    if widths[-1] != 1 or found != [(n_in, n_out, n_in * n_out, n_out) for n_in, n_out in shapes]:
+        raise InvalidModel(f"The layers do not have the shapes {shapes} and a single output")
+    return tuple((np.reshape(row.weights, (-1, row.n_out)), np.array(row.bias)) for row in rows)
 
 
 def layers_table(model: RatingModel) -> DataFrame:
@@ -70,7 +84,7 @@ def has_model(store: Store) -> bool:
 
 def model_notes(model: RatingModel) -> dict:
     """The notes that mark a store's ``users``, ``movies`` and ``layers`` as a whole model."""
-    return {"model": {"rank": model.rank, "n_layers": len(model.layers)}}
+    return {"model": {"rank": model.rank, "widths": [len(bias) for _, bias in model.layers]}}
 
 
 def save_model(store: Store, model: RatingModel, **attachments: Change) -> RatingModel:
@@ -83,9 +97,17 @@ def save_model(store: Store, model: RatingModel, **attachments: Change) -> Ratin
 
 
 def load_model(store: Store) -> RatingModel:
-    """The model in a store. Raises ``InvalidModel`` if any vector or layer has the wrong shape."""
-    rank, n_layers = store.notes["model"]["rank"], store.notes["model"]["n_layers"]
-    layers = read_layers(store.read("layers"), rank) if n_layers else ()
+    """The model in a store, or the one that the store names as being ``in_service``.
+
+    Raises:
+        InvalidModel: If there is none, or any vector or layer has the wrong shape.
+    """
+    if "in_service" in store.notes:
+        return load_model(store.child(store.notes["in_service"]))
+    if not has_model(store):
+        raise InvalidModel(f"No model has been saved in {store.path}")
+    rank, widths = store.notes["model"]["rank"], store.notes["model"]["widths"]
+    layers = read_layers(store.read("layers"), rank, widths) if widths else ()
     users, movies = (store.read(f"{side}s")[f"{side}_id", "vector"] for side in ("user", "movie"))
     model = RatingModel(users, movies, rank, layers)
     is_finite = F.forall("vector", lambda number: F.abs(number) < float("inf"))

@@ -5,6 +5,7 @@ only when they are finished. Each job saves its model so that ``load_model`` can
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 from itertools import islice
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ratingspark.cluster import materialise, side_by_side
 from ratingspark.models import gradient, history, least_squares
-from ratingspark.models.model import EPOCHS, RatingModel
+from ratingspark.models.model import EPOCHS, RANK, RatingModel
 from ratingspark.models.shards import Shards, pack
 from ratingspark.models.storage import save_model
 from ratingspark.operators.metrics import error_metrics
@@ -24,34 +25,61 @@ from ratingspark.sources.tables import Source, read_table
 CANDIDATE_RANKS = (1, 2, 5, 20)
 
 
-def dot_model_holdout(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
+def dot_model_holdout(
+    spark: SparkSession,
+    source: Source,
+    out_dir: str | None = None,
+    rank: int = RANK,
+    n_epochs: int = EPOCHS,
+) -> DataFrame:
     """Train the dot model by least squares, write its errors, and predict the test ratings."""
     labelled, store = _labelled(spark, source), Store(spark, out_dir)
-    last = history.nth_epoch(least_squares.epochs(_shards(labelled)), EPOCHS)
-    loss = history.training_history([last]).select("n_val", "val_loss")
+    last = history.nth_epoch(least_squares.epochs(_shards(labelled), rank), n_epochs)
+    loss = history.training_history(spark, iter([last]))[1].select("n_val", "val_loss")
     return _predict_test(store, save_model(store, last.model(), validation_loss=loss), labelled)
 
 
-def mlp_model_holdout(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
+def mlp_model_holdout(
+    spark: SparkSession,
+    source: Source,
+    out_dir: str | None = None,
+    rank: int = RANK,
+    n_epochs: int = EPOCHS,
+) -> DataFrame:
     """Train the neural model, write its history and errors, and predict the test ratings."""
-    return _by_adam(Store(spark, out_dir), _labelled(spark, source), gradient.MLP_SETTINGS)
+    settings = replace(gradient.MLP_SETTINGS, rank=rank, n_epochs=n_epochs)
+    return _by_adam(Store(spark, out_dir), _labelled(spark, source), settings)
 
 
 def adam_dot_model_holdout(
-    spark: SparkSession, source: Source, out_dir: str | None = None
+    spark: SparkSession,
+    source: Source,
+    out_dir: str | None = None,
+    rank: int = RANK,
+    n_epochs: int = EPOCHS,
 ) -> DataFrame:
     """Train the dot model like the neural one, by mini-batch Adam, and predict the test ratings."""
-    return _by_adam(Store(spark, out_dir), _labelled(spark, source), gradient.DOT_SETTINGS)
+    settings = replace(gradient.DOT_SETTINGS, rank=rank, n_epochs=n_epochs)
+    return _by_adam(Store(spark, out_dir), _labelled(spark, source), settings)
 
 
-def training_history(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
+def training_history(
+    spark: SparkSession,
+    source: Source,
+    out_dir: str | None = None,
+    rank: int = RANK,
+    n_epochs: int = EPOCHS,
+) -> DataFrame:
     """Record both models' loss and accuracy after every epoch, to show under- or overfitting."""
     shards, store = _shards(_labelled(spark, source)), Store(spark, out_dir)
-    trainers = {"dot": least_squares.epochs, "mlp": gradient.epochs}
+    trainers = {
+        "dot": islice(least_squares.epochs(shards, rank), n_epochs),
+        "mlp": gradient.epochs(shards, gradient.Settings(rank, n_epochs=n_epochs)),
+    }
 
     def train(name: str) -> DataFrame:
-        epochs, folder = list(islice(trainers[name](shards), EPOCHS)), store.child(name)
-        save_model(folder, epochs[-1].model(), history=history.training_history(epochs))
+        (last, figures), folder = history.training_history(spark, trainers[name]), store.child(name)
+        save_model(folder, last.model(), history=figures)
         return folder.read("history").select(F.lit(name).alias("model"), "*")
 
     dot, mlp = side_by_side(spark, *(partial(train, name) for name in trainers))
@@ -63,15 +91,16 @@ def select_dot_rank(
     source: Source,
     out_dir: str | None = None,
     ranks: Sequence[int] = CANDIDATE_RANKS,
+    n_epochs: int = EPOCHS,
 ) -> DataFrame:
     """Train the dot model at several ranks, and save the one with the least validation error."""
     shards, store = _shards(_labelled(spark, source)), Store(spark, out_dir)
 
     def train(rank: int) -> tuple[int, history.Epoch]:
-        return rank, history.nth_epoch(least_squares.epochs(shards, rank), EPOCHS)
+        return rank, history.nth_epoch(least_squares.epochs(shards, rank), n_epochs)
 
     by_rank = dict(side_by_side(spark, *(partial(train, rank) for rank in ranks)))
-    errors = materialise(history.compare_ranks(by_rank, shards.mean_rating))
+    errors = history.compare_ranks(spark, by_rank, shards.mean_rating)
     best = errors.orderBy(F.asc_nulls_last("val_rmse"), "n_factors").first().n_factors
     comparison = errors.withColumn("chosen", F.col("n_factors") == best)
     save_model(store, by_rank[best].model(), comparison=comparison)
@@ -87,9 +116,9 @@ def _shards(labelled: DataFrame) -> Shards:
 
 
 def _by_adam(store: Store, labelled: DataFrame, settings: gradient.Settings) -> DataFrame:
-    epochs = list(gradient.epochs(_shards(labelled), settings))
-    model = save_model(store, epochs[-1].model(), history=history.training_history(epochs))
-    return _predict_test(store, model, labelled)
+    epochs = gradient.epochs(_shards(labelled), settings)
+    last, figures = history.training_history(store.spark, epochs)
+    return _predict_test(store, save_model(store, last.model(), history=figures), labelled)
 
 
 def _predict_test(store: Store, model: RatingModel, labelled: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from dataclasses import replace
+from itertools import islice
 
 import numpy as np
 import pytest
@@ -55,6 +56,38 @@ def test_model_is_the_same_when_vectors_cannot_be_broadcast(many_shards, monkeyp
         assert_same_vectors(actual, wanted)
 
 
+def test_held_out_rows_change_nothing_that_is_learned(spark, awkward, monkeypatch):
+    monkeypatch.setattr(shards, "ROWS_PER_SHARD", 700)
+    train = read_table(spark, awkward.folder, "ratings").dropna().withColumn("extra", F.lit(False))
+    # Enough further rows to call for more shards, and to make the quietest user the busiest.
+    quiet = train.groupBy("user_id").count().orderBy("count", "user_id").first().user_id
+    more = train.withColumns({"user_id": F.lit(quiet), "extra": F.lit(True)})
+    models = [
+        as_plain_values(nth_epoch(gradient.epochs(shards.pack(rows, F.col("extra"))), 2).model())
+        for rows in (train, train.union(more))
+    ]
+    for actual, expected in list(zip(*models))[:2]:
+        assert_same_vectors(actual, expected)
+
+
+def test_epochs_neither_store_nor_shuffle_the_ratings_again(spark, many_shards):
+    assert gradient.MLP_SETTINGS.vector_penalty == 0
+    first, _, third = islice(gradient.epochs(many_shards), 3)
+    assert not {"users", "movies", "ratings"} & set(third.learned.columns)
+    with pytest.raises(Exception, match="FileNotFound|does not exist"):
+        first.learned.count()
+    errors = third.errors()
+    errors.collect()
+    join = errors._jdf.queryExecution().executedPlan().toString().partition("ShuffledHashJoin")[2]
+    assert "Exchange" not in join[: join.index("InMemoryTableScan")]
+
+
+def test_vectors_too_large_to_broadcast_travel_once_per_partition(many_shards):
+    routes = many_shards.routes(many_shards.n_partitions)
+    assert routes.count() <= many_shards.n_partitions * (many_shards.shared_ids.count() + 1)
+    assert routes.count() < shards.members(many_shards.rows).where("is_shared").count() / 3
+
+
 def test_models_take_the_shape_asked_for(spark, awkward):
     ratings = read_table(spark, awkward.folder, "ratings")
     dot = fitting.fit_dot_model(ratings, rank=2, n_epochs=1, solver="adam")
@@ -105,6 +138,12 @@ class TestStoredModels:
         loaded = storage.load_model(Store(spark, out_dir))
         np.testing.assert_equal(as_plain_values(loaded), as_plain_values(model))
 
+    def test_any_network_that_can_be_saved_can_be_loaded(self, spark, out_dir, model):
+        sizes = (10, 600, 600, *[2] * 16, 1)
+        layers = network.as_layers(network.initial_weights(sizes, 3, seed=1), sizes)
+        storage.save_model(Store(spark, out_dir), replace(model, layers=layers))
+        np.testing.assert_equal(storage.load_model(Store(spark, out_dir)).layers, layers)
+
     def test_half_written_model_counts_as_absent(self, spark, out_dir, model, crash_at_commit):
         crash_at_commit(1)
         with pytest.raises(InterruptedError):
