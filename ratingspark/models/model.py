@@ -67,6 +67,13 @@ class RatingModel:
         """The model cut down to the movies of a catalogue."""
         return replace(self, movies=self.movies.join(movies, "movie_id", "left_semi"))
 
+    def truncated(self, rank: int) -> "RatingModel":
+        """The dot model made of the first ``rank`` numbers of every vector."""
+        if self.layers or not 0 < rank <= self.rank:
+            raise ValueError(f"Only a dot model can be cut, and only to a rank of 1 to {self.rank}")
+        cut = {"vector": F.slice("vector", 1, rank)}
+        return RatingModel(self.users.withColumns(cut), self.movies.withColumns(cut), rank)
+
     def covering_users(self, users: DataFrame) -> "RatingModel":
         """The model extended to all users in a ``user_id`` column, unknown ones being average."""
         unknown = distinct_values(users, "user_id").join(self.users, "user_id", "left_anti")

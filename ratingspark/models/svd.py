@@ -4,19 +4,24 @@ Unrated cells are real zeros and nothing is centred, so scores rank movies but a
 scale. The method is subspace iteration (Halko, Martinsson and Tropp, 2011) on AᵀA, repeated until
 the residuals are small. The matrix and both sets of singular vectors stay distributed. Only square
 matrices of the subspace's width are factorised locally.
+
+AᵀA squares the range of the singular values, so one absurd rating would drown all other components
+in rounding errors. Components that tower over the rest are therefore *locked* once they are exact,
+and projected out of a fresh iteration for the remaining ones.
 """
 
 import logging
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from itertools import cycle, islice
+from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratingspark.cluster import checkpoint, materialise
+from ratingspark.cluster import checkpoint, discard
 from ratingspark.functions.arrow import from_matrix, to_matrix
 from ratingspark.functions.vectors import hashed_vector
 from ratingspark.models.alternation import VECTORS_SCHEMA, Edges, Sweep, by_degree, sum_vectors
@@ -29,9 +34,14 @@ logger = logging.getLogger(__name__)
 
 # The subspace is twice as wide as the rank asked for, and wider by at least this much.
 MIN_OVERSAMPLING = 20
-MAX_PASSES = 100
-# A singular value below this share of the largest is rounding noise, and is reported as 0.
-NOISE_FLOOR = 3e-7
+# Shares of the largest singular value of one iteration. Below the first, a direction is lost in
+# rounding. Values are trusted down to the second. If smaller ones are needed, those down to the
+# third are locked.
+LOST_SHARE = 3e-7
+TRUSTED_SHARE = 1e-4
+LOCKED_SHARE = 1e-2
+# Doubles cannot tell a singular value below this share of the matrix's norm from 0.
+ZERO_SHARE = 1e-13
 # In turn, each pass subtracts this share of the basis's smallest eigenvalue. Shares spread like the
 # roots of a Chebyshev polynomial damp all unwanted directions faster than any single one does.
 SHIFTS = (0.4, 0.5, 0.85, 0.15)
@@ -40,13 +50,19 @@ NUMBERS_PER_STEP = 1 << 16
 _PREDICTIONS_SCHEMA = "user_id bigint, movie_id bigint, rating double, predictions array<double>"
 
 
+@dataclass(frozen=True)
 class MatrixProduct:
-    """A vector is the sum of the vectors at the other end of its ratings, times those ratings."""
+    """A vector is the sum of the vectors at the other end of its ratings, times those ratings.
+
+    Ratings are counted in multiples of ``unit``, which keeps the powers of huge ones finite.
+    """
+
+    unit: float = 1.0
 
     def gather(self, edges: Edges, vectors: np.ndarray) -> np.ndarray:
-        sums = np.zeros((edges.n_targets, vectors.shape[1]))
+        sums, ratings = np.zeros((edges.n_targets, vectors.shape[1])), edges.ratings / self.unit
         for targets, links in by_degree(edges, NUMBERS_PER_STEP // max(vectors.shape[1], 1)):
-            products = edges.ratings[links][:, None] @ vectors.take(edges.sources[links], axis=0)
+            products = ratings[links][:, None] @ vectors.take(edges.sources[links], axis=0)
             sums[targets] = products[:, 0]
         return sums
 
@@ -64,18 +80,9 @@ class Decomposition:
     sigma: np.ndarray
     sweep: Sweep
 
-    def model(self, cells: DataFrame | None = None) -> RatingModel:
-        """The dot model that predicts UΣVᵀ, for all users or for those whose ``cells`` are given.
-
-        A user's vector follows from their own cells alone, so these may also belong to new users.
-        """
-        sweep, movies = self.sweep, self.sweep.movies
-        if cells is not None:
-            shards = pack(cells)
-            rated = movies.join(shards.movie_ids, "id", "left_semi")
-            sweep = replace(sweep, shards=shards, movies=rated)
-        users = materialise(sweep.model().users)
-        return RatingModel(users, movies.withColumnRenamed("id", "movie_id"), len(self.sigma))
+    def model(self) -> RatingModel:
+        """The dot model that predicts UΣVᵀ."""
+        return self.sweep.model()
 
     def predict_held_out(self, ranks: Sequence[int]) -> DataFrame:
         """Per held-out cell and rank ``k``, the ``prediction`` from the first k components.
@@ -136,41 +143,109 @@ def truncated_svd(
         held_out: True for cells that count as 0, and that ``predict_held_out`` is to score.
         tolerance: Iteration stops when ‖AᵀAv - σ²v‖ is at most this share of σ² for every
             component. The error of σ itself is of the order of its square.
-
-    Raises:
-        ArithmeticError: If the iteration does not settle, as with ratings in the tens of millions.
     """
     shards = pack(cells, held_out)
     if shards.n_movies:
-        sigma, movies = _iterate(shards, rank, tolerance)
+        sigma, movies = _components(shards, rank, tolerance)
     else:
         sigma, movies = np.zeros(rank), cells.sparkSession.createDataFrame([], VECTORS_SCHEMA)
     return Decomposition(sigma, Sweep(shards, MatrixProduct(), movies, rank))
 
 
-def _iterate(shards: Shards, rank: int, tolerance: float) -> tuple[np.ndarray, DataFrame]:
-    """Multiply a random basis by AᵀA until it has settled. Returns σ and the rows of V."""
-    width = min(shards.n_movies, max(2 * rank, rank + MIN_OVERSAMPLING))
-    scattered = hashed_vector("id", width, SEED)
-    basis = checkpoint(spread(shards.movie_ids, "id").withColumn("vector", scattered))
-    for n_passes, shift in enumerate(islice(cycle(SHIFTS), MAX_PASSES), start=1):
-        image = Sweep(shards, MatrixProduct(), basis, width).next_movies()
-        both = image.withColumnRenamed("vector", "image").join(basis.hint("merge"), "id")
-        both = checkpoint(both.select("id", F.concat("vector", "image").alias("vector")))
-        gram = _gram(both)
-        squares, mixes, residuals = _ritz_pairs(gram)
-        noise = NOISE_FLOOR**2 * squares[0]
-        n_unsettled = np.count_nonzero((residuals > np.maximum(tolerance * squares, noise))[:rank])
-        logger.info("After pass %d, %d components have yet to settle", n_passes, n_unsettled)
-        # The random basis is too ill-conditioned for exact vectors, so one pass is never enough.
-        if not n_unsettled and (n_passes > 1 or squares[0] == 0):
-            n_positive = np.count_nonzero(squares[:rank] > noise)
-            sigma = np.pad(np.sqrt(squares[:n_positive]), (0, rank - n_positive))
-            to_vectors = np.pad(mixes[:, :n_positive], ((0, width), (0, rank - n_positive)))
-            return sigma, checkpoint(_times(both, to_vectors))
-        step = _next_basis(gram, squares, mixes, shift)
-        basis, width = checkpoint(_times(both, step)), step.shape[1]
-    raise ArithmeticError(f"The decomposition did not settle in {MAX_PASSES} passes")
+def _components(shards: Shards, rank: int, tolerance: float) -> tuple[np.ndarray, DataFrame]:
+    """σ and the rows of V. Ordinary ratings take one iteration, and each lock one more."""
+    rule = MatrixProduct(math.ldexp(0.5, math.frexp(shards.largest_rating)[1]))
+    squares, found, is_complete = np.empty(0), None, False
+    while not is_complete and len(squares) < shards.n_movies:
+        search = _Iteration(shards, rule, found, squares)
+        more, vectors, is_complete = search.run(rank - len(squares), tolerance)
+        squares, found = np.append(squares, more), checkpoint(_beside(found, vectors))
+    shards.uncache()
+    n_zero = rank - len(squares)
+    padded = found.withColumn("vector", F.concat("vector", F.array_repeat(F.lit(0.0), n_zero)))
+    return np.pad(rule.unit * np.sqrt(squares), (0, n_zero)), padded
+
+
+@dataclass(frozen=True)
+class _Iteration:
+    """Subspace iteration at right angles to the ``locked`` eigenvectors of AᵀA."""
+
+    shards: Shards
+    rule: MatrixProduct
+    locked: DataFrame | None
+    locked_squares: np.ndarray
+
+    def run(self, rank: int, tolerance: float) -> tuple[np.ndarray, DataFrame, bool]:
+        """The next eigenvalues, their vectors, and whether no further positive one is needed."""
+        room = self.shards.n_movies - len(self.locked_squares)
+        width = min(room, max(2 * rank, rank + MIN_OVERSAMPLING))
+        scattered = hashed_vector("id", width, SEED + 2 * len(self.locked_squares))
+        ids = spread(self.shards.movie_ids, "id")
+        basis = both = checkpoint(ids.withColumn("vector", scattered))
+        # An estimate of how far each vector still points out of the subspace that it belongs in.
+        errors = np.full(width, math.sqrt(room))
+        for n_passes, shift in enumerate(cycle(SHIFTS), start=1):
+            before, both = both, self._with_image(basis, width)
+            discard(before)
+            gram = _gram(both)
+            squares, mixes, residuals = _ritz_pairs(gram)
+            to_vectors, top = np.pad(mixes, ((0, width), (0, 0))), squares[0]
+            zero = ZERO_SHARE**2 * self.locked_squares.max(initial=0)
+            if top <= zero:
+                return squares[:0], _times(both, to_vectors[:, :0]), True
+            logger.info("Finished pass %d, with %d locked", n_passes, len(self.locked_squares))
+
+            n_wanted = min(rank, room)
+            if np.count_nonzero(squares > max(TRUSTED_SHARE**2 * top, zero)) >= n_wanted:
+                allowed = np.maximum(tolerance * squares, math.sqrt(zero * top))
+                # The random basis is too ill-conditioned for exact vectors, so it never suffices.
+                if n_passes > 1 and not (residuals > allowed)[:n_wanted].any():
+                    return squares[:n_wanted], _times(both, to_vectors[:, :n_wanted]), True
+            else:
+                n_towering = np.count_nonzero(squares > max(LOCKED_SHARE**2 * top, zero))
+                if errors[n_towering - 1] < np.finfo(float).eps:
+                    return squares[:n_towering], _times(both, to_vectors[:, :n_towering]), False
+
+            # Once the basis holds every direction that is not lost, there is nothing left to damp.
+            holds_all = squares[-1] <= LOST_SHARE**2 * top or len(squares) < len(errors)
+            step = _next_basis(gram, squares, mixes, 0 if holds_all else shift)
+            basis, width = _times(both, step), step.shape[1]
+            errors[:width] *= (LOST_SHARE**2 * top if holds_all else squares[-1]) / squares[:width]
+
+    def _with_image(self, basis: DataFrame, width: int) -> DataFrame:
+        """The checkpointed rows of [X, AᵀAX].
+
+        Columns are multiplied in slices that a task can hold for all movies, so that each number
+        travels to a partition once, and comes back as one sum.
+        """
+        basis, per_slice = self._unlocked(basis), self.shards.width_per_task
+        both, sweeps = basis, []
+        for first in range(0, width, per_slice):
+            n_columns = min(per_slice, width - first)
+            columns = basis.withColumn("vector", F.slice("vector", first + 1, n_columns))
+            sweeps.append(Sweep(self.shards, self.rule, columns, n_columns))
+            both = _beside(both, self._unlocked(sweeps[-1].next_movies()))
+        both = checkpoint(both)
+        for sweep in sweeps:
+            sweep.release()
+        return both
+
+    def _unlocked(self, vectors: DataFrame) -> DataFrame:
+        """The columns of ``vectors`` without their parts along the locked ones."""
+        if self.locked is None:
+            return vectors
+        both, n_locked = checkpoint(_beside(self.locked, vectors)), len(self.locked_squares)
+        gram = _gram(both)[:n_locked]
+        along = np.linalg.solve(gram[:, :n_locked], gram[:, n_locked:])
+        return _times(both, np.vstack([-along, np.eye(along.shape[1])]))
+
+
+def _beside(left: DataFrame | None, right: DataFrame) -> DataFrame:
+    """The matrix with the columns of ``left``, if there is one, and then those of ``right``."""
+    if left is None:
+        return right
+    both = right.withColumnRenamed("vector", "more").join(left.hint("merge"), "id")
+    return both.select("id", F.concat("vector", "more").alias("vector"))
 
 
 def _ritz_pairs(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -194,7 +269,7 @@ def _next_basis(
 
     Directions that AᵀA takes to nothing are dropped.
     """
-    mixes = mixes[:, squares > NOISE_FLOOR**2 * squares[0]]
+    mixes = mixes[:, squares > LOST_SHARE**2 * squares[0]]
     step = np.vstack([-shift * squares[-1] * mixes, mixes])
     lengths = np.sqrt(np.abs((step * (gram @ step)).sum(axis=0)))
     return step / np.maximum(lengths, (1 - shift) * squares[: len(lengths)])

@@ -5,21 +5,22 @@ highest train rating, or 0.
 """
 
 from collections.abc import Sequence
-from dataclasses import replace
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingspark.cluster import materialise
+from ratingspark.cluster import materialise, side_by_side
 from ratingspark.models import svd
+from ratingspark.models.model import RatingModel
 from ratingspark.models.recommend import label_predictions, recommend
-from ratingspark.models.storage import save_model
+from ratingspark.models.storage import has_model, model_notes
 from ratingspark.operators.metrics import masked_rmse
-from ratingspark.operators.ratings import PAIR, SIDES, distinct_values, of_users
+from ratingspark.operators.ratings import PAIR, SIDES, distinct_values
 from ratingspark.operators.splits import matrix_cells, rows_of
 from ratingspark.sources.store import Store
-from ratingspark.sources.tables import Source, read_table, read_tables
+from ratingspark.sources.tables import Source, fingerprint, read_table, read_tables
 
 RANK = 200
 # The ranks whose hold-out errors are compared.
@@ -33,8 +34,7 @@ def truncated_svd(
     ratings, store = read_table(spark, source, "ratings"), Store(spark, out_dir)
     train = _train_cells(ratings)
     found = svd.truncated_svd(train, min(rank, _highest_rank(ratings)))
-    values = pa.table([range(1, len(found.sigma) + 1), found.sigma], ["component", "sigma"])
-    tables = {"singular_values": spark.createDataFrame(values, "component int, sigma double")}
+    tables = {"singular_values": _singular_values(spark, found)}
     for side in SIDES:
         untrained = _without_cells(ratings, train, f"{side}_id")
         tables[f"{side}_vectors"] = found.singular_vectors(side, untrained)
@@ -63,18 +63,77 @@ def svd_recommendations(
 ) -> DataFrame:
     """Give each requested user their ten highest cells of the reconstruction, seen or not.
 
-    The vectors of those users and of all movies are saved as a model beside the lists. Requested
-    users without a train rating cannot be served, and go to ``unserved_users``.
+    The factors are saved beside the lists. A later request in the same folder is served from them,
+    unless the ratings have changed or it asks for a higher rank. Requested users without a train
+    rating cannot be served, and go to ``unserved_users``.
     """
     ratings, movies, requests = read_tables(spark, source, "ratings", "movies", "requests")
-    train, store = _train_cells(ratings), Store(spark, out_dir)
-    requested = materialise(of_users(train, requests))
-    model = svd.truncated_svd(train, rank).model(requested)
-    columns = svd.with_zero_vectors(model.movies, _without_cells(ratings, train, "movie_id"), rank)
-    unserved = _without_cells(requests, requested, "user_id")
-    model = save_model(store, replace(model, movies=columns), unserved_users=unserved)
-    lists = recommend(model.for_movies(movies))
-    return store.publish("recommendations", label_predictions(lists, movies, "title", "genres"))
+    store, content = Store(spark, out_dir), fingerprint(ratings)
+    if store.notes.get("ratings") != content or store.notes["model"]["rank"] < rank:
+        save_factors(store, ratings, rank, content)
+    lists, unserved = serve_factors(store, requests, movies, rank)
+    store.commit({"recommendations": lists, "unserved_users": unserved})
+    return store.read("recommendations")
+
+
+def serve_saved_svd(
+    spark: SparkSession,
+    source: Source,
+    out_dir: str | None = None,
+    model_dir: str | None = None,
+    ranks: Sequence[int] = (20, RANK),
+) -> DataFrame:
+    """Give each requested user ten movies from saved factors, once for each number of components.
+
+    The factors are those in ``model_dir``, or else those in the output folder, which only a first
+    run has to compute. Each serving loads them anew, and writes to the subfolder ``k<components>``.
+    """
+    movies, requests = read_tables(spark, source, "movies", "requests")
+    store = Store(spark, out_dir)
+    if not model_dir and not has_model(store):
+        save_factors(store, read_table(spark, source, "ratings"), max(RANK, *ranks))
+
+    def serve(k: int) -> DataFrame:
+        factors, serving = Store(spark, model_dir or store.path), store.child(f"k{k}")
+        lists, unserved = serve_factors(factors, requests, movies, k)
+        serving.commit({"recommendations": lists.drop("genres"), "unserved_users": unserved})
+        return serving.read("recommendations").select(F.lit(k).alias("k"), "*")
+
+    servings = side_by_side(spark, *(partial(serve, k) for k in sorted(set(ranks))))
+    return reduce(DataFrame.union, servings)
+
+
+def save_factors(store: Store, ratings: DataFrame, rank: int, content: str | None = None) -> None:
+    """Factorise the training matrix, and save σ and the dot model UΣ, V over all ids of the log.
+
+    Ids without a train rating get zeros. ``content`` is noted as the name of these ratings.
+    """
+    train = _train_cells(ratings)
+    found = svd.truncated_svd(train, rank)
+    model, tables = found.model(), {"singular_values": _singular_values(store.spark, found)}
+    for side, vectors in zip(SIDES, (model.users, model.movies)):
+        trained = vectors.withColumn("is_trained", F.lit(True))
+        others = _without_cells(ratings, train, f"{side}_id").withColumn("is_trained", F.lit(False))
+        tables[f"{side}s"] = svd.with_zero_vectors(trained, others, rank)
+    store.commit(tables, notes=model_notes(model) | {"ratings": content})
+    found.sweep.release()
+
+
+def serve_factors(
+    factors: Store, users: DataFrame, movies: DataFrame, k: int
+) -> tuple[DataFrame, DataFrame]:
+    """The lists of ``users`` from ``k`` saved components, and the users who have no train row."""
+    trained, vectors = factors.read("users").where("is_trained"), factors.read("movies")
+    rank = factors.notes["model"]["rank"]
+    model = RatingModel(trained["user_id", "vector"], vectors["movie_id", "vector"], rank)
+    lists = recommend(model.for_users(users).for_movies(movies).truncated(k))
+    titled = label_predictions(lists, movies, "title", "genres")
+    return titled, _without_cells(users, trained, "user_id")
+
+
+def _singular_values(spark: SparkSession, found: svd.Decomposition) -> DataFrame:
+    values = pa.table([range(1, len(found.sigma) + 1), found.sigma], ["component", "sigma"])
+    return spark.createDataFrame(values, "component int, sigma double").coalesce(1)
 
 
 def _train_cells(ratings: DataFrame) -> DataFrame:

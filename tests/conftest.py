@@ -1,8 +1,6 @@
 """The Spark session and the sets of input tables that the tests share."""
 
 import json
-import os
-from pathlib import Path
 
 import pytest
 from hypothesis import HealthCheck, settings
@@ -10,7 +8,7 @@ from hypothesis import HealthCheck, settings
 from ratingspark.cluster import session_builder
 from ratingspark.sources.folders import Location
 from tests.support import awkward as awkward_rows
-from tests.support.dataset import Dataset
+from tests.support.dataset import Dataset, sample_folder
 
 settings.register_profile(
     "repeatable", derandomize=True, deadline=None, suppress_health_check=[HealthCheck.too_slow]
@@ -72,7 +70,7 @@ def dataset(request) -> Dataset:
     """Each set of tables in turn."""
     if request.param in ("awkward", "empty"):
         return request.getfixturevalue(request.param)
-    return Dataset(Path(os.environ["TEST_DATA_DIR"]) / request.param)
+    return Dataset(sample_folder(request.param))
 
 
 @pytest.fixture

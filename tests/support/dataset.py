@@ -1,5 +1,6 @@
 """A folder of input tables, as the jobs and as DuckDB see it."""
 
+import os
 from collections.abc import Mapping, Sequence
 from importlib import resources
 from pathlib import Path
@@ -8,6 +9,7 @@ import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 _ID, _TEXT, _TIME, _NUMBERS = pa.int64(), pa.string(), pa.timestamp("us"), pa.list_(pa.float64())
 _LOG = {"user_id": _ID, "movie_id": _ID, "rating": pa.float64(), "rated_at": _TIME}
@@ -38,6 +40,13 @@ COLUMNS = {
 }
 
 
+def sample_folder(name: str) -> Path:
+    """One set of sample tables, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"]) / name
+
+
 def reference_sql(job) -> str:
     """The SQL kept beside a job that states the job's result."""
     package = job.__module__.rpartition(".")[0]
