@@ -1,7 +1,6 @@
 """Personal lists of movies, from models and from leaderboards."""
 
 from collections.abc import Iterator, Sequence
-from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -18,13 +17,15 @@ from ratingspark.models.model import RatingModel
 from ratingspark.operators.picks import leaderboard_picks
 from ratingspark.operators.ranking import first_per_group
 from ratingspark.operators.ratings import PAIR, distinct_pairs, distinct_values, of_users
-from ratingspark.operators.retrieval import Search, best_matches, broadcast_block, with_seen
+from ratingspark.operators.retrieval import (
+    PrunedSearch,
+    Search,
+    best_matches,
+    broadcast_block,
+    with_seen,
+)
 from ratingspark.operators.skew import label_lists
 
-PILOT_USERS = 2000
-# The pilot group grows until at most this share of its listed movies was listed only once.
-MAX_NOVELTY = 0.01
-
 _RERANKED_SCHEMA = (
     "user_id bigint, rank int, movie_id bigint, dot_prediction double, mlp_prediction double"
 )
@@ -58,23 +59,15 @@ def recommend_with_fallback(
     ).union(unknown.selectExpr("user_id", "rank", "movie_id", "'leaderboard'", "weighted_score"))
 
 
-def approx_recommend(model: RatingModel, n: int = 10, n_pilots: int = PILOT_USERS) -> DataFrame:
-    """Nearly the best ``n`` movies per user, scoring only those that win for somebody.
+def approx_recommend(model: RatingModel, n: int = 10) -> DataFrame:
+    """The best ``n`` movies per user of a dot model, skipping those too short to reach the list.
 
-    A random pilot group is scored exactly, and everybody is then scored against the movies on the
-    pilots' lists. The share of list entries whose movie was listed only once estimates how often
-    a new user would need a movie outside that pool (Good, 1953). The pilot group grows until that
-    share is small, and in the worst case becomes all users.
+    Of movies that tie for the last place, any may be listed.
     """
-    n_users = model.users.count()
-    while n_pilots < n_users:
-        pilots = model.users.where(F.pmod(F.xxhash64("user_id"), n_users) < n_pilots)
-        pool = materialise(recommend(replace(model, users=pilots), n).groupBy("movie_id").count())
-        listed_once, listed = pool.agg(F.count_if(F.col("count") == 1), F.sum("count")).first()
-        if listed and listed_once <= MAX_NOVELTY * listed:
-            return recommend(model.for_movies(pool), n)
-        n_pilots *= 4
-    return recommend(model, n)
+    if model.layers:
+        raise ValueError("Only the scores of a dot model are bounded by the lengths of its vectors")
+    matches = best_matches(model.users, model.movies, PrunedSearch(n, model.rank))
+    return matches.withColumnRenamed("score", "prediction")
 
 
 def similar_movies(model: RatingModel, n: int = 10) -> DataFrame:

@@ -26,6 +26,7 @@ from ratingspark.operators.skew import repeat_rows, spread
 # The most vector entries in a block of movies or a shard of users: 32 MB of doubles.
 MAX_BLOCK_NUMBERS = 4_000_000
 SCORES_PER_SLAB = 1 << 19
+MOVIES_PER_STRIPE = 128
 
 MATCHES_SCHEMA = "user_id bigint, rank int, movie_id bigint, score double"
 
@@ -89,6 +90,39 @@ class Search:
         )
 
 
+class PrunedSearch(Search):
+    """A search by dot product that scores the longest movie vectors first, and stops early.
+
+    No score exceeds the product of its vectors' lengths, so a user is done once that bound has
+    fallen to the last score on their list. Only a movie that at best ties with it can be missed.
+    """
+
+    def winners(self, users: pa.RecordBatch, block: pa.Table) -> Winners:
+        if "seen" in users.schema.names:
+            raise ValueError("A pruned search cannot leave out seen movies")
+        vectors, movies = to_matrix(users["vector"]), to_matrix(block["vector"], self.width)
+        reaches, lengths = np.linalg.norm(vectors, axis=1), np.linalg.norm(movies, axis=1)
+        longest_first = np.argsort(-lengths, kind="stable")
+        best, listed = np.full((len(users), self.n), -np.inf), np.full((len(users), self.n), -1)
+        searching = np.arange(len(users))
+        for start in range(0, len(movies), MOVIES_PER_STRIPE):
+            stripe = longest_first[start : start + MOVIES_PER_STRIPE]
+            searching = searching[best[searching, -1] < reaches[searching] * lengths[stripe[0]]]
+            if not len(searching):
+                break
+            scores = np.hstack([best[searching], vectors[searching] @ movies[stripe].T])
+            columns = np.hstack([listed[searching], np.tile(stripe, (len(searching), 1))])
+            rows, picked, ranks = best_per_row(scores, self.n)
+            best[searching[rows], ranks - 1] = scores[rows, picked]
+            listed[searching[rows], ranks - 1] = columns[rows, picked]
+        # The lists are scored again pair by pair, so that equal vectors tie exactly.
+        rows, places = np.nonzero(listed >= 0)
+        columns = listed[rows, places]
+        scores = (vectors[rows] * movies[columns]).sum(axis=1)
+        order = np.lexsort((columns, -scores, rows))
+        return Winners(rows, columns[order], (places + 1).astype(np.int32), scores[order])
+
+
 def best_matches(
     users: DataFrame, movies: DataFrame, search: Search, seen: DataFrame | None = None
 ) -> DataFrame:

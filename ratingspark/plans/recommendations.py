@@ -1,4 +1,7 @@
-"""Jobs that turn the saved models and the leaderboards into lists of movies."""
+"""Jobs that turn the saved models and the leaderboards into lists of movies.
+
+A job uses a model of the input tables, unless ``model_dir`` names the output of a training job.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,7 +10,7 @@ from ratingspark.cluster import materialise
 from ratingspark.functions.scores import TIE_DIGITS
 from ratingspark.models import recommend
 from ratingspark.models.model import RatingModel
-from ratingspark.models.storage import ModelKind, imported_model
+from ratingspark.models.storage import ModelKind, chosen_model, without_users
 from ratingspark.operators import picks
 from ratingspark.operators.leaderboards import movie_scores
 from ratingspark.operators.metrics import hit_rates
@@ -17,46 +20,58 @@ from ratingspark.sources.tables import Source, read_table, read_tables
 
 
 def recommend_all_users(
-    spark: SparkSession, source: Source, out_dir: str | None = None
+    spark: SparkSession, source: Source, out_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Publish the ten best unseen movies of every user that the saved dot model knows."""
     ratings, movies = read_tables(spark, source, "ratings", "movies")
-    lists = recommend.recommend(_catalogued_model(spark, source, "dot"), seen=ratings)
+    lists = recommend.recommend(_catalogued_model(spark, source, "dot", model_dir), seen=ratings)
     titled = recommend.label_predictions(lists, movies, "title")
     return Store(spark, out_dir).publish("recommendations", titled)
 
 
-def approx_recommend_all_users(spark: SparkSession, source: Source) -> DataFrame:
-    """Find nearly the ten best movies of every user, scoring only movies that win for someone."""
-    return recommend.approx_recommend(_catalogued_model(spark, source, "dot"))
+def approx_recommend_all_users(
+    spark: SparkSession, source: Source, model_dir: str | None = None
+) -> DataFrame:
+    """Find the ten best movies of every user, without scoring those that cannot win."""
+    return recommend.approx_recommend(_catalogued_model(spark, source, "dot", model_dir))
 
 
-def recommend_mlp(spark: SparkSession, source: Source) -> DataFrame:
+def recommend_mlp(spark: SparkSession, source: Source, model_dir: str | None = None) -> DataFrame:
     """Give each requested user the ten movies that the saved neural model rates highest."""
     requests, movies = read_tables(spark, source, "requests", "movies")
-    lists = recommend.recommend(_catalogued_model(spark, source, "mlp").for_users(requests))
+    model = _catalogued_model(spark, source, "mlp", model_dir)
+    lists = recommend.recommend(model.for_users(requests))
     return recommend.label_predictions(lists, movies, "title", "genres")
 
 
-def retrieve_and_rerank(spark: SparkSession, source: Source) -> DataFrame:
+def retrieve_and_rerank(
+    spark: SparkSession,
+    source: Source,
+    model_dir: str | None = None,
+    reranker_dir: str | None = None,
+) -> DataFrame:
     """Shortlist 100 unseen movies per user with the dot model, and let the network choose ten."""
     return recommend.retrieve_and_rerank(
-        _catalogued_model(spark, source, "dot"),
-        imported_model(spark, source, "mlp"),
+        _catalogued_model(spark, source, "dot", model_dir),
+        chosen_model(spark, source, "mlp", reranker_dir),
         read_table(spark, source, "ratings"),
     )
 
 
-def recommend_with_fallback(spark: SparkSession, source: Source) -> DataFrame:
+def recommend_with_fallback(
+    spark: SparkSession, source: Source, model_dir: str | None = None
+) -> DataFrame:
     """Serve every requested user, from the leaderboard if the dot model does not know them."""
     requests, ratings, movies = read_tables(spark, source, "requests", "ratings", "movies")
-    model, scores = _catalogued_model(spark, source, "dot"), movie_scores(ratings, movies)
+    model = _catalogued_model(spark, source, "dot", model_dir)
+    scores = movie_scores(ratings, movies)
     return recommend.recommend_with_fallback(model, scores, requests, ratings)
 
 
-def similar_movies(spark: SparkSession, source: Source) -> DataFrame:
+def similar_movies(spark: SparkSession, source: Source, model_dir: str | None = None) -> DataFrame:
     """Find each movie's ten nearest neighbours in the saved dot model."""
-    return recommend.similar_movies(_catalogued_model(spark, source, "dot"))
+    model = _catalogued_model(spark, without_users(spark, source), "dot", model_dir)
+    return recommend.similar_movies(model)
 
 
 def favourite_genre_picks(spark: SparkSession, source: Source) -> DataFrame:
@@ -65,10 +80,12 @@ def favourite_genre_picks(spark: SparkSession, source: Source) -> DataFrame:
     return picks.favourite_genre_picks(ratings, movies, movie_scores(ratings, movies))
 
 
-def top_ten_hit_rates(spark: SparkSession, source: Source) -> DataFrame:
+def top_ten_hit_rates(
+    spark: SparkSession, source: Source, model_dir: str | None = None
+) -> DataFrame:
     """Test the dot model's lists and the leaderboard against what users watched next."""
     ratings, later, movies = read_tables(spark, source, "ratings", "new_ratings", "movies")
-    model, n = _catalogued_model(spark, source, "dot"), 10
+    model, n = _catalogued_model(spark, source, "dot", model_dir), 10
     watched = distinct_pairs(in_catalogue(later.select(*PAIR), movies))
     watched = materialise(watched.join(model.users, "user_id", "left_semi"))
     seen = materialise(distinct_pairs(of_users(ratings.select(*PAIR), watched)))
@@ -82,5 +99,8 @@ def top_ten_hit_rates(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _catalogued_model(spark: SparkSession, source: Source, kind: ModelKind) -> RatingModel:
-    return imported_model(spark, source, kind).for_movies(read_table(spark, source, "movies"))
+def _catalogued_model(
+    spark: SparkSession, source: Source, kind: ModelKind, model_dir: str | None
+) -> RatingModel:
+    model = chosen_model(spark, source, kind, model_dir)
+    return model.for_movies(read_table(spark, source, "movies"))

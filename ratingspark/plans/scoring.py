@@ -1,11 +1,16 @@
-"""Jobs that predict ratings with the saved models and measure their errors."""
+"""Jobs that predict ratings with the saved models and measure their errors.
+
+A job uses a model of the input tables, unless ``model_dir`` names the output of a training job.
+"""
+
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingspark.cluster import materialise
 from ratingspark.functions.scores import round_half_even
-from ratingspark.models.storage import ModelKind, imported_model
+from ratingspark.models.storage import ModelKind, chosen_model
 from ratingspark.operators import baselines
 from ratingspark.operators.genres import movie_genres
 from ratingspark.operators.metrics import add_error_totals, error_metrics, error_totals
@@ -14,30 +19,35 @@ from ratingspark.operators.splits import rows_of, train_test_split
 from ratingspark.sources.tables import Source, read_table
 
 
-def predict_dot(spark: SparkSession, source: Source) -> DataFrame:
+def predict_dot(spark: SparkSession, source: Source, model_dir: str | None = None) -> DataFrame:
     """Predict every pair in the log with the saved dot model."""
-    return _predict_pairs(spark, source, "dot")
+    return _predict_pairs(spark, source, "dot", model_dir)
 
 
-def predict_mlp(spark: SparkSession, source: Source) -> DataFrame:
+def predict_mlp(spark: SparkSession, source: Source, model_dir: str | None = None) -> DataFrame:
     """Predict every pair in the log with the saved neural model."""
-    return _predict_pairs(spark, source, "mlp")
+    return _predict_pairs(spark, source, "mlp", model_dir)
 
 
-def saved_model_metrics(spark: SparkSession, source: Source) -> DataFrame:
-    """Measure both saved models on the held-out ratings, with predictions rounded to stars."""
+def saved_model_metrics(
+    spark: SparkSession, source: Source, model_dir: str | None = None
+) -> DataFrame:
+    """Measure the saved models on the held-out ratings, with predictions rounded to stars."""
     test = materialise(rows_of(train_test_split(_complete_ratings(spark, source)), "test"))
 
-    def measured(kind: str) -> DataFrame:
-        errors = error_metrics(imported_model(spark, source, kind).predict(test))
-        return errors.select(F.lit(kind).alias("model"), "*")
+    def measured(kind: ModelKind) -> DataFrame:
+        model = chosen_model(spark, source, kind, model_dir)
+        name = F.lit("mlp" if model.layers else "dot").alias("model")
+        return error_metrics(model.predict(test)).select(name, "*")
 
-    return measured("dot").union(measured("mlp"))
+    return reduce(DataFrame.union, map(measured, ["dot"] if model_dir else ["dot", "mlp"]))
 
 
-def model_error_by_genre(spark: SparkSession, source: Source) -> DataFrame:
+def model_error_by_genre(
+    spark: SparkSession, source: Source, model_dir: str | None = None
+) -> DataFrame:
     """Show in which genres the saved dot model errs most, or cannot predict at all."""
-    scored = imported_model(spark, source, "dot").predict(_complete_ratings(spark, source))
+    scored = chosen_model(spark, source, "dot", model_dir).predict(_complete_ratings(spark, source))
     genres = movie_genres(read_table(spark, source, "movies"))
     errors = add_error_totals(error_totals(scored, "movie_id").join(genres, "movie_id"), "genre")
     return errors.select("genre", "n_scored", "n_skipped", "mae", "rmse")
@@ -52,7 +62,10 @@ def _complete_ratings(spark: SparkSession, source: Source) -> DataFrame:
     return project_ratings(complete_ratings(read_table(spark, source, "ratings")))
 
 
-def _predict_pairs(spark: SparkSession, source: Source, kind: ModelKind) -> DataFrame:
-    model, ratings = imported_model(spark, source, kind), read_table(spark, source, "ratings")
+def _predict_pairs(
+    spark: SparkSession, source: Source, kind: ModelKind, model_dir: str | None
+) -> DataFrame:
+    model = chosen_model(spark, source, kind, model_dir)
+    ratings = read_table(spark, source, "ratings")
     scored = model.predict(distinct_pairs(ratings), skewed_like=ratings)
     return scored.withColumn("rounded_prediction", round_half_even("prediction").try_cast("bigint"))

@@ -9,29 +9,42 @@ from pyspark.sql import functions as F
 
 from ratingspark.cluster import materialise
 from ratingspark.models import fitting, least_squares
-from ratingspark.models.model import EPOCHS
+from ratingspark.models.model import EPOCHS, RANK
 from ratingspark.models.recommend import label_predictions, recommend
 from ratingspark.models.resumable import ResumableTraining
 from ratingspark.models.shards import pack
-from ratingspark.models.storage import has_model, imported_model, load_or_fit, save_model
+from ratingspark.models.storage import (
+    chosen_model,
+    has_model,
+    imported_model,
+    load_or_fit,
+    save_model,
+    without_users,
+)
 from ratingspark.operators.ratings import complete_ratings, project_ratings
 from ratingspark.sources.store import Append, Store
 from ratingspark.sources.tables import Source, read_table, read_tables
 
 
 def fit_penalised_factors(
-    spark: SparkSession, source: Source, out_dir: str | None = None
+    spark: SparkSession, source: Source, out_dir: str | None = None, rank: int = RANK
 ) -> DataFrame:
     """Fit the dot model to all ratings until it has settled, and return its vectors."""
     shards = pack(read_table(spark, source, "ratings"))
-    model = save_model(Store(spark, out_dir), least_squares.fit_until_settled(shards))
+    model = save_model(Store(spark, out_dir), least_squares.fit_until_settled(shards, rank))
     return model.vectors().withColumnRenamed("vector", "factors")
 
 
-def fit_mlp_model(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
+def fit_mlp_model(
+    spark: SparkSession,
+    source: Source,
+    out_dir: str | None = None,
+    rank: int = RANK,
+    n_epochs: int = EPOCHS,
+) -> DataFrame:
     """Fit the neural model to all ratings, and return its vectors, weights and biases."""
-    store = Store(spark, out_dir)
-    model = save_model(store, fitting.fit_mlp_model(read_table(spark, source, "ratings")))
+    ratings, store = read_table(spark, source, "ratings"), Store(spark, out_dir)
+    model = save_model(store, fitting.fit_mlp_model(ratings, rank, n_epochs=n_epochs))
     vectors = model.vectors().toDF("kind", "entity_id", "numbers")
     each_part = "stack(2, 'weights', layer_no, weights, 'bias', layer_no, bias)"
     return vectors.union(store.read("layers").selectExpr(each_part))
@@ -62,14 +75,15 @@ def resume_training(
     source: Source,
     out_dir: str | None = None,
     stops: Sequence[int] = (4, EPOCHS),
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Train the saved dot model further on old and new ratings, in sittings that can be resumed.
 
     Each sitting starts from what the output folder holds and ends after the epoch named in
     ``stops``. The result is saved there as a new model, and the input model is only read.
     """
-    shards, saved = pack(_all_ratings(spark, source)), imported_model(spark, source, "dot")
-    store = Store(spark, out_dir)
+    saved = chosen_model(spark, without_users(spark, source), "dot", model_dir)
+    shards, store = pack(_all_ratings(spark, source)), Store(spark, out_dir)
 
     def sitting() -> ResumableTraining:
         return ResumableTraining(store.child("epochs"), shards, saved)
@@ -80,16 +94,22 @@ def resume_training(
     return vectors.select("side", "entity_id", F.posexplode("vector").alias("dim", "weight"))
 
 
-def fold_in_new_users(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
+def fold_in_new_users(
+    spark: SparkSession, source: Source, out_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Give vectors to the users that the saved dot model lacks, and save the extended model."""
-    saved = imported_model(spark, source, "dot")
+    saved = chosen_model(spark, source, "dot", model_dir)
     added = materialise(least_squares.fold_in(saved, _all_ratings(spark, source)))
     save_model(Store(spark, out_dir), replace(saved, users=saved.users.union(added)))
     return added.select("user_id", F.posexplode("vector").alias("dim", "weight"))
 
 
 def retrain_and_recommend(
-    spark: SparkSession, source: Source, out_dir: str | None = None
+    spark: SparkSession,
+    source: Source,
+    out_dir: str | None = None,
+    rank: int = RANK,
+    n_epochs: int = EPOCHS,
 ) -> DataFrame:
     """Retrain the dot model on old and new ratings, and publish ten unseen movies for every user.
 
@@ -97,7 +117,7 @@ def retrain_and_recommend(
     """
     ratings, movies = _all_ratings(spark, source), read_table(spark, source, "movies")
     store = Store(spark, out_dir)
-    model = save_model(store, fitting.fit_dot_model(ratings))
+    model = save_model(store, fitting.fit_dot_model(ratings, rank, n_epochs))
     lists = recommend(model.covering_users(ratings).for_movies(movies), seen=ratings)
     return store.publish("recommendations", label_predictions(lists, movies, "title"))
 

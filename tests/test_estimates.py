@@ -5,7 +5,7 @@ import pytest
 
 from ratingspark.models import recommend
 from ratingspark.models.storage import imported_model
-from ratingspark.operators import overlaps
+from ratingspark.operators import overlaps, retrieval
 from ratingspark.plans import cowatch, genres, profiles, recommendations
 from ratingspark.sources.tables import read_tables
 from tests.support import brute_force
@@ -97,7 +97,7 @@ def test_cowatch_shares(spark, dataset):
 
 
 def test_cowatch_shares_of_audiences_larger_than_the_sample(spark, tmp_path):
-    watches = np.random.default_rng(1).random((3 * overlaps.AUDIENCE_SAMPLE, 14))
+    watches = np.random.default_rng(1).random((3 * overlaps.audience_sample(2), 14))
     ratings = [(*pair, None, None) for pair in np.argwhere(watches < np.linspace(0.1, 0.9, 14))]
     tables = Dataset.write(tmp_path, {"ratings": ratings, "movies": [(i,) for i in range(14)]})
     assert_shares_are_close(cowatch.approx_also_watched(spark, tables.folder), tables)
@@ -107,7 +107,7 @@ def test_seed_whose_sample_misses_its_few_partners_is_counted_exactly(spark, tmp
     ratings = [(user, 0) for user in range(2000)] + [(user, user) for user in range(1, 6)]
     tables = Dataset.write(tmp_path, {"ratings": ratings, "movies": [(i,) for i in range(6)]})
     log, movies = read_tables(spark, tables.folder, "ratings", "movies")
-    lists = overlaps.approx_also_watched(log, movies, min_audience=30, sample_size=20)
+    lists = overlaps.approx_also_watched(log, movies, min_audience=30, max_error=45)
     assert sorted(lists.collect()) == [(0, movie, 2000, movie, 0.05) for movie in range(1, 6)]
 
 
@@ -117,13 +117,14 @@ def test_nearly_best_lists(spark, dataset):
     assert (hits >= 5).sum() >= 0.98 * len(hits)
 
 
-@pytest.mark.parametrize("n_pilots", [5, 200])
-def test_pilot_group_grows_when_tastes_are_diverse(spark, tmp_path, n_pilots):
-    vectors = np.random.default_rng(2).normal(size=(3400, 5))
-    rows = [(key, list(vector / np.linalg.norm(vector))) for key, vector in enumerate(vectors)]
+@pytest.mark.parametrize("block_numbers", [1200, 10**6])
+def test_any_movie_can_win_however_diverse_tastes_are(spark, tmp_path, monkeypatch, block_numbers):
+    monkeypatch.setattr(retrieval, "MAX_BLOCK_NUMBERS", block_numbers)
+    monkeypatch.setattr(retrieval, "MOVIES_PER_STRIPE", 7)
+    rows = list(enumerate(np.random.default_rng(2).normal(size=(3400, 5)).tolist()))
     catalogue = [(key,) for key, _ in rows[:400]]
     tables = Dataset.write(
         tmp_path, {"movies": catalogue, "movie_vectors": rows[:400], "user_vectors": rows[400:]}
     )
     model = imported_model(spark, tables.folder, "dot")
-    assert hits_per_user(recommend.approx_recommend(model, n_pilots=n_pilots), tables).mean() > 9.5
+    assert (hits_per_user(recommend.approx_recommend(model), tables) == 10).all()
