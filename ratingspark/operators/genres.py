@@ -3,18 +3,15 @@
 import hashlib
 import re
 from collections.abc import Sequence
-from itertools import batched
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratingspark.cluster import materialise
 from ratingspark.functions.genres import GenreMatch, each_genre, has_genre
 from ratingspark.operators.ratings import PAIR, project_ratings
 from ratingspark.operators.skew import lookup
 
-# The most genre columns in one table of flags, and in all such tables together.
-MAX_FLAG_COLUMNS = 500
-MAX_FLAGS = 100_000
 # Sketches of 2**14 registers count distinct users with a standard error below 1%.
 SKETCH_LOG_SIZE = 14
 
@@ -29,23 +26,29 @@ def filter_by_genre(movies: DataFrame, genre: str, match: GenreMatch = "substrin
     return movies.where(has_genre("genres", genre, match))
 
 
-def movie_genres(movies: DataFrame, match: GenreMatch = "token") -> DataFrame:
-    """One ``(movie_id, genre)`` row for each movie and each name of the vocabulary it matches."""
+def movie_genres(
+    movies: DataFrame, match: GenreMatch = "token", among: DataFrame | None = None
+) -> DataFrame:
+    """One ``(movie_id, genre)`` row for each movie and each name of the vocabulary it matches.
+
+    For a substring match, ``among`` may hold the distinct names to look for instead.
+    """
     named = movies.select("movie_id", each_genre())
     if match == "token":
         return named
-    inside = _names_inside_names(genre_names(movies))
+    vocabulary = genre_names(movies)
+    inside = materialise(_names_inside_names(vocabulary, vocabulary if among is None else among))
     by_name = lookup(named.withColumnRenamed("genre", "name"), inside, "name")
     return by_name.select("movie_id", "genre").distinct()
 
 
-def _names_inside_names(vocabulary: DataFrame) -> DataFrame:
-    """Each ``name`` with every ``genre`` that it contains, itself included.
+def _names_inside_names(vocabulary: DataFrame, sought: DataFrame) -> DataFrame:
+    """Each ``name`` of the vocabulary with every ``genre`` of ``sought`` that it contains.
 
-    A name's substrings are looked up in the vocabulary, trying only the lengths that occur there.
+    A name's substrings are looked up in ``sought``, trying only the lengths that occur there.
     That is an equi-join, where testing each name against every other would be quadratic.
     """
-    lengths = vocabulary.agg(F.collect_set(F.length("genre"))).scalar()
+    lengths = sought.agg(F.collect_set(F.length("genre"))).scalar()
     starts = F.sequence(F.lit(1), F.length("name") - F.col("length") + 1)
     return (
         vocabulary.select(F.col("genre").alias("name"), lengths.alias("lengths"))
@@ -54,7 +57,7 @@ def _names_inside_names(vocabulary: DataFrame) -> DataFrame:
         .withColumn("start", F.explode(starts))
         .select("name", F.substr("name", "start", "length").alias("genre"))
         .distinct()
-        .join(vocabulary, "genre", "left_semi")
+        .join(sought, "genre", "left_semi")
     )
 
 
@@ -65,16 +68,16 @@ def genre_vocabulary(movies: DataFrame) -> DataFrame:
     return named.join(flagged.agg(F.count("*").alias("n_flagged")), "genre")
 
 
-def vocabulary_pages(movies: DataFrame) -> list[tuple[str, ...]]:
-    """The sorted vocabulary, in pages that each fit into the columns of one table.
+def sorted_genres(movies: DataFrame) -> list[str]:
+    """The vocabulary in order, to name columns by. It is as large as the schema that it makes."""
+    return sorted(row.genre for row in genre_names(movies).collect())
 
-    Raises:
-        ValueError: If there are too many names to make columns of, as when ``genres`` holds prose.
-    """
-    names = [row.genre for row in genre_names(movies).orderBy("genre").take(MAX_FLAGS + 1)]
-    if len(names) > MAX_FLAGS:
-        raise ValueError(f"Over {MAX_FLAGS} genres: use movie_genres, which lists only the matches")
-    return list(batched(names, MAX_FLAG_COLUMNS))
+
+def with_each_genre(movies: DataFrame, names: DataFrame) -> DataFrame:
+    """Each movie with each ``genre`` of ``names``, and a 0/1 ``flag`` for a substring match."""
+    listed = movies.withColumn("names", names.agg(F.collect_set("genre")).scalar())
+    flag = F.coalesce("genres", F.lit("")).contains(F.col("genre")).cast("int")
+    return listed.withColumn("genre", F.explode("names")).drop("names").withColumn("flag", flag)
 
 
 def flag_column(genre: str) -> str:
@@ -99,19 +102,9 @@ def genre_flags(
     return movies.select("*", *flags)
 
 
-def flags_as_rows(flagged: DataFrame) -> DataFrame:
-    """The flag columns of ``genre_flags`` as ``(movie_id, genre, flag)`` rows."""
-    columns = [column for column in flagged.schema if "genre" in column.metadata]
-    flags = F.map_from_arrays(
-        F.lit([column.metadata["genre"] for column in columns]).cast("array<string>"),
-        F.array(*(column.name for column in columns)).cast("array<int>"),
-    )
-    return flagged.select("movie_id", F.explode(flags).alias("genre", "flag"))
-
-
 def genre_rating_profile(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Per genre name: its movies, and the count, distinct users and mean of their ratings."""
-    genres = movie_genres(movies)
+    genres = materialise(movie_genres(movies))
     rated = (
         lookup(project_ratings(ratings).where("rating IS NOT NULL"), genres, "movie_id")
         .groupBy("genre")
@@ -133,7 +126,7 @@ def approx_audience_sizes(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """
     dated = ratings.select(*PAIR, F.year("rated_at").alias("rating_year")).dropna()
     yearly = (
-        lookup(dated, movie_genres(movies), "movie_id")
+        lookup(dated, materialise(movie_genres(movies)), "movie_id")
         .groupBy("genre", "rating_year")
         .agg(
             F.count("*").alias("n_rows"),

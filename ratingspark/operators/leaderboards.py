@@ -7,10 +7,10 @@ streaming jobs share the same scoring and read each rating once.
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ratingspark.cluster import checkpoint
+from ratingspark.cluster import checkpoint, materialise
 from ratingspark.functions.genres import GenreMatch, each_genre
 from ratingspark.functions.scores import best_first, weighted_score
-from ratingspark.operators.genres import filter_by_genre, movie_genres
+from ratingspark.operators.genres import filter_by_genre, genre_names, movie_genres
 from ratingspark.operators.ranking import first_per_group, first_rows, number_rows
 from ratingspark.operators.ratings import complete_ratings, dedup_ratings
 from ratingspark.operators.skew import lookup, repeat_rows
@@ -53,7 +53,7 @@ def scores_from_totals(
     totals: DataFrame, movies: DataFrame, min_ratings: Column | float = MIN_RATINGS
 ) -> DataFrame:
     """Score every qualifying catalogued movie. ``totals`` is read twice, so pass a stored table."""
-    scored = _with_scores(totals, min_ratings, global_mean(totals))
+    scored = with_scores(totals, min_ratings, global_mean(totals))
     return scored.join(movies, "movie_id").select("movie_id", "title", *SCORE_COLUMNS, "genres")
 
 
@@ -102,13 +102,20 @@ def leading_places(readers: DataFrame, boards: DataFrame) -> DataFrame:
     )
 
 
-def answer_genre_requests(requests: DataFrame, scores: DataFrame, movies: DataFrame) -> DataFrame:
-    """The ``top_n`` best movies for each request's genre, matched as a substring.
+def requested_genres(requests: DataFrame, movies: DataFrame) -> DataFrame:
+    """The ``movie_id`` of every substring match of each requested ``genre`` that a movie names."""
+    asked = requests.where("top_n > 0").select("genre").distinct()
+    wanted = genre_names(movies).join(asked, "genre", "left_semi")
+    return movie_genres(movies, "substring", among=materialise(wanted))
+
+
+def answer_genre_requests(requests: DataFrame, scores: DataFrame, matches: DataFrame) -> DataFrame:
+    """The ``top_n`` best movies for each request, among the ``requested_genres`` in ``matches``.
 
     A retried request is answered once. One whose genre no movie names gets no rows.
     """
     asked = requests.where("top_n > 0").selectExpr("request_id", "genre", "top_n AS depth")
-    boards = genre_boards(scores.drop("genres").join(movie_genres(movies, "substring"), "movie_id"))
+    boards = genre_boards(scores.drop("genres").join(matches, "movie_id"))
     answers = lookup(leading_places(asked.distinct(), boards), boards, "place")
     return answers.select("request_id", "rank", "genre", "movie_id", "title", *SCORE_COLUMNS)
 
@@ -119,7 +126,7 @@ def percentile_leaderboard(ratings: DataFrame, movies: DataFrame, fraction: floa
     threshold = totals.agg(F.round(F.percentile("n_ratings", fraction), 1)).first()[0]
     threshold = F.lit(threshold).cast("double")
     catalogued = totals.join(movies, "movie_id", "left_semi")
-    scores = _with_scores(catalogued, threshold, global_mean(totals))
+    scores = with_scores(catalogued, threshold, global_mean(totals))
     return number_rows(scores, best_first(), "place").select(
         (F.col("place") + 1).cast("int").alias("rank"),
         "movie_id",
@@ -152,7 +159,7 @@ def leaderboard_by_year(
         .withColumn("year_ends", _year_ends(yearly))
         .select("*", F.inline(standing_at))
     )
-    scores = _with_scores(standings, min_ratings, F.col("prior_mean"))
+    scores = with_scores(standings, min_ratings, F.col("prior_mean"))
     best = first_per_group(scores, "as_of_year", best_first(), n)
     return best.select("as_of_year", "rank", "movie_id", *SCORE_COLUMNS)
 
@@ -169,7 +176,8 @@ def _running_totals(totals: DataFrame, window: WindowSpec) -> DataFrame:
     return totals.withColumns({total: F.sum(total).over(window) for total in _TOTALS})
 
 
-def _with_scores(totals: DataFrame, min_ratings: Column | float, prior_mean: Column) -> DataFrame:
+def with_scores(totals: DataFrame, min_ratings: Column | float, prior_mean: Column) -> DataFrame:
+    """The qualifying rows of ``totals``, with their ``mean_rating`` and ``weighted_score``."""
     mean = F.col("rating_sum") / F.col("n_ratings")
     score = weighted_score(F.col("n_ratings"), mean, min_ratings, prior_mean)
     qualifying = filter_min_ratings(totals, min_ratings)

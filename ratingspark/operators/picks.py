@@ -29,7 +29,7 @@ def favourite_genre_picks(
     """Each user's ``n`` best unseen movies in the genre named by most of the movies they saw."""
     seen = materialise(distinct_pairs(ratings))
     histories = by_user(in_catalogue(seen, movies), movies)
-    with_genres = lookup(histories, movie_genres(movies), "movie_id", skewed_like=seen)
+    with_genres = lookup(histories, materialise(movie_genres(movies)), "movie_id", skewed_like=seen)
     per_genre = with_genres.groupBy("user_id", "genre").agg(F.count("*").alias("n_seen"))
     favourites = first_per_group(per_genre, "user_id", [F.desc("n_seen"), "genre"], 1)
     return _first_unseen(favourites, scores.select("*", each_genre()), seen, n)

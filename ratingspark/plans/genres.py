@@ -1,7 +1,5 @@
 """Jobs about the catalogue's genres."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ratingspark.operators import genres
@@ -15,19 +13,12 @@ def genre_vocabulary(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def genre_flags(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
-    """Write the catalogue with a 0/1 column per genre, and return the flags as rows.
-
-    The table is ``flagged_movies_1``. A vocabulary too large for one table continues in
-    ``flagged_movies_2`` and so on, up to the number in the store's note ``n_tables``.
-    """
-    movies, store = read_table(spark, source, "movies"), Store(spark, out_dir)
-    pages = genres.vocabulary_pages(movies) or [()]
-    tables = {
-        f"flagged_movies_{number}": genres.genre_flags(movies, page)
-        for number, page in enumerate(pages, start=1)
-    }
-    store.commit(tables, notes={"n_tables": len(tables)})
-    return reduce(DataFrame.union, (genres.flags_as_rows(store.read(name)) for name in tables))
+    """Write ``flagged_movies`` with a 0/1 column per genre, and return the flags as rows."""
+    movies = read_table(spark, source, "movies")
+    flagged = genres.genre_flags(movies, genres.sorted_genres(movies))
+    Store(spark, out_dir).commit({"flagged_movies": flagged})
+    flags = genres.with_each_genre(movies, genres.genre_names(movies))
+    return flags.select("movie_id", "genre", "flag")
 
 
 def genre_rating_profile(spark: SparkSession, source: Source) -> DataFrame:

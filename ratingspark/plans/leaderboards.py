@@ -1,34 +1,57 @@
 """Jobs that rank movies by weighted score."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ratingspark.operators import leaderboards
+from ratingspark.cluster import side_by_side
+from ratingspark.operators import genres, leaderboards
+from ratingspark.operators.leaderboards import MIN_RATINGS
 from ratingspark.sources.store import Store
 from ratingspark.sources.tables import Source, read_tables
 
 
-def movie_scores(spark: SparkSession, source: Source) -> DataFrame:
-    """Score every catalogued movie that has enough ratings to be listed."""
-    return leaderboards.movie_scores(*read_tables(spark, source, "ratings", "movies"))
+def movie_scores(
+    spark: SparkSession, source: Source, min_ratings: float = MIN_RATINGS, with_flags: bool = False
+) -> DataFrame:
+    """Score every catalogued movie that has enough ratings, if asked with a flag per genre."""
+    ratings, movies = read_tables(spark, source, "ratings", "movies")
+    scores = leaderboards.movie_scores(ratings, movies, min_ratings)
+    return genres.genre_flags(scores, genres.sorted_genres(movies)) if with_flags else scores
 
 
-def top_movies(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
+def top_movies(
+    spark: SparkSession,
+    source: Source,
+    out_dir: str | None = None,
+    min_ratings: float = MIN_RATINGS,
+) -> DataFrame:
     """Write the weighted scores of all qualifying movies, and list the ten best."""
-    scores = Store(spark, out_dir).publish("movie_scores", movie_scores(spark, source))
+    scores = Store(spark, out_dir).publish("movie_scores", movie_scores(spark, source, min_ratings))
     return leaderboards.top_movies(scores)
 
 
-def top_movies_by_genre(spark: SparkSession, source: Source) -> DataFrame:
+def top_movies_by_genre(
+    spark: SparkSession, source: Source, min_ratings: float = MIN_RATINGS
+) -> DataFrame:
     """Answer each genre request, once, with as many of the genre's best movies as it asks for."""
     requests, movies = read_tables(spark, source, "requests", "movies")
-    return leaderboards.answer_genre_requests(requests, movie_scores(spark, source), movies)
+    scores, matches = side_by_side(
+        spark,
+        partial(movie_scores, spark, source, min_ratings),
+        partial(leaderboards.requested_genres, requests, movies),
+    )
+    return leaderboards.answer_genre_requests(requests, scores, matches)
 
 
 def all_genre_leaderboards(
-    spark: SparkSession, source: Source, out_dir: str | None = None
+    spark: SparkSession,
+    source: Source,
+    out_dir: str | None = None,
+    min_ratings: float = MIN_RATINGS,
 ) -> DataFrame:
     """Publish the ten best movies of every genre, matching whole genre names."""
-    lists = leaderboards.genre_leaderboards(movie_scores(spark, source))
+    lists = leaderboards.genre_leaderboards(movie_scores(spark, source, min_ratings))
     return Store(spark, out_dir).publish("genre_leaderboards", lists)
 
 
@@ -38,6 +61,9 @@ def percentile_leaderboard(spark: SparkSession, source: Source) -> DataFrame:
     return leaderboards.percentile_leaderboard(ratings, movies, 0.7)
 
 
-def leaderboard_by_year(spark: SparkSession, source: Source) -> DataFrame:
+def leaderboard_by_year(
+    spark: SparkSession, source: Source, min_ratings: float = MIN_RATINGS
+) -> DataFrame:
     """Rebuild the top ten as it stood at the end of every year."""
-    return leaderboards.leaderboard_by_year(*read_tables(spark, source, "ratings", "movies"))
+    ratings, movies = read_tables(spark, source, "ratings", "movies")
+    return leaderboards.leaderboard_by_year(ratings, movies, min_ratings=min_ratings)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ratingspark.cluster import materialise
 from ratingspark.operators import indexing, splits
 from ratingspark.operators.ratings import complete_ratings, project_ratings
 from ratingspark.sources.store import Replace, Store
@@ -17,9 +18,10 @@ def encode_ratings(spark: SparkSession, source: Source, out_dir: str | None = No
     """Add dense positions to every rating. Writes them in place of the ids, with both mappings."""
     ratings = project_ratings(read_table(spark, source, "ratings"))
     indices = indexing.id_indices(ratings)
-    encoded = indexing.encode_ids(ratings, indices)
+    indexed = materialise(indexing.attach_indices(ratings, indices))
+    encoded = indexed.select("user_index", "movie_index", "rating")
     Store(spark, out_dir).commit({"encoded_ratings": encoded, **indices._asdict()})
-    return indexing.attach_indices(ratings, indices)
+    return indexed
 
 
 def requested_user_indices(spark: SparkSession, source: Source) -> DataFrame:

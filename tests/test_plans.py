@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from ratingspark.plans import (
     cowatch,
@@ -16,14 +17,38 @@ from ratingspark.plans import (
 
 
 @pytest.fixture
-def plan_of(spark, awkward, capsys):
-    def explain(job) -> str:
-        job(spark, awkward.folder).explain("formatted")
-        return capsys.readouterr().out
+def plans_of(spark, awkward, monkeypatch):
+    """The plans of all that a job stores or collects on its way, and last that of its result."""
+    plans, frame = [], type(spark.range(0))
+
+    def note(rows) -> None:
+        execution = rows._jdf.queryExecution()
+        plans.append(spark._jvm.PythonSQLUtils.explainString(execution, "formatted"))
+
+    def noting(action, rows_of=lambda rows: rows):
+        def run(self, *arguments, **options):
+            note(rows_of(self))
+            return action(self, *arguments, **options)
+
+        return run
+
+    for name in ("checkpoint", "collect", "count", "isEmpty", "toArrow"):
+        monkeypatch.setattr(frame, name, noting(getattr(frame, name)))
+    write = noting(DataFrameWriter.parquet, lambda writer: writer._df)
+    monkeypatch.setattr(DataFrameWriter, "parquet", write)
+
+    def explain(job) -> list[str]:
+        note(job(spark, awkward.folder))
+        return plans
 
     return explain
 
 
+@pytest.fixture
+def plan_of(plans_of):
+    return lambda job: plans_of(job)[-1]
+
+
 def steps(plan: str) -> list[str]:
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
 
@@ -77,5 +102,19 @@ def test_lists_are_cut_before_they_are_shuffled(plan_of):
         scoring.model_error_by_genre,
     ],
 )
-def test_relational_jobs_use_only_equi_joins_and_no_python(plan_of, job):
-    assert not re.search("Cartesian|NestedLoop|Python|InArrow", " ".join(steps(plan_of(job))))
+def test_relational_jobs_use_only_equi_joins_and_no_python(plans_of, job):
+    found = " ".join(steps("\n".join(plans_of(job))))
+    assert not re.search("Cartesian|NestedLoop|Python|InArrow", found)
+
+
+def test_encoding_joins_the_log_to_each_index_once(plans_of):
+    found = steps("\n".join(plans_of(matrices.encode_ratings)))
+    assert sum(step.endswith("Join") for step in found) == 2
+
+
+def test_also_watched_keeps_only_the_audience_before_its_first_shuffle(plans_of):
+    plans = plans_of(cowatch.also_watched)
+    (baskets,) = (plan for plan in plans if "collect_list" in plan)
+    before_shuffle = re.split(r"^\(\d+\) Exchange", baskets, flags=re.MULTILINE)[0]
+    assert "Join type: LeftSemi" in before_shuffle
+    assert not re.search("Cartesian|NestedLoop", "".join(plans))

@@ -1,10 +1,23 @@
 """The operators on nine ratings, few enough to check by hand."""
 
 import pytest
-
-from ratingspark.operators import cowatch, genres, indexing, leaderboards, metrics, profile
+from pyspark.sql import functions as F
+
+from ratingspark.operators import (
+    baselines,
+    cowatch,
+    genres,
+    indexing,
+    leaderboards,
+    metrics,
+    overlaps,
+    picks,
+    profile,
+)
 from ratingspark.operators import ratings as log
+from ratingspark.plans import recommendations
 from tests.support.compare import assert_rows
+from tests.support.dataset import Dataset
 
 
 @pytest.fixture
@@ -56,6 +69,72 @@ def test_genres_that_differ_only_in_case_get_their_own_flag_columns(movies):
     assert_rows(flags, [(10, 1, 0), (20, 0, 0), (30, 1, 0), (40, 0, 0), (50, 0, 1)])
 
 
+def test_each_year_is_ranked_with_the_ratings_and_the_mean_so_far(ratings, movies):
+    # Users 1, 2 and 7 rate in 2001, 2002 and 2007, which makes the mean 4, 10/3 and 3.
+    dated = ratings.withColumn("rated_at", F.expr("make_date(2000 + user_id, 12, 31)"))
+    boards = leaderboards.leaderboard_by_year(dated, movies, n=2, min_ratings=1)
+    assert sorted(boards.select("as_of_year", "rank", "movie_id", "weighted_score").collect()) == [
+        (2001, 1, 10, pytest.approx((9 + 4) / 3)),
+        (2002, 1, 10, pytest.approx((13.5 + 10 / 3) / 4)),
+        (2007, 1, 10, pytest.approx((13.5 + 3) / 4)),
+        (2007, 2, 20, pytest.approx((6.5 + 3) / 3)),
+    ]
+
+
+def test_percentile_of_deduplicated_counts_is_the_threshold(ratings, movies):
+    # Without the repeated pair's 4, the counts are 1, 1, 2, 2, 2 and the mean is 23 / 8.
+    board = leaderboards.percentile_leaderboard(ratings, movies, 0.375)
+    assert sorted(board.collect()) == [
+        (rank, movie, 2, mean, 1.5, pytest.approx((2 * mean + 1.5 * 23 / 8) / 3.5))
+        for rank, movie, mean in [(1, 10, 4.75), (2, 20, 3.25), (3, 30, 1.5)]
+    ]
+
+
+def test_picks_are_the_unseen_movies_of_the_most_watched_genre(ratings, movies):
+    # User 2 has seen both dramas. For the others, Drama wins a tie by its name.
+    scores = leaderboards.movie_scores(ratings, movies, min_ratings=1)
+    offered = picks.favourite_genre_picks(ratings, movies, scores)
+    assert_rows(offered, [(1, 1, "Drama", 30, 2.0), (7, 1, "Drama", 10, 4.125)])
+
+
+def test_unseen_movies_score_their_overlaps_with_the_history(ratings, movies):
+    # One user each links 10 with 20, 30 and 40, and 30 with 20 and 40.
+    assert_rows(
+        overlaps.cowatch_recommendations(ratings, movies),
+        [(1, 1, 30, 2), (1, 2, 40, 1), (2, 1, 20, 2), (7, 1, 10, 2), (7, 2, 40, 1)],
+    )
+
+
+def test_only_requested_genres_are_matched(spark, movies):
+    requests = spark.createDataFrame([("Music", 1), ("Mus", 1), ("Drama", 0)], ["genre", "top_n"])
+    assert_rows(leaderboards.requested_genres(requests, movies), [(10, "Music"), (20, "Music")])
+
+
+def test_baselines_fall_back_on_the_overall_mean_for_an_untrained_movie(spark):
+    rows = [("train", 1, 5.0), ("train", 1, 3.0), ("train", 2, 1.0)]
+    rows += [("test", 1, 5.0), ("test", 3, 2.0)]
+    labelled = spark.createDataFrame(rows, ["split", "movie_id", "rating"])
+    # Movie 1 is predicted as 3, 4 and 3.5, and movie 3 always as 3.
+    assert sorted(baselines.baseline_errors(labelled, prior_weight=2).collect()) == [
+        ("global_mean", 2, 1.5, pytest.approx(2.5**0.5)),
+        ("movie_mean", 2, 1.0, 1.0),
+        ("weighted_score", 2, 1.25, pytest.approx(1.625**0.5)),
+    ]
+
+
+def test_hit_rates_count_only_movies_that_were_new_to_the_user(spark, tmp_path):
+    # The model prefers high ids and lists 12 to 3. The leaderboard holds only movies 1 and 2.
+    rows = {
+        "movies": [(movie,) for movie in range(1, 14)],
+        "movie_vectors": [(movie, [movie, 0, 0, 0, 0]) for movie in range(1, 14)],
+        "user_vectors": [(1, [1, 0, 0, 0, 0])],
+        "ratings": [(1, 13, 3.0), *[(2, 1, 5.0), (2, 2, 4.0)] * 31],
+        "new_ratings": [(1, 1), (1, 1), (1, 2), (1, 3), (1, 13), (1, 99), (5, 3)],
+    }
+    rates = recommendations.top_ten_hit_rates(spark, Dataset.write(tmp_path, rows).folder)
+    assert_rows(rates, [("dot", 1, 1, 0.1, 1 / 3), ("leaderboard", 1, 2, 0.2, 2 / 3)])
+
+
 def test_percentile_is_interpolated(ratings):
     figures = profile.count_percentile(profile.movie_stats(ratings), 0.9, threshold=1).first()
     assert figures == (5, pytest.approx(2.6), 3)

@@ -10,7 +10,7 @@ from ratingspark.plans import genres, ingest, leaderboards, matrices
 from ratingspark.sources.store import Store
 from ratingspark.sources.tables import Overlay, read_table
 from tests.support.compare import assert_rows, assert_same_table
-from tests.support.dataset import reference_sql
+from tests.support.dataset import Dataset, reference_sql
 
 TABLES = ["awkward", "sf0.01"]
 
@@ -66,17 +66,15 @@ def test_leaderboard_writes_the_scores_of_all_qualifying_movies(spark, awkward,
     assert_same_table(Store(spark, out_dir).read("movie_scores"), expected)
 
 
-def test_large_vocabulary_is_flagged_over_several_tables(spark, awkward, out_dir, monkeypatch):
-    monkeypatch.setattr(genre_operators, "MAX_FLAG_COLUMNS", 4)
-    flags = genres.genre_flags(spark, awkward.folder, out_dir)
-    assert_same_table(flags, awkward.query(reference_sql(genres.genre_flags)))
-    assert len(Store(spark, out_dir).read("flagged_movies_2").columns) == 3 + 4
-
-
-def test_vocabulary_too_large_for_columns_is_refused(spark, awkward, monkeypatch):
-    monkeypatch.setattr(genre_operators, "MAX_FLAGS", 4)
-    with pytest.raises(ValueError, match="movie_genres"):
-        genres.genre_flags(spark, awkward.folder)
+def test_large_vocabulary_is_flagged_in_one_table(spark, tmp_path, out_dir):
+    movies = [(key, None, "|".join(f"Genre {i}" for i in range(key, 1200, 8))) for key in range(8)]
+    tables = Dataset.write(tmp_path / "in", {"movies": movies})
+    flags = genres.genre_flags(spark, tables.folder, out_dir)
+    assert_same_table(flags, tables.query(reference_sql(genres.genre_flags)))
+    written = Store(spark, out_dir).read("flagged_movies").toArrow().sort_by("movie_id").to_pydict()
+    assert len(written) == 3 + 1200
+    for key, genre, flag in flags.collect():
+        assert written[genre_operators.flag_column(genre)][key] == flag
 
 
 def test_quality_report_keeps_the_offending_rows(spark, awkward, out_dir):
