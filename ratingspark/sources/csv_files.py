@@ -10,8 +10,9 @@ def read_csv(spark: SparkSession, path: str, feed: str) -> DataFrame:
     """A CSV file, or a folder of files with one header, as the feed's typed table.
 
     Columns are found by name, because a schema applied by position would swap two ids silently.
-    Only ``timestamp`` may be missing, and a malformed value becomes null. Feeds without free text
-    are read in splits, so one large ratings file is shared among many tasks.
+    Only ``timestamp`` may be missing. A job that reads a malformed value fails and names it; load
+    the file as a delivery to have such records quarantined instead. Feeds without free text are
+    read in splits, so one large ratings file is shared among many tasks.
     """
     fields = FEEDS[feed]
     has_free_text = any(field.data_type == "string" for field in fields)
@@ -22,7 +23,7 @@ def read_csv(spark: SparkSession, path: str, feed: str) -> DataFrame:
         texts = texts.withColumn("timestamp", F.lit(None).cast("string"))
     if missing := [field.header for field in fields if field.header not in texts.columns]:
         raise ValueError(f"{path} lacks the columns {missing}")
-    return texts.select(*(field.typed(F.col(field.header)) for field in fields))
+    return texts.select(*(field.cast_or_fail(F.col(field.header)) for field in fields))
 
 
 def read_ratings(spark: SparkSession, path: str) -> DataFrame:

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# What a non-empty field must look like, by declared type. Times are UTC epoch seconds.
+# What a non-empty field of a delivery must look like, by type. Times are UTC epoch seconds.
 FORMATS = {
     "bigint": r"[0-9]{1,18}",
     "double": r"-?[0-9]+(\.[0-9]+)?",
@@ -29,11 +29,26 @@ class Field:
 
     def typed(self, text: Column) -> Column:
         """The text as a value of the declared type, or null if it is malformed."""
-        valid = F.when(~self.is_malformed(text), text)
+        return self._cast(F.when(~self.is_malformed(text), text)).alias(self.name)
+
+    def cast_or_fail(self, text: Column) -> Column:
+        """The text as a value, in any notation that Spark reads. Anything else fails the job.
+
+        A blank number is null. A rating must be finite.
+        """
+        value = self._cast(text)
+        if self.data_type == "string":
+            return value.alias(self.name)
+        is_read = F.abs(value) < float("inf") if self.data_type == "double" else value.isNotNull()
+        complaint = F.concat(F.lit(f"Malformed {self.header} in a CSV export: "), text)
+        checked = F.when(is_read, value).when(F.trim(text) != "", F.raise_error(complaint))
+        return checked.alias(self.name)
+
+    def _cast(self, text: Column) -> Column:
         if self.data_type == "timestamp_ntz":
-            since_epoch = valid.cast("bigint") * F.expr("INTERVAL 1 SECOND")
-            return (F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + since_epoch).alias(self.name)
-        return valid.cast(self.data_type).alias(self.name)
+            since_epoch = text.try_cast("bigint") * F.expr("INTERVAL 1 SECOND")
+            return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + since_epoch
+        return text.try_cast(self.data_type)
 
 
 USER_ID = Field("userId", "user_id", "bigint")

@@ -8,6 +8,7 @@ from datetime import datetime
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 
 from ratingspark.plans import ingest, updates
 from ratingspark.sources import csv_files, deliveries
@@ -119,7 +120,7 @@ def test_any_text_survives_being_written_as_csv(spark, entries):
 
 
 def test_exports_are_read_by_header_name(spark, tmp_path):
-    (tmp_path / "ratings.csv").write_text("movieId,userId,rating\n10,5000000000,4.5\n11,,x\n")
+    (tmp_path / "ratings.csv").write_text("movieId,userId,rating\n10,5000000000,4.5\n11,,\n")
     (tmp_path / "movies.csv").write_text('movieId,title,genres\n10,"The ""B"", Too",A|B\n')
     (tmp_path / "tags.csv").write_text('userId,movieId,tag,timestamp\n1,10,"two\nlines",60\n')
     assert_rows(
@@ -133,6 +134,23 @@ def test_exports_are_read_by_header_name(spark, tmp_path):
     )
 
 
+def test_exports_may_write_numbers_in_any_usual_way(spark, tmp_path):
+    lines = ["userId,movieId,rating", "1,1,.5", "-2,2,4.", " 3,3, 4.0", "4,4,5e0", "5,5, "]
+    (tmp_path / "ratings.csv").write_text("\n".join(lines))
+    ratings = read_table(spark, str(tmp_path), "ratings").select("user_id", "rating")
+    assert_rows(ratings, [(1, 0.5), (-2, 4.0), (3, 4.0), (4, 5.0), (5, None)])
+
+
+@pytest.mark.parametrize(
+    ("record", "complaint"),
+    [("1,1,good,5", "rating .*good"), ("1,1,NaN,5", "rating .*NaN"), ("1,1,3,noon", "timestamp")],
+)
+def test_malformed_value_in_an_export_is_reported(spark, tmp_path, record, complaint):
+    (tmp_path / "ratings.csv").write_text(f"userId,movieId,rating,timestamp\n{record}")
+    with pytest.raises(PySparkException, match=f"Malformed {complaint}"):
+        read_table(spark, str(tmp_path), "ratings").collect()
+
+
 def test_files_dropped_into_a_folder_are_each_loaded_once(spark, tmp_path, out_dir):
     (inbox := tmp_path / "csv_files" / "movies").mkdir(parents=True)
     texts = ["movieId,title,genres\n1,Été,\n", "\ufefftitle,genres,movieId\r\nTwo,War,2"]
