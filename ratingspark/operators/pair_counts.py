@@ -62,7 +62,7 @@ class PairCounts:
             before = store.read("pair_counts").withColumnRenamed("n", "n_before").hint("merge")
             changes[report_as] = added.join(before, _CODE_PAIR, "left").fillna(0, ["n_before"])
         return changes | {
-            "viewings": Upsert(new, ["user_id", "code"], _ADD_UP),
+            "viewings": Upsert(new, ["user_id", "code"], _ADD_UP, by_key=True),
             "pair_counts": Upsert(added, _CODE_PAIR, _ADD_UP),
         }
 

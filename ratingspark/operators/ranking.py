@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratingspark.cluster import materialise
+from ratingspark.operators.skew import lookup
 
 Order = Sequence[Column | str]
 
@@ -29,13 +30,26 @@ def first_per_group(rows: DataFrame, group: str, order: Order, n: int) -> DataFr
     return rows.withColumn("rank", rank).where(F.col("rank") <= n)
 
 
+def rank_per_group(rows: DataFrame, group: str, order: Order) -> DataFrame:
+    """All rows with their ``rank`` from 1 in their non-null group, which may span many tasks."""
+    placed = number_rows(rows, [group, *order], "rank")
+    starts = placed.groupBy(group).agg(F.min("rank").alias("_start"))
+    rank = (F.col("rank") - F.col("_start") + 1).cast("int")
+    return lookup(placed, starts, group).withColumn("rank", rank).drop("_start")
+
+
 def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
-    """Number all rows from 0 under a total order. The result is stored, so it is cheap to reuse.
+    """Number all rows from 0 under a total order, which is made across many partitions."""
+    return number_in_place(rows.orderBy(*order), name)
+
+
+def number_in_place(rows: DataFrame, name: str) -> DataFrame:
+    """Number all rows from 0 as they lie. The result is stored, so it is cheap to reuse.
 
-    The rows are sorted across many partitions. A row's number is its place in its partition plus
-    the sizes of the partitions before, so only one count per partition is collected.
+    A row's number is its place in its partition plus the sizes of the partitions before, so only
+    one count per partition is collected.
     """
-    placed = materialise(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    placed = materialise(rows.withColumn(name, F.monotonically_increasing_id()))
     partition = F.shiftright(name, _PLACE_BITS).cast("int")
     sizes = dict(placed.groupBy(partition).count().collect())
     starts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=0)

@@ -15,7 +15,10 @@ class Location:
     path: str
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
+        child = Location(self.spark, f"{self.path.rstrip('/')}/{name}")
+        if known := vars(self).get("_file_system"):
+            vars(child)["_file_system"] = known
+        return child
 
     @cached_property
     def _hadoop_path(self):
@@ -41,8 +44,10 @@ class Location:
         found = self._file_system.globStatus((self / pattern)._hadoop_path)
         return found[len(found) - 1].getPath().getName() if found else None
 
-    def make_folder(self) -> None:
-        self._file_system.mkdirs(self._hadoop_path)
+    def date_files(self, epoch_seconds: int) -> None:
+        """Set the time at which the files in this folder count as last modified."""
+        for status in self._file_system.listStatus(self._hadoop_path):
+            self._file_system.setTimes(status.getPath(), 1000 * epoch_seconds, -1)
 
     def read_text(self) -> str:
         stream = self._file_system.open(self._hadoop_path)

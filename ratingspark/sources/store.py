@@ -6,8 +6,8 @@ make up each table, so a job that stops half way leaves the previous tables whol
     <folder>/<table>/<commit>-<attempt>/part-*.parquet
     <folder>/_commits/<commit>.json
 
-One job writes to a folder at a time. Superseded subfolders are never deleted, because a reader may
-still be scanning them.
+One job writes to a folder at a time. Superseded subfolders stay, because a reader may still be
+scanning them, unless the job that wrote them calls ``expire``.
 """
 
 import json
@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,6 +29,11 @@ logger = logging.getLogger(__name__)
 
 # Once appends or upserts have left a table in this many subfolders, the small ones are combined.
 MAX_PARTS = 16
+# A subfolder that is laid out by key has a bucket for about this many rows, up to a limit.
+ROWS_PER_BUCKET = 10_000
+MAX_BUCKETS = 1 << 14
+# ``expire`` leaves readers the tables of this many commits.
+KEPT_COMMITS = 10
 
 
 @dataclass(frozen=True)
@@ -53,11 +58,15 @@ class Upsert:
     ``merge`` gives each other column an SQL aggregate that may be applied in any order, such as
     ``max(rating)``. Changes are stored beside the table and merged on reading until they are worth
     a rewrite, so a small batch costs a small write however large the table is.
+
+    With ``by_key``, rows are hashed into files by their first key, so that reading a few keys opens
+    a few files. The rows are then counted before they are written, so pass a stored table.
     """
 
     rows: DataFrame
     keys: Sequence[str]
     merge: Mapping[str, str]
+    by_key: bool = False
 
 
 Change = DataFrame | Replace | Append | Upsert
@@ -71,6 +80,8 @@ class Store:
         self.path = str(path or fresh_folder(spark, "output")).rstrip("/")
         self._commits = Location(spark, self.path) / "_commits"
         self._manifest = {"commit": 0, "tables": {}, "labels": [], "notes": {}}
+        # The subfolders and manifests that this object wrote, with the last commit that needs each.
+        self._written: dict[str, int] = {}
         if path and (latest := self._commits.last_name("*.json")):
             self._manifest = json.loads((self._commits / latest).read_text())
 
@@ -95,7 +106,7 @@ class Store:
         if table not in self:
             raise KeyError(f"No table {table!r} has been committed in {self.path}")
         entry = self._manifest["tables"][table]
-        rows = self._scan(entry, entry["parts"])
+        rows = self._scan(entry, entry["parts"], _buckets_to_read(entry, matching))
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi").select(*rows.columns)
         return _merged(rows, entry) if "merge" in entry and len(entry["parts"]) > 1 else rows
@@ -133,18 +144,42 @@ class Store:
         }
         self._commits.publish_text(f"{number:08d}.json", json.dumps(manifest))
         self._manifest = manifest
+        named = {part["folder"] for entry in manifest["tables"].values() for part in entry["parts"]}
+        new = [f"_commits/{number:08d}.json", *(f"{table}/{attempt}" for table in changes)]
+        self._written |= dict.fromkeys([*new, *named.intersection(self._written)], number)
         logger.info("Commit %d in %s wrote %s", number, self.path, sorted(written))
 
-    def _scan(self, entry: dict, parts: Sequence[dict]) -> DataFrame:
-        schema = StructType.fromJson(entry["schema"])
-        folders = [f"{self.path}/{part['folder']}" for part in parts]
-        return self.spark.read.schema(schema).parquet(*folders).select(*schema.names)
+    def expire(self) -> None:
+        """Remove what this very object wrote and no recent commit names, as a stream must."""
+        for name, last_needed in list(self._written.items()):
+            if last_needed <= self._manifest["commit"] - KEPT_COMMITS:
+                outdated = Location(self.spark, self.path) / name
+                outdated.discard_on_exit()
+                outdated.discard_now()
+                del self._written[name]
+
+    def _scan(
+        self, entry: dict, parts: Sequence[dict], buckets: set[int] | None = None
+    ) -> DataFrame:
+        """The rows of some parts. With ``buckets``, files that hold none of them are skipped."""
+        schema, folders = StructType.fromJson(entry["schema"]), []
+        for part in parts:
+            folder = Location(self.spark, self.path) / part["folder"]
+            n_buckets = part.get("buckets", 1)
+            wanted = {bucket % n_buckets for bucket in buckets or ()}
+            if buckets is None or len(wanted) == n_buckets or not folder.exists():
+                folders.append(folder.path)
+            else:
+                candidates = (folder / f"bucket={bucket}" for bucket in sorted(wanted))
+                folders += [candidate.path for candidate in candidates if candidate.exists()]
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", "merge" in entry)
+        return reader.parquet(*folders).select(*schema.names)
 
     def _write(self, table: str, change: Change, attempt: str) -> dict:
         """Write one change to a new subfolder and return the table's next manifest entry."""
         if isinstance(change, DataFrame):
             change = Replace(change)
-        rows, kept = change.rows, []
+        rows, kept, absorbed = change.rows, [], []
         entry = {"schema": rows.schema.jsonValue()}
         if isinstance(change, Upsert):
             entry |= {"keys": list(change.keys), "merge": dict(change.merge)}
@@ -157,8 +192,29 @@ class Store:
         folder = f"{table}/{attempt}"
         target = Location(self.spark, self.path) / folder
         partition_by = change.partition_by if isinstance(change, Replace) else None
+        part = {"folder": folder}
+        if isinstance(change, Upsert) and change.by_key:
+            n_rows = change.rows.count() + (self._scan(entry, absorbed).count() if absorbed else 0)
+            part["buckets"] = min(1 << (n_rows // ROWS_PER_BUCKET).bit_length(), MAX_BUCKETS)
+        if part.get("buckets", 1) > 1:
+            bucketed = rows.withColumn("bucket", _bucket(entry, part["buckets"]))
+            rows = bucketed.hint("rebalance", "bucket").sortWithinPartitions("bucket", *change.keys)
+            partition_by = "bucket"
         rows.write.parquet(target.path, mode="errorifexists", partitionBy=partition_by)
-        return entry | {"parts": [*kept, {"folder": folder, "bytes": target.size()}]}
+        return entry | {"parts": [*kept, part | {"bytes": target.size()}]}
+
+
+def _bucket(entry: dict, n_buckets: int) -> Column:
+    return F.pmod(F.xxhash64(entry["keys"][0]), n_buckets)
+
+
+def _buckets_to_read(entry: dict, matching: DataFrame | None) -> set[int] | None:
+    """The finest buckets that the keys in ``matching`` fall into, or None to read everything."""
+    n_buckets = max(part.get("buckets", 1) for part in entry["parts"])
+    if matching is None or n_buckets == 1 or (key := entry["keys"][0]) not in matching.columns:
+        return None
+    typed = matching.select(F.col(key).cast(StructType.fromJson(entry["schema"])[key].dataType))
+    return {bucket for (bucket,) in typed.select(_bucket(entry, n_buckets)).distinct().collect()}
 
 
 def _parts_to_keep(parts: list[dict]) -> list[dict]:

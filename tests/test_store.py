@@ -97,3 +97,9 @@ def test_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         cluster.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_shared_warehouse_stands_in_for_a_missing_checkpoint_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "hdfs:///w/"}, sparkContext=context)
+    assert cluster.shared_folder(session) == "hdfs:///w/_ratingspark"
