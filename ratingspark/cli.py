@@ -6,7 +6,7 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +16,20 @@ from ratingspark.plans.batch_run import Job, run_job
 from ratingspark.sources.tables import SCHEMAS, Overlay
 from ratingspark.streaming import jobs as streaming_jobs
 
+# The arguments of jobs that can be set from the command line: flag, type and meaning.
+SETTINGS = {
+    "min_ratings": ("--min-ratings", float, "a movie needs more ratings than this to be listed"),
+    "with_flags": ("--with-flags", bool, "add a 0/1 column per genre"),
+    "rank": ("--rank", int, "numbers per user and movie"),
+    "ranks": ("--ranks", list[int], "the ranks to compare or serve"),
+    "n_epochs": ("--epochs", int, "passes over the ratings"),
+    "model_dir": ("--model", str, "the output folder of a training job, whose model is to be used"),
+    "reranker_dir": ("--reranker", str, "the same, for the network that reranks"),
+    "max_error": ("--max-error", float, "the error allowed, in percentage points"),
+    "batch_rows": ("--batch-rows", int, "rows per batch of the stream"),
+    "until": ("--until", date.fromisoformat, "the last day to apply, as YYYY-MM-DD"),
+}
+
 
 def all_jobs() -> dict[str, Job]:
     """Every public function of a job module whose arguments start with ``spark, source``."""
@@ -44,7 +58,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     source = options.input
     if options.user or options.title or options.genre:
         source = Overlay(source, {"requests": _requests(spark, options)})
-    result = run_job(jobs[options.job], spark, source, options.output)
+    settings = {name: value for name, value in vars(options).items() if name in SETTINGS}
+    result = run_job(jobs[options.job], spark, source, options.output, **settings)
     _in_reading_order(result).show(options.show, truncate=50)
 
 
@@ -63,10 +78,23 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in jobs.items():
         about = inspect.getdoc(job)
-        commands.add_parser(name, parents=[shared], help=about.splitlines()[0], description=about)
+        summary = about.splitlines()[0]
+        command = commands.add_parser(name, parents=[shared], help=summary, description=about)
+        for parameter in inspect.signature(job).parameters.values():
+            if parameter.name in SETTINGS:
+                _add_setting(command, parameter)
     return parser
 
 
+def _add_setting(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    flag, kind, meaning = SETTINGS[parameter.name]
+    readings = {bool: {"action": "store_true"}, list[int]: {"type": int, "nargs": "+"}}
+    reading = readings.get(kind, {"type": kind})
+    command.add_argument(
+        flag, dest=parameter.name, default=parameter.default, help=meaning, **reading
+    )
+
+
 def _requests(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """The lookups named on the command line, as a ``requests`` table."""
     asked = [

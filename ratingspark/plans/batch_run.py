@@ -32,13 +32,14 @@ ANALYSIS_STAGES = (
 )
 
 
-def run_job(job: Job, spark: SparkSession, source: Source, out_dir: str) -> DataFrame:
+def run_job(job: Job, spark: SparkSession, source: Source, out_dir: str, **settings) -> DataFrame:
     """Run any job so that its result ends up in ``out_dir``, and return the written rows.
 
     Unless the job has written the result itself, it is published under the job's name.
     """
-    keeps_tables = "out_dir" in inspect.signature(job).parameters
-    result = job(spark, source, out_dir) if keeps_tables else job(spark, source)
+    if "out_dir" in inspect.signature(job).parameters:
+        settings["out_dir"] = out_dir
+    result = job(spark, source, **settings)
     store = Store(spark, out_dir)
     return result if store.holds(result) else store.publish(job.__name__, result)
 

@@ -3,6 +3,7 @@
 import pytest
 
 from ratingspark import cli
+from ratingspark.operators.genres import flag_column
 from ratingspark.plans import batch_run
 from ratingspark.sources.folders import Location
 from ratingspark.sources.store import Store
@@ -84,6 +85,19 @@ def test_command_answers_a_request_from_csv_exports(
     assert titles[0] in capsys.readouterr().out
 
 
+def test_command_takes_threshold_rank_epochs_and_a_trained_model(spark, exports, tmp_path):
+    def run(job, *flags):
+        cli.main([job, "--input", exports, "--output", f"{tmp_path}/{job}", *flags])
+        return Store(spark, f"{tmp_path}/{job}")
+
+    assert run("top_movies", "--min-ratings", "31").read("top_movies").count() == 0
+    scores = run("movie_scores", "--min-ratings", "0", "--with-flags").read("movie_scores")
+    assert_rows(scores.select("weighted_score", flag_column("War")), [(1, 0), (2, 0), (3, 1)])
+    trained = run("mlp_model_holdout", "--rank", "2", "--epochs", "3")
+    assert trained.notes["model"]["rank"] == 2 and trained.read("history").count() == 3
+    assert run("predict_mlp", "--model", trained.path).read("predict_mlp").dropna().count() > 60
+
+
 def test_help_describes_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])
