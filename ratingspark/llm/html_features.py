@@ -1,14 +1,15 @@
 """What the block labeller reads of a page, and the weak labels that it learns from.
 
 Much markup says outright what is article and what is clutter. Those cues label the training pages.
-They are also part of a block's tag-path vector, but are hidden on some training pages, so that the
-network learns to do without them too.
+They are also part of a block's tag-path vector. On some training pages they are hidden, so that the
+network learns to do without them. On others the blocks swap their looks, so that it learns to trust
+a cue even where a comment reads like an article.
 """
 
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from math import log1p
+from math import log
 from typing import NamedTuple
 from zlib import crc32
 
@@ -22,20 +23,27 @@ CLUTTER_NAMES = frozenset(
     "ad ads adsbygoogle adslot advert advertisement advertising adverts alert aside banner "
     "breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies "
     "copyright dialog disclaimer discussion disqus foot footer gdpr header login masthead menu "
-    "menubar modal nav navbar navigation newsletter notice notification pager pagination popup promo "
-    "recommended related replies reply respond search share sharing side sidebar signup social "
-    "sponsor sponsored subscribe toolbar topbar widget".split()
+    "menubar modal nav navbar navigation newsletter notice notification pager pagination popular "
+    "popup promo recommended related replies reply respond search share sharing side sidebar "
+    "signup social sponsor sponsored subscribe teaser toolbar topbar trending widget".split()
 )
 # Tags and words that mark the article itself, and the wider part of the page that holds it.
 ARTICLE_NAMES = frozenset("article entry post story".split())
 MAIN_NAMES = frozenset("content main".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Elements whose prose is part of that of the element around them.
+GROUPING_TAGS = frozenset("blockquote dl figure ol ul".split())
+# A name, unlike a tag, marks the article only if it covers this share of the page's prose.
+MIN_NAMED_SHARE = 0.2
 
-N_CUES = 5
+N_CUES = 3
 N_MEASURES = 7
 PATH_WIDTH = 96
 WORD_WIDTH = 96
 N_FEATURES = N_CUES + N_MEASURES + PATH_WIDTH + WORD_WIDTH
+# The length of a word vector. At full length, the network memorises the words of a small sample.
+WORD_SCALE = 0.2
+TYPICAL_LENGTH = 50
 
 CLUTTER, CONTENT, UNKNOWN = 0, 1, -1
 
@@ -43,13 +51,14 @@ CLUTTER, CONTENT, UNKNOWN = 0, 1, -1
 class Path(NamedTuple):
     """What an element and its ancestors say.
 
-    ``level`` is 2 inside an article, 1 inside the main part and otherwise 0. ``slots`` has a bit
-    for the hash of every tag and name on the way.
+    ``level`` is 2 inside an article, 1 inside the main part and otherwise 0. ``tag_level`` is the
+    same by tags alone. ``slots`` has a bit for the hash of every tag and name on the way.
     """
 
     clutter: bool = False
     header: bool = False
     level: int = 0
+    tag_level: int = 0
     slots: int = 0
 
 
@@ -61,53 +70,85 @@ class Leaf:
     cues: tuple[bool, ...]
     measures: tuple[float, ...]
     slots: int
+    in_densest: bool
     weak_label: int
 
     def without_cues(self) -> "Leaf":
-        """The same block on a page made of nameless ``div`` elements."""
-        return replace(self, cues=(False,) * N_CUES, slots=_slots(["div"]))
+        """The same block on a page made of nameless ``div`` elements.
+
+        There, clutter in the midst of the article could not be told from it, and teaches nothing.
+        """
+        label = UNKNOWN if self.weak_label == CLUTTER and self.in_densest else self.weak_label
+        return replace(self, cues=(False,) * N_CUES, slots=_slots(["div"]), weak_label=label)
+
+    def looking_like(self, other: "Leaf") -> "Leaf":
+        """This block's cues, if it has any, and label, on the text and shape of another."""
+        disguised = replace(other, cues=self.cues, weak_label=self.weak_label)
+        return disguised if any(self.cues) else self
 
 
 def leaves(page: Page) -> list[Leaf]:
     """The blocks of a page, described."""
-    paths = _paths(page)
-    # How much text outside links and clutter each element holds in itself and its children.
-    prose = Counter()
-    for block in page.blocks:
-        if not (paths[block.element].clutter or paths[block.element].header):
-            prose[_holder(block)] += len(block.text) * (1 - block.link_share)
-    best_level = max((paths[holder].level for holder in +prose), default=0)
-    densest, total = max(prose, key=prose.get, default=None), prose.total() or 1
-    inside_densest = {None: False}
-    for element in page.elements:
-        inside_densest[element] = element is densest or inside_densest[element.parent]
-
-    described = []
-    for block in page.blocks:
-        element, path = block.element, paths[block.element]
-        is_heading = element.tag in HEADINGS
+    outline = _Outline(page)
+    return [outline.describe(block) for block in page.blocks]
+
+
+class _Outline:
+    """Where a page keeps its *prose*: the text outside links and marked clutter."""
+
+    def __init__(self, page: Page):
+        self.paths = paths = _paths(page)
+        self.n_blocks, self.prose = Counter(block.element for block in page.blocks), Counter()
+        for block in page.blocks:
+            if not (paths[block.element].clutter or paths[block.element].header):
+                self.prose[self.holder(block.element)] += len(block.text) * (1 - block.link_share)
+        self.total = self.prose.total() or 1
+
+        self.level = max((paths[holder].tag_level for holder in +self.prose), default=0)
+        for level in range(self.level + 1, 3):
+            named = sum(n for holder, n in self.prose.items() if paths[holder].level >= level)
+            self.level = level if named >= MIN_NAMED_SHARE * self.total else self.level
+
+        densest = max(self.prose, key=self.prose.get, default=page.elements[0])
+        if densest.tag == "section" and densest.parent.parent is not None:
+            densest = densest.parent
+        self.in_densest = {densest}
+        for element in page.elements:
+            if element.parent in self.in_densest:
+                self.in_densest.add(element)
+
+    def holder(self, element: Element) -> Element:
+        """The element whose prose a block adds to: the one around it, unless it is a container."""
+        has_lines = self.n_blocks[element] > 1 and element.tag in ("div", "td")
+        if element.parent is None or has_lines or _level((element.tag, *element.names)):
+            return element
+        outer = element.parent
+        return outer.parent if outer.tag in GROUPING_TAGS else outer
+
+    def describe(self, block: Block) -> Leaf:
+        element, path = block.element, self.paths[block.element]
+        share = self.prose[self.holder(element)] / self.total
+        in_densest = element in self.in_densest
         headline = element.tag == "h1" and path.level > 0
-        clutter = path.clutter or (path.header and not headline)
-        in_article = best_level > 0 and (path.level >= best_level or headline)
-        link_item = block.link_share > 0.9 and element.tag == "li"
-        if clutter or link_item:
-            label = CLUTTER
-        elif best_level:
+        link = block.link_share > 0.9 and not headline and (element.tag == "li" or share < 0.05)
+        clutter = path.clutter or link or (path.header and not headline)
+        marked = self.level > 0
+        in_article = marked and not clutter and (path.level >= self.level or headline)
+        if clutter or marked:
             label = CONTENT if in_article else CLUTTER
         else:
-            label = _label_by_density(block, inside_densest[element])
+            label = _label_by_density(block, in_densest)
         measures = (
-            log1p(len(block.text)) / 6,
+            log(len(block.text) / TYPICAL_LENGTH) / 2,
             block.link_share,
-            prose[_holder(block)] / total,
-            inside_densest[element],
+            share,
+            in_densest,
             block.text.endswith((".", "!", "?", "。")),
-            is_heading,
+            element.tag in HEADINGS,
             element.tag == "h1",
         )
-        cues = clutter, link_item, in_article, best_level > 0 and not in_article, best_level > 0
-        described.append(Leaf(block.text, cues, measures, path.slots, label))
-    return described
+        cues = in_article, clutter or (marked and not in_article), marked
+        return Leaf(block.text, cues, measures, path.slots, in_densest, label)
 
 
 def feature_matrix(rows: Sequence[Leaf]) -> np.ndarray:
@@ -120,7 +161,8 @@ def feature_matrix(rows: Sequence[Leaf]) -> np.ndarray:
     owners = np.repeat(np.arange(len(rows)), [text.count(b" ") + 1 for text in texts])
     cells = owners * WORD_WIDTH + hashes % WORD_WIDTH
     words = np.bincount(cells, minlength=len(rows) * WORD_WIDTH).reshape(-1, WORD_WIDTH)
-    return np.hstack([described, _unit_rows(paths), _unit_rows(words)], dtype=np.float32)
+    parts = described, _unit_rows(paths), WORD_SCALE * _unit_rows(words)
+    return np.hstack(parts, dtype=np.float32)
 
 
 def _unit_rows(counts: np.ndarray) -> np.ndarray:
@@ -131,14 +173,7 @@ def _slots(tokens: Sequence[str]) -> int:
     return sum({1 << crc32(token.encode()) % PATH_WIDTH for token in tokens})
 
 
-def _holder(block: Block) -> Element:
-    """The element whose prose a block adds to: its own if that is marked, else the one around."""
-    element = block.element
-    return element if _level(element) or element.parent is None else element.parent
-
-
-def _level(element: Element) -> int:
-    tokens = (element.tag, *element.names)
+def _level(tokens: Sequence[str]) -> int:
     return 2 if ARTICLE_NAMES.intersection(tokens) else int(not MAIN_NAMES.isdisjoint(tokens))
 
 
@@ -152,30 +187,46 @@ def _label_by_density(block: Block, inside_densest: bool) -> int:
 
 
 def _paths(page: Page) -> dict[Element | None, Path]:
-    wrappers, paths = _wrappers(page), {None: Path()}
+    headed, paths = _around(page, "h1"), {None: Path()}
+    leading_articles = {element for element in headed if element.tag == "article"}
+    wrappers = _wrappers(page, headed, leading_articles)
     for element in page.elements:
         outer, tokens = paths[element.parent], (element.tag, *element.names)
         marks = CLUTTER_NAMES.intersection(element.names) | CLUTTER_TAGS.intersection(tokens[:1])
+        # Beside the article with the headline, further ones are teasers or comments.
+        if element.tag == "article" and leading_articles:
+            marks |= {"article"}
         marks = frozenset() if element in wrappers else marks
         paths[element] = Path(
             clutter=outer.clutter or bool(marks - {"header"}),
             header=outer.header or "header" in marks,
-            level=max(outer.level, _level(element)),
+            level=max(outer.level, _level(tokens)),
+            tag_level=max(outer.tag_level, _level(tokens[:1])),
             slots=outer.slots | _slots(tokens),
         )
     return paths
 
 
-def _wrappers(page: Page) -> set[Element]:
-    """The elements around the page's ``main``, or around an ``article`` with the headline.
+def _wrappers(page: Page, headed: set[Element], articles: set[Element]) -> set[Element]:
+    """The elements around ``main``, around the leading article, or with the headline and most text.
 
     They are no clutter, though they be a form or have a class such as ``with-sidebar``.
     """
-    article_of, wrappers = {None: None}, set()
-    for element in page.elements:
-        article_of[element] = element if element.tag == "article" else article_of[element.parent]
-        inner = {"main": element, "h1": article_of[element]}.get(element.tag)
-        while inner is not None and inner not in wrappers and inner.tag not in ("aside", "footer"):
-            wrappers.add(inner)
-            inner = inner.parent
-    return wrappers
+    lengths, wrappers = Counter(), _around(page, "main") | articles
+    for block in page.blocks:
+        lengths[block.element] += len(block.text)
+    for element in reversed(page.elements):
+        lengths[element.parent] += lengths[element]
+        if element in wrappers:
+            wrappers.add(element.parent)
+    wrappers |= {element for element in headed if 2 * lengths[element] > lengths[None]}
+    return {element for element in wrappers - {None} if element.tag not in CLUTTER_TAGS - {"form"}}
+
+
+def _around(page: Page, tag: str) -> set[Element]:
+    """The elements that have a tag, or hold one that has."""
+    found = set()
+    for element in reversed(page.elements):
+        if element.tag == tag or element in found:
+            found |= {element, element.parent}
+    return found - {None}

@@ -45,7 +45,8 @@ class Network(NamedTuple):
         ahead, for_forwards = _unroll(self.forwards, tapes[0], by_direction[0])
         behind, for_backwards = _unroll(self.backwards, tapes[1], by_direction[1])
         for_embedding = _affine_gradient(features, (direct + ahead + behind) * (1 - embedded**2))
-        return [for_embedding, for_forwards, for_backwards, _affine_gradient(states, errors[:, None])]
+        for_output = _affine_gradient(states, errors[:, None])
+        return [for_embedding, for_forwards, for_backwards, for_output]
 
     def _forward(
         self, embedded: np.ndarray, lengths: Sequence[int], *tapes: list | None

@@ -8,6 +8,7 @@ what the markup of a bounded sample gives away. Extraction is one pass with no s
 
 from collections.abc import Iterator, Sequence
 from itertools import batched, compress
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +18,11 @@ from pyspark.sql import functions as F
 from ratingspark.llm import lstm
 from ratingspark.llm.corpus import hash_sample
 from ratingspark.llm.html_blocks import parse_page
-from ratingspark.llm.html_features import N_FEATURES, feature_matrix, leaves
+from ratingspark.llm.html_features import N_FEATURES, Leaf, feature_matrix, leaves
 from ratingspark.operators.skew import spread
 
 # Training reads a long page in runs of this many blocks. Extraction reads every page whole.
 BLOCKS_PER_EXAMPLE = 40
-# One training page in this many is read a second time, with its cues hidden.
-PAGES_PER_PLAIN_PAGE = 3
 
 PAGES_PER_STEP = 256
 BLOCKS_PER_STEP = 4096
@@ -44,29 +43,32 @@ def fit_block_labeller(
     def to_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for draw, html in zip(batch["draw"].to_pylist(), batch["html"]):
-                if examples := _examples(html.as_py(), draw % PAGES_PER_PLAIN_PAGE == 0):
+                if examples := _examples(html.as_py(), draw):
                     yield pa.RecordBatch.from_pylist(examples)
 
     sample = spread(hash_sample(pages.select("html").dropna(), max_pages), "draw")
     examples = sample.mapInArrow(to_examples, "features binary, labels binary")
     drawn = examples.orderBy(F.xxhash64("features", "labels")).limit(max_examples).collect()
     decoded = [
-        (np.frombuffer(features, np.float16).reshape(-1, N_FEATURES), np.frombuffer(labels, np.int8))
-        for features, labels in drawn
+        (np.frombuffer(rows, np.float16).reshape(-1, N_FEATURES), np.frombuffer(labels, np.int8))
+        for rows, labels in drawn
     ]
     return lstm.train(decoded, N_FEATURES, seed=seed)
 
 
-def _examples(html: str, also_plain: bool) -> list[dict[str, bytes]]:
-    versions = [marked := leaves(parse_page(html))]
-    if also_plain:
-        versions.append([leaf.without_cues() for leaf in marked])
+def _examples(html: str, draw: int) -> list[dict[str, bytes]]:
+    """A page as it is, and by the draw either without its cues or with its blocks' looks mixed."""
+    marked = leaves(parse_page(html))
+    if draw % 2:
+        varied = [leaf.without_cues() for leaf in marked]
+    else:
+        varied = list(map(Leaf.looking_like, marked, Random(draw).sample(marked, len(marked))))
     return [
         {
             "features": feature_matrix(run).astype(np.float16).tobytes(),
             "labels": np.array([leaf.weak_label for leaf in run], np.int8).tobytes(),
         }
-        for version in versions
+        for version in (marked, varied)
         for run in batched(version, BLOCKS_PER_EXAMPLE)
     ]
 

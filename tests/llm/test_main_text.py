@@ -26,6 +26,10 @@ LAYOUTS = (
     "{long}</div></div></form><script>document.write('<p>{short}</p>')</script>",
     "<table><tr><td>{menu}<td><h1>{title}</h1>{body}<tr><td>{short}</table>",
     "<div>{menu}</div><div>{short}</div><div><h1>{title}</h1>{body}</div><div>{short}</div>",
+    "<div>{long}</div><article><h1>{title}</h1>{body}</article><article><p>{long}<p>{long}<p>{long}"
+    "<p>{long}<p>{long}<p>{long}</article>",
+    '<div class="has-sidebar">{menu}<div><h1>{title}</h1>{body}</div><div class="post-link">'
+    '<a href="/">{short}</a></div></div>',
 )
 
 
@@ -48,7 +52,8 @@ def as_table(spark, htmls):
 @pytest.fixture(scope="module")
 def labeller(spark):
     """Trained only on the three layouts whose markup names its parts."""
-    return main_text.fit_block_labeller(as_table(spark, [page(i, LAYOUTS[i % 3])[0] for i in range(90)]))
+    htmls = [page(seed, LAYOUTS[seed % 3])[0] for seed in range(90)]
+    return main_text.fit_block_labeller(as_table(spark, htmls))
 
 
 @pytest.mark.parametrize("layout", range(len(LAYOUTS)))
@@ -60,8 +65,10 @@ def test_held_out_pages(labeller, layout):
 
 def test_odd_rows(spark, labeller):
     long_page, article = page(1, LAYOUTS[0], n_paragraphs=3000)
-    rows = [(1, "a", None), (2, None, ""), (None, "c", "<nav>Home</nav>"), *[(4, "d", long_page)] * 2]
-    pages = spark.createDataFrame(rows, SCHEMAS["pages"]).selectExpr("*", "1 AS text", "2 AS n_chars")
+    rows = [(1, "a", None), (2, None, ""), (None, "c", "<nav>Home</nav>")]
+    rows += [(4, "d", long_page)] * 2
+    pages = spark.createDataFrame(rows, SCHEMAS["pages"])
+    pages = pages.selectExpr("*", "1 AS text", "2 AS n_chars")
     expected = [(*row[:2], "", 0) for row in rows[:3]] + [(4, "d", article, len(article))] * 2
     assert_rows(main_text.extract_main_text(pages, labeller).drop("n_blocks"), expected)
 
@@ -90,7 +97,7 @@ def test_blocks_of_broken_markup():
     assert len(parse_page("<div><b>x" * 20_000).blocks) == 20_000
 
 
-PARTS = "<p> </p> <a> </a> <li> <td> <tr> <main> <h1> <article> <svg> </ <![ <!-- &# ; < > x".split()
+PARTS = "<p> </p> <a> </a> <li> <td> <tr> <main> <h1> <article> <svg> </ <![ <!-- &# < > x".split()
 
 
 @given(st.lists(st.sampled_from(PARTS), max_size=30).map("".join))
