@@ -1,14 +1,14 @@
 """An exact Jaccard self-join on word shingles, by partitioning the universe of shingles.
 
 The filter is that of Deng et al., 2015, "An Efficient Partition Based Method for Exact Set
-Similarity Joins". Shingles are hashed into so many segments, per band of set sizes, that two similar
-sets must agree in a whole segment. A set is indexed by its subset in each segment, and by the
-one-deletion neighbourhoods of some. A *probe* finds the sets that agree in one segment, or else
+Similarity Joins". Shingles are hashed into so many segments, per band of set sizes, that two
+similar sets must agree in a whole segment. A set is indexed by its subset in each segment, and by
+the one-deletion neighbourhoods of some. A *probe* finds the sets that agree in one segment, or else
 differ there by one shingle. A set has more probes than it needs, and skips those with the longest
 inverted lists. That is how it avoids boilerplate.
 
-No list is ever expanded into pairs, so a group of a million near copies costs a million
-comparisons:
+No list is ever expanded into pairs, so a group of near copies costs time in proportion to its size,
+as long as most of them link to one another:
 
 1. Copies of one text are reduced to one original before any signature is made.
 2. Each candidate joins the block of the most central set that it meets in a list. Blocks are of
@@ -19,17 +19,18 @@ Comparison is exact, and emits only the links of a spanning forest.
 """
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratingspark.cluster import discard, materialise
 from ratingspark.llm.components import connected_components
 from ratingspark.llm.corpus import join_decisions
-from ratingspark.llm.shingles import Similarity, split_words
+from ratingspark.llm.shingles import Comparison, Similarity, split_words
 from ratingspark.operators.skew import lookup, spread
 
 # A block holds about this many shingles. Small sets count as larger, which bounds their number too.
@@ -49,35 +50,68 @@ def similar_groups(
     similarity: Similarity = Similarity(),
     block_shingles: int = BLOCK_SHINGLES,
 ) -> DataFrame:
-    """Each ``doc_id``, its ``n_shingles``, and the smallest id that links lead to: ``component_id``.
+    """Each ``doc_id``, its ``n_shingles``, and as ``component_id`` the smallest id it leads to.
 
     Two documents link if their shingle sets are similar. A text that is null or has no word has an
-    empty set and links with nothing. Only ``doc_id`` and ``text`` are read. An id must stand for one
-    text: repeated rows count once, and rows without an id are left out.
+    empty set and links with nothing. Only ``doc_id`` and ``text`` are read. An id must stand for
+    one text: repeated rows count once, and rows without an id are left out.
     """
+    with _filtered(documents, similarity, block_shingles) as (profiles, entries, members, texts):
+        components = connected_components(_compare(texts, _within_blocks(members), similarity))
+        meetings = _across_blocks(entries, members, components)
+        if not meetings.isEmpty():
+            more_links = _compare(texts, meetings, similarity)
+            components = connected_components(components.union(more_links))
+    labelled = lookup(profiles, components.toDF("original", "component"), "original", "left")
+    return labelled.select(
+        "doc_id",
+        F.col("size").alias("n_shingles"),
+        F.coalesce("component", "original").alias("component_id"),
+    )
+
+
+def count_links(
+    documents: DataFrame,
+    similarity: Similarity = Similarity(),
+    block_shingles: int = BLOCK_SHINGLES,
+) -> DataFrame:
+    """Each ``doc_id``, the ``original`` of its words, and ``n_links`` to other documents.
+
+    Odd rows are treated as in ``similar_groups``. No row is made per pair, and exact copies are
+    counted without comparing them. But every link between different texts must be seen, so unlike
+    grouping, this takes time in proportion to the square of a group of near copies.
+    """
+
+    def degrees(meeting: pa.Table) -> pa.Table:
+        seeks, sought, copies = (meeting[c].to_numpy() for c in ("seeks", "sought", "n_copies"))
+        found = Comparison(meeting["text"].to_pylist(), similarity).degrees(seeks, sought, copies)
+        return pa.table({"original": meeting["doc_id"].filter(seeks), "n_near": found})
+
+    with _filtered(documents, similarity, block_shingles) as (profiles, entries, members, texts):
+        copies = profiles.groupBy("original").agg(F.count("*").alias("n_copies"))
+        meetings = _all_meetings(entries, members).join(copies.toDF("doc_id", "n_copies"), "doc_id")
+        attending = spread(join_decisions(texts, materialise(meetings)), "meeting")
+        near = attending.groupBy("meeting").applyInArrow(degrees, "original bigint, n_near bigint")
+        n_links = (F.sum("n_copies") - 1).alias("n_links")
+        totals = materialise(copies.union(near).groupBy("original").agg(n_links))
+    return lookup(profiles, totals, "original").select("doc_id", "original", "n_links")
+
+
+@contextmanager
+def _filtered(
+    documents: DataFrame, similarity: Similarity, block_shingles: int
+) -> Iterator[tuple[DataFrame, ...]]:
+    """The profiles of all documents, and for a while the lists, blocks and texts of candidates."""
     texts = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary"))
     texts = texts.where(F.col("doc_id").isNotNull())
     profiles = _profiles(texts, similarity)
     copies = profiles.where("doc_id <> original").select("doc_id")
-
     postings = _shared_postings(join_decisions(texts, copies, "left_anti"), similarity)
     entries = _probed_lists(postings, profiles)
     members = _blocks(entries, block_shingles)
     candidates = materialise(join_decisions(texts, members.select("doc_id"), "left_semi"))
-
-    components = connected_components(_compare(candidates, _within_blocks(members), similarity))
-    meetings = _across_blocks(entries, members, components)
-    if not meetings.isEmpty():
-        more_links = _compare(candidates, meetings, similarity)
-        components = connected_components(components.union(more_links))
-    discard(postings, entries, members, candidates, meetings)
-
-    labelled = lookup(profiles, components.toDF("original", "component"), "original", "left")
-    return labelled.select(
-        "doc_id",
-        F.col("size").alias("n_shingles"),
-        F.coalesce("component", "original").alias("component_id"),
-    )
+    yield profiles, entries, members, candidates
+    discard(postings, entries, members, candidates)
 
 
 def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -197,8 +231,8 @@ def _allocate_probes(own: DataFrame) -> DataFrame:
     band = F.col("guest").cast("int")
     whole, signature = ~F.col("deleted"), F.col("signature")
 
-    def read(depth: int, inverted_list, cost):
-        return F.struct(F.lit(depth).alias("depth"), inverted_list.alias("list"), cost.alias("cost"))
+    def read(depth: int, key: Column, cost: Column) -> Column:
+        return F.struct(F.lit(depth).alias("depth"), key.alias("list"), cost.alias("cost"))
 
     is_deep = F.col("segment") < F.get("n_deep", band)
     reads = F.array(
@@ -207,7 +241,8 @@ def _allocate_probes(own: DataFrame) -> DataFrame:
         F.when(~whole, read(2, signature, F.col("n_whole"))),
     )
     n_spare = F.get("n_spare", band).alias("n_spare")
-    rows = own.select("doc_id", "size", "guest", "segment", n_spare, F.inline(F.array_compact(reads)))
+    each_read = F.inline(F.array_compact(reads))
+    rows = own.select("doc_id", "size", "guest", "segment", n_spare, each_read)
     up_to_depth = Window.partitionBy("doc_id", "guest", "segment").orderBy("depth")
     priced = rows.withColumn("price", F.sum("cost").over(up_to_depth))
     dearest_first = Window.partitionBy("doc_id", "guest").orderBy(
@@ -236,7 +271,7 @@ def _within_blocks(members: DataFrame) -> DataFrame:
     attending = members.select(
         F.col("block").alias("meeting"), F.explode(F.array("doc_id", "centre")).alias("doc_id")
     )
-    return materialise(attending.distinct().withColumns({"seeks": F.lit(True), "sought": F.lit(True)}))
+    return materialise(attending.distinct().selectExpr("*", "true AS seeks", "true AS sought"))
 
 
 def _across_blocks(entries: DataFrame, members: DataFrame, components: DataFrame) -> DataFrame:
@@ -281,13 +316,29 @@ def _across_blocks(entries: DataFrame, members: DataFrame, components: DataFrame
     return meetings
 
 
+def _all_meetings(entries: DataFrame, members: DataFrame) -> DataFrame:
+    """Each block seeking in every block, itself included, that it shares a list with."""
+    cells = materialise(entries.join(members, "doc_id").select("list", "block", "probe").distinct())
+    facing = lookup(cells, cells.toDF("list", "other", "other_probe"), "list")
+    pairs = facing.where("probe <> other_probe").select("block", "other").distinct()
+    either = F.explode(F.array_distinct(F.array("block", "other"))).alias("attending")
+    blocks = members.withColumnRenamed("block", "attending")
+    rows = pairs.select("*", either).join(blocks, "attending")
+    return rows.selectExpr(
+        "xxhash64(block, other) AS meeting",
+        "doc_id",
+        "attending = block AS seeks",
+        "attending = other AS sought",
+    )
+
+
 def _compare(texts: DataFrame, meetings: DataFrame, similarity: Similarity) -> DataFrame:
     """Links that connect the similar sets of each meeting: from each set to its smallest id."""
 
     def spanning_links(meeting: pa.Table) -> pa.Table:
         meeting = meeting.sort_by("doc_id")
         ids, seeks, sought = (meeting[name].to_numpy() for name in ("doc_id", "seeks", "sought"))
-        labels = similarity.link(meeting["text"].to_pylist(), seeks, sought)
+        labels = Comparison(meeting["text"].to_pylist(), similarity).labels(seeks, sought)
         _, firsts, groups = np.unique(labels, return_index=True, return_inverse=True)
         smallest = ids[firsts[groups]]
         return pa.table({"node": ids[ids != smallest], "to": smallest[ids != smallest]})

@@ -94,35 +94,51 @@ class Similarity:
         segments = np.append(np.arange(n_segments, dtype=np.int32), segment_of[deep])
         return Signatures(hashes, segments, np.arange(len(hashes)) >= n_segments)
 
-    def link(self, texts: Sequence[bytes], seekers: np.ndarray, sought: np.ndarray) -> np.ndarray:
-        """Label texts alike if a chain of similar pairs, a seeker and a sought text, joins them.
 
-        Sets are compared exactly, on the words themselves, as bitmaps of the shingles that occur
-        twice. Texts that already have the same label are not compared.
-        """
+class Comparison:
+    """Texts as bitmaps of the shingles that occur in two of them, to be compared exactly.
+
+    Shingles are told apart by their words here, not by hashes.
+    """
+
+    def __init__(self, texts: Sequence[bytes], similarity: Similarity):
         numbers = defaultdict(count().__next__)
-        sets = [
-            np.fromiter(map(numbers.__getitem__, set(self.shingles(split_words(text)))), np.int64)
-            for text in texts
-        ]
-        sizes = np.array([len(members) for members in sets])
-        repeated = np.bincount(np.concatenate(sets), minlength=1) > 1
+        shingled = (set(similarity.shingles(split_words(text))) for text in texts)
+        sets = [np.fromiter(map(numbers.__getitem__, shingles), np.int64) for shingles in shingled]
+        repeated = np.bincount(np.concatenate(sets)) > 1
         place, n_cells = repeated.cumsum() - 1, repeated.sum() // 64 + 1
-        bitmaps = np.empty((len(sets), n_cells), np.uint64)
-        for bitmap, members in zip(bitmaps, sets):
+        self.percent, self.sizes = similarity.percent, np.array([len(members) for members in sets])
+        self.bitmaps = np.empty((len(sets), n_cells), np.uint64)
+        for bitmap, members in zip(self.bitmaps, sets):
             present = np.zeros(64 * n_cells, bool)
             present[place[members[repeated[members]]]] = True
             bitmap[:] = np.packbits(present).view(np.uint64)
 
-        labels, sought = np.arange(len(sets)), sought & (sizes > 0)
+    def similar(self, one: int, among: np.ndarray) -> np.ndarray:
+        """The texts, of those that the mask allows, that are similar to one."""
+        others = np.flatnonzero(among)
+        common = self.bitmaps[others] & self.bitmaps[one]
+        shared = np.bitwise_count(common).sum(axis=1, dtype=np.int64)
+        union = self.sizes[one] + self.sizes[others] - shared
+        return others[100 * shared >= self.percent * union]
+
+    def labels(self, seekers: np.ndarray, sought: np.ndarray) -> np.ndarray:
+        """Label texts alike if a chain of similar pairs, a seeker and a sought text, joins them.
+
+        Texts that already have the same label are not compared.
+        """
+        labels = np.arange(len(self.sizes))
         for seeker in np.flatnonzero(seekers):
-            others = np.flatnonzero(sought & (labels != labels[seeker]))
-            shared = np.bitwise_count(bitmaps[others] & bitmaps[seeker]).sum(axis=1, dtype=np.int64)
-            similar = 100 * shared >= self.percent * (sizes[seeker] + sizes[others] - shared)
-            if similar.any():
-                labels[np.isin(labels, labels[others[similar]])] = labels[seeker]
+            if len(found := self.similar(seeker, sought & (labels != labels[seeker]))):
+                labels[np.isin(labels, labels[found])] = labels[seeker]
         return labels
 
+    def degrees(self, seekers: np.ndarray, sought: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """For each seeker, the total weight of the other sought texts that are similar to it."""
+        everyone = np.arange(len(self.sizes))
+        found = (self.similar(one, sought & (everyone != one)) for one in everyone[seekers])
+        return np.array([weights[others].sum() for others in found], np.int64)
+
 
 def _scramble(values: np.ndarray) -> np.ndarray:
     return (values ^ (values >> 29)) * _ODD

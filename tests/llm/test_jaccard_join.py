@@ -2,36 +2,43 @@
 
 import random
 import re
-import string
-from itertools import combinations
+from collections import Counter
+from itertools import chain, combinations
 
 import numpy as np
-import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from ratingspark.llm import corpus, jobs
 from ratingspark.llm.components import connected_components
-from ratingspark.llm.jaccard_join import similar_groups
+from ratingspark.llm.jaccard_join import count_links, similar_groups
 from ratingspark.llm.shingles import Similarity
 from ratingspark.operators import skew
 from tests.llm.conftest import prose
 from tests.support.compare import assert_rows
 
 
-def groups_by_all_pairs(rows, width, percent):
+def sets_and_links(rows, width, percent):
     sets = {}
     for doc_id, text in rows:
-        lowered = (text or "").translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase))
+        lowered = re.sub("[A-Z]", lambda capital: capital[0].lower(), text or "")
         words = re.findall(r"[^\x20\x09-\x0D]+", lowered)
         starts = range(max(len(words) - width + 1, bool(words)))
         sets[doc_id] = {" ".join(words[i : i + width]) for i in starts}
     sets.pop(None, None)
+    return sets, [
+        (a, b)
+        for (a, one), (b, other) in combinations(sets.items(), 2)
+        if one and 100 * (n := len(one & other)) >= percent * (len(one) + len(other) - n)
+    ]
+
+
+def groups_by_all_pairs(rows, width, percent):
+    sets, links = sets_and_links(rows, width, percent)
     groups = {doc_id: {doc_id} for doc_id in sets}
-    for (a, one), (b, other) in combinations(sets.items(), 2):
-        if one and 100 * (n := len(one & other)) >= percent * (len(one) + len(other) - n):
-            merged = groups[a] | groups[b]
-            groups.update(dict.fromkeys(merged, merged))
+    for a, b in links:
+        merged = groups[a] | groups[b]
+        groups.update(dict.fromkeys(merged, merged))
     return [(doc_id, len(sets[doc_id]), min(group)) for doc_id, group in groups.items()]
 
 
@@ -44,7 +51,8 @@ def edited_texts(seed):
             words = list(words if copy % 3 else original)
             for _ in range(draw.randrange(2 + length // 50)):
                 at = draw.choice([draw.randrange(len(words) + 1), len(words)])
-                words[at : at + draw.randrange(3)] = prose(draw.random(), draw.randint(1, 3)).split()
+                new_words = prose(draw.random(), draw.randint(1, 3)).split()
+                words[at : at + draw.randrange(3)] = new_words
             texts.append(" ".join(words))
     texts += [f"{prose(5, 60)} {prose(1000 + i, draw.randint(1, 25))}" for i in range(80)]
     draw.shuffle(texts)
@@ -68,6 +76,14 @@ def test_same_groups_with_tiny_blocks_and_no_broadcast(make_documents, configure
     assert_rows(found, groups_by_all_pairs(enumerate(texts), 5, 80))
 
 
+def test_links_are_counted_with_all_copies(make_documents):
+    texts = edited_texts(3)
+    texts += [None, "", "", *texts[:40], *texts[:10]]
+    degrees = Counter(chain.from_iterable(sets_and_links(enumerate(texts), 5, 80)[1]))
+    found = count_links(make_documents(texts), block_shingles=1500).select("doc_id", "n_links")
+    assert_rows(found, [(doc_id, degrees[doc_id]) for doc_id in range(len(texts))])
+
+
 def test_sample_groups(spark, sample_folder):
     rows = corpus.read_corpus(spark, sample_folder, "documents").select("doc_id", "text").collect()
     assert_rows(jobs.near_duplicate_groups(spark, sample_folder), groups_by_all_pairs(rows, 4, 85))
