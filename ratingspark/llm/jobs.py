@@ -8,12 +8,18 @@ from ratingspark.llm import languages, licences, main_text, mixing, packing, pie
 from ratingspark.llm.corpus import read_corpus, tokenizer_file
 from ratingspark.llm.jaccard_join import similar_groups
 from ratingspark.llm.neighbours import nearest_neighbours
+from ratingspark.llm.preferences import format_preferences
 from ratingspark.llm.shingles import Similarity
 
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_VOCABULARY = "byte_bpe_50k.tiktoken"
 
 
+def preference_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Format the chosen and rejected conversations of the table ``preferences`` for training."""
+    return format_preferences(read_corpus(spark, folder, "preferences"))
+
+
 def page_articles(spark: SparkSession, folder: str) -> DataFrame:
     """Extract the article of every web page."""
     pages = read_corpus(spark, folder, "pages")
