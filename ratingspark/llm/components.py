@@ -41,7 +41,7 @@ def _smallest_neighbours(edges: DataFrame) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Hang the larger neighbours of each node on its smallest neighbour, if it has a smaller one."""
+    """Hang the larger neighbours of each node on its smallest one, if that is smaller."""
     smallest = _smallest_neighbours(edges).withColumnRenamed("node", "to")
     moved = lookup(edges, smallest, "to", "left")
     return moved.select("node", F.coalesce("smallest", "to").alias("to"))

@@ -33,7 +33,7 @@ def word_windows(items: Column, width: int) -> Column:
     def windows(bound: Column) -> Column:
         starts = F.slice(bound, 1, F.greatest(F.size(bound) - (width - 1), F.lit(0)))
         return F.transform(
-            starts, lambda first, i: F.concat_ws(" ", first, *(bound[i + j] for j in range(1, width)))
+            starts, lambda _, i: F.concat_ws(" ", *(bound[i + step] for step in range(width)))
         )
 
     return let(items, windows)

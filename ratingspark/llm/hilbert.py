@@ -10,7 +10,7 @@ AXIS_BITS = 9
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
-    """The place along the Hilbert curve of each row of whole-number coordinates below ``2 ** bits``.
+    """The place along the Hilbert curve of each row of integer coordinates below ``2 ** bits``.
 
     Rows with neighbouring keys are neighbouring cells. The method is that of Skilling, 2004,
     "Programming the Hilbert curve", applied to all rows at once.

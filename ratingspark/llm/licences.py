@@ -5,7 +5,7 @@ sentences are each compared. Two exact filters keep that cheap:
 
 - Every match must contain one of a few *telltale* words of its template. Texts and passages without
   any such word are dropped before a bigram is made.
-- Sets of ``a`` and ``b`` bigrams can only reach the coefficient ``t`` if ``2 min(a, b) ≥ t (a + b)``.
+- Sets of ``a`` and ``b`` bigrams reach the coefficient ``t`` only if ``2 min(a, b) ≥ t (a + b)``.
   These size bounds prune the candidate templates of each passage.
 
 Everything runs inside the JVM. The templates are broadcast, and only matches are shuffled.
@@ -79,10 +79,10 @@ def scan_licences(
     """For every row, its ``doc_id`` and what its whole text says about its licence.
 
     ``licences`` lists all that were found, in order. ``licence`` and ``dice`` are those of the
-    closest match, and ``family`` is the strictest one found. A text that is null, empty or without a
-    notice has an empty list and nulls.
+    closest match, and ``family`` is the strictest one found. A text that is null, empty or without
+    a notice has an empty list and nulls.
 
-    Only ``doc_id`` and ``text`` are read. Rows that share an id, or have none, share their findings.
+    Only ``doc_id`` and ``text`` are read. Rows with equal or null ids share their findings.
     """
     # A family that is not listed has place 0, and so counts as the strictest.
     strictness = F.array_position(F.array(*map(F.lit, FAMILIES)), F.col("family"))

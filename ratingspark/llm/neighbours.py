@@ -3,8 +3,8 @@
 One more coordinate lifts all vectors onto a sphere, where the largest inner product is the smallest
 distance. Several Hilbert curves each put vectors and queries in one order, which Spark sorts by
 range. A query's candidates are the vectors within a window around its place on any curve (Liao et
-al., 2001, "High Dimensional Similarity Search with Space Filling Curves"). The windows are scored on
-the original vectors, merged and reranked.
+al., 2001, "High Dimensional Similarity Search with Space Filling Curves"). The windows are scored
+on the original vectors, merged and reranked.
 
 The window is not guessed. For a bounded sample of queries, the true neighbours are found by brute
 force, and the window is made as wide as it takes to reach the recall asked for. Vectors with few
@@ -164,7 +164,7 @@ def _calibrate(truth: DataFrame, places: DataFrame, k: int, recall: float) -> tu
     of_queries = places.where(~F.col("indexed")).select("vec_id", "places")
     from_query = of_queries.toDF("query_id", "origins").join(pairs, "query_id")
     both = places.where("indexed").join(F.broadcast(from_query), "vec_id")
-    reaches = F.zip_with("places", "origins", lambda to, start: F.greatest(to - start + 1, start - to))
+    reaches = F.zip_with("places", "origins", lambda to, at: F.greatest(to - at + 1, at - to))
     needed = np.array([row[0] for row in both.select(F.array_min(reaches)).collect()] or [0])
     window = max(k + 1, int(np.quantile(needed, recall, method="higher")))
     return window, float(np.mean(needed <= window))

@@ -152,7 +152,7 @@ def _pack_pool(pool: pa.Table, vocabulary: Vocabulary, length: int) -> pa.Table:
 
 
 def _parts(text: str) -> Iterator[str]:
-    """A whole text in parts of bounded length, cut where the split pattern cuts too, if possible."""
+    """A whole text in parts of bounded length, cut if possible where the pattern cuts too."""
     start = 0
     while len(text) - start > MAX_PART_CHARACTERS:
         words = _UP_TO_LAST_WORD.match(text, start, start + MAX_PART_CHARACTERS)

@@ -42,14 +42,15 @@ class ChatTemplate:
         return F.array_join(written, "")
 
     def loss_spans(self, turns: Column) -> Column:
-        """Where the loss lies in ``render(turns)``: from ``start`` up to ``end``, in code points."""
+        """Where the loss lies in ``render(turns)``: ``start`` up to ``end``, in code points."""
 
         def add(so_far: Column, turn: Column) -> Column:
             start = so_far["length"] + F.length(self.header(turn))
             end = start + F.length(turn["text"]) + len(self.close)
             span = F.struct(start.alias("start"), end.alias("end"))
             trained = turn["role"].isin(*self.trained_roles)
-            spans = F.when(trained, F.array_append(so_far["spans"], span)).otherwise(so_far["spans"])
+            before = so_far["spans"]
+            spans = F.when(trained, F.array_append(before, span)).otherwise(before)
             return F.struct((end + len(self.separator)).alias("length"), spans.alias("spans"))
 
         no_spans = F.array().cast("array<struct<start: int, end: int>>")
@@ -62,14 +63,14 @@ def format_preferences(
 ) -> DataFrame:
     """Split each pair of conversations at the end of its longest common run of turns.
 
-    ``turns`` has ``conv_id``, ``side`` (``chosen`` or ``rejected``), ``turn``, ``role`` and ``text``.
-    Two turns are common if they agree in number, role and text.
+    ``turns`` has ``conv_id``, ``side`` (``chosen`` or ``rejected``), ``turn``, ``role`` and
+    ``text``. Two turns are common if they agree in number, role and text.
 
     The result has a row per ``conv_id`` and ``section``, which is the turn number divided by
-    ``section_turns``. It holds ``n_prompt_turns`` and the ``prompt``, the completions ``chosen`` and
-    ``rejected``, and their masks ``chosen_spans`` and ``rejected_spans``. ``trainable`` tells that
-    both completions have something to learn from. Where a conversation has several sections, each
-    text is that of its sections end to end, and spans count from the start of their section.
+    ``section_turns``. It holds ``n_prompt_turns`` and the ``prompt``, the completions ``chosen``
+    and ``rejected``, and their masks ``chosen_spans`` and ``rejected_spans``. ``trainable`` tells
+    that both completions have something to learn from. Where a conversation has several sections,
+    each text is that of its sections end to end, and spans count from the start of their section.
 
     A null text is empty, a null role is ``unknown``, and turns without a number come last. Repeated
     rows count once, and turns that share a number are ordered by role and text. Rows without a

@@ -1,7 +1,8 @@
 """The steps from raw documents to token ids. Each takes ``(spark, documents, folder)``.
 
 A step looks only at the documents it is given. All but the last return the columns of the
-``documents`` table, and drop any others. An empty table passes through every step.
+``documents`` table, and drop any others. An empty table passes through every step. Decisions are
+made by ``doc_id``, so a repeated row shares its copy's fate, and a row without an id is dropped.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,7 @@ def keep_good_quality(spark: SparkSession, documents: DataFrame, folder: str) ->
 
 
 def keep_known_languages(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Drop texts without letters, and those unlike every language that the documents are labelled in.
+    """Drop texts without letters, and those unlike every language among the labels.
 
     A document with a null ``lang`` is judged like any other. If none has a label, all are dropped.
     """

@@ -36,7 +36,7 @@ def test_pruning_loses_no_match(make_documents, min_dice):
 def test_notices_in_lines_sentences_and_comment_blocks(make_documents):
     mit = next(passage.text for passage in PASSAGES if passage.licence == "MIT")
     texts = [
-        f"{prose(1, 30_000)}\nThis work is licensed under the GNU General Public License, version 3.",
+        f"{prose(1, 30_000)}\nLicensed under the GNU General Public License, version 3.",
         f"{prose(2, 40)} Licenced under CC BY-NC 4.0. Then {prose(3, 40)}",
         textwrap.indent(f"Intro\n\n{textwrap.fill(mit, 60)}\n\n{prose(4, 90)}", "# ", bool),
         "Released under the MIT License.\nCopyright. ALL RIGHTS RESERVED",

@@ -31,7 +31,7 @@ def unpack(sequences, end_id):
             segments[doc_id][offset] = ids[i, start:end].tolist()
             copies[doc_id] += offset == 0
         assert (ids[i, end:] == end_id).all() and not positions[i, end:].any()
-    joined = {key: [i for at in sorted(parts) for i in parts[at]] for key, parts in segments.items()}
+    joined = {key: [i for at in sorted(own) for i in own[at]] for key, own in segments.items()}
     return joined, copies
 
 
@@ -59,11 +59,12 @@ def test_odd_rows_survive_the_round_trip(odd_documents, odd_rows, vocabulary, le
     assert ids[9][:-1] == encoding.encode_ordinary(dict(odd_rows)[9])
 
 
-def test_written_sample_holds_every_id_and_little_padding(spark, sample_folder, out_dir, vocabulary):
+def test_written_sample_has_every_id_and_little_padding(spark, sample_folder, out_dir, vocabulary):
     written = jobs.packed_sequences(spark, sample_folder, out_dir)
     documents, encoding = read_corpus(spark, sample_folder, "documents"), vocabulary.encoding()
     ids, _ = unpack(pq.read_table(out_dir), vocabulary.end_id)
-    assert ids == {r.doc_id: [*encoding.encode_ordinary(r.text), 50256] for r in documents.collect()}
+    rows = documents.collect()
+    assert ids == {row.doc_id: [*encoding.encode_ordinary(row.text), 50256] for row in rows}
     assert sum(map(len, ids.values())) > 0.99 * 2048 * written.count()
 
     digest = "pool", "sequence_no", "md5(input_ids)"

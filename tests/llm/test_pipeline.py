@@ -21,7 +21,8 @@ def test_planted_documents_go_and_clean_ones_are_encoded(
     texts = [*clean, *junk, greek, *copies]
     langs = ["aa"] * len(clean) + [None] * 7
     sources = ["heavy" if i < 20 else "light" for i in range(len(texts))]
-    make_documents(texts, langs=langs, sources=sources).write.parquet(f"{tmp_path}/documents.parquet")
+    documents = make_documents(texts, langs=langs, sources=sources)
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
 
     given = {}
 

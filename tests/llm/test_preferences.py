@@ -12,21 +12,22 @@ TURNS = "conv_id bigint, side string, turn bigint, role string, text string"
 
 def test_hand_worked_pair(spark):
     shared = [(0, "user", "Hi"), (1, "assistant", "Yes?"), (2, "user", "2+2")]
-    sides = {"chosen": [*shared, (3, "assistant", "4")], "rejected": [*shared, (3, "assistant", "22")]}
-    rows = [(1, side, *turn) for side, turns in sides.items() for turn in turns]
+    answers = {"chosen": (3, "assistant", "4"), "rejected": (3, "assistant", "22")}
+    rows = [(1, side, *turn) for side, answer in answers.items() for turn in (*shared, answer)]
     template = ChatTemplate(open="[", after_role="] ", close="#", separator="\n")
     (pair,) = format_preferences(spark.createDataFrame(rows, TURNS), template).collect()
-    assert pair.prompt == "[user] Hi#\n[assistant] Yes?#\n[user] 2+2#\n" and pair.n_prompt_turns == 3
+    assert pair.prompt == "[user] Hi#\n[assistant] Yes?#\n[user] 2+2#\n"
     assert (pair.chosen, pair.chosen_spans) == ("[assistant] 4#\n", [(12, 14)])
     assert (pair.rejected, pair.rejected_spans) == ("[assistant] 22#\n", [(12, 15)])
-    assert pair.trainable
+    assert pair.trainable and pair.n_prompt_turns == 3
 
 
 def odd_pairs():
     draw, rows = random.Random(6), [(None, "chosen", 0, "user", "x"), (1, None, 0, "user", "x")]
     roles, texts = ["user", "assistant", "assistant", None], [None, "", "é😀", "a", "<|im_end|>"]
     for conv_id in range(120):
-        for number in [*range(draw.randrange(9)), *draw.choices([None, 2, -4], k=draw.randrange(2))]:
+        odd_numbers = draw.choices([None, 2, -4], k=draw.randrange(2))
+        for number in [*range(draw.randrange(9)), *odd_numbers]:
             turn = number, draw.choice(roles), draw.choice(texts)
             changed = turn if draw.random() < 0.8 else (number, "assistant", "other")
             rows += [(conv_id, "chosen", *turn)] * draw.choice([0, 1, 1, 1, 1, 1, 1, 2])

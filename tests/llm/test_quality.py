@@ -50,7 +50,7 @@ def test_sample_verdicts_agree_with_its_labels(spark, sample_folder):
     assert_rows(verdicts.select(BASE), [(i, *base_measures(text)) for i, text in texts])
     labels = read_corpus(spark, sample_folder, "labels").selectExpr("doc_id", "quality AS label")
     judged = verdicts.where("NOT base_failed").join(labels, "doc_id")
-    kept_share = dict(judged.selectExpr("label", "int(kept)").groupBy("label").avg("kept").collect())
+    kept_share = judged.toPandas().groupby("label").kept.mean()
     assert kept_share[1] > 0.98 and kept_share[0] < 0.1
 
 
