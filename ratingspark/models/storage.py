@@ -39,8 +39,18 @@ def imported_model(spark: SparkSession, source: Source, kind: ModelKind) -> Rati
 def chosen_model(
     spark: SparkSession, source: Source, kind: ModelKind, model_dir: str | None
 ) -> RatingModel:
-    """The model that a training job saved in ``model_dir``, or else the imported one of a kind."""
-    return load_model(Store(spark, model_dir)) if model_dir else imported_model(spark, source, kind)
+    """The model of a kind that a training job saved in ``model_dir``, or else the imported one."""
+    if not model_dir:
+        return imported_model(spark, source, kind)
+    model = load_model(Store(spark, model_dir))
+    if kind_of(model) != kind:
+        raise InvalidModel(f"{model_dir} holds a model of kind {kind_of(model)}, not {kind}")
+    return model
+
+
+def kind_of(model: RatingModel) -> ModelKind:
+    """``mlp`` for a network, and ``dot`` for any model that only multiplies vectors."""
+    return "mlp" if model.layers else "dot"
 
 
 def without_users(spark: SparkSession, source: Source) -> Source:

@@ -3,19 +3,19 @@
 A job uses a model of the input tables, unless ``model_dir`` names the output of a training job.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingspark.cluster import materialise
 from ratingspark.functions.scores import round_half_even
-from ratingspark.models.storage import ModelKind, chosen_model
+from ratingspark.models.model import RatingModel
+from ratingspark.models.storage import ModelKind, chosen_model, imported_model, kind_of, load_model
 from ratingspark.operators import baselines
 from ratingspark.operators.genres import movie_genres
 from ratingspark.operators.metrics import add_error_totals, error_metrics, error_totals
 from ratingspark.operators.ratings import complete_ratings, distinct_pairs, project_ratings
 from ratingspark.operators.splits import rows_of, train_test_split
+from ratingspark.sources.store import Store
 from ratingspark.sources.tables import Source, read_table
 
 
@@ -35,12 +35,13 @@ def saved_model_metrics(
     """Measure the saved models on the held-out ratings, with predictions rounded to stars."""
     test = materialise(rows_of(train_test_split(_complete_ratings(spark, source)), "test"))
 
-    def measured(kind: ModelKind) -> DataFrame:
-        model = chosen_model(spark, source, kind, model_dir)
-        name = F.lit("mlp" if model.layers else "dot").alias("model")
-        return error_metrics(model.predict(test)).select(name, "*")
+    def measured(model: RatingModel) -> DataFrame:
+        return error_metrics(model.predict(test)).select(F.lit(kind_of(model)).alias("model"), "*")
 
-    return reduce(DataFrame.union, map(measured, ["dot"] if model_dir else ["dot", "mlp"]))
+    if model_dir:
+        return measured(load_model(Store(spark, model_dir)))
+    dot, mlp = (measured(imported_model(spark, source, kind)) for kind in ("dot", "mlp"))
+    return dot.union(mlp)
 
 
 def model_error_by_genre(

@@ -7,6 +7,7 @@ from statistics import fmean
 import numpy as np
 import pytest
 
+from ratingspark.models.storage import InvalidModel
 from ratingspark.plans import daily, lifecycle, recommendations, scoring, training
 from ratingspark.sources.store import Store
 from ratingspark.sources.tables import Overlay, read_table
@@ -35,6 +36,8 @@ def test_scoring_job_takes_the_model_that_was_just_trained(spark, awkward, out_d
     expected = brute_force.predict(scored, *saved_model(spark, out_dir))
     assert len(scored) > 1000
     np.testing.assert_allclose(scored.prediction, expected)
+    with pytest.raises(InvalidModel, match="not dot"):
+        scoring.predict_dot(spark, source, model_dir=out_dir)
 
 
 def test_jobs_on_movie_vectors_need_no_user_vectors(spark, awkward):
