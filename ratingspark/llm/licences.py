@@ -1,10 +1,11 @@
 """Finding licence notices by their Dice coefficient with templates, over word bigrams.
 
 A notice is a small part of a document, so the whole text, its paragraphs, its lines and its
-sentences are each compared. Two exact filters keep that cheap:
+sentences are each compared. Three exact filters keep that cheap:
 
 - Every match must contain one of a few *telltale* words of its template. Texts and passages without
   any such word are dropped before a bigram is made.
+- Most bigrams of a match must occur in some template.
 - Sets of ``a`` and ``b`` bigrams reach the coefficient ``t`` only if ``2 min(a, b) ≥ t (a + b)``.
   These size bounds prune the candidate templates of each passage.
 
@@ -12,6 +13,7 @@ Everything runs inside the JVM. The templates are broadcast, and only matches ar
 """
 
 import json
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,10 +22,12 @@ from pyspark.sql import functions as F
 from ratingspark.llm.expressions import word_windows
 from ratingspark.llm.licence_templates import FAMILIES, Template, standard_templates
 
-MAX_TEMPLATE_CHARACTERS = 8_000_000
+MAX_TEMPLATE_CHARACTERS = 1_000_000
 
 # What parts paragraphs, lines and sentences. A sentence may run over several lines.
 PASSAGE_BREAKS = (r"\n[^\p{L}\p{N}\n]*+\n", r"\n", r"[.!?]\s++(?=\p{Lu})")
+# English function words. Nearly every text has them, so they are telltales only as a last resort.
+COMMON_WORDS = frozenset("a and by for in is of or the this to under with".split())
 _ROUNDING = 1e-9
 
 
@@ -43,21 +47,27 @@ def find_notices(
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1")
     known = _template_table(documents.sparkSession, templates)
-    telltales = {
-        word for row in known.select("wording").collect() for word in _telltales(row[0], min_dice)
-    }
+    wordings, ratio = [row.wording for row in known.collect()], min_dice / (2 - min_dice)
+    telltales = sorted({word for wording in wordings for word in _telltales(wording, ratio)})
 
     def has_telltale(text: Column) -> Column:
-        return F.exists(normalised_words(text), lambda word: word.isin(*sorted(telltales)))
+        return F.exists(normalised_words(text), lambda word: word.isin(telltales))
 
     cuts = [F.array("text"), *(F.split("text", pattern) for pattern in PASSAGE_BREAKS)]
     suspects = F.filter(F.array_distinct(F.concat(*cuts)), has_telltale)
     passages = documents.select("doc_id", "text").where(has_telltale(F.col("text")))
     passages = passages.select("doc_id", F.explode(suspects).alias("passage"))
-    passages = passages.withColumn("bigrams", F.explode(F.array(_bigrams(F.col("passage")))))
+    vocabulary = sorted(set().union(*wordings))
+
+    def is_familiar(bigrams: Column) -> Column:
+        n_known = F.size(F.filter(bigrams, lambda bigram: bigram.isin(vocabulary)))
+        return n_known >= F.size(bigrams) * ratio - _ROUNDING
+
+    if_familiar = F.filter(F.array(_bigrams(F.col("passage"))), is_familiar)
+    passages = passages.withColumn("bigrams", F.explode(if_familiar))
 
     # A template is listed under each size that a passage must have to match it.
-    ratio, size = min_dice / (2 - min_dice), F.col("template_size")
+    size = F.col("template_size")
     sizes = F.sequence(F.ceil(size * ratio - _ROUNDING), F.floor(size / ratio + _ROUNDING))
     size_bounds = known.select(size).distinct().withColumn("passage_size", F.explode(sizes))
     candidates = (
@@ -113,11 +123,14 @@ def _template_table(spark: SparkSession, templates: Sequence[Template] | None) -
     return worded.withColumn("template_size", F.size("wording")).where("template_size > 0")
 
 
-def _telltales(bigrams: Sequence[str], min_dice: float) -> list[str]:
-    """Words of a template, the longest first, without which too few bigrams are left to match."""
-    needed = len(bigrams) * min_dice / (2 - min_dice) - _ROUNDING
+def _telltales(bigrams: Sequence[str], ratio: float) -> list[str]:
+    """Words of a template without which less than ``ratio`` of its bigrams is left.
+
+    Long words come first, as they tend to be rare, and then those in the most bigrams.
+    """
     left, chosen = [bigram.split(" ") for bigram in bigrams], []
-    while left and len(left) >= needed:
-        chosen.append(max((word for pair in left for word in pair), key=len))
+    while left and len(left) >= len(bigrams) * ratio - _ROUNDING:
+        uses = Counter(word for pair in left for word in pair)
+        chosen.append(max(uses, key=lambda word: (word not in COMMON_WORDS, len(word), uses[word])))
         left = [pair for pair in left if chosen[-1] not in pair]
     return chosen
