@@ -88,7 +88,7 @@ def _baskets(entries: DataFrame, terms: Sequence[Term], n_tiles: int) -> DataFra
     tile_bit = F.expr(f"IF({is_seed}, shiftleft(1L, int(code % {n_tiles})), 0)")
     item = F.struct(F.col("code").cast("int").alias("code"), *weights)
     return (
-        entries.repartition("user_id")
+        spread(entries, "user_id")
         .groupBy("user_id", F.expr(f"code DIV {CODES_PER_BASKET}"))
         .agg(
             F.collect_list(item).alias("all"),

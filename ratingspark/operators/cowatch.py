@@ -79,17 +79,24 @@ def also_watched(
         codes = title_codes(movies)
         entries, seed_weight = viewings(ratings, movies, codes), "n"
     else:
-        steps = partial(title_codes, movies), partial(_audience, ratings, movies, seeds)
-        codes, audience = side_by_side(ratings.sparkSession, *steps)
-        entries = viewings(lookup(ratings, audience, "user_id", "left_semi"), movies, codes)
-        entries, seed_weight = _with_seed_weights(entries, codes, seeds, "n"), "n_as_seed"
+        steps = partial(title_codes, movies), partial(_audience_viewings, ratings, movies, seeds)
+        codes, (theirs, wanted) = side_by_side(ratings.sparkSession, *steps)
+        entries, seed_weight = viewings(theirs, movies, codes), "n_as_seed"
+        entries = _with_seed_weights(entries, codes, wanted, "n")
     return share_of_top(with_titles(cooccurrences(entries, [(seed_weight, "n")], top=n), codes))
 
 
-def _audience(ratings: DataFrame, movies: DataFrame, titles: DataFrame) -> DataFrame:
-    """The users who watched any ``title`` in ``titles``. Nobody else's rows need to be shuffled."""
-    wanted = lookup(movies, distinct_values(titles, "title"), "title", "left_semi")
-    return materialise(distinct_values(in_catalogue(ratings, wanted), "user_id"))
+def _audience_viewings(
+    ratings: DataFrame, movies: DataFrame, titles: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of the users who watched any of ``titles``, and those titles once each.
+
+    Nobody else's rows need to be shuffled.
+    """
+    wanted = materialise(distinct_values(titles, "title"))
+    watched = in_catalogue(ratings, lookup(movies, wanted, "title", "left_semi"))
+    audience = materialise(distinct_values(watched, "user_id"))
+    return lookup(ratings, audience, "user_id", "left_semi"), wanted
 
 
 def added_counts(
@@ -115,7 +122,8 @@ def added_counts(
             .withColumn("old", F.col("total") - F.col("new"))
         )
     if seeds is not None:
-        entries = _with_seed_weights(entries, codes, seeds, *(weight for weight, _ in terms))
+        wanted = distinct_values(seeds, "title")
+        entries = _with_seed_weights(entries, codes, wanted, *(weight for weight, _ in terms))
         terms = [(f"{weight}_as_seed", partner_weight) for weight, partner_weight in terms]
     return cooccurrences(entries, terms, pairs)
 
@@ -143,7 +151,7 @@ def _with_seed_weights(
     entries: DataFrame, codes: DataFrame, seeds: DataFrame, *weights: str
 ) -> DataFrame:
     """Add ``<weight>_as_seed``, which is 0 unless the entry's title is one of ``seeds``."""
-    seed_codes = codes.join(distinct_values(seeds, "title"), "title", "left_semi")
+    seed_codes = codes.join(seeds, "title", "left_semi")
     marked = lookup(entries, seed_codes.select("code", F.lit(1).alias("is_seed")), "code", "left")
     as_seed = {f"{weight}_as_seed": F.col(weight) * F.zeroifnull("is_seed") for weight in weights}
     return marked.withColumns(as_seed)
