@@ -66,7 +66,7 @@ def parse_page(html: str | None) -> Page:
     """
     parser = _BlockParser()
     # A marked section is a comment to browsers, but an error to some versions of the parser.
-    parser.feed((html or "").removeprefix("﻿").replace("<![", "<! ["))
+    parser.feed((html or "").removeprefix("\ufeff").replace("<![", "<! ["))
     parser.close()
     parser.end_block()
     return parser.page
