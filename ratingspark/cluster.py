@@ -1,5 +1,6 @@
 """What the jobs need from the cluster: a session, shared scratch space and parallelism."""
 
+import os
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ratingspark.sources.folders import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+LOCAL_SCRATCH_VARIABLE = "RATINGSPARK_LOCAL_SCRATCH"
 MAX_CONCURRENT_ACTIONS = 12
 
 # These only affect speed and housekeeping. Every job gives the same result without them.
@@ -42,14 +44,18 @@ def session_builder(app_name: str = "ratingspark") -> SparkSession.Builder:
 def shared_folder(spark: SparkSession) -> str:
     """The scratch folder that every executor can reach and that outlives any of them.
 
-    It is the one named in ``spark.checkpoint.dir``. Where none is named, a subfolder of the
-    warehouse stands in, unless the session is a cluster's and its warehouse lies on one machine.
+    It is the one named in ``spark.checkpoint.dir``. Where none is named, a session in local mode
+    takes that in ``RATINGSPARK_LOCAL_SCRATCH``. Failing that, a subfolder of the warehouse stands
+    in, unless the session is a cluster's and its warehouse lies on one machine.
     """
     context = spark.sparkContext
     if folder := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
         return folder
+    is_local = context.master.partition("[")[0] == "local"
+    if is_local and (folder := os.environ.get(LOCAL_SCRATCH_VARIABLE)):
+        return folder
     warehouse = spark.conf.get("spark.sql.warehouse.dir", "")
-    if context.master.partition("[")[0] != "local" and urlparse(warehouse).scheme in ("", "file"):
+    if not is_local and urlparse(warehouse).scheme in ("", "file"):
         raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
     return f"{warehouse.rstrip('/')}/_ratingspark"
 

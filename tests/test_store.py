@@ -99,7 +99,9 @@ def test_cluster_without_a_shared_folder_is_refused(master):
         cluster.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
-def test_shared_warehouse_stands_in_for_a_missing_checkpoint_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "hdfs:///w/"}, sparkContext=context)
-    assert cluster.shared_folder(session) == "hdfs:///w/_ratingspark"
+@pytest.mark.parametrize(("master", "folder"), [("yarn", "hdfs:/w/_ratingspark"), ("local", "/s")])
+def test_only_a_local_session_falls_back_on_local_scratch(monkeypatch, master, folder):
+    monkeypatch.setenv(cluster.LOCAL_SCRATCH_VARIABLE, "/s")
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "hdfs:/w/"}, sparkContext=context)
+    assert cluster.shared_folder(session) == folder
