@@ -93,8 +93,8 @@ class Shards:
     n_split_users: int
     mean_rating: float
     largest_rating: float
-    _placed: dict[int, DataFrame] = field(default_factory=dict)
-    _routes: dict[int, DataFrame] = field(default_factory=dict)
+    _placed: dict[int, DataFrame] = field(default_factory=dict, init=False)
+    _routes: dict[int, DataFrame] = field(default_factory=dict, init=False)
 
     @property
     def movie_ids(self) -> DataFrame:
