@@ -13,13 +13,15 @@ as long as most of them link to one another:
 1. Copies of one text are reduced to one original before any signature is made.
 2. Each candidate joins the block of the most central set that it meets in a list. Blocks are of
    bounded size, and each is compared within itself and with that centre.
-3. Two blocks meet only if a list still holds sets of both that are not yet connected.
+3. Two blocks meet only if a list still holds sets of both that are not yet connected. The smaller
+   side travels, and all who visit one block are compared with it together.
 
 Comparison is exact, and emits only the links of a spanning forest.
 """
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 from hashlib import blake2b
 
 import numpy as np
@@ -27,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratingspark.cluster import discard, materialise
+from ratingspark.cluster import discard, materialise, side_by_side
 from ratingspark.llm.components import connected_components
 from ratingspark.llm.corpus import join_decisions
 from ratingspark.llm.shingles import Comparison, Similarity, split_words
@@ -58,7 +60,7 @@ def similar_groups(
     """
     with _filtered(documents, similarity, block_shingles) as (profiles, entries, members, texts):
         components = connected_components(_compare(texts, _within_blocks(members), similarity))
-        meetings = _across_blocks(entries, members, components)
+        meetings = _across_blocks(entries, members, components, block_shingles)
         if not meetings.isEmpty():
             more_links = _compare(texts, meetings, similarity)
             components = connected_components(components.union(more_links))
@@ -253,19 +255,22 @@ def _allocate_probes(own: DataFrame) -> DataFrame:
 
 
 def _blocks(entries: DataFrame, block_shingles: int) -> DataFrame:
-    """Each candidate's ``centre``, the best of all its lists, and a ``block`` of that centre."""
-    members = entries.groupBy("doc_id").agg(
-        F.max("size").alias("size"), F.max("centre")["doc_id"].alias("centre")
-    )
-    members = materialise(members)
-    weight = F.sum(F.greatest("size", F.lit(MIN_SET_WEIGHT)))
-    parts = members.groupBy("centre").agg(F.ceil(weight / block_shingles).alias("n_parts"))
+    """Each candidate's ``weight``, the best ``centre`` of its lists, and a ``block`` of that."""
+    weight = F.greatest(F.max("size"), F.lit(MIN_SET_WEIGHT)).alias("weight")
+    centre = F.max("centre")["doc_id"].alias("centre")
+    members = materialise(entries.groupBy("doc_id").agg(weight, centre))
+    parted = lookup(members, _count_parts(members, "centre", block_shingles), "centre")
     block = F.xxhash64("centre", F.pmod(F.xxhash64("doc_id"), "n_parts")).alias("block")
-    blocks = materialise(lookup(members, parts, "centre").select("doc_id", "centre", block))
+    blocks = materialise(parted.select("doc_id", "weight", "centre", block))
     discard(members)
     return blocks
 
 
+def _count_parts(sets: DataFrame, key: str, block_shingles: int) -> DataFrame:
+    """Into how many parts of a block's weight the sets of each key are to be hashed."""
+    return sets.groupBy(key).agg(F.ceil(F.sum("weight") / block_shingles).alias("n_parts"))
+
+
 def _within_blocks(members: DataFrame) -> DataFrame:
     """A meeting of each block with itself and its centre."""
     attending = members.select(
@@ -274,14 +279,17 @@ def _within_blocks(members: DataFrame) -> DataFrame:
     return materialise(attending.distinct().selectExpr("*", "true AS seeks", "true AS sought"))
 
 
-def _across_blocks(entries: DataFrame, members: DataFrame, components: DataFrame) -> DataFrame:
+def _across_blocks(
+    entries: DataFrame, members: DataFrame, components: DataFrame, block_shingles: int
+) -> DataFrame:
     """The meetings that can still connect two components.
 
     Of two sets of a list that are not connected, at least one is *astray*: not connected with the
-    list's centre. The strays of a block meet each block that holds a possible partner in the list.
+    list's centre. A *party* is the sets of a block that have one role in some list: they probe it
+    or are in it, and are astray or not. Strays meet each party that may hold a partner in the list.
     """
     placed = members.join(components.toDF("doc_id", "component"), "doc_id", "left")
-    placed = placed.select("doc_id", "block", F.coalesce("component", "doc_id").alias("component"))
+    placed = placed.withColumn("component", F.coalesce("component", "doc_id")).drop("centre")
     rows = materialise(entries.join(placed, "doc_id"))
     at_centre = F.when(F.col("doc_id") == F.col("centre.doc_id"), F.col("component"))
     lists = rows.groupBy("list").agg(
@@ -289,33 +297,55 @@ def _across_blocks(entries: DataFrame, members: DataFrame, components: DataFrame
     )
     divided = lookup(rows, materialise(lists.where("divided").drop("divided")), "list")
     divided = divided.withColumn("astray", F.col("component") != F.col("main"))
-    cells = divided.groupBy("list", "block", "probe", "astray").agg(
+    divided = divided.withColumn("party", F.xxhash64("block", "probe", "astray"))
+    cells = divided.groupBy("list", "party", "block", "probe", "astray").agg(
         F.min("size").alias("smallest"),
         F.max("size").alias("largest"),
         F.when(F.min("component") == F.max("component"), F.min("component")).alias("component"),
-        F.collect_set(F.when(F.col("astray"), F.col("doc_id"))).alias("strays"),
     )
-    cells = materialise(cells)
+    cells, parties = side_by_side(
+        rows.sparkSession,
+        partial(materialise, cells),
+        partial(materialise, divided.select("party", "doc_id", "weight").distinct()),
+    )
 
-    described = F.struct("block", "probe", "smallest", "largest", "component").alias("stray")
-    facing = lookup(cells.drop("strays"), cells.where("astray").select("list", described), "list")
+    strays = cells.where("astray").select("list", F.struct("*").alias("stray"))
+    facing = lookup(cells, strays, "list")
     # A set probes for partners no larger than itself.
     pairs = facing.where(
         "block <> stray.block AND probe <> stray.probe"
         " AND coalesce(component <> stray.component, true)"
         " AND if(probe, largest >= stray.smallest, stray.largest >= smallest)"
     )
-    pairs = pairs.select(F.col("stray.block").alias("from_block"), "block").distinct()
-    pairs = materialise(pairs.withColumn("meeting", F.xxhash64("from_block", "block")))
-    strays = cells.select(F.col("block").alias("from_block"), F.explode("strays").alias("doc_id"))
-    seeking = pairs.join(strays.distinct(), "from_block").withColumn("seeks", F.lit(True))
-    sought = pairs.join(members, "block").withColumn("seeks", F.lit(False))
-    columns = "meeting", "doc_id", "seeks", (~F.col("seeks")).alias("sought")
-    meetings = materialise(seeking.select(*columns).union(sought.select(*columns)))
-    discard(rows, cells, pairs)
+    pairs = pairs.selectExpr("stray.party AS one", "party AS other")
+    meetings = materialise(_pool_visits(materialise(pairs.distinct()), parties, block_shingles))
+    discard(rows, cells, parties)
     return meetings
 
 
+def _pool_visits(pairs: DataFrame, parties: DataFrame, block_shingles: int) -> DataFrame:
+    """Meetings in which all sets of ``one`` party face all of the ``other``, for each pair.
+
+    The heavier party is the host. Its visitors from all pairs are pooled, so it is copied once per
+    block's weight of them, and not once for each of many small parties.
+    """
+    weights = parties.groupBy("party").agg(F.struct(F.sum("weight"), "party").alias("heft"))
+    weighed = lookup(pairs, weights.toDF("one", "a"), "one")
+    weighed = lookup(weighed, weights.toDF("other", "b"), "other", skewed_like=pairs)
+    visits = weighed.selectExpr("greatest(a, b).party AS host", "least(a, b).party AS party")
+    visitors = materialise(lookup(visits.distinct(), parties, "party").drop("party").distinct())
+    parts = _count_parts(visitors, "host", block_shingles)
+    visiting = lookup(visitors, parts, "host").select(
+        "host", "doc_id", F.pmod(F.xxhash64("doc_id"), "n_parts").alias("part"), F.lit(True)
+    )
+    each_part = F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1))
+    hosts = parties.withColumnRenamed("party", "host").join(parts, "host")
+    both = visiting.union(hosts.select("host", "doc_id", each_part, F.lit(False)))
+    return both.toDF("host", "doc_id", "part", "seeks").selectExpr(
+        "xxhash64(host, part) AS meeting", "doc_id", "seeks", "NOT seeks AS sought"
+    )
+
+
 def _all_meetings(entries: DataFrame, members: DataFrame) -> DataFrame:
     """Each block seeking in every block, itself included, that it shares a list with."""
     cells = materialise(entries.join(members, "doc_id").select("list", "block", "probe").distinct())

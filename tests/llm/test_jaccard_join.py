@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from ratingspark.llm import corpus, jobs
 from ratingspark.llm.components import connected_components
-from ratingspark.llm.jaccard_join import count_links, similar_groups
+from ratingspark.llm.jaccard_join import _pool_visits, count_links, similar_groups
 from ratingspark.llm.shingles import Similarity
 from ratingspark.operators import skew
 from tests.llm.conftest import prose
@@ -84,6 +84,15 @@ def test_links_are_counted_with_all_copies(make_documents):
     assert_rows(found, [(doc_id, degrees[doc_id]) for doc_id in range(len(texts))])
 
 
+def test_large_block_is_not_copied_for_each_small_one_that_it_meets(spark):
+    sets = [(0, doc_id, 1) for doc_id in range(100)] + [(i, 1000 + i, 1) for i in range(1, 201)]
+    parties = spark.createDataFrame(sets, ["party", "doc_id", "weight"])
+    both_ways = [pair for i in range(1, 201) for pair in ((0, i), (i, 0))]
+    meetings = _pool_visits(spark.createDataFrame(both_ways, ["one", "other"]), parties, 100)
+    assert_rows(meetings.groupBy("seeks").count(), [(True, 200), (False, 2 * 100)])
+    assert meetings.select("meeting").distinct().count() == 2
+
+
 def test_sample_groups(spark, sample_folder):
     rows = corpus.read_corpus(spark, sample_folder, "documents").select("doc_id", "text").collect()
     assert_rows(jobs.near_duplicate_groups(spark, sample_folder), groups_by_all_pairs(rows, 4, 85))
