@@ -7,7 +7,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratingspark.cluster import materialise
 from ratingspark.operators.ranking import first_per_group
+from ratingspark.operators.skew import lookup
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -54,14 +56,18 @@ def count_groups(documents: DataFrame, group_bytes: int) -> int:
 def hash_sample(rows: DataFrame, n: int, per: str | None = None, n_each: int = 1000) -> DataFrame:
     """At most ``n`` distinct rows, drawn by a hash of their content, which is added as ``draw``.
 
-    With ``per``, the values of that column take turns, and each gives at most ``n_each`` rows. Only
-    hashes are ranked, so no text moves unless it is drawn.
+    With ``per``, that column's non-null values take turns, each giving at most ``n_each`` rows.
+    Only hashes are ranked, so no text moves unless it is drawn.
     """
     drawn = rows.withColumn("draw", F.xxhash64(*rows.columns))
     if per is None:
         ranked = drawn.select("draw").distinct().orderBy("draw")
     else:
-        draws = drawn.select(per, "draw").distinct()
-        ranked = first_per_group(draws, per, ["draw"], n_each).orderBy("rank", "draw")
+        draws = materialise(drawn.select(per, "draw").distinct())
+        counted = lookup(draws, materialise(draws.groupBy(per).count()), per)
+        # Hashes are uniform, so only those expected to rank near the front need to be sorted.
+        expected_rank = (F.col("draw") / 2.0**64 + 0.5) * F.col("count")
+        leading = counted.where(expected_rank <= 2 * n_each + 100)
+        ranked = first_per_group(leading, per, ["draw"], n_each).orderBy("rank", "draw")
     chosen = F.broadcast(ranked.limit(n).select("draw"))
     return drawn.join(chosen, "draw", "left_semi").dropDuplicates(["draw"])
