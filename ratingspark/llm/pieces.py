@@ -29,7 +29,6 @@ from sentencepiece import SentencePieceProcessor
 from ratingspark.cluster import task_count
 from ratingspark.llm.corpus import count_groups
 from ratingspark.llm.expressions import text_or_empty
-from ratingspark.operators.skew import spread
 
 MARKER = "▁"
 BLOCK_BYTES = 12 * 2**20
@@ -63,7 +62,9 @@ def encode(
     model_bytes = Path(model_file).read_bytes()
     _check_chunks_are_independent(SentencePieceProcessor(model_proto=model_bytes))
     model = spark.sparkContext.broadcast(model_bytes)
-    n_blocks, n_buckets = count_groups(documents, block_bytes), task_count(spark)
+    # Every task gets one bucket and equally many blocks.
+    n_buckets = task_count(spark)
+    n_blocks = n_buckets * count_groups(documents, n_buckets * block_bytes)
 
     def load() -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=model.value)
@@ -87,9 +88,10 @@ def encode(
     texts = documents.select(block, F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
     marked = texts.mapInArrow(mark, "block int, doc_id bigint, marked binary")
     # Both uses of the blocks read the same shuffle.
-    blocks = spread(marked, "block")
+    blocks = marked.repartitionById(n_buckets, "block")
     requests = blocks.groupBy("block").applyInArrow(ask, _REQUESTS)
-    answers = spread(spread(requests, "bucket").mapInArrow(answer, _ANSWERS), "block")
+    answered = requests.repartitionById(n_buckets, "bucket").mapInArrow(answer, _ANSWERS)
+    answers = answered.repartitionById(n_buckets, "block")
     schema = "doc_id bigint, ids array<int>" + ", decoded string" * round_trip
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(assemble, schema)
 
