@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingspark.cluster import materialise
+from ratingspark.llm.expressions import valid_text
 from ratingspark.operators.ranking import first_per_group
-from ratingspark.operators.skew import lookup
+from ratingspark.operators.skew import lookup, repeat_rows
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -21,6 +22,8 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 # Rows of a few numbers each: about 100 MB as a hash table.
 MAX_BROADCAST_DECISIONS = 1_000_000
+# What a row costs beside its text, so that a group of empty texts is bounded too.
+ROW_BYTES = 64
 
 
 def read_corpus(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -46,11 +49,33 @@ def join_decisions(documents: DataFrame, decisions: DataFrame, how: str = "inner
     return documents.join(decisions.hint("broadcast" if small else "shuffle_hash"), "doc_id", how)
 
 
-def count_groups(documents: DataFrame, group_bytes: int) -> int:
-    """Into how many groups to hash documents, so that each holds about that many bytes of text."""
-    row_overhead = 64
-    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + row_overhead
-    return max(1, math.ceil((documents.agg(F.sum(size)).first()[0] or 0) / group_bytes))
+def hash_groups(
+    documents: DataFrame, name: str, group_bytes: int, multiple_of: int = 1, seed: int = 0
+) -> DataFrame:
+    """Every row's ``doc_id`` and valid ``text``, and as ``name`` a group of about ``group_bytes``.
+
+    Groups are drawn by a hash of the rows, so they depend on neither storage order nor retries.
+    A row whose repeats would overfill a group has them dealt out to all groups. The number of
+    groups is a multiple of ``multiple_of``.
+    """
+    rows = documents.select(F.col("doc_id").cast("bigint"), valid_text().alias("text"))
+    rows = rows.withColumn("draw", F.xxhash64("doc_id", "text", F.lit(seed)))
+    size = F.octet_length("text").cast("bigint") + ROW_BYTES
+    crowded = (F.sum(size) - F.max(size) > group_bytes).alias("crowded")
+    loads = rows.groupBy("draw").agg(F.sum(size).alias("n_bytes"), crowded)
+    n_bytes, any_crowded = loads.agg(F.sum("n_bytes"), F.bool_or("crowded")).first()
+    if any_crowded:
+        rows = _redraw_repeats(rows, materialise(loads.where("crowded").select("draw")))
+    n_groups = multiple_of * math.ceil((n_bytes or 1) / (multiple_of * group_bytes))
+    return rows.select(F.pmod("draw", n_groups).cast("int").alias(name), "doc_id", "text")
+
+
+def _redraw_repeats(rows: DataFrame, draws: DataFrame) -> DataFrame:
+    """Give each row with one of ``draws`` its own. Equal rows are counted, then numbered anew."""
+    counted = lookup(rows, draws, "draw", "left_semi").groupBy(*rows.columns).count()
+    repeats = repeat_rows(materialise(counted), "count")
+    redrawn = repeats.withColumn("draw", F.xxhash64("draw", "copy_no")).select(*rows.columns)
+    return lookup(rows, draws, "draw", "left_anti").unionByName(redrawn)
 
 
 def hash_sample(rows: DataFrame, n: int, per: str | None = None, n_each: int = 1000) -> DataFrame:

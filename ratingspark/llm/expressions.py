@@ -14,6 +14,11 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(column, F.lit(""))
 
 
+def valid_text(column: str = "text") -> Column:
+    """A text that Python can decode: null is empty, and bytes that are not UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(text_or_empty(column))
+
+
 def words(text: Column) -> Column:
     """The words of a text, in order."""
     return F.array_remove(F.split(text, SPACE), "")

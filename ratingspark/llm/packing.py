@@ -24,12 +24,10 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ratingspark.llm.best_fit import best_fit_decreasing
-from ratingspark.llm.corpus import count_groups
-from ratingspark.llm.expressions import text_or_empty
+from ratingspark.llm.corpus import hash_groups
 from ratingspark.operators.skew import spread
 
 POOL_BYTES = 8 * 2**20
@@ -89,6 +87,7 @@ def pack_documents(
     Only ``doc_id`` and ``text`` are read. A null or empty text is packed as the end id alone.
     Repeated rows are packed once each, and a null id is kept as null. A run of over 50,000
     characters without a space between words is tokenised in parts, which decode to the same text.
+    Bytes that are not UTF-8 count as U+FFFD.
     """
     if sequence_length < 1:
         raise ValueError("A sequence must hold at least one id")
@@ -97,9 +96,7 @@ def pack_documents(
     def pack(pool: pa.Table) -> pa.Table:
         return _pack_pool(pool, shared.value, sequence_length)
 
-    rows = documents.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
-    draw = F.xxhash64("doc_id", "text", F.lit(seed))
-    pooled = rows.withColumn("pool", F.pmod(draw, count_groups(rows, pool_bytes)).cast("int"))
+    pooled = hash_groups(documents, "pool", pool_bytes, seed=seed)
     return spread(pooled, "pool").groupBy("pool").applyInArrow(pack, from_arrow_schema(SEQUENCES))
 
 

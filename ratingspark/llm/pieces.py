@@ -27,8 +27,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from ratingspark.cluster import task_count
-from ratingspark.llm.corpus import count_groups
-from ratingspark.llm.expressions import text_or_empty
+from ratingspark.llm.corpus import hash_groups
 
 MARKER = "▁"
 BLOCK_BYTES = 12 * 2**20
@@ -53,7 +52,8 @@ def encode(
     With ``round_trip``, the ids are also ``decoded`` while they are at hand.
 
     Only ``doc_id`` and ``text`` are read. A null text counts as empty and gets only the start and
-    end ids asked for. Every row gives one row, repeated rows and null ids too.
+    end ids asked for. Bytes that are not UTF-8 count as U+FFFD. Every row gives one row, repeated
+    rows and null ids too.
 
     Raises:
         ValueError: If the model's pieces can cross white space.
@@ -64,7 +64,7 @@ def encode(
     model = spark.sparkContext.broadcast(model_bytes)
     # Every task gets one bucket and equally many blocks.
     n_buckets = task_count(spark)
-    n_blocks = n_buckets * count_groups(documents, n_buckets * block_bytes)
+    texts = hash_groups(documents, "block", block_bytes, multiple_of=n_buckets)
 
     def load() -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=model.value)
@@ -84,8 +84,6 @@ def encode(
         batches = _join_ids(block, answers, n_buckets, before, after)
         return pa.Table.from_batches(_decoded(batches, processor) if round_trip else batches)
 
-    block = F.pmod(F.xxhash64("doc_id", "text"), n_blocks).cast("int").alias("block")
-    texts = documents.select(block, F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
     marked = texts.mapInArrow(mark, "block int, doc_id bigint, marked binary")
     # Both uses of the blocks read the same shuffle.
     blocks = marked.repartitionById(n_buckets, "block")

@@ -5,6 +5,7 @@ import random
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from ratingspark.llm.corpus import SCHEMAS
 
@@ -59,6 +60,13 @@ def make_documents(spark):
     return build
 
 
+@pytest.fixture(scope="session")
+def broken_documents(make_documents):
+    """One text, deliberately corrupted for the tests: a byte in it is not UTF-8."""
+    broken = F.expr("concat('left ', CAST(X'FF' AS string), ' right')")
+    return make_documents([""], langs=["aa"]).withColumn("text", broken)
+
+
 @pytest.fixture(scope="session")
 def odd_rows() -> list[tuple]:
     """Ids and texts: every odd text, a row that comes twice, and one without an id."""

@@ -72,6 +72,12 @@ def test_written_sample_has_every_id_and_little_padding(spark, sample_folder, ou
     assert_rows(again.selectExpr(*digest), map(tuple, written.selectExpr(*digest).collect()))
 
 
+def test_broken_bytes_are_replaced(broken_documents, vocabulary):
+    sequences = packing.pack_documents(broken_documents, vocabulary).toArrow()
+    ids, _ = unpack(sequences, vocabulary.end_id)
+    assert vocabulary.encoding().decode(ids[0][:-1]) == "left \ufffd right"
+
+
 def test_empty_table(make_documents, vocabulary, out_dir):
     sequences = packing.pack_documents(make_documents([]), vocabulary)
     assert packing.write_sequences(sequences, out_dir).count() == 0
