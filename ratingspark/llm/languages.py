@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ratingspark.cluster import materialise
 from ratingspark.llm.corpus import hash_sample
+from ratingspark.llm.expressions import valid_text
 from ratingspark.operators.ranking import first_per_group
 
 UNDETERMINED = "und"
@@ -131,7 +132,8 @@ def fit_language_model(
         max_gram: The length of the longest n-grams.
         ridge: The penalty on the norm of each regression.
     """
-    usable = labelled.select("text", "lang").where(F.col("text").rlike(r"\p{L}")).dropna()
+    rows = labelled.select(valid_text().alias("text"), F.make_valid_utf8("lang").alias("lang"))
+    usable = rows.where(F.col("text").rlike(r"\p{L}")).dropna()
     sample = materialise(hash_sample(usable, max_examples, "lang", examples_per_language))
     languages = tuple(sorted(row.lang for row in sample.select("lang").distinct().collect()))
     if not languages:
@@ -193,7 +195,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model
     knows no language. Ties go to the language that sorts first. A text unlike all known languages
-    gets a low score. Repeated rows and null ids give a row each.
+    gets a low score. Bytes that are not UTF-8 count as U+FFFD. Repeated rows and null ids give a
+    row each.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
     rows_per_step = 1024
@@ -206,5 +209,5 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
                 columns = [rows["doc_id"], pa.array(names, pa.string()), pa.array(scores)]
                 yield pa.record_batch(columns, ["doc_id", "lang_pred", "score"])
 
-    texts = documents.select(F.col("doc_id").cast("bigint"), "text")
+    texts = documents.select(F.col("doc_id").cast("bigint"), valid_text().alias("text"))
     return texts.mapInArrow(predict, "doc_id bigint, lang_pred string, score double")

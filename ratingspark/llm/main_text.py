@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ratingspark.llm import lstm
 from ratingspark.llm.corpus import hash_sample
+from ratingspark.llm.expressions import valid_text
 from ratingspark.llm.html_blocks import parse_page
 from ratingspark.llm.html_features import N_FEATURES, Leaf, feature_matrix, leaves
 from ratingspark.operators.skew import spread
@@ -46,7 +47,8 @@ def fit_block_labeller(
                 if examples := _examples(html.as_py(), draw):
                     yield pa.RecordBatch.from_pylist(examples)
 
-    sample = spread(hash_sample(pages.select("html").dropna(), max_pages), "draw")
+    readable = pages.select("html").dropna().select(valid_text("html").alias("html"))
+    sample = spread(hash_sample(readable, max_pages), "draw")
     examples = sample.mapInArrow(to_examples, "features binary, labels binary")
     drawn = examples.orderBy(F.xxhash64("features", "labels")).limit(max_examples).collect()
     decoded = [
@@ -78,7 +80,7 @@ def extract_main_text(pages: DataFrame, labeller: lstm.Network) -> DataFrame:
 
     The text is the content blocks in page order, one per line. It is empty if the page is null,
     empty or all clutter. Only ``page_id``, ``url`` and ``html`` are read. Every row gives one row,
-    repeated rows and those with a null id or address too.
+    repeated rows and those with a null id or address too. Bytes that are not UTF-8 become U+FFFD.
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,7 +91,7 @@ def extract_main_text(pages: DataFrame, labeller: lstm.Network) -> DataFrame:
                 rows = rows.drop_columns("html").append_column("text", pa.array(texts, pa.string()))
                 yield rows.append_column("n_blocks", pa.array(n_blocks, pa.int64()))
 
-    rows = pages.select(F.col("page_id").cast("bigint"), "url", "html")
+    rows = pages.select(F.col("page_id").cast("bigint"), "url", valid_text("html").alias("html"))
     extracted = rows.mapInArrow(extract, "page_id bigint, url string, text string, n_blocks bigint")
     n_chars = F.length("text").cast("bigint").alias("n_chars")
     return extracted.select("page_id", "url", "text", n_chars, "n_blocks")
