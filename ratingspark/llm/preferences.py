@@ -1,8 +1,8 @@
 """Formatting preference pairs as one shared prompt and two masked completions.
 
-Everything runs inside the JVM, with one shuffle of the turns. A conversation is gathered in
-sections of a bounded range of turn numbers, so even an endless one is shared among tasks. Nearly
-every conversation is a single section.
+Everything runs inside the JVM, and texts are shuffled once and never stored. A conversation is
+gathered in sections of a bounded range of turn numbers, so even an endless one is shared among
+tasks. Nearly every conversation is a single section.
 """
 
 from collections.abc import Sequence
@@ -85,24 +85,19 @@ def format_preferences(
     )
     placed = turns.where(F.col("conv_id").isNotNull() & F.col("side").isin(*SIDES))
     placed = placed.select("conv_id", "side", turn.alias("entry"))
-    section = F.expr(f"entry.turn DIV {section_turns}").alias("section")
-    gathered = placed.groupBy("conv_id", section).agg(
+    placed = placed.withColumn("section", F.expr(f"entry.turn DIV {section_turns}"))
+    gathered = placed.groupBy("conv_id", "section").agg(
         *(
             F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("entry")))).alias(side)
             for side in SIDES
         )
     )
-    sections = materialise(_split_at_first_difference(gathered))
+    sections = _split_at_first_difference(gathered)
 
     # Turns that the sides share again after their first difference are no part of the prompt.
-    differs = F.size("chosen") + F.size("rejected") > 0
-    forks = sections.groupBy("conv_id").agg(
-        F.min(F.when(differs, F.col("section"))).alias("fork"), F.max("section").alias("last")
-    )
-    early_forks = materialise(forks.where("fork < last").select("conv_id", "fork"))
     past_fork = F.col("section") > F.col("fork")
     shared_again = F.when(past_fork, F.col("prompt")).otherwise(F.array())
-    parts = lookup(sections, early_forks, "conv_id", "left").select(
+    parts = lookup(sections, _early_forks(placed), "conv_id", "left", skewed_like=placed).select(
         "conv_id",
         "section",
         F.when(past_fork, F.array()).otherwise(F.col("prompt")).alias("prompt"),
@@ -119,6 +114,24 @@ def format_preferences(
     return rendered.withColumn("trainable", trainable)
 
 
+def _early_forks(placed: DataFrame) -> DataFrame:
+    """As ``fork``, the section in which the sides first differ, unless it is their last.
+
+    Only conversations of several sections are compared, and their texts by digest.
+    """
+    extents = placed.groupBy("conv_id").agg(
+        F.min("section").alias("first"), F.max("section").alias("last")
+    )
+    long = materialise(extents.where("first < last").drop("first"))
+    leading = lookup(placed, long, "conv_id").where("section < last")
+    is_chosen, digest = F.col("side") == SIDES[0], F.unhex(F.sha2("entry.text", 256))
+    turns = leading.groupBy("conv_id", "section", "entry.turn", "entry.role", digest).agg(
+        (F.min(is_chosen) == F.max(is_chosen)).alias("one_sided")
+    )
+    forks = turns.where("one_sided").groupBy("conv_id").agg(F.min("section").alias("fork"))
+    return materialise(forks)
+
+
 def _split_at_first_difference(gathered: DataFrame) -> DataFrame:
     """Move the leading turns that both sides of a section share into ``prompt``."""
     same = F.zip_with(*SIDES, lambda one, other: one.eqNullSafe(other))
