@@ -1,5 +1,6 @@
 """What the jobs need from the cluster: a session, shared scratch space and parallelism."""
 
+import math
 import os
 import uuid
 from collections.abc import Callable, Iterator
@@ -17,6 +18,8 @@ from ratingspark.sources.folders import Location
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 LOCAL_SCRATCH_VARIABLE = "RATINGSPARK_LOCAL_SCRATCH"
 MAX_CONCURRENT_ACTIONS = 12
+# A task that sorts or groups gets this many stored bytes, which fill some 20 times as much memory.
+BYTES_PER_TASK = 4 << 20
 
 # These only affect speed and housekeeping. Every job gives the same result without them.
 SESSION_SETTINGS = {
@@ -132,6 +135,24 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def core_count(spark: SparkSession) -> int:
+    """How many tasks run at once."""
+    return spark.sparkContext.defaultParallelism
+
+
+def part_count(rows: DataFrame) -> int:
+    """How many tasks it takes to hold ``rows``, going by the size of the files that they read."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    scans = (leaves.apply(i) for i in range(leaves.size()))
+    sizes = (scan.stats().sizeInBytes() for scan in scans if scan.nodeName() == "LogicalRelation")
+    return math.ceil(sum(sizes) / BYTES_PER_TASK)
+
+
+def is_large(rows: DataFrame) -> bool:
+    """Whether a task per core, which is what Spark tends to use, is too few to hold ``rows``."""
+    return part_count(rows) > core_count(rows.sparkSession)
+
+
 def side_by_side[Result](spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Submit independent Spark actions together and return their results in order."""
     if len(actions) < 2:

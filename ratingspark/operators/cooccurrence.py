@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ratingspark.cluster import checkpoint, task_count
 from ratingspark.functions.tiles import Pairs, Term, Tiling
-from ratingspark.operators.skew import spread
+from ratingspark.operators.skew import spread, spread_by_size
 
 # A basket holds a user's items among this many consecutive codes.
 CODES_PER_BASKET = 1 << 17
@@ -88,7 +88,7 @@ def _baskets(entries: DataFrame, terms: Sequence[Term], n_tiles: int) -> DataFra
     tile_bit = F.expr(f"IF({is_seed}, shiftleft(1L, int(code % {n_tiles})), 0)")
     item = F.struct(F.col("code").cast("int").alias("code"), *weights)
     return (
-        spread(entries, "user_id")
+        spread_by_size(entries, "user_id")
         .groupBy("user_id", F.expr(f"code DIV {CODES_PER_BASKET}"))
         .agg(
             F.collect_list(item).alias("all"),

@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratingspark.cluster import materialise, side_by_side
+from ratingspark.cluster import fits_broadcast, materialise, side_by_side
 from ratingspark.functions.scores import percentage
 from ratingspark.functions.tiles import Pairs
 from ratingspark.operators.cooccurrence import cooccurrences
@@ -23,7 +23,7 @@ from ratingspark.operators.ratings import (
     rated_movies,
     with_both_ids,
 )
-from ratingspark.operators.skew import label_lists, lookup, repeat_rows
+from ratingspark.operators.skew import count_copies, label_lists, lookup, repeat_rows
 
 
 def title_codes(movies: DataFrame, known: DataFrame | None = None) -> DataFrame:
@@ -42,7 +42,7 @@ def viewings(ratings: DataFrame, movies: DataFrame, codes: DataFrame) -> DataFra
     """How often (``n``) each user watched each title ``code``."""
     coded_movies = lookup(movies.select("movie_id", "title"), codes, "title").drop("title")
     coded = lookup(with_both_ids(ratings).select(*PAIR), materialise(coded_movies), "movie_id")
-    return coded.groupBy("user_id", "code").agg(F.count("*").alias("n"))
+    return count_copies(coded.select("user_id", "code"), "n")
 
 
 def title_audiences(ratings: DataFrame, movies: DataFrame, titles: DataFrame) -> DataFrame:
@@ -91,12 +91,15 @@ def _audience_viewings(
 ) -> tuple[DataFrame, DataFrame]:
     """The rows of the users who watched any of ``titles``, and those titles once each.
 
-    Nobody else's rows need to be shuffled.
+    Nobody else's rows need to be shuffled. If the audience is too large to broadcast, removing them
+    here would itself shuffle and sort the log, so they stay until their baskets are dropped.
     """
     wanted = materialise(distinct_values(titles, "title"))
     watched = in_catalogue(ratings, lookup(movies, wanted, "title", "left_semi"))
     audience = materialise(distinct_values(watched, "user_id"))
-    return lookup(ratings, audience, "user_id", "left_semi"), wanted
+    if fits_broadcast(audience):
+        ratings = lookup(ratings, audience, "user_id", "left_semi")
+    return ratings, wanted
 
 
 def added_counts(

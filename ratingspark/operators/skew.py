@@ -4,10 +4,17 @@ import math
 from itertools import chain
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratingspark.cluster import fits_broadcast, materialise, task_count
+from ratingspark.cluster import (
+    core_count,
+    fits_broadcast,
+    is_large,
+    materialise,
+    part_count,
+    task_count,
+)
 
 # Hot keys are found in a sample. It only decides where rows are joined, never which rows.
 SAMPLE_FRACTION = 0.01
@@ -29,6 +36,27 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
+def spread_by_size(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Deal rows out before a step that holds them in memory. More rows get more tasks."""
+    return rows.repartition(max(part_count(rows), core_count(rows.sparkSession)), *keys)
+
+
+def count_copies(rows: DataFrame, name: str) -> DataFrame:
+    """Each distinct row once, with its number of copies, where most rows have few.
+
+    Counting before the shuffle would hold a whole input partition in memory and save little. So of
+    a large table, only the rows that are hot are counted that way.
+    """
+    keys, n_copies = rows.columns, F.count("*").alias(name)
+    if not is_large(rows):
+        return rows.groupBy(*keys).agg(n_copies)
+    content = F.xxhash64(*keys)
+    hot = hot_keys(rows.select(content.alias("content")), "content")
+    is_hot = content.isin(*hot) if hot else F.lit(False)
+    counts = spread_by_size(rows.where(~is_hot), *keys).groupBy(*keys).agg(n_copies)
+    return counts.union(rows.where(is_hot).groupBy(*keys).agg(n_copies)) if hot else counts
+
+
 def by_user(rows: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Partition rows by user, so that later steps per user need no shuffle, if that is safe.
 
