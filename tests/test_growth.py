@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ratingspark import cluster
 from ratingspark.cluster import materialise
+from ratingspark.models import online
 from ratingspark.operators import cowatch, skew
 from tests.support.compare import assert_rows, assert_same_table
 
@@ -51,3 +52,16 @@ def test_hot_rows_are_counted_before_the_shuffle(ratings, as_if_large):
     counts = skew.count_copies(rows, "count")
     assert "Union" in counts._jdf.queryExecution().simpleString()
     assert_same_table(counts, rows.groupBy(*rows.columns).count())
+
+
+def test_learning_step_broadcasts_no_vectors(ratings):
+    def start(key):
+        ids = ratings.select(key).distinct()
+        stored = materialise(ids.selectExpr(key, "array(1D) AS vector", "2L AS n_ratings"))
+        return online.current_vectors(stored, ids, [0.0])
+
+    moved = online.nudge(start("user_id"), start("movie_id"), ratings, rank=1)
+    # Ten ratings lie 20 above their predictions in all, and the inertia is 5.
+    expected = [1 + 40 / 25] * 300 + [1 + 20 / 15] * 2700
+    assert [row.vector[0] for row in sorted(moved.collect())] == pytest.approx(expected)
+    assert "Broadcast" not in moved._jdf.queryExecution().executedPlan().toString()
