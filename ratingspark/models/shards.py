@@ -15,10 +15,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingspark.cluster import checkpoint, materialise, task_count
+from ratingspark.cluster import checkpoint, core_count, materialise, task_count
 from ratingspark.functions.arrow import as_one_list, list_values, to_matrix
 from ratingspark.operators.ratings import PAIR, SIDES, complete_ratings
 from ratingspark.operators.skew import lookup
@@ -26,6 +26,8 @@ from ratingspark.operators.skew import lookup
 # Train rows are laid out by their own counts, so neither the cluster nor other rows affect a model.
 ROWS_PER_SHARD = 125_000
 SHARD_MULTIPLE = 8
+# The cores get a further round of tasks only once each task has this many shards.
+SHARDS_PER_TASK = 32
 MAX_SHARDS_PER_TASK = 128
 # A user is split if they would fill more than this share of a shard.
 MAX_USER_SHARE = 0.25
@@ -219,8 +221,7 @@ def pack(ratings: DataFrame, held_out: Column | None = None) -> Shards:
     figures = per_user.agg(F.sum("n_train"), F.max("n"), mean, F.max("largest"))
     n_rows, busiest, mean_rating, largest = figures.fillna(0).first()
     n_shards = SHARD_MULTIPLE * max(1, math.ceil(n_rows / (SHARD_MULTIPLE * ROWS_PER_SHARD)))
-    n_tasks = max(task_count(ratings.sparkSession), math.ceil(n_shards / MAX_SHARDS_PER_TASK))
-    n_partitions = min(n_shards, n_tasks)
+    n_partitions = _partition_count(ratings.sparkSession, n_shards)
 
     placed = ratings.withColumns(
         {
@@ -266,6 +267,14 @@ def members(rows: DataFrame, *carried: str) -> DataFrame:
     )
 
 
+def _partition_count(spark: SparkSession, n_shards: int) -> int:
+    """As few partitions as keep the cores busy, since each sends a sum per movie in every pass."""
+    n_cores = core_count(spark)
+    n_rounds = math.ceil(n_shards / (n_cores * SHARDS_PER_TASK))
+    n_tasks = min(n_rounds * n_cores, task_count(spark), n_shards)
+    return max(n_tasks, math.ceil(n_shards / MAX_SHARDS_PER_TASK))
+
+
 def _deal_out(ratings: DataFrame, n_shards: int) -> DataFrame:
     """Spread rows over all shards. Copies of one row go to consecutive shards in equal numbers."""
     turns = F.explode(F.sequence(F.lit(0), F.least("count", F.lit(n_shards)) - 1))

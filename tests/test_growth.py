@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ratingspark import cluster
 from ratingspark.cluster import materialise
-from ratingspark.models import online
+from ratingspark.models import online, shards
 from ratingspark.operators import cowatch, skew
 from tests.support.compare import assert_rows, assert_same_table
 
@@ -65,3 +65,18 @@ def test_learning_step_broadcasts_no_vectors(ratings):
     expected = [1 + 40 / 25] * 300 + [1 + 20 / 15] * 2700
     assert [row.vector[0] for row in sorted(moved.collect())] == pytest.approx(expected)
     assert "Broadcast" not in moved._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.fixture
+def small_shards(spark, ratings, monkeypatch, configure):
+    """Ten shards per core, in a session with far more shuffle partitions than cores."""
+    n_cores = spark.sparkContext.defaultParallelism
+    configure({"spark.sql.shuffle.partitions": str(25 * n_cores)})
+    monkeypatch.setattr(shards, "ROWS_PER_SHARD", 3300 // n_cores)
+    return shards.pack(ratings)
+
+
+def test_shuffle_partitions_do_not_multiply_the_partial_sums(spark, small_shards):
+    n_cores = spark.sparkContext.defaultParallelism
+    assert small_shards.rows.count() >= 9 * n_cores
+    assert small_shards.rows.rdd.getNumPartitions() == small_shards.n_partitions == n_cores
