@@ -67,6 +67,8 @@ class Sweep:
 
         def whole_users(shard: Shard, users: np.ndarray) -> pa.RecordBatch:
             own = shard.n_split + np.flatnonzero(shard.user_rows[shard.n_split :])
+            # Users with equal ratings have equal vectors, which compress if they lie side by side.
+            own = own[np.argsort(users.sum(axis=1)[own], kind="stable")]
             return _vector_rows(shard.user_ids[own], users[own])
 
         split_users = self._supplied.shared.where("side = 'user'").select("id", "vector")

@@ -1,13 +1,15 @@
 """What a task holds and what the cluster moves stay in bounds as the tables grow."""
 
 from collections import Counter
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
 
 from ratingspark import cluster
 from ratingspark.cluster import materialise
-from ratingspark.models import online, shards
+from ratingspark.models import online, shards, svd
+from ratingspark.models.alternation import Sweep
 from ratingspark.operators import cowatch, skew
 from tests.support.compare import assert_rows, assert_same_table
 
@@ -80,3 +82,12 @@ def test_shuffle_partitions_do_not_multiply_the_partial_sums(spark, small_shards
     n_cores = spark.sparkContext.defaultParallelism
     assert small_shards.rows.count() >= 9 * n_cores
     assert small_shards.rows.rdd.getNumPartitions() == small_shards.n_partitions == n_cores
+
+
+def test_equal_user_vectors_are_written_side_by_side(spark, ratings):
+    cells = ratings.selectExpr("user_id", "user_id % 7 AS movie_id", "10D AS rating").distinct()
+    packed = shards.pack(cells)
+    vectors = spark.range(7).selectExpr("id", "array(id + 0.5D, 1D) AS vector")
+    users = Sweep(packed, svd.MatrixProduct(), vectors, 2).model().users.collect()
+    assert sorted(users) == [(user, [10 * (user % 7) + 5, 10]) for user in range(3000)]
+    assert len(list(groupby(row.vector for row in users))) <= 7 * packed.rows.count()
