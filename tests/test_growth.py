@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from ratingspark import cluster
 from ratingspark.cluster import materialise
-from ratingspark.models import online, shards, svd
+from ratingspark.models import least_squares, online, shards, svd
 from ratingspark.models.alternation import Sweep
+from ratingspark.models.model import RatingModel
 from ratingspark.operators import cowatch, skew
 from tests.support.compare import assert_rows, assert_same_table
 
@@ -91,3 +92,15 @@ def test_equal_user_vectors_are_written_side_by_side(spark, ratings):
     users = Sweep(packed, svd.MatrixProduct(), vectors, 2).model().users.collect()
     assert sorted(users) == [(user, [10 * (user % 7) + 5, 10]) for user in range(3000)]
     assert len(list(groupby(row.vector for row in users))) <= 7 * packed.rows.count()
+
+
+def test_new_users_of_a_large_log_are_folded_in_by_many_tasks(spark, ratings, as_if_large):
+    users, movies = (
+        spark.range(40).selectExpr(f"id AS {side}_id", "array(1D) AS vector")
+        for side in ("user", "movie")
+    )
+    as_if_large()
+    added = least_squares.fold_in(RatingModel(users, movies, 1), ratings)
+    found = {user: number for user, (number,) in added.collect()}
+    assert found == pytest.approx(dict.fromkeys(range(40, 3000), 30 / 11))
+    assert largest_task_share(added) < 0.05
