@@ -49,7 +49,7 @@ def title_audiences(ratings: DataFrame, movies: DataFrame, titles: DataFrame) ->
     """Each user who watched a ``title`` in ``titles``, with their number of viewings of it."""
     wanted = lookup(movies, distinct_values(titles, "title"), "title", "left_semi")
     watched = rated_movies(with_both_ids(ratings), wanted)
-    return watched.groupBy("title", "user_id").agg(F.count("*").alias("n_viewings"))
+    return count_copies(watched.select("title", "user_id"), "n_viewings")
 
 
 def most_watched_title(ratings: DataFrame, movies: DataFrame) -> DataFrame:

@@ -104,3 +104,11 @@ def test_new_users_of_a_large_log_are_folded_in_by_many_tasks(spark, ratings, as
     found = {user: number for user, (number,) in added.collect()}
     assert found == pytest.approx(dict.fromkeys(range(40, 3000), 30 / 11))
     assert largest_task_share(added) < 0.05
+
+
+def test_audiences_of_a_large_log_are_counted_by_many_tasks(ratings, movies, as_if_large):
+    as_if_large()
+    found = cowatch.title_audiences(ratings, movies, movies)
+    expected = ratings.join(movies, "movie_id").groupBy("title", "user_id").count()
+    assert_rows(found, expected.collect())
+    assert largest_task_share(found) < 0.05
