@@ -6,10 +6,10 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratingspark.cluster import materialise
+from ratingspark.cluster import is_large, materialise
 from ratingspark.operators.ranking import number_rows
 from ratingspark.operators.ratings import PAIR, complete_ratings, dedup_ratings, project_ratings
-from ratingspark.operators.skew import lookup, repeat_rows
+from ratingspark.operators.skew import count_copies, lookup, repeat_rows, spread_by_size
 
 HOLDOUT_FRACTION = 0.2
 TEST_SEED = 42
@@ -68,7 +68,7 @@ def exact_size_split(
     those in which a cut falls need to be put in order.
     """
     columns = ratings.columns
-    copies = repeat_rows(complete_ratings(ratings).groupBy(*columns).count(), "count")
+    copies = repeat_rows(count_copies(complete_ratings(ratings), "count"), "count")
     draw = F.xxhash64(F.lit(seed), *columns, "copy_no")
     piled = materialise(copies.drop("count")).withColumn("pile", F.pmod(draw, N_PILES))
     sizes = piled.groupBy("pile").count().toArrow().sort_by("pile").to_pydict()
@@ -79,6 +79,9 @@ def exact_size_split(
     cuts = [_locate(place, sizes["pile"], sizes["count"]) for place in (n_test, n_held_out)]
     cut_piles = {pile for pile, _ in cuts}
     placed = piled.where(~F.col("pile").isin(cut_piles)).withColumn("place", F.lit(0))
+    if is_large(placed):
+        # Writing the splits apart sorts each task's rows.
+        placed = spread_by_size(placed, draw)
     for pile in cut_piles:
         in_pile = piled.where(F.col("pile") == pile)
         placed = placed.union(number_rows(in_pile, [draw, *columns, "copy_no"], "place"))

@@ -11,7 +11,7 @@ from ratingspark.cluster import materialise
 from ratingspark.models import least_squares, online, shards, svd
 from ratingspark.models.alternation import Sweep
 from ratingspark.models.model import RatingModel
-from ratingspark.operators import cowatch, skew
+from ratingspark.operators import cowatch, skew, splits
 from tests.support.compare import assert_rows, assert_same_table
 
 
@@ -112,3 +112,11 @@ def test_audiences_of_a_large_log_are_counted_by_many_tasks(ratings, movies, as_
     expected = ratings.join(movies, "movie_id").groupBy("title", "user_id").count()
     assert_rows(found, expected.collect())
     assert largest_task_share(found) < 0.05
+
+
+def test_exact_split_of_a_large_log_is_the_same_from_many_tasks(ratings, as_if_large):
+    expected = splits.exact_size_split(ratings).collect()
+    as_if_large()
+    labelled = splits.exact_size_split(ratings)
+    assert_rows(labelled, expected)
+    assert largest_task_share(labelled) < 0.05
