@@ -19,12 +19,14 @@ from ratingspark.models.storage import has_model, model_notes
 from ratingspark.operators.metrics import masked_rmse
 from ratingspark.operators.ratings import PAIR, SIDES, distinct_values
 from ratingspark.operators.splits import matrix_cells, rows_of
-from ratingspark.sources.store import Store
+from ratingspark.sources.store import Replace, Store
 from ratingspark.sources.tables import Source, fingerprint, read_table, read_tables
 
 RANK = 200
 # The ranks whose hold-out errors are compared.
 SWEEP_RANKS = (1, 2, 5, 20, 40, 60, 100, 200)
+# The factors are many times the size of the ratings, so they are worth a stronger codec.
+FACTORS_CODEC = "zstd"
 
 
 def truncated_svd(
@@ -37,7 +39,8 @@ def truncated_svd(
     tables = {"singular_values": _singular_values(spark, found)}
     for side in SIDES:
         untrained = _without_cells(ratings, train, f"{side}_id")
-        tables[f"{side}_vectors"] = found.singular_vectors(side, untrained)
+        vectors = found.singular_vectors(side, untrained)
+        tables[f"{side}_vectors"] = Replace(vectors, compression=FACTORS_CODEC)
     store.commit(tables)
     return store.read("singular_values")
 
@@ -114,7 +117,8 @@ def save_factors(store: Store, ratings: DataFrame, rank: int, content: str | Non
     for side, vectors in zip(SIDES, (model.users, model.movies)):
         trained = vectors.withColumn("is_trained", F.lit(True))
         others = _without_cells(ratings, train, f"{side}_id").withColumn("is_trained", F.lit(False))
-        tables[f"{side}s"] = svd.with_zero_vectors(trained, others, rank)
+        factors = svd.with_zero_vectors(trained, others, rank)
+        tables[f"{side}s"] = Replace(factors, compression=FACTORS_CODEC)
     store.commit(tables, notes=model_notes(model) | {"ratings": content})
     found.sweep.release()
 

@@ -38,10 +38,14 @@ KEPT_COMMITS = 10
 
 @dataclass(frozen=True)
 class Replace:
-    """Rows that replace a table whole. A bare DataFrame means the same."""
+    """Rows that replace a table whole. A bare DataFrame means the same.
+
+    ``compression`` names a Parquet codec to use instead of the session's.
+    """
 
     rows: DataFrame
     partition_by: str | None = None
+    compression: str | None = None
 
 
 @dataclass(frozen=True)
@@ -192,6 +196,7 @@ class Store:
         folder = f"{table}/{attempt}"
         target = Location(self.spark, self.path) / folder
         partition_by = change.partition_by if isinstance(change, Replace) else None
+        compression = change.compression if isinstance(change, Replace) else None
         part = {"folder": folder}
         if isinstance(change, Upsert) and change.by_key:
             n_rows = change.rows.count() + (self._scan(entry, absorbed).count() if absorbed else 0)
@@ -200,7 +205,7 @@ class Store:
             bucketed = rows.withColumn("bucket", _bucket(entry, part["buckets"]))
             rows = bucketed.hint("rebalance", "bucket").sortWithinPartitions("bucket", *change.keys)
             partition_by = "bucket"
-        rows.write.parquet(target.path, mode="errorifexists", partitionBy=partition_by)
+        rows.write.parquet(target.path, "errorifexists", partition_by, compression)
         return entry | {"parts": [*kept, part | {"bytes": target.size()}]}
 
 

@@ -12,6 +12,9 @@ from ratingspark.models import least_squares, online, shards, svd
 from ratingspark.models.alternation import Sweep
 from ratingspark.models.model import RatingModel
 from ratingspark.operators import cowatch, skew, splits
+from ratingspark.plans import svd as svd_jobs
+from ratingspark.sources.store import Store
+from ratingspark.sources.tables import Overlay
 from tests.support.compare import assert_rows, assert_same_table
 
 
@@ -120,3 +123,11 @@ def test_exact_split_of_a_large_log_is_the_same_from_many_tasks(ratings, as_if_l
     labelled = splits.exact_size_split(ratings)
     assert_rows(labelled, expected)
     assert largest_task_share(labelled) < 0.05
+
+
+def test_factors_are_saved_with_the_stronger_codec(spark, ratings, out_dir):
+    few = ratings.where("movie_id < 5")
+    svd_jobs.truncated_svd(spark, Overlay("/nowhere", {"ratings": few}), out_dir, rank=2)
+    svd_jobs.save_factors(store := Store(spark, out_dir), few, rank=2)
+    for table in ("user_vectors", "users"):
+        assert {name.split(".")[-2] for name in store.read(table).inputFiles()} == {"zstd"}
