@@ -127,12 +127,39 @@ class Adam:
         self.mean, self.square = np.zeros_like(values), np.zeros_like(values)
         self.n_steps = np.zeros((len(values), 1), values.dtype)
 
-    def step(self, gradient: np.ndarray, rows: np.ndarray | slice = slice(None)) -> None:
-        n_steps = self.n_steps[rows] = self.n_steps[rows] + 1
-        mean = self.mean[rows] = 0.9 * self.mean[rows] + 0.1 * gradient
-        square = self.square[rows] = 0.999 * self.square[rows] + 0.001 * gradient * gradient
+    def step(self, gradient: np.ndarray, rows: np.ndarray | None = None) -> None:
+        """Move some distinct ``rows``, or all of them."""
+        state = self.values, self.mean, self.square, self.n_steps
+        parts = state if rows is None else [whole.take(rows, axis=0) for whole in state]
+        values, mean, square, n_steps = parts
+        n_steps += 1
+        mean *= 0.9
+        mean += 0.1 * gradient
+        square *= 0.999
+        square += 0.001 * gradient * gradient
         scale = np.sqrt(square / (1 - 0.999**n_steps)) + self.epsilon
-        self.values[rows] -= self.rate / (1 - 0.9**n_steps) * mean / scale
+        values -= self.rate / (1 - 0.9**n_steps) * mean / scale
+        if rows is not None:
+            for whole, part in zip(state, parts):
+                # Seen as one opaque item, a row is copied at once instead of number by number.
+                row = np.dtype((np.void, whole.itemsize * whole.shape[1]))
+                whole.view(row).put(rows, part.view(row))
+
+
+def _sums_by_row(
+    rows: np.ndarray, gradients: np.ndarray, slots: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``rows`` and each one's summed ``gradients``, found without sorting.
+
+    ``slots`` is scratch space with an entry for every possible row.
+    """
+    order, rank = np.arange(len(rows)), gradients.size // len(rows)
+    slots[rows] = order
+    places = slots.take(rows)
+    cells = np.arange(gradients.size).reshape(-1, rank).take(places, axis=0)
+    sums = np.bincount(cells.ravel(), gradients.ravel()).astype(gradients.dtype).reshape(-1, rank)
+    used = np.flatnonzero(places == order)
+    return rows.take(used), sums.take(used, axis=0)
 
 
 def _train_shard(
@@ -151,14 +178,13 @@ def _train_shard(
     order = random.permutation(len(ratings))
     ends = np.column_stack([len(shard.user_ids) + movies, users])[order]
     ratings = ratings[order].astype(np.float32)
+    slots = np.empty(len(vectors), np.intp)
     for start in range(0, len(order), settings.batch_size):
         batch = slice(start, start + settings.batch_size)
         inputs = vectors.take(ends[batch].ravel(), axis=0).reshape(-1, 2 * rank)
         by_weights, by_inputs = network.gradients(layers, inputs, ratings[batch])
         by_inputs += settings.vector_penalty * inputs
-        touched, places = np.unique(ends[batch].ravel(), return_inverse=True)
-        cells = (places[:, None] * rank + np.arange(rank)).ravel()
-        by_vectors = np.bincount(cells, by_inputs.ravel()).astype(np.float32).reshape(-1, rank)
+        touched, by_vectors = _sums_by_row(ends[batch].ravel(), by_inputs, slots)
         layer_steps.step(by_weights)
         vector_steps.step(by_vectors, touched)
 

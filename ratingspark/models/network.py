@@ -90,12 +90,13 @@ def gradients(
     for weights, bias in layers[:-1]:
         outputs = layer_inputs[-1] @ weights
         outputs += bias
-        layer_inputs.append(np.maximum(outputs, 0, out=outputs))
+        layer_inputs.append(np.maximum(outputs, np.zeros_like(outputs), out=outputs))
     weights, bias = layers[-1]
     slope, parts = layer_inputs[-1] @ weights + bias - ratings[:, None], []
     for (weights, _), values in zip(reversed(layers), reversed(layer_inputs)):
         parts += [slope.sum(axis=0), (values.T @ slope).ravel()]
-        slope = slope @ weights.T
+        # Unlike ``@``, this stays fast for the last layer's single column.
+        slope = np.dot(slope, weights.T)
         if values is not inputs:
             slope *= values > 0
     return np.concatenate(parts[::-1]), slope

@@ -3,12 +3,13 @@
 from collections import Counter
 from itertools import groupby
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from ratingspark import cluster
 from ratingspark.cluster import materialise
-from ratingspark.models import least_squares, online, shards, svd
+from ratingspark.models import gradient, least_squares, online, shards, svd
 from ratingspark.models.alternation import Sweep
 from ratingspark.models.model import RatingModel
 from ratingspark.operators import cowatch, skew, splits
@@ -131,3 +132,20 @@ def test_factors_are_saved_with_the_stronger_codec(spark, ratings, out_dir):
     svd_jobs.save_factors(store := Store(spark, out_dir), few, rank=2)
     for table in ("user_vectors", "users"):
         assert {name.split(".")[-2] for name in store.read(table).inputFiles()} == {"zstd"}
+
+
+def test_unsorted_batch_takes_the_steps_of_plain_adam():
+    random, slots = np.random.default_rng(0), np.empty(30, np.intp)
+    values = random.normal(size=(30, 3))
+    expected, steps = values.copy(), gradient.Adam(values, rate=0.1, epsilon=0.3)
+    mean, square, n = np.zeros((3, 30, 3))
+    for _ in range(4):
+        rows, slopes = random.integers(30, size=40), random.normal(size=(40, 3))
+        touched, sums = gradient._sums_by_row(rows, slopes, slots)
+        steps.step(sums, touched)
+        for i in set(rows):
+            slope, n[i] = slopes[rows == i].sum(axis=0), n[i] + 1
+            mean[i], square[i] = 0.9 * mean[i] + 0.1 * slope, 0.999 * square[i] + 0.001 * slope**2
+            scale = np.sqrt(square[i] / (1 - 0.999 ** n[i])) + 0.3
+            expected[i] -= 0.1 * mean[i] / (1 - 0.9 ** n[i]) / scale
+    np.testing.assert_allclose(values, expected, rtol=0, atol=1e-12)
