@@ -21,13 +21,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratingspark.cluster import checkpoint, task_count
+from ratingspark.cluster import checkpoint, core_count, task_count
 from ratingspark.functions.tiles import Pairs, Term, Tiling
 from ratingspark.operators.skew import spread, spread_by_size
 
 # A basket holds a user's items among this many consecutive codes.
 CODES_PER_BASKET = 1 << 17
-# There is a tile per task, within these limits. A user's tiles are the bits of one number.
+# Each tile costs up to a copy of the table, so there is only one per core, within these limits.
+# A user's tiles are the bits of one number.
 MIN_TILES = 8
 MAX_TILES = 63
 # A tile's load is the items sent to it, where sending a basket counts as this many more.
@@ -58,7 +59,7 @@ def cooccurrences(
     Raises:
         OverflowError: If a count might not fit a 64-bit integer.
     """
-    n_tiles = min(max(task_count(entries.sparkSession), MIN_TILES), MAX_TILES)
+    n_tiles = min(max(core_count(entries.sparkSession), MIN_TILES), MAX_TILES)
     baskets = checkpoint(_baskets(entries, terms, n_tiles))
     load = "sum(bit_get(tiles, {}) * (size(code) + {}))"
     loads = [load.format(tile, LOAD_PER_BASKET) for tile in range(n_tiles)]

@@ -12,7 +12,7 @@ from ratingspark.cluster import materialise
 from ratingspark.models import gradient, least_squares, online, shards, svd
 from ratingspark.models.alternation import Sweep
 from ratingspark.models.model import RatingModel
-from ratingspark.operators import cowatch, skew, splits
+from ratingspark.operators import cooccurrence, cowatch, skew, splits
 from ratingspark.plans import svd as svd_jobs
 from ratingspark.sources.store import Store
 from ratingspark.sources.tables import Overlay
@@ -149,3 +149,28 @@ def test_unsorted_batch_takes_the_steps_of_plain_adam():
             scale = np.sqrt(square[i] / (1 - 0.999 ** n[i])) + 0.3
             expected[i] -= 0.1 * mean[i] / (1 - 0.9 ** n[i]) / scale
     np.testing.assert_allclose(values, expected, rtol=0, atol=1e-12)
+
+
+@pytest.fixture
+def baskets_sent(spark, monkeypatch, configure):
+    """The baskets of one user who watched 200 items, each so many times."""
+    configure({"spark.sql.shuffle.partitions": "200"})
+    sent, count_tiles = [], cooccurrence._count_tiles
+
+    def noting(baskets, *arguments):
+        sent.append(baskets)
+        return count_tiles(baskets, *arguments)
+
+    def count(times):
+        entries = spark.range(200).selectExpr("1L AS user_id", "id AS code", f"{times}L AS n")
+        counts = cooccurrence.cooccurrences(entries, [("n", "n")], "ascending")
+        assert_rows(counts.groupBy("n").count(), [(times**2, 200 * 201 // 2)])
+        return sent[-1]
+
+    monkeypatch.setattr(cooccurrence, "_count_tiles", noting)
+    return count
+
+
+def test_shuffle_partitions_do_not_multiply_the_baskets(spark, baskets_sent):
+    n_copies = baskets_sent(1).first().tiles.bit_count()
+    assert n_copies <= max(spark.sparkContext.defaultParallelism, cooccurrence.MIN_TILES)
