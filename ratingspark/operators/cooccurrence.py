@@ -40,6 +40,8 @@ MAX_LOAD_PER_SALT = 5_000_000
 Key = tuple[pa.Scalar, ...]
 
 _ROWS_SCHEMA = "seed bigint, partners array<bigint>, counts array<bigint>"
+# Weights travel to the tiles as the first of these types that holds them all.
+_WEIGHT_BITS = {"tinyint": 7, "smallint": 15, "int": 31, "bigint": 63}
 
 
 def cooccurrences(
@@ -63,11 +65,14 @@ def cooccurrences(
     baskets = checkpoint(_baskets(entries, terms, n_tiles))
     load = "sum(bit_get(tiles, {}) * (size(code) + {}))"
     loads = [load.format(tile, LOAD_PER_BASKET) for tile in range(n_tiles)]
-    figures = baskets.selectExpr("sum(pow(top_weight, 2))", *loads).first()
-    largest_count, *loads = (figure or 0 for figure in figures)
+    figures = baskets.selectExpr("sum(pow(top_weight, 2))", "max(top_weight)", *loads).first()
+    largest_count, top_weight, *loads = (figure or 0 for figure in figures)
     if largest_count * len(terms) >= 2**63:
         raise OverflowError("Co-occurrence counts could exceed 64 bits: remove repeated rows first")
 
+    narrowest = next(kind for kind, bits in _WEIGHT_BITS.items() if top_weight < 2**bits)
+    weights = {name: F.col(name).cast(f"array<{narrowest}>") for term in terms for name in term}
+    baskets = baskets.withColumns(weights)
     tiling, fair_load = Tiling(terms, pairs, top, n_tiles), max(fmean(loads), MIN_LOAD_PER_SALT)
     n_salts = [max(1, int(load / fair_load), math.ceil(load / MAX_LOAD_PER_SALT)) for load in loads]
     parts = []

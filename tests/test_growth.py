@@ -174,3 +174,8 @@ def baskets_sent(spark, monkeypatch, configure):
 def test_shuffle_partitions_do_not_multiply_the_baskets(spark, baskets_sent):
     n_copies = baskets_sent(1).first().tiles.bit_count()
     assert n_copies <= max(spark.sparkContext.defaultParallelism, cooccurrence.MIN_TILES)
+
+
+@pytest.mark.parametrize(("times", "kind"), [(127, "tinyint"), (128, "smallint"), (2**15, "int")])
+def test_weights_travel_in_the_narrowest_type_that_holds_them(baskets_sent, times, kind):
+    assert dict(baskets_sent(times).dtypes)["n"] == f"array<{kind}>"
