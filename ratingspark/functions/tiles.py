@@ -11,8 +11,9 @@ from typing import Literal, NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from ratingspark.functions.arrow import list_owners, list_values
+from ratingspark.functions.arrow import list_lengths, list_values
 from ratingspark.functions.selection import best_per_row
 
 PRODUCTS_PER_STEP = 1 << 15
@@ -98,16 +99,24 @@ class Tiling:
         return _as_rows(self._wanted(_Cells(np.full(len(partners), seed), partners, counts)))
 
     def _unpack(self, tile: int, baskets: pa.Table) -> tuple[_Uses, _Partners]:
-        users = baskets["user_id"].to_numpy()[list_owners(baskets["code"])]
-        codes = list_values(baskets["code"]).astype(np.int64)
-        distinct_codes, places = np.unique(codes, return_inverse=True)
+        """Only the tile's own seeds get 64-bit columns. All other items stay as narrow as sent."""
+        users, lengths = baskets["user_id"].to_numpy(), list_lengths(baskets["code"])
+        # Where each user's items begin, and where the last one's end.
+        bounds = np.append(0, lengths.cumsum()[np.append(users[1:] != users[:-1], True)])
+        coded = pc.list_flatten(baskets["code"]).combine_chunks().dictionary_encode()
+        distinct_codes, place_of = np.unique(coded.dictionary.cast(pa.int64()), return_inverse=True)
+        places = place_of.astype(np.int32)[coded.indices.to_numpy()]
+        in_tile = (distinct_codes % self.n_tiles == tile)[places]
+        n_before = np.zeros(len(places) + 1, np.int32)
         uses, partners, n_partners = [], [], 0
         for term in self.terms:
-            as_seed, as_partner = (list_values(baskets[name]).astype(np.int64) for name in term)
-            own, counted = (as_seed > 0) & (codes % self.n_tiles == tile), as_partner > 0
-            firsts = np.searchsorted(users[counted], users[own])
-            fans = np.searchsorted(users[counted], users[own], "right") - firsts
-            uses.append((codes[own], as_seed[own], n_partners + firsts, fans))
+            as_seed, as_partner = (list_values(baskets[name]) for name in term)
+            own, counted = np.flatnonzero(in_tile & (as_seed > 0)), as_partner > 0
+            np.cumsum(counted, dtype=np.int32, out=n_before[1:])
+            owners = np.searchsorted(bounds, own, "right") - 1
+            limits = n_partners + n_before[bounds].astype(np.int64)
+            seeds, weights = distinct_codes[places[own]], as_seed[own].astype(np.int64)
+            uses.append((seeds, weights, limits[owners], np.diff(limits)[owners]))
             partners.append((places[counted], as_partner[counted]))
             n_partners += np.count_nonzero(counted)
         uses = _Uses(*map(np.concatenate, zip(*uses)))

@@ -1,14 +1,18 @@
 """What a task holds and what the cluster moves stay in bounds as the tables grow."""
 
+import tracemalloc
 from collections import Counter
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from ratingspark import cluster
 from ratingspark.cluster import materialise
+from ratingspark.functions.arrow import from_matrix
+from ratingspark.functions.tiles import Tiling
 from ratingspark.models import gradient, least_squares, online, shards, svd
 from ratingspark.models.alternation import Sweep
 from ratingspark.models.model import RatingModel
@@ -179,3 +183,22 @@ def test_shuffle_partitions_do_not_multiply_the_baskets(spark, baskets_sent):
 @pytest.mark.parametrize(("times", "kind"), [(127, "tinyint"), (128, "smallint"), (2**15, "int")])
 def test_weights_travel_in_the_narrowest_type_that_holds_them(baskets_sent, times, kind):
     assert dict(baskets_sent(times).dtypes)["n"] == f"array<{kind}>"
+
+
+def with_peak_bytes(work):
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_tile_takes_few_bytes_per_item():
+    codes = np.tile(np.arange(100, dtype=np.int32)[::-1], (10_000, 1))
+    columns = {"code": from_matrix(codes), "n": from_matrix(np.full(codes.shape, 100, np.int8))}
+    baskets = pa.table({"user_id": range(len(codes)), **columns})
+    tiling = Tiling([("n", "n")], "all", None, n_tiles=20)
+    found, peak = with_peak_bytes(lambda: pa.Table.from_batches(tiling.count(3, baskets)))
+    assert found["seed"].to_pylist() == [3, 23, 43, 63, 83]
+    assert found["counts"].to_pylist() == [[10**8] * 100] * 5
+    assert peak < 32 * codes.size
