@@ -26,6 +26,9 @@ from ratingspark.operators.retrieval import (
 )
 from ratingspark.operators.skew import label_lists
 
+# A task holds the vectors of this many shortlisted pairs at a time, however large its batches are.
+PAIRS_PER_STEP = 1 << 16
+
 _RERANKED_SCHEMA = (
     "user_id bigint, rank int, movie_id bigint, dot_prediction double, mlp_prediction double"
 )
@@ -111,11 +114,19 @@ def retrieve_and_rerank(
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield _shortlist_and_choose(batch, catalogue.value, search, layers, n)
+            yield from _choose_in_steps(batch, catalogue.value, search, layers, n)
 
     return with_seen(users, seen, movies).mapInArrow(choose, _RERANKED_SCHEMA)
 
 
+def _choose_in_steps(
+    users: pa.RecordBatch, block: pa.Table, search: Search, layers: Sequence[network.Layer], n: int
+) -> Iterator[pa.RecordBatch]:
+    height = max(1, PAIRS_PER_STEP // max(1, search.n))
+    for start in range(0, len(users), height):
+        yield _shortlist_and_choose(users.slice(start, height), block, search, layers, n)
+
+
 def _shortlist_and_choose(
     users: pa.RecordBatch, block: pa.Table, search: Search, layers: Sequence[network.Layer], n: int
 ) -> pa.RecordBatch:

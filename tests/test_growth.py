@@ -13,10 +13,11 @@ from ratingspark import cluster
 from ratingspark.cluster import materialise
 from ratingspark.functions.arrow import from_matrix
 from ratingspark.functions.tiles import Tiling
-from ratingspark.models import gradient, least_squares, online, shards, svd
+from ratingspark.models import gradient, least_squares, network, online, recommend, shards, svd
 from ratingspark.models.alternation import Sweep
 from ratingspark.models.model import RatingModel
 from ratingspark.operators import cooccurrence, cowatch, skew, splits
+from ratingspark.operators.retrieval import Search
 from ratingspark.plans import svd as svd_jobs
 from ratingspark.sources.store import Store
 from ratingspark.sources.tables import Overlay
@@ -202,3 +203,16 @@ def test_tile_takes_few_bytes_per_item():
     assert found["seed"].to_pylist() == [3, 23, 43, 63, 83]
     assert found["counts"].to_pylist() == [[10**8] * 100] * 5
     assert peak < 32 * codes.size
+
+
+def test_reranking_holds_only_part_of_a_batch():
+    def side(key, n):
+        dot, mlp = map(from_matrix, np.random.default_rng(n).normal(size=(2, n, 5)))
+        return pa.record_batch({key: np.arange(n), "vector": dot, "mlp_vector": mlp})
+
+    layers = network.as_layers(network.initial_weights((10, 16, 1), 3.0, 0), (10, 16, 1))
+    task = side("user_id", 5000), pa.table(side("movie_id", 150)), Search(100, 5), layers, 10
+    whole, whole_peak = with_peak_bytes(lambda: recommend._shortlist_and_choose(*task))
+    parts, peak = with_peak_bytes(lambda: pa.Table.from_batches(recommend._choose_in_steps(*task)))
+    np.testing.assert_allclose(parts.to_pandas(), whole.to_pandas(), rtol=0, atol=1e-12)
+    assert peak < whole_peak / 4
