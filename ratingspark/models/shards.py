@@ -36,6 +36,8 @@ MAX_BROADCAST_NUMBERS = 32_000_000
 # A task that is sent its vectors by a join holds this many numbers (256 MB), or those of one shard.
 MAX_JOINED_NUMBERS = 32_000_000
 ROWS_PER_BATCH = 8192
+# A task collects this many ratings (30 MB) before it sends each shard its bundle of them.
+ROWS_PER_BUNDLING = 1_000_000
 
 MEMBERS_SCHEMA = (
     "shard int, n_split int, n_train int, "
@@ -240,7 +242,7 @@ def pack(ratings: DataFrame, held_out: Column | None = None) -> Shards:
         dealt = _deal_out(marked.where(is_dealt).select(*ratings.columns), n_shards)
         placed = marked.where(~is_dealt).drop("trains_apart").unionByName(dealt)
 
-    by_shard = placed.repartitionById(n_partitions, "shard").groupBy("shard")
+    by_shard = _bundled(placed).repartitionById(n_partitions, "shard").groupBy("shard")
     rows = checkpoint(by_shard.applyInArrow(_as_arrays, SHARD_SCHEMA))
     shared = members(rows).where("is_shared AND n_rows > 0")
     shared_ids = checkpoint(shared.select("side", "id").distinct())
@@ -293,16 +295,48 @@ def _deal_out(ratings: DataFrame, n_shards: int) -> DataFrame:
     )
 
 
+def _bundled(placed: DataFrame) -> DataFrame:
+    """Rows of one ``shard`` as an array per column, which is far less to shuffle and to sort."""
+    lists = (f"{name} array<{kind}>" for name, kind in placed.dtypes if name != "shard")
+    max_rows = ROWS_PER_BUNDLING
+
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= max_rows:
+                yield _bundles(pa.Table.from_batches(held))
+                held = []
+        if held:
+            yield _bundles(pa.Table.from_batches(held))
+
+    return placed.mapInArrow(bundle, ", ".join(["shard int", *lists]))
+
+
+def _bundles(rows: pa.Table) -> pa.RecordBatch:
+    """One row per shard. Its users are in order, so that their ids compress."""
+    shards = rows["shard"].to_numpy()
+    order = np.lexsort((rows["user_id"].to_numpy(), shards))
+    numbers, starts = np.unique(shards[order], return_index=True)
+    offsets = pa.array(np.append(starts, len(rows)), pa.int32())
+    lists = {
+        name: pa.ListArray.from_arrays(offsets, rows[name].combine_chunks().take(order))
+        for name in rows.drop_columns("shard").column_names
+    }
+    return pa.record_batch({"shard": numbers} | lists)
+
+
 def _as_arrays(rows: pa.Table) -> pa.Table:
-    """A shard's rows as one row of arrays, sorted so that the order of arrival leaves no trace."""
-    user_ids, users = np.unique(rows["user_id"].to_numpy(), return_inverse=True)
-    movie_ids, movies = np.unique(rows["movie_id"].to_numpy(), return_inverse=True)
+    """A shard's bundles as one row, sorted so that the order of arrival leaves no trace."""
+    user_ids, users = np.unique(list_values(rows["user_id"]), return_inverse=True)
+    movie_ids, movies = np.unique(list_values(rows["movie_id"]), return_inverse=True)
     pair_order = users * len(movie_ids) + movies
-    is_split = np.bincount(users, rows["is_split"].to_numpy()) > 0
+    is_split = np.bincount(users, list_values(rows["is_split"])) > 0
     split_first = np.argsort(~is_split, kind="stable")
     user_ids, users = user_ids[split_first], np.argsort(split_first)[users]
 
-    ratings, copies, is_held_out = (rows[c].to_numpy() for c in ("rating", "copies", "is_held_out"))
+    ratings, copies = list_values(rows["rating"]), list_values(rows["copies"])
+    is_held_out = list_values(rows["is_held_out"])
     order = np.lexsort((ratings, pair_order, is_held_out))
     order, n_train = np.repeat(order, copies[order]), copies[~is_held_out].sum()
     users, movies = users[order].astype(np.int32), movies[order].astype(np.int32)
