@@ -31,6 +31,8 @@ SHARDS_PER_TASK = 32
 MAX_SHARDS_PER_TASK = 128
 # A user is split if they would fill more than this share of a shard.
 MAX_USER_SHARE = 0.25
+# Users are counted in this many groups, and one by one only if a group could hold one to split.
+N_USER_GROUPS = 1 << 16
 # Shared vectors are broadcast up to this many numbers (256 MB), and joined to the shards beyond it.
 MAX_BROADCAST_NUMBERS = 32_000_000
 # A task that is sent its vectors by a join holds this many numbers (256 MB), or those of one shard.
@@ -213,14 +215,12 @@ def pack(ratings: DataFrame, held_out: Column | None = None) -> Shards:
     is_held_out = F.lit(False) if held_out is None else held_out
     ratings = complete_ratings(ratings).select(*PAIR, "rating", is_held_out.alias("is_held_out"))
     train_rating = F.when(~F.col("is_held_out"), F.col("rating"))
-    per_user = ratings.groupBy("user_id").agg(
-        F.count("*").alias("n"),
-        F.count(train_rating).alias("n_train"),
-        F.sum(train_rating).alias("total"),
-        F.max(F.abs(train_rating)).alias("largest"),
+    counts = F.count("*").alias("n"), F.count(train_rating).alias("n_train")
+    per_group = ratings.groupBy(F.pmod(F.xxhash64("user_id"), N_USER_GROUPS)).agg(
+        *counts, F.sum(train_rating).alias("total"), F.max(F.abs(train_rating)).alias("largest")
     )
     mean = F.try_divide(F.sum("total"), F.sum("n_train"))
-    figures = per_user.agg(F.sum("n_train"), F.max("n"), mean, F.max("largest"))
+    figures = per_group.agg(F.sum("n_train"), F.max("n"), mean, F.max("largest"))
     n_rows, busiest, mean_rating, largest = figures.fillna(0).first()
     n_shards = SHARD_MULTIPLE * max(1, math.ceil(n_rows / (SHARD_MULTIPLE * ROWS_PER_SHARD)))
     n_partitions = _partition_count(ratings.sparkSession, n_shards)
@@ -233,6 +233,7 @@ def pack(ratings: DataFrame, held_out: Column | None = None) -> Shards:
         }
     )
     if busiest > (max_user_rows := MAX_USER_SHARE * n_rows / n_shards):
+        per_user = ratings.groupBy("user_id").agg(*counts)
         # A user who is busy only through held-out rows keeps their train rows in one shard.
         trains_apart = (F.col("n_train") > max_user_rows).alias("trains_apart")
         busy = per_user.where(F.col("n") > max_user_rows).select("user_id", trains_apart)
