@@ -35,7 +35,7 @@ def truncated_svd(
     """Write the leading singular values and orthonormal vectors, and return the values."""
     ratings, store = read_table(spark, source, "ratings"), Store(spark, out_dir)
     train = _train_cells(ratings)
-    found = svd.truncated_svd(train, min(rank, _highest_rank(ratings)))
+    found = svd.truncated_svd(train, _highest_rank(ratings, rank))
     tables = {"singular_values": _singular_values(spark, found)}
     for side in SIDES:
         untrained = _without_cells(ratings, train, f"{side}_id")
@@ -57,7 +57,7 @@ def svd_rank_sweep(
     ratings = read_table(spark, source, "ratings")
     errors = masked_rmse(_predict_test_cells(ratings, ranks), ["k"])
     asked = spark.createDataFrame(pa.table({"k": ranks}), "k int")
-    possible = asked.where(F.col("k") <= _highest_rank(ratings))
+    possible = asked.where(F.col("k") <= _highest_rank(ratings, max(ranks)))
     return possible.join(errors, "k", "left").fillna(0, ["n_cells"])
 
 
@@ -150,9 +150,16 @@ def _predict_test_cells(ratings: DataFrame, ranks: Sequence[int]) -> DataFrame:
     return found.predict_held_out(ranks)
 
 
-def _highest_rank(ratings: DataFrame) -> int:
-    """A truncation keeps fewer components than the matrix has rows and than it has columns."""
-    return max(min(distinct_values(ratings, key).count() for key in PAIR) - 1, 0)
+def _highest_rank(ratings: DataFrame, wanted: int) -> int:
+    """The rank nearest to ``wanted`` that is below the matrix's numbers of rows and of columns.
+
+    There are no fewer ids than hashes of them, so the ids are counted only if the hashes are few.
+    """
+    for key in PAIR:
+        ids = ratings.select(key).dropna()
+        if ids.select(F.pmod(F.xxhash64(key), 4 * (wanted + 1))).distinct().count() <= wanted:
+            wanted = max(min(wanted, ids.distinct().count() - 1), 0)
+    return wanted
 
 
 def _without_cells(rows: DataFrame, cells: DataFrame, key: str) -> DataFrame:
