@@ -13,6 +13,10 @@ Layer = tuple[np.ndarray, np.ndarray]
 
 # Rows are pushed through the layers this many at a time, so that they stay in the CPU cache.
 ROWS_PER_STEP = 512
+# A matrix product rounds the rows beyond a multiple of this differently from all the others.
+ROWS_PER_TILE = 8
+# Numbers below this are far from overflowing in single precision.
+MAX_SINGLE = 1e20
 
 
 def initial_weights(sizes: Sequence[int], mean_rating: float, seed: int) -> np.ndarray:
@@ -65,6 +69,46 @@ def score_grid(layers: Sequence[Layer], users: np.ndarray, movies: np.ndarray) -
     return scores
 
 
+def leading_scores(
+    layers: Sequence[Layer], n: int, margin: float, users: np.ndarray, movies: np.ndarray
+) -> np.ndarray:
+    """``score_grid``, except that scores over ``margin`` below a user's n-th best may be -inf.
+
+    All pairs are scored in single precision. Those that its rounding errors could have kept from
+    the top, and those at the top, are scored again in double precision.
+    """
+    errors = _single_precision_errors(layers, users, movies)
+    if not 0 < n < len(movies) or errors is None:
+        return score_grid(layers, users, movies)
+    single = [(weights.astype(np.float32), bias.astype(np.float32)) for weights, bias in layers]
+    rough = score_grid(single, users.astype(np.float32), movies.astype(np.float32))
+    floors = np.partition(rough, -n, axis=1)[:, -n] - 2 * errors - margin
+    scores = np.full(rough.shape, -np.inf)
+    for row, floor in enumerate(floors):
+        columns = np.flatnonzero(rough[row] >= floor)
+        columns = np.resize(columns, len(columns) + -len(columns) % ROWS_PER_TILE)
+        scores[row, columns] = score_grid(layers, users[row, None], movies[columns])[0]
+    return scores
+
+
+def _single_precision_errors(
+    layers: Sequence[Layer], users: np.ndarray, movies: np.ndarray
+) -> np.ndarray | None:
+    """Per user, the most that a score is off in single precision, or None if that may overflow.
+
+    A sum errs by at most one rounding per term, each relative to the sum of the terms' sizes.
+    """
+    longest = np.broadcast_to(np.abs(movies).max(axis=0, initial=0), users.shape)
+    sizes, n_roundings = [np.hstack([longest, np.abs(users)]) + 1], 0
+    for weights, bias in layers:
+        # Both the sums and the bias that is passed on go through the weights.
+        sizes.append(2 * sizes[-1] @ np.abs(weights) + np.abs(bias) + 1)
+        n_roundings += len(weights) + 4
+    if not all((size < MAX_SINGLE).all() for size in sizes):
+        return None
+    return n_roundings * 2.0**-24 * sizes[-1][:, 0]
+
+
 def _output(later_layers: Sequence[Layer], sums: np.ndarray, bias: np.ndarray) -> np.ndarray:
     """The network's output, given a layer's weighted ``sums`` and the ``bias`` still to be added.
 

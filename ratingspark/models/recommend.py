@@ -1,6 +1,7 @@
 """Personal lists of movies, from models and from leaderboards."""
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +39,11 @@ def recommend(
     model: RatingModel, n: int = 10, seen: DataFrame | None = None, tie_digits: int | None = None
 ) -> DataFrame:
     """Each model user's ``n`` highest predicted movies, leaving out the pairs in ``seen``."""
-    search = Search(n, model.rank, model.score_grid, tie_digits)
+    score_grid = model.score_grid
+    if model.layers and seen is None:
+        margin = 0 if tie_digits is None else 10.0**-tie_digits
+        score_grid = partial(network.leading_scores, model.layers, n, margin)
+    search = Search(n, model.rank, score_grid, tie_digits)
     matches = best_matches(model.users, model.movies, search, seen)
     return matches.withColumnRenamed("score", "prediction")
 
