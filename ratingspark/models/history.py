@@ -43,7 +43,8 @@ def measure(
     """One row of totals over a shard's train rows, and over its scorable held-out rows."""
     totals = []
     for rows in (shard.train, Rows(*(column[shard.is_scorable] for column in shard.held_out))):
-        predictions = network.forward(layers, users[rows.users], shard.movie_vectors[rows.movies])
+        vectors = users.take(rows.users, axis=0), shard.movie_vectors.take(rows.movies, axis=0)
+        predictions = network.forward(layers, *vectors)
         errors, hits = predictions - rows.ratings, np.rint(predictions) == rows.ratings
         totals += [len(errors), errors @ errors, hits.sum()]
         totals += [rows.ratings.sum(), rows.ratings @ rows.ratings]

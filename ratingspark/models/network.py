@@ -13,6 +13,8 @@ Layer = tuple[np.ndarray, np.ndarray]
 
 # Rows are pushed through the layers this many at a time, so that they stay in the CPU cache.
 ROWS_PER_STEP = 512
+# The same for pairs, which have a first layer of their own to hold.
+PAIRS_PER_STEP = 192
 # A matrix product rounds the rows beyond a multiple of this differently from all the others.
 ROWS_PER_TILE = 8
 # Numbers below this are far from overflowing in single precision.
@@ -45,11 +47,19 @@ def forward(layers: Sequence[Layer], users: np.ndarray, movies: np.ndarray) -> n
     """The predicted rating for each row of vectors: their dot product if there are no layers."""
     if not layers:
         return np.einsum("ij,ij->i", users, movies)
-    (weights, bias), inputs = layers[0], np.hstack([movies, users])
-    predictions = np.empty(len(inputs))
-    for start in range(0, len(inputs), ROWS_PER_STEP):
-        step = slice(start, start + ROWS_PER_STEP)
-        predictions[step] = _output(layers[1:], inputs[step] @ weights, bias)
+    # As in ``_output``, the biases are passed on. Here they are the same for every step.
+    (first_weights, bias), later = layers[0], []
+    for weights, next_bias in layers[1:]:
+        later.append((np.tile(-bias, (PAIRS_PER_STEP, 1)), weights))
+        bias = bias @ weights + next_bias
+    predictions = np.empty(len(users))
+    for start in range(0, len(users), PAIRS_PER_STEP):
+        step = slice(start, start + PAIRS_PER_STEP)
+        sums = np.concatenate([movies[step], users[step]], axis=1) @ first_weights
+        for floors, weights in later:
+            sums = np.maximum(sums, floors[: len(sums)], out=sums) @ weights
+        predictions[step] = sums[:, 0]
+    predictions += bias
     return predictions
 
 
