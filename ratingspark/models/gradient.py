@@ -124,26 +124,35 @@ class Adam:
 
     def __init__(self, values: np.ndarray, rate: float, epsilon: float = 1e-7):
         self.values, self.rate, self.epsilon = values, rate, epsilon
-        self.mean, self.square = np.zeros_like(values), np.zeros_like(values)
-        self.n_steps = np.zeros((len(values), 1), values.dtype)
+        # A row's two moments and its number of steps lie together, and so are fetched together.
+        self.state = np.zeros((len(values), 2 * values.shape[1] + 1), values.dtype)
 
     def step(self, gradient: np.ndarray, rows: np.ndarray | None = None) -> None:
         """Move some distinct ``rows``, or all of them."""
-        state = self.values, self.mean, self.square, self.n_steps
-        parts = state if rows is None else [whole.take(rows, axis=0) for whole in state]
-        values, mean, square, n_steps = parts
+        if rows is None:
+            self.values -= self._moves(self.state.T, gradient.reshape(self.values.shape).T).T
+            return
+        state, values = self.state.take(rows, axis=0).T.copy(), self.values.take(rows, axis=0)
+        np.subtract(values.T, self._moves(state, gradient.T.copy()), out=values.T, order="C")
+        _put_rows(self.values, rows, values)
+        _put_rows(self.state, rows, state.T.copy())
+
+    def _moves(self, state: np.ndarray, gradient: np.ndarray) -> np.ndarray:
+        """Update ``state`` and return what to subtract. All three have a column per moved row."""
+        mean, square, n_steps = state[: len(gradient)], state[len(gradient) : -1], state[-1]
         n_steps += 1
         mean *= 0.9
         mean += 0.1 * gradient
         square *= 0.999
         square += 0.001 * gradient * gradient
         scale = np.sqrt(square / (1 - 0.999**n_steps)) + self.epsilon
-        values -= self.rate / (1 - 0.9**n_steps) * mean / scale
-        if rows is not None:
-            for whole, part in zip(state, parts):
-                # Seen as one opaque item, a row is copied at once instead of number by number.
-                row = np.dtype((np.void, whole.itemsize * whole.shape[1]))
-                whole.view(row).put(rows, part.view(row))
+        return self.rate / (1 - 0.9**n_steps) * mean / scale
+
+
+def _put_rows(whole: np.ndarray, rows: np.ndarray, part: np.ndarray) -> None:
+    # Seen as one opaque item, a row is copied at once instead of number by number.
+    row = f"V{whole.itemsize * whole.shape[1]}"
+    whole.view(row).put(rows, part.view(row))
 
 
 def _sums_by_row(
