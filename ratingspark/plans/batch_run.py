@@ -3,7 +3,8 @@
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from functools import partial
+from functools import cache, partial
+from threading import Lock
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -63,7 +64,14 @@ def full_batch_run(spark: SparkSession, source: Source, out_dir: str | None = No
 
 
 def _run_stages(store: Store, jobs: Sequence[Job], source: Source) -> dict[str, int]:
-    """Run stages that do not depend on each other, and return the size of each result."""
+    """Run stages that do not depend on each other, and return the size of each result.
+
+    What several stages take as an argument is computed once, by the first that needs it.
+    """
+    shared = {
+        "scores": _once(partial(leaderboards.movie_scores, store.spark, source)),
+        "splits": _once(partial(_stored_splits, store.spark, source)),
+    }
 
     def run(job: Job) -> tuple[str, int]:
         name = job.__name__
@@ -72,8 +80,26 @@ def _run_stages(store: Store, jobs: Sequence[Job], source: Source) -> dict[str,
             logger.info("Skipping the finished stage %s", name)
             return name, stage.notes["n_rows"]
         logger.info("Running the stage %s", name)
-        n_rows = run_job(job, store.spark, source, stage.path).count()
+        given = {key: shared[key]() for key in inspect.signature(job).parameters if key in shared}
+        n_rows = run_job(job, store.spark, source, stage.path, **given).count()
         store.child(name).commit({}, notes={"n_rows": n_rows})
         return name, n_rows
 
     return dict(side_by_side(store.spark, *(partial(run, job) for job in jobs)))
+
+
+def _stored_splits(spark: SparkSession, source: Source) -> holdout.Splits:
+    """Splits for several models, none of which has to search the whole log for the test rows."""
+    splits = holdout.Splits.of(spark, source)
+    return splits._replace(test=materialise(splits.test))
+
+
+def _once[Result](compute: Callable[[], Result]) -> Callable[[], Result]:
+    """Let the first caller compute a result. Others wait for it, and get the same one."""
+    lock, cached = Lock(), cache(compute)
+
+    def result() -> Result:
+        with lock:
+            return cached()
+
+    return result

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
 from itertools import islice
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,18 +26,35 @@ from ratingspark.sources.tables import Source, read_table
 CANDIDATE_RANKS = (1, 2, 5, 20)
 
 
+class Splits(NamedTuple):
+    """The train and validation ratings as ``shards``, and the ``test`` ratings.
+
+    Jobs on one source may be given the same ``splits``, so that the log is laid out only once.
+    """
+
+    shards: Shards
+    test: DataFrame
+
+    @classmethod
+    def of(cls, spark: SparkSession, source: Source) -> "Splits":
+        """Split the ratings of a source."""
+        labelled = _labelled(spark, source)
+        return cls(_shards(labelled), rows_of(labelled, "test"))
+
+
 def dot_model_holdout(
     spark: SparkSession,
     source: Source,
     out_dir: str | None = None,
     rank: int = RANK,
     n_epochs: int = EPOCHS,
+    splits: Splits | None = None,
 ) -> DataFrame:
     """Train the dot model by least squares, write its errors, and predict the test ratings."""
-    labelled, store = _labelled(spark, source), Store(spark, out_dir)
-    last = history.nth_epoch(least_squares.epochs(_shards(labelled), rank), n_epochs)
+    splits, store = splits or Splits.of(spark, source), Store(spark, out_dir)
+    last = history.nth_epoch(least_squares.epochs(splits.shards, rank), n_epochs)
     loss = history.training_history(spark, iter([last]))[1].select("n_val", "val_loss")
-    return _predict_test(store, save_model(store, last.model(), validation_loss=loss), labelled)
+    return _predict_test(store, save_model(store, last.model(), validation_loss=loss), splits.test)
 
 
 def mlp_model_holdout(
@@ -45,10 +63,11 @@ def mlp_model_holdout(
     out_dir: str | None = None,
     rank: int = RANK,
     n_epochs: int = EPOCHS,
+    splits: Splits | None = None,
 ) -> DataFrame:
     """Train the neural model, write its history and errors, and predict the test ratings."""
     settings = replace(gradient.MLP_SETTINGS, rank=rank, n_epochs=n_epochs)
-    return _by_adam(Store(spark, out_dir), _labelled(spark, source), settings)
+    return _by_adam(Store(spark, out_dir), splits or Splits.of(spark, source), settings)
 
 
 def adam_dot_model_holdout(
@@ -60,7 +79,7 @@ def adam_dot_model_holdout(
 ) -> DataFrame:
     """Train the dot model like the neural one, by mini-batch Adam, and predict the test ratings."""
     settings = replace(gradient.DOT_SETTINGS, rank=rank, n_epochs=n_epochs)
-    return _by_adam(Store(spark, out_dir), _labelled(spark, source), settings)
+    return _by_adam(Store(spark, out_dir), Splits.of(spark, source), settings)
 
 
 def training_history(
@@ -115,14 +134,14 @@ def _shards(labelled: DataFrame) -> Shards:
     return pack(labelled.where("split != 'test'"), held_out=F.col("split") == "validation")
 
 
-def _by_adam(store: Store, labelled: DataFrame, settings: gradient.Settings) -> DataFrame:
-    epochs = gradient.epochs(_shards(labelled), settings)
+def _by_adam(store: Store, splits: Splits, settings: gradient.Settings) -> DataFrame:
+    epochs = gradient.epochs(splits.shards, settings)
     last, figures = history.training_history(store.spark, epochs)
-    return _predict_test(store, save_model(store, last.model(), history=figures), labelled)
+    return _predict_test(store, save_model(store, last.model(), history=figures), splits.test)
 
 
-def _predict_test(store: Store, model: RatingModel, labelled: DataFrame) -> DataFrame:
+def _predict_test(store: Store, model: RatingModel, test: DataFrame) -> DataFrame:
     """Write the test predictions, and their errors with the number of rows left unpredicted."""
-    scored = store.publish("test_predictions", model.predict(rows_of(labelled, "test")))
+    scored = store.publish("test_predictions", model.predict(test))
     store.commit({"test_metrics": error_metrics(scored)})
     return scored

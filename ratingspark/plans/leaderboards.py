@@ -1,4 +1,8 @@
-"""Jobs that rank movies by weighted score."""
+"""Jobs that rank movies by weighted score.
+
+A job that is given ``scores``, the result of ``movie_scores``, does not read the ratings. The
+threshold is then the one that those scores were made with.
+"""
 
 from functools import partial
 
@@ -25,20 +29,25 @@ def top_movies(
     source: Source,
     out_dir: str | None = None,
     min_ratings: float = MIN_RATINGS,
+    scores: DataFrame | None = None,
 ) -> DataFrame:
     """Write the weighted scores of all qualifying movies, and list the ten best."""
-    scores = Store(spark, out_dir).publish("movie_scores", movie_scores(spark, source, min_ratings))
-    return leaderboards.top_movies(scores)
+    if scores is None:
+        scores = movie_scores(spark, source, min_ratings)
+    return leaderboards.top_movies(Store(spark, out_dir).publish("movie_scores", scores))
 
 
 def top_movies_by_genre(
-    spark: SparkSession, source: Source, min_ratings: float = MIN_RATINGS
+    spark: SparkSession,
+    source: Source,
+    min_ratings: float = MIN_RATINGS,
+    scores: DataFrame | None = None,
 ) -> DataFrame:
     """Answer each genre request, once, with as many of the genre's best movies as it asks for."""
     requests, movies = read_tables(spark, source, "requests", "movies")
     scores, matches = side_by_side(
         spark,
-        partial(movie_scores, spark, source, min_ratings),
+        lambda: movie_scores(spark, source, min_ratings) if scores is None else scores,
         partial(leaderboards.requested_genres, requests, movies),
     )
     return leaderboards.answer_genre_requests(requests, scores, matches)

@@ -1,12 +1,17 @@
 """The whole run, from CSV deliveries to models, and the command line."""
 
+from unittest.mock import Mock
+
 import pytest
 
 from ratingspark import cli
+from ratingspark.cluster import discard
+from ratingspark.models.svd import truncated_svd
 from ratingspark.operators.genres import flag_column
-from ratingspark.plans import batch_run
+from ratingspark.plans import batch_run, holdout, leaderboards, svd
 from ratingspark.sources.folders import Location
 from ratingspark.sources.store import Store
+from ratingspark.sources.tables import read_table
 from tests.support import brute_force
 from tests.support.compare import assert_rows, assert_same_table
 from tests.support.dataset import Dataset, reference_sql
@@ -59,6 +64,45 @@ def test_restart_runs_only_the_unfinished_stage(spark, awkward, tmp_path, out_di
         assert Store(spark, out_dir).child(stage).read("test_metrics").first().n_scored > 0
 
 
+@pytest.mark.parametrize(
+    ("module", "steps", "jobs"),
+    [
+        (leaderboards, ["movie_scores"], ["top_movies", "top_movies_by_genre"]),
+        (holdout, ["holdout_split", "pack"], ["dot_model_holdout", "mlp_model_holdout"]),
+    ],
+)
+def test_stages_share_their_common_steps(spark, awkward, out_dir, monkeypatch, module, steps, jobs):
+    """The tables have null ids and repeated rows, and each result is that of the job run alone."""
+    jobs, store = [getattr(module, name) for name in jobs], Store(spark, out_dir)
+    alone = {job.__name__: job(spark, awkward.folder) for job in jobs}
+    for step in steps:
+        monkeypatch.setattr(module, step, Mock(wraps=getattr(module, step)))
+    # The second run finds both stages finished, and so has no use for the steps.
+    for _ in range(2):
+        batch_run._run_stages(store, jobs, awkward.folder)
+    assert [getattr(module, step).call_count for step in steps] == [1] * len(steps)
+    for name, expected in alone.items():
+        table = "test_predictions" if module is holdout else name
+        assert_same_table(store.child(name).read(table), expected)
+
+
+def test_factors_are_saved_without_reading_the_matrix_again(spark, awkward, out_dir, monkeypatch):
+    store = Store(spark, out_dir)
+
+    def factorise_and_discard(cells, rank):
+        found = truncated_svd(cells, rank)
+        discard(cells)
+        return found
+
+    monkeypatch.setattr("ratingspark.models.svd.truncated_svd", factorise_and_discard)
+    svd.save_factors(store, read_table(spark, awkward.folder, "ratings"), rank=2)
+    rows = brute_force.labelled_ratings(awkward)
+    for table, key in (("users", "user_id"), ("movies", "movie_id")):
+        trained = set(rows[key][rows.split != "test"])
+        ids = awkward.rows(f"SELECT DISTINCT {key} FROM ratings WHERE {key} IS NOT NULL")
+        assert_rows(store.read(table)[key, "is_trained"], [(i, i in trained) for (i,) in ids])
+
+
 @pytest.fixture
 def exports(tmp_path):
     ratings = [f"{user},{movie},{movie},0" for user in range(31) for movie in (1, 2, 3)]
