Send fewer and smaller copies of each history in refresh_cowatch_counts

Symptom: refresh_cowatch_counts shuffled 801 MB for 0.07 GB of input.
Evidence: Half of it came from counting: 289 MB of histories, copied to up to eight tiles even when salting already gave every core a task, and 108 MB of partial counts with 64-bit title codes.
Fix: Once all tiles are salted, a task counts several tiles from one copy of a history, and only very busy users are still shared out tile by tile. Title codes travel in the narrowest type that holds them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2363 -> 2185 s, shuffle 8.28 -> 4.12 GB, spill 0.00 -> 0.00 GB, read 1.75 -> 1.72 GB, longest task 42 -> 39 s, peak JVM execution memory of a task 812 -> 369 MB; at 6 GB of input CPU 8994 -> 7945 s, shuffle 50.35 -> 23.92 GB, spill 0.95 -> 0.00 GB, read 9.97 -> 9.80 GB, longest task 24 -> 36 s, peak JVM execution memory of a task 1107 -> 436 MB; with hot keys, at 1 GB of input CPU 1870 -> 1732 s, shuffle 6.70 -> 3.47 GB, spill 0.00 -> 0.00 GB, read 1.94 -> 1.91 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 509 -> 302 MB.

@@ -8,6 +8,9 @@ whatever the size of the catalogue, and:
 
 * the products of a user who watched everything are shared among all tiles;
 * a busy tile is salted by user, so an item that everybody watched is shared among many tasks.
+
+Once every tile is salted, the salts keep the cores busy. A task then counts a whole *band* of
+tiles from one copy of its users' baskets, so the copies fall to one as the table grows.
 """
 
 import math
@@ -18,7 +21,7 @@ from itertools import accumulate
 from statistics import fmean
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratingspark.cluster import checkpoint, core_count, task_count
@@ -40,8 +43,8 @@ MAX_LOAD_PER_SALT = 5_000_000
 Key = tuple[pa.Scalar, ...]
 
 _ROWS_SCHEMA = "seed bigint, partners array<bigint>, counts array<bigint>"
-# Weights travel to the tiles as the first of these types that holds them all.
-_WEIGHT_BITS = {"tinyint": 7, "smallint": 15, "int": 31, "bigint": 63}
+# Arrays of codes and weights travel as the first of these types that holds them all.
+_TYPE_BITS = {"tinyint": 7, "smallint": 15, "int": 31, "bigint": 63}
 
 
 def cooccurrences(
@@ -61,25 +64,38 @@ def cooccurrences(
     Raises:
         OverflowError: If a count might not fit a 64-bit integer.
     """
-    n_tiles = min(max(core_count(entries.sparkSession), MIN_TILES), MAX_TILES)
+    n_cores = core_count(entries.sparkSession)
+    n_tiles = min(max(n_cores, MIN_TILES), MAX_TILES)
     baskets = checkpoint(_baskets(entries, terms, n_tiles))
-    load = "sum(bit_get(tiles, {}) * (size(code) + {}))"
-    loads = [load.format(tile, LOAD_PER_BASKET) for tile in range(n_tiles)]
-    figures = baskets.selectExpr("sum(pow(top_weight, 2))", "max(top_weight)", *loads).first()
-    largest_count, top_weight, *loads = (figure or 0 for figure in figures)
+    load = f"(size(code) + {LOAD_PER_BASKET})"
+    figures = baskets.selectExpr(
+        "sum(pow(top_weight, 2))",
+        "max(top_weight)",
+        "max(array_max(code))",
+        "sum(size(code) * n_items)",
+        f"sum({load})",
+        *(f"sum(bit_get(tiles, {tile}) * {load})" for tile in range(n_tiles)),
+    ).first()
+    largest_count, top_weight, top_code, n_products, whole_load, *loads = (n or 0 for n in figures)
     if largest_count * len(terms) >= 2**63:
         raise OverflowError("Co-occurrence counts could exceed 64 bits: remove repeated rows first")
 
-    narrowest = next(kind for kind, bits in _WEIGHT_BITS.items() if top_weight < 2**bits)
-    weights = {name: F.col(name).cast(f"array<{narrowest}>") for term in terms for name in term}
-    baskets = baskets.withColumns(weights)
+    weights = {name: _narrowed(name, top_weight) for term in terms for name in term}
+    baskets = baskets.withColumns(weights | {"code": _narrowed("code", top_code)})
     tiling, fair_load = Tiling(terms, pairs, top, n_tiles), max(fmean(loads), MIN_LOAD_PER_SALT)
     n_salts = [max(1, int(load / fair_load), math.ceil(load / MAX_LOAD_PER_SALT)) for load in loads]
     parts = []
     if any(whole := [int(n == 1) for n in n_salts]):
         parts.append(_count_tiles(baskets, whole, tiling))
     if any(salted := [n if n > 1 else 0 for n in n_salts]):
-        copies = _count_tiles(baskets, salted, replace(tiling, top=None))
+        n_band_salts = math.ceil(whole_load / MAX_LOAD_PER_SALT)
+        n_bands, untrimmed = math.ceil(n_cores / n_band_salts), replace(tiling, top=None)
+        # A band has more salts to merge than a tile, so it has to save at least half of the load.
+        if all(salted) and 2 * n_bands * whole_load <= sum(loads):
+            copies = _count_bands(baskets, n_bands, n_band_salts, n_products, untrimmed)
+        else:
+            copies = _count_tiles(baskets, salted, untrimmed)
+        copies = copies.withColumn("partners", _narrowed("partners", top_code))
         parts.append(_merge_salts(copies, tiling))
     rows = reduce(DataFrame.union, parts)
     each_partner = rows.select("*", F.posexplode("partners").alias("place", "partner"))
@@ -105,12 +121,18 @@ def _baskets(entries: DataFrame, terms: Sequence[Term], n_tiles: int) -> DataFra
             "user_id",
             *(F.col("all")[name].alias(name) for name in ("code", *weights)),
             F.bit_or("tiles").over(Window.partitionBy("user_id")).alias("tiles"),
+            F.sum(F.size("all")).over(Window.partitionBy("user_id")).alias("n_items"),
             "top_weight",
         )
         .where("tiles != 0")
     )
 
 
+def _narrowed(array: str, largest: int) -> Column:
+    narrowest = next(kind for kind, bits in _TYPE_BITS.items() if largest < 2**bits)
+    return F.col(array).cast(f"array<{narrowest}>")
+
+
 def _count_tiles(baskets: DataFrame, n_salts: Sequence[int], tiling: Tiling) -> DataFrame:
     """Count each tile in as many salted copies as ``n_salts`` says, which may be none."""
     # Copies are numbered consecutively, because hashing a few dozen keys would leave tasks idle.
@@ -125,13 +147,43 @@ def _count_tiles(baskets: DataFrame, n_salts: Sequence[int], tiling: Tiling) ->
         baskets.withColumn("tile", F.explode(F.lit([i for i, n in enumerate(n_salts) if n])))
         .where(F.bit_get("tiles", tile) == 1)
         .withColumn("copy", copy.cast("int"))
-        .drop("tiles", "top_weight")
+        .drop("tiles", "n_items", "top_weight")
         .repartitionById(n_tasks, "copy")
         .groupBy("tile", "copy")
         .applyInArrow(count, _ROWS_SCHEMA)
     )
 
 
+def _count_bands(
+    baskets: DataFrame, n_bands: int, n_salts: int, n_products: int, tiling: Tiling
+) -> DataFrame:
+    """Count each band, which is every ``n_bands``-th tile, in ``n_salts`` salted copies.
+
+    A user with more than a task's share of ``n_products`` still sends each tile to another task.
+    """
+    n_tasks, tile_bits = n_bands * n_salts, [1 << tile for tile in range(tiling.n_tiles)]
+    band_bits = [sum(tile_bits[band::n_bands]) for band in range(n_bands)]
+    is_busy = F.col("n_items") > math.sqrt(n_products / n_tasks)
+    shares = F.when(is_busy, F.lit(tile_bits)).otherwise(F.lit(band_bits))
+    copy = (F.pmod(F.xxhash64("user_id"), n_salts) * n_bands + F.col("place")) % n_tasks
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent = pa.Table.from_batches(batches)
+        for tile, bit in enumerate(tile_bits):
+            if (in_tile := sent["tiles"].to_numpy() & bit != 0).any():
+                yield from tiling.count(tile, sent.filter(in_tile))
+
+    return (
+        baskets.select("*", F.posexplode(shares).alias("place", "share"))
+        .withColumns({"tiles": F.expr("tiles & share"), "copy": copy.cast("int")})
+        .where("tiles != 0")
+        .drop("place", "share", "n_items", "top_weight")
+        .repartitionById(n_tasks, "copy")
+        .groupBy("copy")
+        .applyInArrow(count, _ROWS_SCHEMA)
+    )
+
+
 def _merge_salts(copies: DataFrame, tiling: Tiling) -> DataFrame:
     def merge(key: Key, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield tiling.merge(key[0].as_py(), batches)

@@ -1,5 +1,7 @@
 """Tiled co-occurrence counts against a dense matrix product."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -11,6 +13,7 @@ from ratingspark.functions import tiles
 from ratingspark.operators import cooccurrence
 from ratingspark.operators.cooccurrence import cooccurrences
 from tests.support.compare import assert_rows
+from tests.support.shuffles import shuffled_rows
 
 LAYOUTS = {
     "one basket per user": {},
@@ -73,6 +76,53 @@ def test_user_who_watched_everything_is_shared_among_tasks(spark, monkeypatch):
     assert sum(per_task) == 400**2 and max(per_task) <= 400**2 / 8
 
 
+@pytest.fixture
+def salted_counts(monkeypatch):
+    """Call this for the rows that the salted copies of the latest count had to merge."""
+    monkeypatch.setattr(cooccurrence, "core_count", lambda spark: 8)
+    monkeypatch.setattr(cooccurrence, "_merge_salts", spy := Mock(wraps=cooccurrence._merge_salts))
+    return lambda: spy.call_args.args[0]
+
+
+@pytest.mark.parametrize(("load_per_salt", "n_copies"), [(2500, 2), (1000, 1)])
+def test_more_salts_take_fewer_copies_of_each_basket(
+    spark, monkeypatch, salted_counts, load_per_salt, n_copies
+):
+    monkeypatch.setattr(cooccurrence, "MAX_LOAD_PER_SALT", load_per_salt)
+    a, b = np.random.default_rng(0).integers(0, 3, (2, 200, 43))
+    product = np.triu(a.T @ b + b.T @ b)
+    counts = cooccurrences(entries(spark, a=a, b=b), [("a", "b"), ("b", "b")], "ascending")
+    assert_rows(counts, [(*cell, product[tuple(cell)]) for cell in np.argwhere(product)])
+    assert shuffled_rows(salted_counts()) == [n_copies * len(a)]
+
+
+def test_busy_user_is_shared_among_the_tasks_of_a_band(spark, monkeypatch, salted_counts):
+    monkeypatch.setattr(cooccurrence, "MAX_LOAD_PER_SALT", 500)
+    monkeypatch.setattr(cooccurrence, "CODES_PER_BASKET", 64)
+    a = np.zeros((201, 320), int)
+    a[0], a[1:, :16] = 1, 2
+    product = a.T @ a
+    best = [(seed, place, product[seed, place], place + 1) for seed, place in np.ndindex(320, 3)]
+    assert_rows(cooccurrences(entries(spark, a=a), [("a", "a")], top=3), best)
+    assert shuffled_rows(salted_counts()) == [200 + 8 * 320 // 64]
+    theirs = salted_counts().where("seed >= 16").groupBy(F.spark_partition_id()).count()
+    assert [n for _, n in theirs.collect()] == [(320 - 16) // 8] * 8
+
+
+@pytest.mark.parametrize(("code", "kind"), [(127, "tinyint"), (128, "smallint"), (2**15, "int")])
+def test_codes_travel_in_the_narrowest_type(spark, monkeypatch, salted_counts, code, kind):
+    monkeypatch.setattr(cooccurrence, "MAX_LOAD_PER_SALT", 6)
+    rows = spark.range(2).selectExpr("1L AS user_id", f"id * {code} AS code", "id + 2 AS n")
+    counts = cooccurrences(rows, [("n", "n")], "ascending")
+    assert_rows(counts, [(0, 0, 4), (0, code, 6), (code, code, 9)])
+    assert dict(salted_counts().dtypes)["partners"] == f"array<{kind}>"
+    assert dict(counts.dtypes)["partner"] == "bigint"
+
+
+def test_no_entries_give_no_counts(spark):
+    assert_rows(cooccurrences(entries(spark, a=np.zeros((1, 1), int)), [("a", "a")]), [])
+
+
 @pytest.mark.parametrize("cells_per_product", [0, 10**9])
 @given(st.integers(0, 999), st.sampled_from(["all", "different", "ascending"]), st.integers(0, 50))
 def test_sorted_and_gridded_sums_agree(cells_per_product, seed, pairs, top):

@@ -1,7 +1,10 @@
 """Deliveries are applied once, from stored state alone, and survive a crash."""
 
+from unittest.mock import Mock
+
 import pytest
 
+from ratingspark.operators import cooccurrence
 from ratingspark.operators.pair_counts import PairCounts
 from ratingspark.plans import updates
 from ratingspark.sources.store import Store
@@ -58,6 +61,16 @@ def test_pair_counts(spark, awkward, out_dir):
     assert_same_table(stored_pair_counts(spark, awkward, out_dir), awkward.query(PAIR_COUNTS))
 
 
+def test_pair_counts_in_bands_despite_null_ids_and_repeats(spark, awkward, out_dir, monkeypatch):
+    monkeypatch.setattr(cooccurrence, "core_count", lambda spark: 8)
+    monkeypatch.setattr(cooccurrence, "MAX_LOAD_PER_SALT", 200)
+    monkeypatch.setattr(cooccurrence, "_count_bands", spy := Mock(wraps=cooccurrence._count_bands))
+    raised = updates.refresh_cowatch_counts(spark, awkward.folder, out_dir)
+    assert_same_table(raised, awkward.query(reference_sql(updates.refresh_cowatch_counts)))
+    assert_same_table(stored_pair_counts(spark, awkward, out_dir), awkward.query(PAIR_COUNTS))
+    assert spy.called
+
+
 def test_pair_counts_when_the_catalogue_gains_a_title(spark, awkward, out_dir):
     delivery, movies = read_tables(spark, awkward.folder, "new_ratings", "movies")
     earlier = {"new_ratings": delivery.limit(0), "movies": movies.where("movie_id != 4500")}
