Shuffle the stored viewings once per batch in stream_also_watched

Symptom: stream_also_watched shuffled 1,086 MB for 0.07 GB of input.
Evidence: Every later batch moved the stored viewings three times: to find the returning users, to add their new viewings and to collect their histories. That came to 303 MB and made the largest task.
Fix: Stored and new viewings are dealt out by user once, to a number of tasks that follows their size, and one sort serves all three steps. It also puts like weights side by side, so histories compress better.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2886 -> 2233 s, shuffle 9.29 -> 4.48 GB, spill 0.00 -> 0.00 GB, read 1.87 -> 1.69 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 650 -> 604 MB; at 6 GB of input CPU 10188 -> 8785 s, shuffle 42.33 -> 25.07 GB, spill 0.00 -> 0.00 GB, read 10.48 -> 9.36 GB, longest task 42 -> 43 s, peak JVM execution memory of a task 1275 -> 705 MB; with hot keys, at 1 GB of input CPU 2138 -> 2189 s, shuffle 6.03 -> 3.68 GB, spill 0.00 -> 0.00 GB, read 1.64 -> 1.50 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 1141 -> 1141 MB.

@@ -23,7 +23,13 @@ from ratingspark.operators.ratings import (
     rated_movies,
     with_both_ids,
 )
-from ratingspark.operators.skew import count_copies, label_lists, lookup, repeat_rows
+from ratingspark.operators.skew import (
+    count_copies,
+    label_lists,
+    lookup,
+    repeat_rows,
+    spread_by_size,
+)
 
 
 def title_codes(movies: DataFrame, known: DataFrame | None = None) -> DataFrame:
@@ -112,23 +118,49 @@ def added_counts(
     """How much ``new`` viewings raise the count of each pair of title codes.
 
     ``old`` needs to hold the earlier viewings of only the users in ``new``, because
-    (old + new)ᵀ(old + new) - oldᵀold = newᵀ(old + new) + oldᵀnew.
+    (old + new)ᵀ(old + new) - oldᵀold = newᵀnew + newᵀold + oldᵀnew. It may hold other users too,
+    and a few rows for each user and title.
     """
-    entries, terms = new, [("n", "n")]
+    entries, seed_weight = new.withColumn("is_new", F.lit(True)), "n"
     if old is not None:
-        terms = [("new", "total"), ("old", "new")]
-        entries = (
-            old.withColumn("new", F.lit(0))
-            .unionByName(new.withColumn("new", F.col("n")))
-            .groupBy("user_id", "code")
-            .agg(F.sum("n").alias("total"), F.sum("new").alias("new"))
-            .withColumn("old", F.col("total") - F.col("new"))
-        )
+        entries = entries.unionByName(old.withColumn("is_new", F.lit(False)))
     if seeds is not None:
         wanted = distinct_values(seeds, "title")
-        entries = _with_seed_weights(entries, codes, wanted, *(weight for weight, _ in terms))
-        terms = [(f"{weight}_as_seed", partner_weight) for weight, partner_weight in terms]
-    return cooccurrences(entries, terms, pairs)
+        entries, seed_weight = _with_seed_weights(entries, codes, wanted, "n"), "n_as_seed"
+    if old is None:
+        return cooccurrences(entries, [(seed_weight, "n")], pairs)
+    new_seed, old_seed = f"new_{seed_weight}", f"old_{seed_weight}"
+    terms = [(new_seed, "new_n"), (new_seed, "old_n"), (old_seed, "new_n")]
+    return cooccurrences(_histories(entries, seed_weight), terms, pairs)
+
+
+def _histories(entries: DataFrame, seed_weight: str) -> DataFrame:
+    """For users with new entries, each title's ``old_<weight>`` and ``new_<weight>``, a row each.
+
+    The rows are dealt out just as ``cooccurrences`` deals them, so one shuffle serves both. Entries
+    of a kind end up side by side, which lets their weights compress on the way to the tiles.
+    """
+    history = Window.partitionBy("user_id").orderBy(F.desc("is_new"), "is_seed", "code")
+    same_title = history.rangeBetween(Window.currentRow, Window.currentRow)
+    weights = sorted({"n", seed_weight})
+    summed = (
+        spread_by_size(entries, "user_id")
+        .withColumn("is_seed", F.col(seed_weight) > 0)
+        .select(
+            "user_id",
+            "code",
+            "is_new",
+            *(F.sum(weight).over(same_title).alias(weight) for weight in weights),
+            F.first("is_new").over(history).alias("has_new"),
+            (F.row_number().over(history) > F.rank().over(history)).alias("is_repeat"),
+        )
+    )
+    return summed.where("has_new AND NOT is_repeat").selectExpr(
+        "user_id",
+        "code",
+        *(f"IF(is_new, {weight}, 0) AS new_{weight}" for weight in weights),
+        *(f"IF(is_new, 0, {weight}) AS old_{weight}" for weight in weights),
+    )
 
 
 def with_titles(counts: DataFrame, codes: DataFrame) -> DataFrame:

@@ -54,7 +54,7 @@ class PairCounts:
 
         old, new = None, materialise(cowatch.viewings(ratings, self.movies, codes))
         if "viewings" in store:
-            old = store.read("viewings", matching=distinct_values(new, "user_id"))
+            old = store.read("viewings", matching=distinct_values(new, "user_id"), shuffle=False)
         seeds, pairs = (store.read("seeds"), "all") if "seeds" in store else (None, "ascending")
         added = cowatch.added_counts(old, new, codes, seeds, pairs)
         if report_as:

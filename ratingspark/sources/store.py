@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ratingspark.cluster import fresh_folder, side_by_side
+from ratingspark.cluster import fits_broadcast, fresh_folder, side_by_side
 from ratingspark.sources.folders import Location
 
 logger = logging.getLogger(__name__)
@@ -105,15 +105,23 @@ class Store:
         """An independent store in a subfolder."""
         return Store(self.spark, f"{self.path}/{name}")
 
-    def read(self, table: str, matching: DataFrame | None = None) -> DataFrame:
-        """A table's current rows, or only those whose key columns occur in ``matching``."""
+    def read(
+        self, table: str, matching: DataFrame | None = None, shuffle: bool = True
+    ) -> DataFrame:
+        """A table's current rows, or only those whose key columns occur in ``matching``.
+
+        A caller that groups the rows by key itself can turn off ``shuffle``. An upserted key then
+        comes once for each part that holds it, and other keys from the same files are left in
+        unless ``matching`` is small enough to broadcast.
+        """
         if table not in self:
             raise KeyError(f"No table {table!r} has been committed in {self.path}")
         entry = self._manifest["tables"][table]
         rows = self._scan(entry, entry["parts"], _buckets_to_read(entry, matching))
-        if matching is not None:
+        if matching is not None and (shuffle or fits_broadcast(matching)):
             rows = rows.join(matching, matching.columns, "left_semi").select(*rows.columns)
-        return _merged(rows, entry) if "merge" in entry and len(entry["parts"]) > 1 else rows
+        is_merged = shuffle and "merge" in entry and len(entry["parts"]) > 1
+        return _merged(rows, entry) if is_merged else rows
 
     def holds(self, rows: DataFrame) -> bool:
         """Whether ``rows`` only read one of this store's tables, or some of its columns."""

@@ -14,6 +14,7 @@ from ratingspark.sources.folders import Location
 from ratingspark.sources.store import Append, Replace, Store, Upsert
 from ratingspark.sources.tables import fingerprint
 from tests.support.compare import assert_rows
+from tests.support.shuffles import shuffled_rows
 
 
 def test_failed_write_leaves_every_table_as_it_was(spark, out_dir):
@@ -64,6 +65,18 @@ def test_many_small_changes_are_combined_without_loss(spark, out_dir, monkeypatc
     assert all(len(store.read(table).inputFiles()) <= 3 for table in ("log", "counts"))
 
 
+@pytest.mark.parametrize(("broadcast_limit", "keys"), [("10m", [0]), ("-1", [0, 1, 2])])
+def test_parts_can_be_read_without_a_shuffle(spark, out_dir, configure, broadcast_limit, keys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    store = Store(spark, out_dir)
+    for n in (1, 2):
+        rows = spark.range(3).withColumn("n", F.lit(n))
+        store.commit({"counts": Upsert(rows, ["id"], {"n": "sum(n)"})})
+    parts = store.read("counts", matching=spark.range(1), shuffle=False)
+    assert_rows(parts, [(key, n) for key in keys for n in (1, 2)])
+    assert shuffled_rows(parts) == []
+
+
 def test_fingerprint_ignores_order_but_not_copies_or_the_place_of_nulls(spark):
     def of(*rows):
         return fingerprint(spark.createDataFrame(rows, "a int, b int"))

@@ -4,13 +4,15 @@ from unittest.mock import Mock
 
 import pytest
 
-from ratingspark.operators import cooccurrence
+from ratingspark.cluster import materialise
+from ratingspark.operators import cooccurrence, cowatch
 from ratingspark.operators.pair_counts import PairCounts
 from ratingspark.plans import updates
 from ratingspark.sources.store import Store
 from ratingspark.sources.tables import Overlay, read_table, read_tables
 from tests.support.compare import assert_same_table
 from tests.support.dataset import reference_sql
+from tests.support.shuffles import shuffled_rows
 
 PAIR_COUNTS = """
     WITH viewings AS (
@@ -71,6 +73,26 @@ def test_pair_counts_in_bands_despite_null_ids_and_repeats(spark, awkward, out_d
     assert spy.called
 
 
+def test_batch_shuffles_the_stored_viewings_once(spark, out_dir, monkeypatch):
+    columns = "id AS movie_id", "'Title ' || nullif(id, 40) AS title"
+    movies = materialise(spark.range(41).selectExpr(*columns))
+    everything = [(user, movie) for user in (None, *range(10)) for movie in (None, *range(42))]
+    # Users 0 to 3 come back twice, user 4 once, and user 10 is new in the last batch.
+    batches = [everything, everything[: 6 * 43] * 2, [*everything[: 5 * 43 : 3], (10, 0), (10, 1)]]
+    batches = [spark.createDataFrame(rows, "user_id bigint, movie_id bigint") for rows in batches]
+    counts, seeds = PairCounts(Store(spark, out_dir), movies), movies.where("movie_id < 2")
+    counts.follow(seeds)
+    monkeypatch.setattr("ratingspark.sources.store.fits_broadcast", lambda _: False, raising=False)
+    monkeypatch.setattr(cooccurrence, "checkpoint", spy := Mock(wraps=cooccurrence.checkpoint))
+    for batch in batches:
+        counts.store.commit(counts.changes_for(batch))
+
+    baskets = spy.call_args.args[0]
+    assert sum(n_rows > 100 for n_rows in shuffled_rows(baskets)) == 1
+    ratings = batches[0].union(batches[1]).union(batches[2])
+    assert_same_table(counts.also_watched(40), cowatch.also_watched(ratings, movies, seeds, 40))
+
+
 def test_pair_counts_when_the_catalogue_gains_a_title(spark, awkward, out_dir):
     delivery, movies = read_tables(spark, awkward.folder, "new_ratings", "movies")
     earlier = {"new_ratings": delivery.limit(0), "movies": movies.where("movie_id != 4500")}
