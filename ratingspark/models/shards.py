@@ -102,11 +102,6 @@ class Shards:
     _placed: dict[int, DataFrame] = field(default_factory=dict, init=False)
     _routes: dict[int, DataFrame] = field(default_factory=dict, init=False)
 
-    @property
-    def user_ids(self) -> DataFrame:
-        """The users with train rows. A split user comes once for each shard that holds some."""
-        return members(self.rows).where("side = 'user' AND n_rows > 0").select("id")
-
     @property
     def movie_ids(self) -> DataFrame:
         return self.shared_ids.where("side = 'movie'").select("id")

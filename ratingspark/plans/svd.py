@@ -111,12 +111,13 @@ def save_factors(store: Store, ratings: DataFrame, rank: int, content: str | Non
 
     Ids without a train rating get zeros. ``content`` is noted as the name of these ratings.
     """
-    found = svd.truncated_svd(_train_cells(ratings), rank)
+    train = _train_cells(ratings)
+    found = svd.truncated_svd(train, rank)
     model, tables = found.model(), {"singular_values": _singular_values(store.spark, found)}
-    trained_ids = found.sweep.shards.user_ids, found.sweep.shards.movie_ids
+    trained_ids = train, found.sweep.shards.movie_ids.toDF("movie_id")
     for side, vectors, ids in zip(SIDES, (model.users, model.movies), trained_ids):
-        key, trained = f"{side}_id", vectors.withColumn("is_trained", F.lit(True))
-        others = _without_cells(ratings, ids.toDF(key), key).withColumn("is_trained", F.lit(False))
+        trained = vectors.withColumn("is_trained", F.lit(True))
+        others = _without_cells(ratings, ids, f"{side}_id").withColumn("is_trained", F.lit(False))
         factors = svd.with_zero_vectors(trained, others, rank)
         tables[f"{side}s"] = Replace(factors, compression=FACTORS_CODEC)
     store.commit(tables, notes=model_notes(model) | {"ratings": content})
